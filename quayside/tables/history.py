@@ -1,0 +1,79 @@
+"""A table's history: one small JSON document for each change, kept beside its data."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Any
+from urllib.parse import unquote
+
+from pyspark.sql.types import StructType
+
+from quayside.errors import TableConflict
+from quayside.filesystem import FileSystem
+
+
+def partition_values(partition: str) -> dict[str, str]:
+    """``day=2026-01-01/load_no=2`` as a mapping. An unpartitioned table has the one partition ``""``."""
+    pairs = (segment.split("=", 1) for segment in partition.split("/") if segment)
+    return {unquote(name): unquote(value) for name, value in pairs}
+
+
+@dataclass(frozen=True)
+class Version:
+    """The state of a table after one change."""
+
+    number: int
+    operation: str
+    committed_at: str
+    schema: StructType
+    partition_by: list[str]
+    # For each partition, the folder with its files, relative to the table's location.
+    folders: Mapping[str, str]
+    # What the job recorded about this change.
+    details: Mapping[str, Any]
+    # Bookmarks that jobs commit together with their rows. Later versions carry them on.
+    progress: Mapping[str, Any]
+
+
+class History:
+    def __init__(self, files: FileSystem, location: str) -> None:
+        self._files = files
+        self._folder = f"{location}/_history"
+        self._latest: Version | None = None
+
+    def latest(self) -> Version | None:
+        """The newest version, also if another process wrote it. It is found in doubling steps, without a listing."""
+        known = self._latest
+        number, step = known.number if known else 0, 1
+        while step:
+            if self._files.exists(self._path(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number and (known is None or number > known.number):
+            known = self._latest = self.get(number)
+        return known
+
+    def get(self, number: int) -> Version:
+        if not self._files.exists(self._path(number)):
+            raise LookupError(f"No version {number} in {self._folder}")
+        document = json.loads(self._files.read_text(self._path(number)))
+        return Version(**document | {"schema": StructType.fromJson(document["schema"])})
+
+    def all(self) -> list[Version]:
+        latest = self.latest()
+        return [*map(self.get, range(1, latest.number)), latest] if latest else []
+
+    def append(self, version: Version) -> None:
+        """Make ``version`` the table's state. This one file creation is the commit."""
+        document = vars(version) | {"schema": version.schema.jsonValue()}
+        try:
+            self._files.create_text(self._path(version.number), json.dumps(document))
+        except FileExistsError as error:
+            raise TableConflict(f"Another writer committed version {version.number} of {self._folder}") from error
+        self._latest = version
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:010d}.json"
