@@ -1,0 +1,155 @@
+"""The command line, for a scheduler to call. The exit code is 1 if anything was refused or failed."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import sys
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+
+from quayside.errors import QuaysideError
+from quayside.jobs import maintenance
+from quayside.jobs.interval_load import PARALLEL_TABLES, IntervalRun, backfill, run_interval
+from quayside.jobs.table_load import LoadReport, count_partition, load_table, partition_counts, preview
+from quayside.session import build_session
+from quayside.sources import synthetic
+from quayside.sources.feeds import DEFAULT_INTERVAL
+from quayside.tables import Lakehouse, Table
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("quayside").setLevel(logging.INFO)
+    try:
+        failed = args.run(SparkSession.getActiveSession() or build_session(), args)
+    except (QuaysideError, FileExistsError) as error:
+        print(f"quayside: {error}", file=sys.stderr)
+        return 1
+    return 1 if failed else 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    lakehouse = argparse.ArgumentParser(add_help=False)
+    lakehouse.add_argument("--lakehouse", required=True, help="the folder under which tables are stored")
+    lakehouse.add_argument("--prefix", default="", help="goes before the namespace names")
+    table = argparse.ArgumentParser(add_help=False, parents=[lakehouse])
+    table.add_argument("--table", required=True, help="the dataset whose raw table is meant")
+    landing = argparse.ArgumentParser(add_help=False)
+    landing.add_argument("--landing-root", required=True, help="the folder that holds <interval>/<dataset>/")
+    tree = argparse.ArgumentParser(add_help=False, parents=[lakehouse, landing])
+    tree.add_argument("--parallel-tables", type=_positive, default=PARALLEL_TABLES)
+
+    parser = argparse.ArgumentParser(prog="quayside", description="Load landed files into raw lakehouse tables.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: object, shared: argparse.ArgumentParser, summary: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, parents=[shared], help=summary, description=summary)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    run = command("run-interval", _run_interval, tree, "load every dataset that landed for an interval")
+    run.add_argument("--interval", default=DEFAULT_INTERVAL)
+    command("backfill", _backfill, tree, "load every landed interval, oldest first")
+
+    load = command("load-table", _load_table, table, "load one folder as one partition")
+    load.add_argument("--landing-path", required=True)
+    load.add_argument("--ingested-date", required=True)
+    load.add_argument("--source-format", required=True, help="json, csv or parquet")
+    load.add_argument("--schema", help="columns as DDL, in place of inference")
+    load.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="for the reader")
+
+    command("preview", _preview, table, "show a few rows").add_argument("--rows", type=_positive, default=10)
+    command("count", _count, table, "count the rows of each partition, or of one").add_argument("--ingested-date")
+    command("history", _history, table, "list the table's changes")
+    command("undo", _undo, table, "undo the table's last load")
+    compact = command("compact", _compact, table, "rewrite small files into large ones")
+    compact.add_argument("--target-mib", type=_positive, default=maintenance.TARGET_FILE_BYTES >> 20)
+    expired = command("expired", _expired, table, "list the data folders that recent versions no longer use")
+    expired.add_argument("--keep-versions", type=_positive, required=True)
+
+    generate = command("generate", _generate, landing, "land two intervals of made-up feeds")
+    generate.add_argument("--records", type=_positive, default=synthetic.RECORDS, help="per batch")
+    generate.add_argument("--records-per-file", type=_positive, help="for the JSON batches")
+    generate.add_argument("--seed", type=int, default=synthetic.SEED)
+    return parser
+
+
+def _run_interval(spark: SparkSession, args: argparse.Namespace) -> bool:
+    run = run_interval(_lakehouse(spark, args), args.landing_root, args.interval, parallel_tables=args.parallel_tables)
+    return _print_runs([run])
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> bool:
+    return _print_runs(backfill(_lakehouse(spark, args), args.landing_root, parallel_tables=args.parallel_tables))
+
+
+def _load_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    arguments = (args.landing_path, args.ingested_date, args.source_format)
+    _print_load(args.table, load_table(_table(spark, args), *arguments, schema=args.schema, options=dict(args.option)))
+
+
+def _preview(spark: SparkSession, args: argparse.Namespace) -> None:
+    preview(_table(spark, args).read(), args.rows).show(args.rows, truncate=False)
+
+
+def _count(spark: SparkSession, args: argparse.Namespace) -> None:
+    rows = _table(spark, args).read()
+    day = args.ingested_date
+    for interval, count in [(day, count_partition(rows, day))] if day else sorted(partition_counts(rows).collect()):
+        print(interval, count, sep="\t")
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    table = _table(spark, args)
+    for number in range(1, table.current().number + 1):
+        version = table.history.get(number)
+        print(number, version.committed_at, version.operation, version.details, sep="\t")
+
+
+def _undo(spark: SparkSession, args: argparse.Namespace) -> None:
+    print("restored version", maintenance.undo_last_load(_table(spark, args)).details["restored"])
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    for partition in maintenance.compact(_table(spark, args), args.target_mib << 20):
+        print("compacted", partition)
+
+
+def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in maintenance.expired_folders(_table(spark, args), args.keep_versions):
+        print(folder)
+
+
+def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
+    synthetic.land_sample_feeds(
+        spark, args.landing_root, args.records, json_records_per_file=args.records_per_file, seed=args.seed
+    )
+
+
+def _lakehouse(spark: SparkSession, args: argparse.Namespace) -> Lakehouse:
+    return Lakehouse(spark, args.lakehouse, args.prefix)
+
+
+def _table(spark: SparkSession, args: argparse.Namespace) -> Table:
+    return _lakehouse(spark, args).raw(args.table)
+
+
+def _print_runs(runs: Sequence[IntervalRun]) -> bool:
+    for run in runs:
+        for dataset, report in run.loads.items():
+            _print_load(dataset.name, report)
+    return any(run.failed for run in runs)
+
+
+def _print_load(dataset: str, report: LoadReport) -> None:
+    note = report.cause or f"{report.partition_rows} rows, added {list(report.added)}, filled {list(report.backfilled)}"
+    print(report.ingested_date, dataset, report.outcome, note, sep="\t")
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"'{text}' is not a positive whole number")
+    return int(text)

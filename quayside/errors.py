@@ -18,7 +18,11 @@ class Outcome(StrEnum):
         return self not in (Outcome.CREATED, Outcome.OVERWRITTEN, Outcome.SKIPPED)
 
 
-class BatchRejected(ValueError):
+class QuaysideError(Exception):
+    """A refusal whose message says all there is to know."""
+
+
+class BatchRejected(QuaysideError, ValueError):
     """A batch that cannot be loaded. Its table is unchanged."""
 
     outcome: Outcome
@@ -40,13 +44,17 @@ class TypeClash(BatchRejected):
     outcome = Outcome.TYPE_CLASH
 
 
-class UnknownInterval(ValueError):
+class UnknownInterval(QuaysideError, ValueError):
     """A run was requested for an interval that has no landing folder."""
 
 
-class TableConflict(RuntimeError):
+class NotStored(QuaysideError, LookupError):
+    """A table or a version of it that does not exist."""
+
+
+class TableConflict(QuaysideError):
     """Another writer changed the table, or its name belongs to a table that is managed elsewhere."""
 
 
-class CountMismatch(RuntimeError):
+class CountMismatch(QuaysideError):
     """The rows that a load wrote don't add up to the records that landed."""

@@ -24,16 +24,17 @@ def column_log(table: Table) -> list[tuple[str, str, str, str]]:
     """For each column that a load brought: name, type, interval, and whether it came with the table or later."""
     return [
         (name, sql_type, version.details[INGESTED_DATE], "created" if version.number == 1 else "added")
-        for version in table.history.all()
+        for version in reversed(list(table.history.in_effect()))
         for name, sql_type in version.details.get("added", {}).items()
     ]
 
 
 def undo_last_load(table: Table) -> Version:
-    """Bring back the partition and the columns from before the latest load. No data is read or copied."""
-    version = table.current()
-    while version.operation == COMPACT:
-        version = table.history.get(version.number - 1)
+    """Bring back the partition and the columns from before the latest load. No data is read or copied.
+
+    Called again, it undoes the load before that one.
+    """
+    version = next((it for it in table.history.in_effect() if it.operation != COMPACT), table.current())
     if version.operation != LOAD:
         raise TableConflict(f"The last change to {table.name} was '{version.operation}', not a load")
     if version.number == 1:

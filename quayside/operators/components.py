@@ -31,7 +31,8 @@ def component_roots(links: DataFrame, *, batches_per_contraction: int = 100) ->
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
     )
     while True:
-        edges = checkpoint(_contract(edges.hint("rebalance", "root"), batches_per_contraction).distinct())
+        # A repeated task may cut its chunks differently, so its output is stored before any shuffle can mix attempts.
+        edges = checkpoint(_contract(edges.hint("rebalance", "root"), batches_per_contraction)).distinct()
         if _only_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))

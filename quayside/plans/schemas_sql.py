@@ -21,7 +21,10 @@ COLUMN_DIFFERENCES = f"""
             SELECT 'dataset_a' AS table_name, * FROM (DESCRIBE user_events)
             UNION ALL SELECT 'dataset_b', * FROM (DESCRIBE product_snapshots)
             UNION ALL SELECT 'dataset_c', * FROM (DESCRIBE product_reviews)
-        ) JOIN (SELECT DISTINCT data_interval, table_name FROM landed) USING (table_name)
+        ) JOIN (
+            SELECT data_interval, table_name FROM landed
+            UNION SELECT data_interval, table_name FROM ({batch_lines(_JSON)})
+        ) USING (table_name)
     )
     SELECT data_interval, table_name, column_name, table_type, batch_type,
            CASE WHEN table_type IS NULL THEN 'new' WHEN batch_type IS NULL THEN 'missing'

@@ -136,7 +136,10 @@ def loads(condition: str) -> str:
             UNION ALL
             SELECT data_interval, table_name, 'csv', count(*) FROM ({csv_records(condition)}) GROUP BY ALL
         ), batches AS MATERIALIZED (
-            SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY data_interval) AS step
+            SELECT * REPLACE (
+                       coalesce(landed, [{{name: '_corrupt_record', type: 'string', added_in: data_interval}}]) AS landed
+                   ),
+                   row_number() OVER (PARTITION BY table_name ORDER BY data_interval) AS step
             FROM folders
             LEFT JOIN landed_columns USING (data_interval, table_name, source_format)
             LEFT JOIN sizes USING (data_interval, table_name, source_format)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.errors import UnsupportedFormat
-from quayside.filesystem import FileSystem, literal_path
+from quayside.filesystem import FileSystem
 from quayside.functions.keys import scanned_interval
 from quayside.session import unique_token
+from quayside.sources.landing import scan_batches
 from quayside.sources.readers import CSV_DIALECT, CSV_MULTILINE, MULTILINE_MARKER
 from quayside.tables.history import partition_values
 
@@ -54,6 +55,6 @@ def read_deliveries(
     spark: SparkSession, landing_root: str, dataset: str, source_format: str, schema: StructType
 ) -> DataFrame:
     """Read back all that :func:`write_deliveries` landed for a dataset, adding ``data_interval`` and ``file_name``."""
-    folders = f"{literal_path(landing_root)}/[^_.]*/{literal_path(dataset)}"
-    rows = spark.read.options(**_READ_OPTIONS[source_format]).load(folders, source_format, schema)
+    reader = spark.read.format(source_format).options(**_READ_OPTIONS[source_format]).schema(schema)
+    rows = scan_batches(spark, reader, landing_root, dataset)
     return rows.withColumns({"data_interval": scanned_interval(), "file_name": F.col("_metadata.file_name")})

@@ -12,8 +12,9 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from quayside.filesystem import FileSystem, literal_path
 from quayside.functions.keys import is_visible, scanned_key
@@ -90,9 +91,26 @@ def list_tree(spark: SparkSession, landing_root: str, intervals: Sequence[str] |
     )
 
 
+def scan_batches(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, dataset: str | None = None
+) -> DataFrame:
+    """Read the visible files directly in a batch's folder or, given a ``dataset``, in all its batches below a root.
+
+    Left to itself, Spark would take a subfolder such as ``try=2`` for a partition and read only that. A recursive
+    lookup turns this off, and the filter on the path drops deeper files before they are opened.
+    """
+    pattern = literal_path(folder) + (f"/[^_.]*/{literal_path(dataset)}" if dataset else "")
+    scheme, _, path = FileSystem(spark, folder).qualified(folder).partition(":")
+    segments = len([segment for segment in path.split("/") if segment]) + (3 if dataset else 1)
+    file_path = f"trim(LEADING '/' FROM substring(_metadata.file_path, {len(scheme) + 2}))"
+    directly_inside = f"substring_index({file_path}, '/', {segments}) = {file_path}"
+    scan = reader.option("recursiveFileLookup", "true").load(pattern)
+    return scan.where(f"{directly_inside} AND NOT startswith(_metadata.file_name, '_')")
+
+
 def read_files(spark: SparkSession, area_root: str, dataset: str) -> DataFrame:
-    """A dataset's non-empty text files in a live tree, as ``object_key``, ``modified_at`` and ``body``."""
-    return file_rows(spark.read.text(f"{literal_path(area_root)}/[^_.]*/{literal_path(dataset)}", wholetext=True))
+    """A dataset's non-empty batch files in a live tree, as ``object_key``, ``modified_at`` and ``body``."""
+    return file_rows(scan_batches(spark, spark.read.format("text").option("wholetext", "true"), area_root, dataset))
 
 
 def file_rows(whole_texts: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from quayside.errors import UnreadableBatch, UnsupportedFormat
 from quayside.filesystem import FileSystem, literal_path
 from quayside.operators.evolution import align
 from quayside.operators.inference import infer_schemas, parse_lines, text_schema
+from quayside.sources.landing import scan_batches
 
 SUPPORTED_FORMATS = ("json", "csv", "parquet")
 
@@ -116,30 +117,18 @@ def describe(error: BaseException) -> str:
 
 
 def _read_json(spark: SparkSession, folder: str) -> Batch | None:
-    lines = non_blank_lines(_scan(spark, spark.read.format("text").option("lineSep", "\n"), folder))
+    lines = non_blank_lines(scan_batches(spark, spark.read.format("text").option("lineSep", "\n"), folder))
     schemas = infer_schemas(lines)
     return Batch.of_json_lines(lines, schemas[()]) if schemas else None
 
 
 def _read_csv(spark: SparkSession, folder: str, dialect: Mapping[str, str]) -> Batch | None:
     """The header is taken here, because Spark's reader would renumber names that clash and so hide the clash."""
-    first = _scan(spark, spark.read.format("text"), folder).where(F.trim("value") != "").first()
+    first = scan_batches(spark, spark.read.format("text"), folder).where(F.trim("value") != "").first()
     if first is None:
         return None
-    names = [name or f"_c{position}" for position, name in enumerate(next(csv.reader([first.value])))]
-    return Batch.of_rows(_scan(spark, spark.read.format("csv").options(**dialect).schema(text_schema(*names)), folder))
-
-
-def _scan(spark: SparkSession, reader: DataFrameReader, folder: str) -> DataFrame:
-    """The visible files directly in ``folder``.
-
-    That is what Spark reads anyway, unless a name holds ``=``: it would then take subfolders for partitions and
-    read only those.
-    """
-    files = FileSystem(spark, folder)
-    if not files.find(folder, "*=*"):
-        return reader.load(literal_path(folder))
-    depth = len([segment for segment in files.qualified(folder).split("/") if segment]) + 1
-    directly_inside = F.size(F.split("_metadata.file_path", "/+")) == depth
-    scan = reader.option("recursiveFileLookup", "true").load(literal_path(folder))
-    return scan.where(directly_inside & ~F.col("_metadata.file_name").startswith("_"))
+    header = next(csv.reader([first.value]))
+    by_position = [f"_c{position}" for position in range(len(header))]
+    names = [name or unnamed for name, unnamed in zip(header, by_position, strict=True)]
+    reader = spark.read.format("csv").options(**dialect).schema(text_schema(*by_position))
+    return Batch.of_rows(scan_batches(spark, reader, folder).toDF(*names))

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.filesystem import literal_path
 from quayside.functions.keys import scanned_interval
 from quayside.functions.names import free_name
 from quayside.functions.times import parse_day, utc_date, utc_hour
 from quayside.operators.inference import CORRUPT_RECORD, collect_fields, parse_lines, text_schema
-from quayside.sources.landing import dataset_files, file_rows
+from quayside.sources.landing import dataset_files, file_rows, scan_batches
 from quayside.sources.readers import non_blank_lines
 from quayside.sources.records import csv_files, csv_records, csv_value
 from quayside.streaming.sinks import (
@@ -45,7 +44,7 @@ def stream_json_files(
     """Append each JSON file of a dataset to its raw table once, as the declared text ``fields``."""
     lines = non_blank_lines(_arriving_text(lakehouse.spark, landing_root, dataset, lineSep="\n"))
     rows = parse_lines(lines, text_schema(*fields, CORRUPT_RECORD), scanned_interval().alias(INGESTED_DATE))
-    return append_rows(lakehouse, "raw", dataset, rows.hint("rebalance", INGESTED_DATE), trigger)
+    return append_rows(lakehouse, "raw", dataset, rows.hint("rebalance"), trigger)
 
 
 def stream_csv_files(
@@ -95,4 +94,4 @@ def count_landed_files(lakehouse: Lakehouse, notices: DataFrame, trigger: Trigge
 def _arriving_text(spark: SparkSession, landing_root: str, dataset: str, **options: str) -> DataFrame:
     # By default Spark would pass over files that are dated a week before the newest one.
     reader = streaming_session(spark).readStream.options(maxFileAge="36500d", maxFilesPerTrigger=_FILES_PER_BATCH)
-    return reader.load(f"{literal_path(landing_root)}/[^_.]*/{literal_path(dataset)}", "text", **options)
+    return scan_batches(spark, reader.format("text").options(**options), landing_root, dataset)

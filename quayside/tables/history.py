@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql.types import StructType
 
-from quayside.errors import TableConflict
+from quayside.errors import NotStored, TableConflict
 from quayside.filesystem import FileSystem
 
+RESTORE = "restore"
+
 
 def partition_values(partition: str) -> dict[str, str]:
     """``day=2026-01-01/load_no=2`` as a mapping. An unpartitioned table has the one partition ``""``."""
@@ -58,13 +60,21 @@ class History:
 
     def get(self, number: int) -> Version:
         if not self._files.exists(self._path(number)):
-            raise LookupError(f"No version {number} in {self._folder}")
+            raise NotStored(f"No version {number} in {self._folder}")
         document = json.loads(self._files.read_text(self._path(number)))
         return Version(**document | {"schema": StructType.fromJson(document["schema"])})
 
-    def all(self) -> list[Version]:
+    def in_effect(self) -> Iterator[Version]:
+        """The changes that make up the current state, newest first. Those that were undone are passed over."""
         latest = self.latest()
-        return [*map(self.get, range(1, latest.number)), latest] if latest else []
+        number = latest.number if latest else 0
+        while number:
+            version = self.get(number)
+            if version.operation == RESTORE:
+                number = version.details["restored"]
+            else:
+                yield version
+                number -= 1
 
     def append(self, version: Version) -> None:
         """Make ``version`` the table's state. This one file creation is the commit."""

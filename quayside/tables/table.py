@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from quayside.errors import TableConflict
+from quayside.errors import NotStored, TableConflict
 from quayside.filesystem import FileSystem, literal_path
 from quayside.functions.names import column
 from quayside.session import unique_token
 from quayside.tables.catalog import CatalogEntry, Namespace
-from quayside.tables.history import History, Version, partition_values
+from quayside.tables.history import RESTORE, History, Version, partition_values
 
 # Each write gets a folder of its own, named like a partition so that Spark can read across writes.
 _WRITE = "_write"
@@ -57,7 +57,7 @@ class Table:
     def current(self) -> Version:
         if version := self.history.latest():
             return version
-        raise LookupError(f"Table {self.name} does not exist")
+        raise NotStored(f"Table {self.name} does not exist")
 
     def schema(self) -> StructType:
         """The columns apart from the partition columns; none if there is no table."""
@@ -96,6 +96,9 @@ class Table:
         ``rebalance`` shuffles the rows so that each partition gets few, evenly sized files; a large partition
         is spread over many tasks. Turn it off if the rows already arrive that way.
         """
+        if self._shown is None:
+            # Raises before anything is written into the folder of a table that is managed elsewhere.
+            self._entry.shown_version()
         if rebalance and self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         write = f"{_WRITE}={unique_token()}"
@@ -158,7 +161,7 @@ class Table:
         version = replace(
             self.history.get(number),
             number=previous.number + 1,
-            operation="restore",
+            operation=RESTORE,
             committed_at=_now(),
             details={"restored": number},
         )
