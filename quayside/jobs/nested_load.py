@@ -11,7 +11,17 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from quayside.functions.json_text import OBJECT, fits, is_filled, parse_value, scalar
 from quayside.jobs.table_load import Delivery, LoadReport, load_deliveries
@@ -27,14 +37,20 @@ RESCUED_RECORD = "_rescued_record"
 
 _SCALARS = {"string": StringType(), "boolean": BooleanType(), "integer": LongType(), "number": DoubleType()}
 
+# Parquet cannot store a struct without fields.
+_EMPTY_OBJECT = StructType([StructField("_empty", BooleanType())])
+
 
 @dataclass
 class Shape:
-    """The kinds of value that a batch has at one path, and the shapes below it. None names a list's elements."""
+    """The kinds of non-null value that a batch has at one path, and the shapes below. None names a list's elements."""
 
     kinds: Counter[str] = field(default_factory=Counter)
     below: dict[str | None, Shape] = field(default_factory=lambda: defaultdict(Shape))
 
+    def at(self, path: tuple[str | None, ...]) -> Shape:
+        return reduce(lambda outer, step: outer.below[step], path, self)
+
 
 def load_nested(table: Table, files: DataFrame, nested: Collection[str], *, area: str = UPLOADS) -> list[LoadReport]:
     """Load each interval of ``files`` as its partition, keeping the fields named in ``nested`` as structs and lists.
@@ -43,13 +59,8 @@ def load_nested(table: Table, files: DataFrame, nested: Collection[str], *, area
     reads as null and spoils nothing else; its record's line is rescued. All other top-level fields are stored as
     text, so that free-form objects don't make the schema grow without end.
     """
-    shapes: dict[str, Shape] = defaultdict(Shape)
-    for row in collect_fields(path_census(text_lines(files), "data_interval", for_schema=True)):
-        shape = reduce(lambda outer, step: outer.below[step], json.loads(row.field_path), shapes[row.data_interval])
-        shape.kinds[row.kind] = row.value_count
-
     schema, deliveries = table.schema(), []
-    for interval, shape in sorted(shapes.items()):
+    for interval, shape in sorted(_shapes_by_interval(files).items()):
         for name in {*shape.below, CORRUPT_RECORD, RESCUED_RECORD}.difference(nested):
             shape.below[name] = Shape(Counter(string=1))
         schema = _grown(shape, schema)
@@ -58,22 +69,38 @@ def load_nested(table: Table, files: DataFrame, nested: Collection[str], *, area
     return load_deliveries(table, deliveries)
 
 
+def _shapes_by_interval(files: DataFrame) -> dict[str, Shape]:
+    census = collect_fields(path_census(text_lines(files), "data_interval", for_schema=True))
+    counts = [(row.data_interval, tuple(json.loads(row.field_path)), row.kind, row.value_count) for row in census]
+    shapes: dict[str, Shape] = defaultdict(Shape)
+    everywhere = Shape()
+    for interval, path, kind, count in counts:
+        for shape in (shapes[interval].at(path), everywhere.at(path)):
+            if kind != "null":
+                shape.kinds[kind] += count
+    # A list needs an element type even while it is always empty. The other batches may know it.
+    for interval, path, kind, _ in counts:
+        if kind == "array":
+            elements = shapes[interval].at((*path, None))
+            elements.kinds = elements.kinds or everywhere.at((*path, None)).kinds
+    return shapes
+
+
 def _grown(shape: Shape, stored: DataType | None) -> DataType | None:
-    """The stored type with the shape's new fields. None while only nulls and empty containers have been seen."""
+    """The stored type with the shape's new fields. None while only nulls have been seen."""
     data_type = _commonest_type(shape.kinds) if stored is None else stored
     if isinstance(data_type, StructType):
-        known = {field.name: field.dataType for field in data_type}
+        known = {it.name: it.dataType for it in data_type}
         names = [*known, *sorted(name for name in shape.below if name is not None and name not in known)]
-        types = {name: _grown(shape.below.get(name, Shape()), known.get(name)) for name in names}
-        return StructType([StructField(name, it) for name, it in types.items() if it is not None]) or None
+        types = {name: _grown(shape.below[name], known.get(name)) for name in names}
+        return StructType([StructField(name, it) for name, it in types.items() if it is not None]) or _EMPTY_OBJECT
     if isinstance(data_type, ArrayType):
-        element = _grown(shape.below.get(None, Shape()), stored and stored.elementType)
-        return element and ArrayType(element)
+        return ArrayType(_grown(shape.below[None], stored and stored.elementType) or _EMPTY_OBJECT)
     return data_type
 
 
 def _commonest_type(kinds: Counter[str]) -> DataType | None:
-    votes = Counter({kind: count for kind, count in kinds.items() if kind != "null"})
+    votes = kinds.copy()
     if "number" in votes:
         votes["number"] += votes.pop("integer", 0)
     winner = max(sorted(votes), key=votes.get, default=None)
@@ -119,17 +146,17 @@ def _has_misfit(value: Column, data_type: DataType, shape: Shape) -> Column:
     tests = [is_filled(value) & ~fits(value, data_type)]
     if isinstance(data_type, StructType):
         fields = value.try_cast(OBJECT)
-        tests += [_has_misfit(fields[it.name], it.dataType, shape.below.get(it.name, Shape())) for it in data_type]
+        tests += [_has_misfit(fields[it.name], it.dataType, shape.below[it.name]) for it in data_type]
     elif isinstance(data_type, ArrayType):
-        inner = shape.below.get(None, Shape())
+        inner = shape.below[None]
         tests.append(F.exists(value.try_cast("array<variant>"), lambda it: _has_misfit(it, data_type.elementType, inner)))
     return reduce(or_, tests)
 
 
 def _all_fit(shape: Shape, data_type: DataType) -> bool:
-    kinds = set(shape.kinds) - {"null"}
+    kinds = set(shape.kinds)
     if isinstance(data_type, StructType):
-        return kinds <= {"object"} and all(_all_fit(shape.below.get(it.name, Shape()), it.dataType) for it in data_type)
+        return kinds <= {"object"} and all(_all_fit(shape.below[it.name], it.dataType) for it in data_type)
     if isinstance(data_type, ArrayType):
-        return kinds <= {"array"} and _all_fit(shape.below.get(None, Shape()), data_type.elementType)
+        return kinds <= {"array"} and _all_fit(shape.below[None], data_type.elementType)
     return all(_SCALARS.get(kind) == data_type or (kind, data_type) == ("integer", DoubleType()) for kind in kinds)
