@@ -10,13 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from quayside.errors import QuaysideError
-from quayside.jobs import maintenance
+from quayside.jobs import maintenance, serving
 from quayside.jobs.interval_load import PARALLEL_TABLES, IntervalRun, backfill, run_interval
 from quayside.jobs.table_load import LoadReport, count_partition, load_table, partition_counts, preview
 from quayside.session import build_session
 from quayside.sources import synthetic
 from quayside.sources.feeds import DEFAULT_INTERVAL
 from quayside.tables import Lakehouse, Table
+from quayside.tables.load_log import read_log
+
+# Tables must outlive the command, so they are kept in the cluster's metastore and not in Spark's in-memory catalog.
+_SETTINGS = {"spark.sql.catalogImplementation": "hive"}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -24,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
     try:
-        failed = args.run(SparkSession.getActiveSession() or build_session(), args)
+        failed = args.run(SparkSession.getActiveSession() or build_session(_SETTINGS), args)
     except (QuaysideError, FileExistsError) as error:
         print(f"quayside: {error}", file=sys.stderr)
         return 1
@@ -59,16 +63,17 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--ingested-date", required=True)
     load.add_argument("--source-format", required=True, help="json, csv or parquet")
     load.add_argument("--schema", help="columns as DDL, in place of inference")
-    load.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="for the reader")
+    load.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="reader option")
 
     command("preview", _preview, table, "show a few rows").add_argument("--rows", type=_positive, default=10)
     command("count", _count, table, "count the rows of each partition, or of one").add_argument("--ingested-date")
-    command("history", _history, table, "list the table's changes")
+    command("history", _history, table, "list the table's loads and the columns that they added")
+    command("serve", _serve, table, "show the table's present state in its view")
     command("undo", _undo, table, "undo the table's last load")
     compact = command("compact", _compact, table, "rewrite small files into large ones")
     compact.add_argument("--target-mib", type=_positive, default=maintenance.TARGET_FILE_BYTES >> 20)
-    expired = command("expired", _expired, table, "list the data folders that recent versions no longer use")
-    expired.add_argument("--keep-versions", type=_positive, required=True)
+    expired = command("expired", _expired, table, "list the data folders that are no longer needed")
+    expired.add_argument("--undoable-loads", type=_positive, default=0, help="keep what undoing so many loads takes")
 
     generate = command("generate", _generate, landing, "land two intervals of made-up feeds")
     generate.add_argument("--records", type=_positive, default=synthetic.RECORDS, help="per batch")
@@ -103,14 +108,17 @@ def _count(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
-    table = _table(spark, args)
-    for number in range(1, table.current().number + 1):
-        version = table.history.get(number)
-        print(number, version.committed_at, version.operation, version.details, sep="\t")
+    entries = read_log(_table(spark, args)).orderBy("logged_at")
+    for entry in entries.select("logged_at", "operation", "ingested_date", "source", "added").collect():
+        print(*entry, sep="\t")
+
+
+def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    serving.serve(_table(spark, args))
 
 
 def _undo(spark: SparkSession, args: argparse.Namespace) -> None:
-    print("restored version", maintenance.undo_last_load(_table(spark, args)).details["restored"])
+    print("undid the load of", maintenance.undo_last_load(_table(spark, args)).ingested_date)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,7 +127,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
-    for folder in maintenance.expired_folders(_table(spark, args), args.keep_versions):
+    for folder in maintenance.expired_folders(_table(spark, args), args.undoable_loads):
         print(folder)
 
 

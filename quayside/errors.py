@@ -49,11 +49,11 @@ class UnknownInterval(QuaysideError, ValueError):
 
 
 class NotStored(QuaysideError, LookupError):
-    """A table or a version of it that does not exist."""
+    """A table that does not exist."""
 
 
 class TableConflict(QuaysideError):
-    """Another writer changed the table, or its name belongs to a table that is managed elsewhere."""
+    """A change that doesn't fit the table as it is now, or a table that is managed elsewhere."""
 
 
 class CountMismatch(QuaysideError):

@@ -1,6 +1,6 @@
 """Folder-level operations through Spark's own file system client, with its schemes and credentials.
 
-Only metadata goes this way: names of folders and small JSON documents. Data is read and written by tasks.
+Only names and sizes go this way. Data is read and written by tasks.
 """
 
 from __future__ import annotations
@@ -10,8 +10,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from quayside.session import unique_token
-
 
 def literal_path(path: str) -> str:
     """Escape a path for Spark's readers, which take every path as a glob pattern."""
@@ -22,6 +20,7 @@ def literal_path(path: str) -> str:
 class FolderSize:
     files: int
     bytes: int
+    subfolders: int = 0
 
 
 class FileSystem:
@@ -50,24 +49,10 @@ class FileSystem:
 
     def size(self, folder: str) -> FolderSize:
         summary = self._client.getContentSummary(self._path(folder))
-        return FolderSize(summary.getFileCount(), summary.getLength())
-
-    def read_text(self, path: str) -> str:
-        stream = self._client.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all; raises ``FileExistsError`` if it is taken."""
-        draft = f"{path.rpartition('/')[0]}/.draft-{unique_token()}"
-        stream = self._client.create(self._path(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.move(draft, path)
+        return FolderSize(summary.getFileCount(), summary.getLength(), summary.getDirectoryCount() - 1)
+
+    def touch(self, path: str) -> None:
+        self._client.createNewFile(self._path(path))
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder without ever replacing one; raises ``FileExistsError`` if ``target`` is taken."""

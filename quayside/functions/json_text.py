@@ -6,7 +6,8 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, Long
 
 OBJECT = "map<string,variant>"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+# Left to itself, Spark's JSON parser also takes single quotes and NaN.
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The variant types whose values a column of each type can hold without conversion.
 _VARIANT_TYPES = {
@@ -41,11 +42,23 @@ def parse_record(text: Column, schema: StructType) -> Column:
     Any value fits a string field, which then holds its JSON text.
     """
     envelope = StructType().add("envelope", ArrayType(StructType().add("value", schema))).add("error", StringType())
-    parsed = F.array(F.from_json(_enveloped(text), envelope, _STRICT))
+    parsed = F.array(F.from_json(_enveloped(text), envelope, STANDARD_JSON | {"columnNameOfCorruptRecord": "error"}))
     # The lambda binds the parse result, so that both uses share one parse.
     return F.transform(parsed, lambda it: F.when(it["error"].isNull(), F.get(it["envelope"], 0)["value"]))[0]
 
 
+def is_misread(line: Column) -> Column:
+    """Whether Spark's JSON file reader would neither take a line as one object nor report it as corrupt.
+
+    It reads ``{...}{...}`` as the first object, a list as its elements, and white space as nothing. No value is
+    built here, and a line whose only closing brace is its last character isn't even parsed.
+    """
+    closes_once = F.octet_length(F.substring_index(line, "}", 1)) == F.octet_length(line) - 1
+    one_value = closes_once | F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))).eqNullSafe(1)
+    refused = F.get_json_object(line, "$").isNull() & line.rlike(r"\S")
+    return ~(F.is_valid_utf8(line) & ((line.startswith("{") & one_value) | refused))
+
+
 def is_filled(value: Column) -> Column:
     """Whether a variant is present and not the JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)

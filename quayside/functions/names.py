@@ -1,5 +1,6 @@
 """Handling column names that come from the data and may hold anything."""
 
+import hashlib
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -15,6 +16,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def fingerprint(name: str) -> str:
+    """A short suffix that tells names apart, also where they differ only in case."""
+    return hashlib.sha256(name.encode()).hexdigest()[:8]
+
+
 def free_name(wanted: str, taken: Collection[str]) -> str:
     """``wanted``, numbered if the catalog, which ignores case, could not tell it from a taken name."""
     lowered = {name.lower() for name in taken}

@@ -107,7 +107,7 @@ def store_user_sketches(lakehouse: Lakehouse, events: DataFrame) -> Table:
     sketches = events.groupBy("data_interval").agg(
         F.count("*").alias("row_count"), distinct_sketch(F.col("user_id")).alias("users")
     )
-    table.commit(table.stage(sketches, rebalance=False), "refresh")
+    table.overwrite_partitions(sketches, rebalance=False)
     return table
 
 

@@ -105,7 +105,7 @@ def refresh_daily_activity(table: Table, events: DataFrame, new_intervals: Seque
     timestamp = F.col("timestamp")
     nearby = timestamp.between(written_as[0], f"{written_as[-1]}T24") & F.substring(timestamp, 1, 10).isin(written_as)
     counts = daily_activity(events.where(nearby)).where(F.col("event_date").cast("string").isin(days))
-    table.commit(table.stage(counts), "refresh", details={"days": days})
+    table.overwrite_partitions(counts)
     return days
 
 

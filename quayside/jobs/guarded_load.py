@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructType
 
 from quayside.errors import CountMismatch
 from quayside.functions.json_text import fits, is_filled, scalar
-from quayside.jobs.table_load import LOAD, partition_counts
+from quayside.jobs.table_load import partition_counts
 from quayside.operators.inference import CORRUPT_RECORD
 from quayside.session import side_by_side
 from quayside.sources.records import json_records, text_lines
@@ -56,7 +56,7 @@ def load_declared(table: Table, files: DataFrame, declared: StructType) -> None:
             F.col("data_interval").alias(INGESTED_DATE),
         )
     )
-    table.commit(table.stage(rows), LOAD)
+    table.overwrite_partitions(rows)
 
 
 def load_with_quarantine(
@@ -65,7 +65,7 @@ def load_with_quarantine(
     """Load each JSON record into exactly one of two tables; returns the number of records per interval.
 
     ``defect`` is an expression over the text ``fields`` that names what is wrong with a record, or is null.
-    Nothing is committed unless, for every interval, the rows in both sets of files add up to the landed lines.
+    Nothing is published unless, for every interval, the rows in both sets of files add up to the landed lines.
     """
     files = files.withColumnsRenamed({"object_key": "source_key", "data_interval": INGESTED_DATE})
     parsed = F.col("fields")
@@ -85,13 +85,13 @@ def load_with_quarantine(
         lambda: quarantine.stage(bad),
         lambda: dict(partition_counts(text_lines(files)).collect()),
     )
-    written = table.read_folders(loaded).select(INGESTED_DATE).union(quarantine.read_folders(held).select(INGESTED_DATE))
+    written = table.read_staged(loaded).select(INGESTED_DATE).union(quarantine.read_staged(held).select(INGESTED_DATE))
     stored = dict(partition_counts(written).collect())
     if stored != landed:
         raise CountMismatch(f"{table.name}: the records landed per interval are {landed}, but {stored} were written")
 
-    quarantine.commit(held, LOAD, clearing={INGESTED_DATE: landed})
-    table.commit(loaded, LOAD, clearing={INGESTED_DATE: landed})
+    quarantine.publish(held, clearing={INGESTED_DATE: landed})
+    table.publish(loaded, clearing={INGESTED_DATE: landed})
     return landed
 
 
@@ -112,8 +112,8 @@ def audit_and_publish(
     passes = F.col(INGESTED_DATE).isin(passed)
     side_by_side(
         table.spark,
-        lambda: table.commit(table.stage(rows.where(passes)), LOAD),
-        lambda: withheld.commit(withheld.stage(rows.where(~passes)), LOAD, clearing={INGESTED_DATE: passed}),
+        lambda: table.overwrite_partitions(rows.where(passes)),
+        lambda: withheld.publish(withheld.stage(rows.where(~passes)), clearing={INGESTED_DATE: passed}),
     )
     return audits
 

@@ -22,25 +22,26 @@ LOAD_NO = "load_no"
 def append_new_files(lakehouse: Lakehouse, dataset: str, files: DataFrame, fields: Sequence[str]) -> Table:
     """Append the JSON ``files`` that no earlier call has loaded, with each record's file and line.
 
-    Loaded keys are kept in a ledger table and found by an anti join, so their number has no limit. The ledger is
-    committed last. A call that stopped before that is repeated under the same load number, and so replaces what
+    Loaded keys are kept in a ledger table and found by an anti join, so their number has no limit. The load's
+    number is noted last. A call that stopped before that is repeated under the same number, and so replaces what
     it had appended.
     """
     table = lakehouse.raw(dataset, LOAD_NO)
     ledger = lakehouse.table("raw", f"{dataset}_loaded_files", LOAD_NO)
-    last_load = ledger.current().number if ledger.exists() else 0
+    last_load = int(ledger.bookmarks().get("last_load", 0))
     load_no = F.lit(last_load + 1).alias(LOAD_NO)
 
     unseen = files.select("object_key", "modified_at")
     if last_load:
-        unseen = unseen.join(ledger.read(), "object_key", "left_anti")
+        unseen = unseen.join(ledger.read().where(F.col(LOAD_NO) <= last_load), "object_key", "left_anti")
     claimed = ledger.stage(unseen.select("*", load_no))
 
-    new_files = files.join(ledger.read_folders(claimed), "object_key", "left_semi")
+    new_files = files.join(ledger.read_staged(claimed), "object_key", "left_semi")
     origin = [F.col("object_key").alias("source_key"), "line_no", F.col("data_interval").alias(INGESTED_DATE), load_no]
     rows = parse_lines(text_lines(new_files), text_schema(*fields), *origin)
-    table.commit(table.stage(rows), "append", clearing={LOAD_NO: [last_load + 1]})
-    ledger.commit(claimed, "append", based_on=last_load)
+    table.publish(table.stage(rows), clearing={LOAD_NO: [last_load + 1]})
+    ledger.publish(claimed, clearing={LOAD_NO: [last_load + 1]})
+    ledger.set_bookmarks(last_load=last_load + 1)
     return table
 
 
@@ -61,5 +62,5 @@ def replay_runs(table: Table, files: DataFrame, runs: DataFrame) -> dict[int, Lo
 
     # Each run is a load of its own, so the log is no longer than the list of jobs to start.
     log = runs.orderBy("triggered_at", "run_id").select("run_id", "data_interval", F.unix_micros("triggered_at")).collect()
-    deliveries = [Delivery(run.data_interval, partial(open_batch, *run), {"run_id": run.run_id}) for run in log]
+    deliveries = [Delivery(run.data_interval, partial(open_batch, *run), f"run {run.run_id}") for run in log]
     return {run.run_id: report for run, report in zip(log, load_deliveries(table, deliveries), strict=True)}

@@ -1,56 +1,69 @@
-"""Looking after stored tables: their column log, undoing a load, and compaction."""
+"""Looking after stored tables: undoing a load, compaction, and finding the folders that are no longer needed."""
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Collection
+from dataclasses import replace
+from datetime import UTC, datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.errors import TableConflict
 from quayside.filesystem import FolderSize, literal_path
 from quayside.functions.keys import scanned_key
-from quayside.jobs.table_load import LOAD
+from quayside.functions.names import column
+from quayside.jobs.serving import served_copies
 from quayside.session import JobPool
-from quayside.tables import INGESTED_DATE, Staged, Table, Version
+from quayside.tables import Content, Table, partition_values
+from quayside.tables.load_log import UNDO, LogEntry, append_to_log, loads_in_effect
 
 log = logging.getLogger(__name__)
 
-COMPACT = "compact"
 TARGET_FILE_BYTES = 128 << 20
 
+_COMPACTED = "compacted"
 
-def column_log(table: Table) -> list[tuple[str, str, str, str]]:
-    """For each column that a load brought: name, type, interval, and whether it came with the table or later."""
-    return [
-        (name, sql_type, version.details[INGESTED_DATE], "created" if version.number == 1 else "added")
-        for version in reversed(list(table.history.in_effect()))
-        for name, sql_type in version.details.get("added", {}).items()
-    ]
 
+def undo_last_load(table: Table) -> LogEntry:
+    """Bring back the partition and the columns from before the latest load; returns that load's log entry.
 
-def undo_last_load(table: Table) -> Version:
-    """Bring back the partition and the columns from before the latest load. No data is read or copied.
-
-    Called again, it undoes the load before that one.
+    No data is read or copied: the partition is pointed at its earlier folder. Called again, it undoes the load
+    before that one.
     """
-    version = next((it for it in table.history.in_effect() if it.operation != COMPACT), table.current())
-    if version.operation != LOAD:
-        raise TableConflict(f"The last change to {table.name} was '{version.operation}', not a load")
-    if version.number == 1:
+    loads = _latest_loads(table, 1)
+    if not loads:
+        raise TableConflict(f"{table.name} has no load to undo")
+    (load,) = loads
+    if load.columns_before is None:
         raise TableConflict(f"The last load created {table.name}, so there is no earlier state")
-    return table.restore(version.number - 1)
+
+    current = table.content()
+    before, after = StructType.fromDDL(load.columns_before), StructType.fromDDL(load.columns_after)
+    folder = current.folders.get(load.partition)
+    same_rows = folder in (load.folder, load.replaced_folder) or f"/{_COMPACTED}-" in (folder or "")
+    if not same_rows or current.schema not in (before, after):
+        raise TableConflict(f"{table.name} was changed by another job after the load of {load.ingested_date}")
+
+    folders = {**current.folders, load.partition: load.replaced_folder}
+    table.redefine(Content(before, {partition: folder for partition, folder in folders.items() if folder}))
+    append_to_log(table, [replace(load, operation=UNDO, logged_at=datetime.now(UTC))])
+    log.info("%s: undid the load of %s", table.name, load.ingested_date)
+    return load
 
 
-def partition_sizes(table: Table) -> dict[str, FolderSize]:
-    """The data files and bytes of each partition. Only the files' sizes are looked at."""
-    folders = table.current().folders
+def partition_sizes(table: Table, partitions: Collection[str] | None = None) -> dict[str, FolderSize]:
+    """The data files and bytes of these partitions; by default, of all. Only the files' sizes are looked at."""
+    folders = table.folders(partitions)
     if not folders:
         return {}
-    paths = [literal_path(f"{table.location}/{folder}") for folder in folders.values()]
     depth = len(table.partition_by)
     sizes = (
-        table.spark.read.load(paths, "binaryFile")
+        table.spark.read.load([literal_path(folder) for folder in folders.values()], "binaryFile")
         .groupBy(F.substring_index(scanned_key(depth + 1), "/", depth))
         .agg(F.count("*"), F.sum("length"))
     )
@@ -61,40 +74,41 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, *, workers: int
     """Rewrite the partitions whose files average less than half the target size; returns those partitions.
 
     Each is a job of its own without a shuffle, with one task per new file. Readers keep getting the old files
-    until all new ones are complete. What compaction itself wrote is left alone.
+    until all new ones are complete. Large files compress better, so a partition may come out small enough for a
+    second pass; after that, running it again finds nothing to do.
     """
-    base = table.current()
-    earlier = base.progress.get(COMPACT, {})
-    file_counts = {
-        partition: math.ceil(size.bytes / target_bytes)
-        for partition, size in partition_sizes(table).items()
-        if size.files > 1
-        and size.bytes / size.files < target_bytes / 2
-        and earlier.get(partition) != [base.folders[partition], target_bytes]
-    }
-    if not file_counts:
-        return []
-
-    def rewrite(partition: str) -> str:
-        rows = table.read_folders(Staged(base.schema, {partition: base.folders[partition]}))
-        return table.stage(rows.coalesce(file_counts[partition]), rebalance=False).folders[partition]
-
-    with JobPool(table.spark, workers) as pool:
-        folders = dict(zip(file_counts, pool.map(rewrite, file_counts), strict=True))
-    done = earlier | {partition: [folder, target_bytes] for partition, folder in folders.items()}
-    table.commit(Staged(base.schema, folders), COMPACT, progress={COMPACT: done}, based_on=base.number)
-    log.info("%s: compacted %d partitions", table.name, len(folders))
-    return sorted(folders)
-
-
-def expired_folders(table: Table, keep_versions: int) -> list[str]:
-    """The data folders that none of the latest versions uses: replaced partitions and writes that never committed.
-
-    The library never deletes data. Hand this list to the store's own cleanup, at a time when no load is running.
+
+    def rewrite(partition: str, size: FolderSize) -> Content:
+        tests = [column(name) == value for name, value in partition_values(partition).items()]
+        rows = table.read().where(reduce(and_, tests, F.lit(True))).coalesce(math.ceil(size.bytes / target_bytes))
+        return table.stage(rows, rebalance=False, label=_COMPACTED)
+
+    def is_fragmented(size: FolderSize) -> bool:
+        return size.files > 1 and size.bytes / size.files < target_bytes / 2
+
+    compacted: set[str] = set()
+    sizes = partition_sizes(table)
+    while fragmented := {partition: size for partition, size in sizes.items() if is_fragmented(size)}:
+        with JobPool(table.spark, workers) as pool:
+            rewritten = list(pool.map(rewrite, fragmented, fragmented.values()))
+        folders = {partition: folder for content in rewritten for partition, folder in content.folders.items()}
+        table.publish(Content(rewritten[0].schema, folders))
+        compacted.update(folders)
+        sizes = partition_sizes(table, [partition for partition in folders if sizes[partition].bytes > target_bytes])
+    log.info("%s: compacted %d partitions", table.name, len(compacted))
+    return sorted(compacted)
+
+
+def expired_folders(table: Table, undoable_loads: int = 0) -> list[str]:
+    """The data folders that are no longer needed: replaced partitions and writes that were never published.
+
+    What it takes to undo the latest ``undoable_loads`` stays, and so does what the table's view serves. The
+    library never deletes data. Hand this list to the store's own cleanup, at a time when no load is running.
     """
-    if keep_versions < 1:
-        raise ValueError("The current version must be kept")
-    latest = table.current().number
-    kept = map(table.history.get, range(max(latest - keep_versions, 0) + 1, latest + 1))
-    used = {folder for version in kept for folder in version.folders.values()}
-    return [f"{table.location}/{folder}" for folder in table.written_folders() if folder not in used]
+    needed = {folder for entry in [table, *served_copies(table)] for folder in entry.folders().values()}
+    needed.update(load.replaced_folder for load in _latest_loads(table, undoable_loads))
+    return [folder for folder in table.written_folders() if folder not in needed]
+
+
+def _latest_loads(table: Table, count: int) -> list[LogEntry]:
+    return [LogEntry(**row.asDict()) for row in loads_in_effect(table).orderBy(F.desc("logged_at")).take(count)]

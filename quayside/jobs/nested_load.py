@@ -37,7 +37,7 @@ RESCUED_RECORD = "_rescued_record"
 
 _SCALARS = {"string": StringType(), "boolean": BooleanType(), "integer": LongType(), "number": DoubleType()}
 
-# Parquet cannot store a struct without fields.
+# Parquet cannot store a struct without fields. This one stands for objects and list elements that have none yet.
 _EMPTY_OBJECT = StructType([StructField("_empty", BooleanType())])
 
 

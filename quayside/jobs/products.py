@@ -15,8 +15,6 @@ TIE_ORDER = ("price", "name", "category", "in_stock")
 
 ATTRIBUTES = ("name", "price", "category", "in_stock")
 
-_LATEST_SNAPSHOT = "latest_snapshot"
-
 
 def is_sound_product() -> Column:
     return (F.col("product_id") != "") & F.col("price").between(*PRICE_RANGE)
@@ -37,7 +35,7 @@ def merge_snapshots(lakehouse: Lakehouse, snapshots: DataFrame) -> Table:
     The table is partitioned by ``last_seen``, so products that left the catalog long ago are not rewritten.
     """
     table = lakehouse.transactions("products", "last_seen")
-    before = table.progress(_LATEST_SNAPSHOT)
+    before = table.bookmarks().get("latest_snapshot")
     (newest,) = snapshots.agg(F.max("data_interval").cast("string")).first()
     latest = max(filter(None, [before, newest]), default=None)
 
@@ -54,7 +52,9 @@ def merge_snapshots(lakehouse: Lakehouse, snapshots: DataFrame) -> Table:
         "product_id", *ATTRIBUTES, day.alias("first_seen"), day.alias("last_seen")
     )
     # The products that were listed so far are rewritten in any case, because they may now be unlisted.
-    merge_into(table, listed, combine, moving_key="product_id", also=[before], progress={_LATEST_SNAPSHOT: latest})
+    merge_into(table, listed, combine, moving_key="product_id", also=[before])
+    if latest != before:
+        table.set_bookmarks(latest_snapshot=latest)
     return table
 
 

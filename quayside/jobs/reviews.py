@@ -9,7 +9,7 @@ from quayside.functions.text import UNKNOWN, non_empty, tidy_word
 from quayside.functions.times import utc_date, with_instant
 from quayside.jobs.products import TIE_ORDER
 from quayside.operators.joins import join_as_of
-from quayside.operators.merge import MERGE, greatest_per_key, merge_into
+from quayside.operators.merge import greatest_per_key, merge_into
 from quayside.operators.ranking import rank_descending
 from quayside.session import checkpoint, side_by_side
 from quayside.sources.feeds import RATINGS
@@ -47,7 +47,7 @@ def merge_reviews(lakehouse: Lakehouse, reviews: DataFrame) -> Table:
     side_by_side(
         lakehouse.spark,
         lambda: merge_into(table, usable, latest_versions, moving_key="review_id"),
-        lambda: rejects.commit(rejects.stage(rejected), MERGE),
+        lambda: rejects.overwrite_partitions(rejected),
     )
     return table
 

@@ -1,0 +1,50 @@
+"""A view for readers who must see a table either wholly before or wholly after a load.
+
+A load that adds columns, or that replaces several partitions, is more than one statement to the catalog, and a
+query may start between them. So such readers query ``<table>_served``. That view reads a clone of the table's
+catalog entry, and moves on to a new clone in one statement once the load is complete. No data is copied.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from quayside.functions.names import quoted
+from quayside.tables import Table
+
+# A query finds its files a moment after it has resolved the view, so the latest few clones stay in the catalog.
+KEPT_COPIES = 3
+
+
+def serve(table: Table, *, kept_copies: int = KEPT_COPIES) -> None:
+    """Show the table's present state in its view, creating the view if need be. Call it after each load."""
+    spark, view = table.spark, _view(table)
+    numbers = _copy_numbers(table)
+    copy = table.clone(_copy_name(table, max(numbers, default=0) + 1))
+    statement = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
+    spark.sql(f"{statement} VIEW {view} AS SELECT * FROM {copy.identifier}")
+    for number in sorted(numbers, reverse=True)[kept_copies - 1 :]:
+        spark.sql(f"DROP TABLE {table.namespace.identifier(_copy_name(table, number))}")
+
+
+def read_served(table: Table) -> DataFrame:
+    """The rows and columns that were served last, whatever is loaded while the query waits or runs."""
+    return table.spark.table(_view(table))
+
+
+def served_copies(table: Table) -> list[Table]:
+    """The clones that readers may still be using."""
+    return [Table(table.spark, table.namespace, _copy_name(table, number)) for number in _copy_numbers(table)]
+
+
+def _view(table: Table) -> str:
+    return table.namespace.identifier(f"{table.short_name}_served")
+
+
+def _copy_name(table: Table, number: int | str) -> str:
+    return f"{table.short_name}__served_{number}"
+
+
+def _copy_numbers(table: Table) -> list[int]:
+    copies = table.spark.sql(f"SHOW TABLES IN {quoted(table.namespace.name)} LIKE '{_copy_name(table, '*')}'")
+    return [int(row.tableName.rpartition("_")[2]) for row in copies.collect()]

@@ -12,7 +12,6 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,16 +19,14 @@ from pyspark.sql.types import StructType
 
 from quayside.errors import BatchRejected, NameClash, Outcome, TableConflict
 from quayside.operators.evolution import SchemaChange, evolve
-from quayside.session import JobPool
+from quayside.session import JobPool, side_by_side
 from quayside.sources.readers import Batch, describe, read_batch
-from quayside.tables import INGESTED_DATE, Staged, Table
+from quayside.tables import INGESTED_DATE, Content, Table
+from quayside.tables.load_log import LOAD, LogEntry, append_to_log
 
 log = logging.getLogger(__name__)
 
-# The operation under which loads appear in a table's history.
-LOAD = "load"
-
-PARALLEL_BATCHES = 6
+PARALLEL_BATCHES = 8
 
 # Spark's error conditions for the faults of a batch that show only while it is written.
 _LATE_REJECTIONS = {
@@ -55,11 +52,11 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class Delivery:
-    """A batch that is yet to be opened, and what to note about it in the table's history."""
+    """A batch that is yet to be opened, and its origin for the load log."""
 
     ingested_date: str
     open: Callable[[], Batch | None]
-    details: Mapping[str, Any] = field(default_factory=dict)
+    source: str | None = None
 
 
 @dataclass(frozen=True)
@@ -67,9 +64,14 @@ class StagedLoad:
     """A batch that is written, but not yet part of its table."""
 
     ingested_date: str
+    source: str | None
     change: SchemaChange
-    files: Staged
-    row_count: int
+    content: Content
+
+    @property
+    def partition(self) -> str:
+        (partition,) = self.content.folders
+        return partition
 
 
 def load_table(
@@ -88,8 +90,8 @@ def load_table(
     batch = read_batch(table.spark, landing_path, source_format, schema=schema, options=options)
     if batch is None:
         return _skip(table, ingested_date)
-    staged = stage_load(table, batch, ingested_date, plan_load(table.schema(), batch))
-    return publish_load(table, staged, {"source": landing_path})
+    staged = stage_load(table, batch, ingested_date, plan_load(table.schema(), batch), landing_path)
+    return publish_loads(table, [staged])[0]
 
 
 def load_intervals(
@@ -99,7 +101,7 @@ def load_intervals(
 
     def delivery(interval: str) -> Delivery:
         folder = f"{landing_root}/{interval}/{dataset}"
-        return Delivery(interval, partial(read_batch, table.spark, folder, source_format), {"source": folder})
+        return Delivery(interval, partial(read_batch, table.spark, folder, source_format), folder)
 
     return load_deliveries(table, [delivery(interval) for interval in intervals])
 
@@ -107,42 +109,48 @@ def load_intervals(
 def load_deliveries(table: Table, deliveries: Sequence[Delivery], workers: int = PARALLEL_BATCHES) -> list[LoadReport]:
     """Load batches with the same result as one after another.
 
-    Only schema decisions and commits depend on the order, so batches are inspected and written side by side.
-    A batch that is at fault is reported and stops no other. Any other failure is raised, after the batches before
-    it have been committed.
+    Only schema decisions and the switch of partitions depend on the order, so up to ``workers`` batches are
+    inspected and written side by side. A batch that is at fault is reported and stops no other. Any other failure
+    is raised, after the batches before it have been published.
     """
     reports: list[LoadReport] = []
-    while remaining := deliveries[len(reports) :]:
-        with JobPool(table.spark, workers) as pool:
-            for delivery, write in zip(remaining, _start_writes(pool, table, remaining), strict=True):
-                if isinstance(write, LoadReport):
-                    reports.append(write)
-                elif (error := write.exception()) and _outcome_of(error) is not Outcome.WRITE_FAILED:
-                    # The later batches were written with this one's columns, so they start over.
-                    reports.append(report_failure(table.name, delivery.ingested_date, error))
-                    pool.shutdown(cancel_futures=True)
-                    break
-                else:
-                    reports.append(publish_load(table, write.result(), delivery.details))
+    while group := deliveries[len(reports) : len(reports) + workers]:
+        settled, failure = _stage_group(table, group)
+        published = iter(publish_loads(table, [it for it in settled if isinstance(it, StagedLoad)]))
+        reports += [next(published) if isinstance(it, StagedLoad) else it for it in settled]
+        # The batches behind a failed write were planned with its columns, so they start over in the next group.
+        if failure is not None:
+            if _outcome_of(failure) is Outcome.WRITE_FAILED:
+                raise failure
+            reports.append(report_failure(table.name, group[len(settled)].ingested_date, failure))
     return reports
 
 
-def _start_writes(pool: JobPool, table: Table, deliveries: Sequence[Delivery]) -> list[LoadReport | Future[StagedLoad]]:
-    """For each delivery, its running write, or its final report if there is nothing to write."""
-    openings = [pool.submit(delivery.open) for delivery in deliveries]
-    schema = table.schema()
-    writes: list[LoadReport | Future[StagedLoad]] = []
-    for delivery, opening in zip(deliveries, openings, strict=True):
-        try:
-            if batch := opening.result():
-                change = plan_load(schema, batch)
-                schema = change.schema
-                writes.append(pool.submit(stage_load, table, batch, delivery.ingested_date, change))
-            else:
-                writes.append(_skip(table, delivery.ingested_date))
-        except BatchRejected as rejection:
-            writes.append(report_failure(table.name, delivery.ingested_date, rejection))
-    return writes
+def _stage_group(
+    table: Table, deliveries: Sequence[Delivery]
+) -> tuple[list[StagedLoad | LoadReport], BaseException | None]:
+    """Each delivery staged, or its report if there is nothing to write, up to the first write that failed."""
+    started: list[Future[StagedLoad] | LoadReport] = []
+    with JobPool(table.spark, len(deliveries)) as pool:
+        openings = [pool.submit(delivery.open) for delivery in deliveries]
+        schema = table.schema()
+        for delivery, opening in zip(deliveries, openings, strict=True):
+            try:
+                if batch := opening.result():
+                    change = plan_load(schema, batch)
+                    schema = change.schema
+                    started.append(pool.submit(stage_load, table, batch, delivery.ingested_date, change, delivery.source))
+                else:
+                    started.append(_skip(table, delivery.ingested_date))
+            except BatchRejected as rejection:
+                started.append(report_failure(table.name, delivery.ingested_date, rejection))
+
+    settled: list[StagedLoad | LoadReport] = []
+    for step in started:
+        if isinstance(step, Future) and step.exception():
+            return settled, step.exception()
+        settled.append(step.result() if isinstance(step, Future) else step)
+    return settled, None
 
 
 def plan_load(table_schema: StructType, batch: Batch) -> SchemaChange:
@@ -154,33 +162,44 @@ def plan_load(table_schema: StructType, batch: Batch) -> SchemaChange:
     return evolve(table_schema, StructType(landed))
 
 
-def stage_load(table: Table, batch: Batch, ingested_date: str, change: SchemaChange) -> StagedLoad:
+def stage_load(
+    table: Table, batch: Batch, ingested_date: str, change: SchemaChange, source: str | None = None
+) -> StagedLoad:
     """Write a batch, stamped and with typed nulls for what it lacks. Only a batch of small files is shuffled."""
     if not ingested_date:
         raise ValueError("ingested_date must not be empty")
     rows = batch.rows(change.schema)
     if batch.scattered:
         rows = rows.hint("rebalance")
-    files = table.stage(rows.withColumn(INGESTED_DATE, F.lit(ingested_date)), rebalance=False)
-    return StagedLoad(ingested_date, change, files, table.read_folders(files).count())
-
-
-def publish_load(table: Table, load: StagedLoad, details: Mapping[str, Any] | None = None) -> LoadReport:
-    """Add the new columns and switch the partition over, in one commit."""
-    change = load.change
-    if table.schema() != change.previous:
-        raise TableConflict(f"The columns of {table.name} changed while {load.ingested_date} was being loaded")
-    outcome = Outcome.OVERWRITTEN if table.exists() else Outcome.CREATED
-    noted = {INGESTED_DATE: load.ingested_date, "rows": load.row_count, "added": change.added, **(details or {})}
-    version = table.commit(load.files, LOAD, details=noted)
-
-    if outcome is Outcome.CREATED:
-        log.info("%s: created with columns %s", table.name, change.schema.simpleString())
-    else:
-        for path, sql_type in change.added.items():
-            log.info("%s: new column %s %s", table.name, path, sql_type)
-    log.info("%s: partition %s now holds %d rows", table.name, load.ingested_date, load.row_count)
-    return LoadReport(load.ingested_date, outcome, load.row_count, change.added, change.missing, version.schema.names)
+    content = table.stage(rows.withColumn(INGESTED_DATE, F.lit(ingested_date)), rebalance=False)
+    return StagedLoad(ingested_date, source, change, content)
+
+
+def publish_loads(table: Table, loads: Sequence[StagedLoad]) -> list[LoadReport]:
+    """Log and count staged loads, each planned on the schema of the one before, and make them part of the table."""
+    if not loads:
+        return []
+    if table.schema() != loads[0].change.previous:
+        raise TableConflict(f"The columns of {table.name} changed while {loads[0].ingested_date} was being loaded")
+    entries = _log_entries(table, loads)
+    _, *row_counts = side_by_side(
+        table.spark, partial(append_to_log, table, entries), *(partial(_count_staged, table, it) for it in loads)
+    )
+    table.publish(Content(loads[-1].content.schema, {entry.partition: entry.folder for entry in entries}))
+
+    reports = []
+    for load, entry, rows in zip(loads, entries, row_counts, strict=True):
+        change = load.change
+        outcome = Outcome.CREATED if entry.columns_before is None else Outcome.OVERWRITTEN
+        if outcome is Outcome.CREATED:
+            log.info("%s: created with columns %s", table.name, change.schema.simpleString())
+        else:
+            for path, sql_type in change.added.items():
+                log.info("%s: new column %s %s", table.name, path, sql_type)
+        log.info("%s: partition %s now holds %d rows", table.name, load.ingested_date, rows)
+        columns = load.content.schema.names
+        reports.append(LoadReport(load.ingested_date, outcome, rows, change.added, change.missing, columns))
+    return reports
 
 
 def report_failure(table_name: str, ingested_date: str, error: BaseException) -> LoadReport:
@@ -205,6 +224,31 @@ def preview(raw: DataFrame, rows: int = 10) -> DataFrame:
     return raw.limit(rows)
 
 
+def _log_entries(table: Table, loads: Sequence[StagedLoad]) -> list[LogEntry]:
+    folders = table.folders({load.partition for load in loads}.intersection(table.partitions()))
+    columns = table.read().schema.toDDL() if table.exists() else None
+    entries = []
+    for load in loads:
+        entry = LogEntry(
+            operation=LOAD,
+            ingested_date=load.ingested_date,
+            source=load.source,
+            added=load.change.added,
+            partition=load.partition,
+            folder=load.content.folders[load.partition],
+            replaced_folder=folders.get(load.partition),
+            columns_before=columns,
+            columns_after=load.content.schema.toDDL(),
+        )
+        entries.append(entry)
+        folders[load.partition], columns = entry.folder, entry.columns_after
+    return entries
+
+
+def _count_staged(table: Table, load: StagedLoad) -> int:
+    return table.read_staged(load.content).count()
+
+
 def _skip(table: Table, ingested_date: str) -> LoadReport:
     log.info("%s: the batch of %s has no records and is skipped", table.name, ingested_date)
     return LoadReport(ingested_date, Outcome.SKIPPED)

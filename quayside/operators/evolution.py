@@ -54,6 +54,17 @@ def evolve(table: StructType, batch: StructType) -> SchemaChange:
     return SchemaChange(table, schema, dict(added_fields(table, schema)), missing)
 
 
+def is_extension(old: DataType, new: DataType) -> bool:
+    """Whether ``new`` is ``old`` with only fields added, so that it can read files that were written as ``old``."""
+    if isinstance(old, StructType) and isinstance(new, StructType):
+        return all(it.name in new.names and is_extension(it.dataType, new[it.name].dataType) for it in old)
+    if isinstance(old, ArrayType) and isinstance(new, ArrayType):
+        return is_extension(old.elementType, new.elementType)
+    if isinstance(old, MapType) and isinstance(new, MapType):
+        return old.keyType == new.keyType and is_extension(old.valueType, new.valueType)
+    return old == new
+
+
 def added_fields(old: DataType, new: DataType, path: str = "") -> Iterator[tuple[str, str]]:
     """Path and SQL type of each outermost field that ``new`` has and ``old`` lacks."""
     if isinstance(old, StructType) and isinstance(new, StructType):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -69,13 +70,14 @@ def infer_schemas(lines: DataFrame, *keys: str) -> dict[tuple, StructType]:
     Every field of any record becomes a column, in alphabetical order, and corrupt records bring a column too.
     """
     groups: dict[tuple, list[StructField]] = defaultdict(list)
-    for *key, name, variant_type in collect_fields(field_census(lines, *keys).select(*keys, "column_name", "variant_type")):
+    census = field_census(lines, *keys).select(*keys, "column_name", "variant_type")
+    for *key, name, variant_type in collect_fields(census):
         fields = groups[tuple(key)]
         if name is not None:
             fields.append(StructField(name, StringType() if name == CORRUPT_RECORD else _stored_type(variant_type)))
     # Parquet cannot store rows without any column.
     no_fields = [StructField(CORRUPT_RECORD, StringType())]
-    return {key: StructType(sorted(fields, key=lambda field: field.name) or no_fields) for key, fields in groups.items()}
+    return {key: StructType(sorted(fields, key=attrgetter("name")) or no_fields) for key, fields in groups.items()}
 
 
 def parse_lines(lines: DataFrame, schema: StructType, *keep: Column | str) -> DataFrame:

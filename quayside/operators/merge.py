@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
-from typing import Any
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.tables import Table, Version
-
-MERGE = "merge"
+from quayside.tables import Table
 
 
 def greatest_per_key(rows: DataFrame, key: str, *order: str) -> DataFrame:
@@ -28,19 +25,18 @@ def merge_into(
     *,
     moving_key: str | None = None,
     also: Collection[str | None] = (),
-    progress: Mapping[str, Any] | None = None,
-) -> Version:
-    """Merge ``rows`` into a table that has one partition column, creating it if need be.
+) -> None:
+    """Merge ``rows`` into a table that is partitioned by a day or month, creating it if need be.
 
-    ``combine`` reduces rows with the columns of ``rows`` to one table row per key. If it is associative, deliveries can be
-    merged in any grouping; if it picks a greatest row, merging one again changes nothing.
+    ``combine`` reduces rows with the columns of ``rows`` to one table row per key. It must pick a greatest row or
+    value, so that deliveries can be merged in any grouping, and so that a repeated or interrupted merge is harmless.
 
     Name the key as ``moving_key`` if a merge can move its row to another partition. The partitions that hold
     such rows are then found by reading the key column alone. Those in ``also`` are combined anew in any case.
     """
-    base = table.history.latest()
-    if base is None:
-        return table.commit(table.stage(combine(rows)), MERGE, progress=progress, based_on=0)
+    if not table.exists():
+        table.overwrite(combine(rows))
+        return
 
     (partition,) = table.partition_by
     stored = table.read()
@@ -51,5 +47,4 @@ def merge_into(
     values = [*also, *(row[0] for row in affected.distinct().select(F.col(partition).cast("string")).collect())]
 
     kept = stored.where(F.col(partition).cast("string").isin(values)).select(rows.columns)
-    staged = table.stage(combine(kept.union(rows)))
-    return table.commit(staged, MERGE, clearing={partition: values}, progress=progress, based_on=base.number)
+    table.publish(table.stage(combine(kept.union(rows))), clearing={partition: values})

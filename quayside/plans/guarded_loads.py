@@ -135,7 +135,7 @@ def split_nested_feed(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(part.name).alias("table_name"),
             F.lit(part.parent).alias("parent_table"),
             F.lit(list(part.key)).alias("key_columns"),
-            F.lit(sorted(table.current().schema.names)).alias("column_names"),
+            F.lit(sorted(table.read().columns)).alias("column_names"),
             F.count("*").alias("row_count"),
             F.count_distinct(*map(column, RECORD_KEY)).alias("record_count"),
         )

@@ -15,7 +15,6 @@ from quayside.session import report_frame
 from quayside.sources.feeds import EVENT_FIELDS, read_feed
 from quayside.streaming import events, landing, products
 from quayside.streaming.replay import replay_files, replay_rows
-from quayside.streaming.sinks import read_appended
 from quayside.tables import INGESTED_DATE
 
 # Where the jobs are stopped: about halfway through the archived files, and through the exported feeds.
@@ -30,7 +29,7 @@ def stream_ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("modified_at") < _FILES_STOP,
         partial(landing.stream_json_files, dataset="dataset_a", fields=EVENT_FIELDS),
     )
-    return read_appended(lakehouse, "raw", "dataset_a")
+    return lakehouse.raw("dataset_a").read()
 
 
 def stream_ingest_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,7 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event once, although some copies arrive only after the restart."""
     feed = read_feed(spark, data_dir, "user_events")
     lakehouse = replay_rows(feed, F.col("data_interval") < _FEEDS_STOP, events.deduplicate_events)
-    return read_appended(lakehouse, "transactions", events.UNIQUE_EVENTS).select(*EVENT_FIELDS, "event_time")
+    return lakehouse.transactions(events.UNIQUE_EVENTS).read().select(*EVENT_FIELDS, "event_time")
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.jobs.maintenance import undo_last_load
-from quayside.jobs.table_load import load_intervals, plan_load, publish_load, stage_load
+from quayside.jobs.serving import read_served, serve
+from quayside.jobs.table_load import load_intervals
 from quayside.operators.joins import union_all
 from quayside.plans.workspace import Workspace
-from quayside.sources.readers import read_batch
-from quayside.tables import INGESTED_DATE, Table
+from quayside.session import checkpoint
+from quayside.tables import INGESTED_DATE
 
 
 def rollback_bad_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,39 +20,41 @@ def rollback_bad_load(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     table = workspace.prepare_redelivery("dataset_b", interval)
 
-    states = {"before": table.snapshot()}
+    def state(name: str) -> DataFrame:
+        products = F.count_distinct("product_id").alias("distinct_products")
+        return _describe(table.read(), F.lit(name).alias("table_state"), products)
+
+    before = checkpoint(state("before"))
     (load,) = load_intervals(table, workspace.landing_root, "dataset_b", "json", [interval])
-    states["loaded"] = table.snapshot()
+    loaded = checkpoint(state("loaded"))
     if load.partition_rows:
         undo_last_load(table)
-    states["restored"] = table.snapshot()
-    return _describe(states, "table_state", F.count_distinct("product_id").alias("distinct_products"))
+    return union_all([before, loaded, state("restored")])
 
 
 def read_during_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What readers get who open the event table before a load, when its files are written, and after its commit.
+    """What readers of the event table's view get who open it before a load, in the middle of it, and after it.
 
-    The load replaces a partition and adds columns. All three readers run their scans only afterwards, and yet
-    the first two get the whole old state and the third the whole new one.
+    The load replaces a partition and adds columns. The second reader comes when the table has changed but the view
+    has not. All three run their scans only at the end, and yet the first two get the whole old state and the third
+    the whole new one.
     """
     interval = "2026-01-05"
     workspace = Workspace(spark, data_dir)
     table = workspace.prepare_redelivery("dataset_a", interval)
+    serve(table)
+
+    readers = {"before_load": read_served(table)}
+    load_intervals(table, workspace.landing_root, "dataset_a", "json", [interval])
+    readers["during_load"] = read_served(table)
+    serve(table)
+    readers["after_load"] = read_served(table)
+
+    with_user = F.count("user_id").alias("rows_with_user")
+    return union_all(_describe(rows, F.lit(opened).alias("opened"), with_user) for opened, rows in readers.items())
+
 
-    readers = {"before_load": table.snapshot()}
-    batch = read_batch(spark, workspace.folder(interval, "dataset_a"), "json")
-    staged = batch and stage_load(table, batch, interval, plan_load(table.schema(), batch))
-    readers["during_load"] = table.snapshot()
-    if staged:
-        publish_load(table, staged)
-    readers["after_load"] = table.snapshot()
-    return _describe(readers, "opened", F.count("user_id").alias("rows_with_user"))
-
-
-def _describe(states: dict[str, DataFrame], label: str, measure: Column) -> DataFrame:
-    return union_all(
-        rows.groupBy(F.lit(state).alias(label), INGESTED_DATE).agg(
-            F.count("*").alias("row_count"), measure, F.lit(sorted(rows.columns)).alias("column_names")
-        )
-        for state, rows in states.items()
+def _describe(rows: DataFrame, label: Column, measure: Column) -> DataFrame:
+    return rows.groupBy(label, INGESTED_DATE).agg(
+        F.count("*").alias("row_count"), measure, F.lit(sorted(rows.columns)).alias("column_names")
     )

@@ -12,7 +12,7 @@ from quayside.functions.keys import scanned_interval
 from quayside.session import unique_token
 from quayside.sources.landing import scan_batches
 from quayside.sources.readers import CSV_DIALECT, CSV_MULTILINE, MULTILINE_MARKER
-from quayside.tables.history import partition_values
+from quayside.tables import partition_values
 
 # Quoting every value keeps padding and line breaks, and keeps a record of only nulls from being a blank line.
 _WRITE_OPTIONS = {
@@ -46,7 +46,7 @@ def write_deliveries(
         raise FileExistsError(f"{dataset} has already landed under {landing_root} for {', '.join(taken)}")
     for interval, folder in staged.items():
         if source_format == "csv":
-            files.create_text(f"{folder}/{MULTILINE_MARKER}", "")
+            files.touch(f"{folder}/{MULTILINE_MARKER}")
         files.move(folder, f"{landing_root}/{interval}/{dataset}")
     return list(staged)
 

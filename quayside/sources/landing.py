@@ -23,6 +23,9 @@ from quayside.session import report_frame
 LANDING = "landing"
 UPLOADS = "uploads"
 
+# Spark's readers skip most names that start with an underscore, but not all.
+VISIBLE_FILES = {"pathGlobFilter": "[!_]*"}
+
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -76,7 +79,8 @@ def list_tree(spark: SparkSession, landing_root: str, intervals: Sequence[str] |
     def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for entry in store.get_file_info([f"{base}/{name}" for name in batch["entry"].to_pylist()]):
-                below = [entry] if entry.is_file else store.get_file_info(pyarrow.fs.FileSelector(entry.path, True, True))
+                tree = pyarrow.fs.FileSelector(entry.path, allow_not_found=True, recursive=True)
+                below = [entry] if entry.is_file else store.get_file_info(tree)
                 found = [info for info in below if info.is_file]
                 yield pa.record_batch(
                     {
@@ -104,8 +108,7 @@ def scan_batches(
     segments = len([segment for segment in path.split("/") if segment]) + (3 if dataset else 1)
     file_path = f"trim(LEADING '/' FROM substring(_metadata.file_path, {len(scheme) + 2}))"
     directly_inside = f"substring_index({file_path}, '/', {segments}) = {file_path}"
-    scan = reader.option("recursiveFileLookup", "true").load(pattern)
-    return scan.where(f"{directly_inside} AND NOT startswith(_metadata.file_name, '_')")
+    return reader.options(recursiveFileLookup="true", **VISIBLE_FILES).load(pattern).where(directly_inside)
 
 
 def read_files(spark: SparkSession, area_root: str, dataset: str) -> DataFrame:

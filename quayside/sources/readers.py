@@ -7,16 +7,19 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quayside.errors import UnreadableBatch, UnsupportedFormat
-from quayside.filesystem import FileSystem, literal_path
-from quayside.operators.evolution import align
-from quayside.operators.inference import infer_schemas, parse_lines, text_schema
-from quayside.sources.landing import scan_batches
+from quayside.errors import BatchRejected, UnreadableBatch, UnsupportedFormat
+from quayside.filesystem import FileSystem, FolderSize, literal_path
+from quayside.functions.json_text import STANDARD_JSON, is_misread
+from quayside.functions.names import column
+from quayside.operators.evolution import align, evolve
+from quayside.operators.inference import CORRUPT_RECORD, infer_schemas, parse_lines, text_schema
+from quayside.session import session_with, side_by_side
+from quayside.sources.landing import VISIBLE_FILES, scan_batches
 
 SUPPORTED_FORMATS = ("json", "csv", "parquet")
 
@@ -27,9 +30,14 @@ CSV_DIALECT = {"header": "true", "sep": ",", "quote": '"', "escape": '"'}
 MULTILINE_MARKER = "_MULTILINE"
 CSV_MULTILINE = {"multiLine": "true", "lineSep": "\n"}
 
+_JSON_LINES = STANDARD_JSON | VISIBLE_FILES | {"lineSep": "\n", "columnNameOfCorruptRecord": CORRUPT_RECORD}
+
 # Spark budgets 4 MiB for opening a file. Below that mean size, tasks hold too few rows to make a good file each.
 _SMALL_FILE_BYTES = 4 << 20
 
+# Below this mean size, opening a file costs more than parsing it.
+TINY_FILE_BYTES = 256 << 10
+
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
@@ -48,15 +56,19 @@ class Batch:
         return None if rows.isEmpty() else cls(rows.schema, lambda target: align(rows, target))
 
     @classmethod
-    def of_json_lines(cls, lines: DataFrame, schema: StructType) -> Batch:
+    def of_json(cls, schema: StructType, parse: Callable[[StructType], DataFrame]) -> Batch:
         def rows(target: StructType) -> DataFrame:
             # A number that goes into a text column is parsed as text, so that 5 doesn't turn into 5.0.
             texts = {field.name for field in target if field.dataType == StringType()}
             fields = [StructField(field.name, StringType()) if field.name in texts else field for field in schema]
-            return align(parse_lines(lines, StructType(fields)), target)
+            return align(parse(StructType(fields)), target)
 
         return cls(schema, rows)
 
+    @classmethod
+    def of_json_lines(cls, lines: DataFrame, schema: StructType) -> Batch:
+        return cls.of_json(schema, lambda fields: parse_lines(lines, fields))
+
 
 def read_batch(
     spark: SparkSession,
@@ -93,7 +105,7 @@ def read_batch(
         elif source_format == "csv":
             batch = _read_csv(spark, folder, dialect)
         else:
-            batch = _read_json(spark, folder)
+            batch = _read_json(spark, folder, size)
     except SPARK_ERRORS as error:
         raise UnreadableBatch(f"Cannot read {folder} as {source_format}: {describe(error)}") from error
     return batch and replace(batch, scattered=size.bytes < size.files * _SMALL_FILE_BYTES)
@@ -106,8 +118,7 @@ def read_parquet_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def non_blank_lines(scan: DataFrame) -> DataFrame:
     """From a text scan or stream split at LF, the non-blank lines without their CR, as ``line``."""
-    line = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
-    return scan.withColumn("line", line).where(F.trim("line") != "").drop("value")
+    return scan.withColumn("line", _without_return("value")).where(F.trim("line") != "").drop("value")
 
 
 def describe(error: BaseException) -> str:
@@ -116,12 +127,50 @@ def describe(error: BaseException) -> str:
     return text.strip().partition("\n")[0] or type(error).__name__
 
 
-def _read_json(spark: SparkSession, folder: str) -> Batch | None:
+def _read_json(spark: SparkSession, folder: str, size: FolderSize) -> Batch | None:
+    """Spark's JSON reader is the fastest parser, but it takes one more pass to be sure that it loses nothing.
+
+    That doesn't pay for tiny files. They are parsed line by line, as is a batch that the reader would get wrong.
+    """
     lines = non_blank_lines(scan_batches(spark, spark.read.format("text").option("lineSep", "\n"), folder))
+    if size.bytes >= size.files * TINY_FILE_BYTES and not size.subfolders:
+        if schema := _confirmed_reader_schema(spark, folder, lines):
+            return Batch.of_json(schema, lambda fields: _scan_json(spark, folder, fields))
     schemas = infer_schemas(lines)
     return Batch.of_json_lines(lines, schemas[()]) if schemas else None
 
 
+def _confirmed_reader_schema(spark: SparkSession, folder: str, lines: DataFrame) -> StructType | None:
+    """The schema that Spark's JSON reader infers, if the few lines that can mislead it agree.
+
+    Besides the lines that it misreads, these are the ones with empty text or objects, whose types it overlooks.
+    """
+    line = F.col("line")
+    has_empty_value = line.contains('""') | line.contains("{}") | line.contains("{ ") | line.contains("{\t")
+    doubtful = lines.withColumn("misread", is_misread(line)).where(F.col("misread") | has_empty_value)
+    # Ignoring case, the reader would take one of two spellings of a name and drop the values of the other.
+    reader = session_with(spark, {"spark.sql.caseSensitive": "true"}).read.options(**_JSON_LINES)
+    try:
+        schema, checks = side_by_side(
+            spark, lambda: reader.json(literal_path(folder)).schema, lambda: infer_schemas(doubtful, "misread")
+        )
+        overlooked = evolve(schema, checks.get((False,), schema)).added
+    except (AnalysisException, BatchRejected):
+        return None
+    is_usable = set(schema.names) - {CORRUPT_RECORD} and "decimal(" not in schema.simpleString()
+    return schema if is_usable and not overlooked and (True,) not in checks else None
+
+
+def _scan_json(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    rows = spark.read.options(**_JSON_LINES).schema(schema).json(literal_path(folder))
+    if CORRUPT_RECORD not in schema.names:
+        return rows
+    # The reader keeps what it got out of a corrupt line before the error.
+    values = {name: F.when(F.col(CORRUPT_RECORD).isNull(), column(name)) for name in schema.names}
+    values[CORRUPT_RECORD] = _without_return(CORRUPT_RECORD)
+    return rows.select([value.alias(name) for name, value in values.items()])
+
+
 def _read_csv(spark: SparkSession, folder: str, dialect: Mapping[str, str]) -> Batch | None:
     """The header is taken here, because Spark's reader would renumber names that clash and so hide the clash."""
     first = scan_batches(spark, spark.read.format("text"), folder).where(F.trim("value") != "").first()
@@ -132,3 +181,7 @@ def _read_csv(spark: SparkSession, folder: str, dialect: Mapping[str, str]) -> B
     names = [name or unnamed for name, unnamed in zip(header, by_position, strict=True)]
     reader = spark.read.format("csv").options(**dialect).schema(text_schema(*by_position))
     return Batch.of_rows(scan_batches(spark, reader, folder).toDF(*names))
+
+
+def _without_return(name: str) -> Column:
+    return F.expr(rf"if(endswith({name}, '\r'), left({name}, length({name}) - 1), {name})")

@@ -14,18 +14,21 @@ from quayside.functions.times import utc_hour, utc_midnight, with_instant
 from quayside.jobs.events import timed_events
 from quayside.session import side_by_side
 from quayside.sources.feeds import EVENT_FIELDS, as_raw
-from quayside.streaming.landing import STREAM_BATCH
-from quayside.streaming.sinks import UNTIL_CAUGHT_UP, MicroBatch, Trigger, add_up_hourly, append_rows, for_each_batch
-from quayside.tables import Lakehouse, Table
+from quayside.streaming.sinks import (
+    STREAM_BATCH,
+    UNTIL_CAUGHT_UP,
+    Trigger,
+    append_rows,
+    for_each_batch,
+    keep_hourly_sums,
+)
+from quayside.tables import Lakehouse
 
 UNIQUE_EVENTS = "unique_events"
 HOURLY_ACTIVITY = "hourly_activity"
 ON_TIME_EVENTS = "on_time_events"
 DIVERTED_EVENTS = "diverted_events"
 
-# The bookmark of the on-time table: hours that end by this Unix second are closed.
-CLOSED_UNTIL = "closed_until"
-
 
 def deduplicate_events(lakehouse: Lakehouse, events: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Append the first copy of each event that has a valid time.
@@ -37,7 +40,9 @@ def deduplicate_events(lakehouse: Lakehouse, events: DataFrame, trigger: Trigger
     return append_rows(lakehouse, "transactions", UNIQUE_EVENTS, first_copies, trigger)
 
 
-def count_hourly_activity(lakehouse: Lakehouse, events: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def count_hourly_activity(
+    lakehouse: Lakehouse, events: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Keep the rows per hour of event time and action up to date, however late they come."""
     amounts = timed_events(events).select(
         utc_hour("event_time").alias("hour_start"),
@@ -45,11 +50,14 @@ def count_hourly_activity(lakehouse: Lakehouse, events: DataFrame, trigger: Trig
         F.lit(1).alias("row_count"),
         non_empty("session_id").isNull().cast("int").alias("rows_without_session"),
     )
-    return add_up_hourly(lakehouse, HOURLY_ACTIVITY, amounts, "action", trigger)
+    return keep_hourly_sums(lakehouse, HOURLY_ACTIVITY, amounts, "action", trigger)
 
 
 def route_late_events(
-    lakehouse: Lakehouse, events: DataFrame, allowed_delay: timedelta = timedelta(hours=2), trigger: Trigger = UNTIL_CAUGHT_UP
+    lakehouse: Lakehouse,
+    events: DataFrame,
+    allowed_delay: timedelta = timedelta(hours=2),
+    trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Close each hour ``allowed_delay`` after its end. Later rows, and those without a valid time, are diverted.
 
@@ -61,25 +69,23 @@ def route_late_events(
     diverted = lakehouse.transactions(DIVERTED_EVENTS, "reason", STREAM_BATCH)
     horizon = F.unix_seconds(utc_midnight("data_interval")) - int(allowed_delay.total_seconds())
 
-    def route(batch: MicroBatch) -> None:
-        if not batch.is_new_to(on_time):
+    def route(batch: DataFrame, batch_name: str) -> None:
+        bookmarks = on_time.bookmarks()
+        if bookmarks.get("last_batch") == batch_name:
             return
-        closed_before = F.lit(on_time.progress(CLOSED_UNTIL)).cast("long")
+        closed_before = F.lit(bookmarks.get("closed_until")).cast("long")
         hour_end = F.unix_seconds(utc_hour("event_time")) + 3600
         reason = F.when(hour_end.isNull(), "bad_time").when(hour_end <= F.greatest(closed_before, horizon), "late")
-        rows = with_instant(batch.rows, "event_time").withColumns(
-            {"reason": reason, STREAM_BATCH: F.lit(f"{batch.query_id}-{batch.number}")}
-        )
-        accepted, refused, (closed_until,) = side_by_side(
+        rows = with_instant(batch, "event_time").withColumns({"reason": reason, STREAM_BATCH: F.lit(batch_name)})
+        *_, (closed_until,) = side_by_side(
             lakehouse.spark,
-            partial(on_time.stage, rows.where(F.col("reason").isNull()).drop("reason")),
-            partial(diverted.stage, rows.where(F.col("reason").isNotNull())),
-            batch.rows.agg(F.greatest(closed_before, F.max(horizon))).first,
+            partial(on_time.overwrite_partitions, rows.where(F.col("reason").isNull()).drop("reason")),
+            partial(diverted.overwrite_partitions, rows.where(F.col("reason").isNotNull())),
+            batch.agg(F.greatest(closed_before, F.max(horizon))).first,
         )
-        # The clock moves with the second commit, so a repeated batch is routed exactly as the first time.
-        if batch.is_new_to(diverted):
-            diverted.commit(refused, "append", progress=batch.bookmark)
-        on_time.commit(accepted, "append", progress={**batch.bookmark, CLOSED_UNTIL: closed_until})
+        # The clock moves last, so a batch that died before this is routed again exactly as the first time.
+        if closed_until is not None:
+            on_time.set_bookmarks(last_batch=batch_name, closed_until=closed_until)
 
     return for_each_batch(lakehouse, ON_TIME_EVENTS, events, route, trigger)
 
@@ -88,10 +94,11 @@ def hour_status(lakehouse: Lakehouse) -> DataFrame:
     """Per hour: its rows that came in time, those that await reprocessing, and whether it is closed."""
     on_time = lakehouse.transactions(ON_TIME_EVENTS)
     late = lakehouse.transactions(DIVERTED_EVENTS).read().where(F.col("reason") == "late")
+    closed_until = F.lit(on_time.bookmarks().get("closed_until")).cast("long")
     return (
         on_time.read()
         .unionByName(late, allowMissingColumns=True)
         .groupBy(utc_hour("event_time").alias("hour_start"))
         .agg(F.count_if(F.col("reason").isNull()).alias("on_time_rows"), F.count("reason").alias("late_rows"))
-        .withColumn("is_closed", F.unix_seconds("hour_start") + 3600 <= F.lit(on_time.progress(CLOSED_UNTIL)))
+        .withColumn("is_closed", F.unix_seconds("hour_start") + 3600 <= closed_until)
     )

@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.keys import scanned_interval
-from quayside.functions.names import free_name
+from quayside.functions.names import fingerprint
 from quayside.functions.times import parse_day, utc_date, utc_hour
 from quayside.operators.inference import CORRUPT_RECORD, collect_fields, parse_lines, text_schema
 from quayside.sources.landing import dataset_files, file_rows, scan_batches
 from quayside.sources.readers import non_blank_lines
 from quayside.sources.records import csv_files, csv_records, csv_value
 from quayside.streaming.sinks import (
+    STREAM_BATCH,
     UNTIL_CAUGHT_UP,
-    MicroBatch,
     Trigger,
-    add_up_hourly,
     append_rows,
     for_each_batch,
+    keep_hourly_sums,
     streaming_session,
 )
 from quayside.tables import INGESTED_DATE, Lakehouse
@@ -31,10 +31,6 @@ log = logging.getLogger(__name__)
 
 LANDING_ACTIVITY = "landing_activity"
 
-# The second partition column of a table that grows by appending micro-batches.
-STREAM_BATCH = "_stream_batch"
-
-_COLUMNS_BY_HEADER = "columns_by_header"
 _FILES_PER_BATCH = 100_000
 
 
@@ -52,27 +48,24 @@ def stream_csv_files(
 ) -> StreamingQuery:
     """Append each CSV file of a dataset to its raw table once, read by its own header.
 
-    A new header name becomes a text column in the same commit as its first rows, without a restart. One that the
-    catalog could not tell from an existing column, such as ``Units`` beside ``units``, is stored with a number.
+    A new header name becomes a text column together with its first rows, without a restart. One that the catalog
+    could not tell from an existing column, such as ``Units`` beside ``units``, is stored with a suffix.
     """
     table = lakehouse.raw(dataset, STREAM_BATCH)
 
-    def append(batch: MicroBatch) -> None:
-        if not batch.is_new_to(table):
-            return
-        headers = collect_fields(csv_files(batch.rows).select(F.explode_outer("header").alias("name")).distinct())
+    def append(batch: DataFrame, batch_name: str) -> None:
+        headers = collect_fields(csv_files(batch).select(F.explode_outer("header").alias("name")).distinct())
         if not headers:
             return
-        columns = dict(table.progress(_COLUMNS_BY_HEADER) or {})
-        for name in sorted(row.name for row in headers if row.name not in columns):
-            columns[name] = free_name(name, [*columns.values(), INGESTED_DATE, STREAM_BATCH])
-            log.info("%s: new column %s string", table.name, columns[name])
-        rows = csv_records(batch.rows).select(
-            *(csv_value(name).alias(stored) for name, stored in columns.items()),
-            F.split("object_key", "/")[1].alias(INGESTED_DATE),
-            F.lit(f"{batch.query_id}-{batch.number}").alias(STREAM_BATCH),
-        )
-        table.commit(table.stage(rows), "append", progress={**batch.bookmark, _COLUMNS_BY_HEADER: columns})
+        values = dict.fromkeys(table.schema().names, F.lit(None).cast("string"))
+        for name in sorted(row.name for row in headers):
+            taken = {other.lower() for other in (*values, INGESTED_DATE, STREAM_BATCH)}
+            stored = name if name in values or name.lower() not in taken else f"{name}_{fingerprint(name)}"
+            if stored not in values:
+                log.info("%s: new column %s string", table.name, stored)
+            values[stored] = csv_value(name)
+        stamps = {INGESTED_DATE: F.split("object_key", "/")[1], STREAM_BATCH: F.lit(batch_name)}
+        table.overwrite_partitions(csv_records(batch).select([it.alias(name) for name, it in (values | stamps).items()]))
 
     files = file_rows(_arriving_text(lakehouse.spark, landing_root, dataset, wholetext="true"))
     return for_each_batch(lakehouse, dataset, files, append, trigger)
@@ -88,7 +81,7 @@ def count_landed_files(lakehouse: Lakehouse, notices: DataFrame, trigger: Trigge
         F.col("size_bytes").alias("total_bytes"),
         F.when(late, 1).otherwise(0).alias("late_files"),
     )
-    return add_up_hourly(lakehouse, LANDING_ACTIVITY, amounts, "table_name", trigger)
+    return keep_hourly_sums(lakehouse, LANDING_ACTIVITY, amounts, "table_name", trigger)
 
 
 def _arriving_text(spark: SparkSession, landing_root: str, dataset: str, **options: str) -> DataFrame:

@@ -8,13 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.jobs.products import ATTRIBUTES, TIE_ORDER
 from quayside.operators.merge import greatest_per_key, merge_into
-from quayside.streaming.sinks import UNTIL_CAUGHT_UP, MicroBatch, Trigger, for_each_batch
+from quayside.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, for_each_batch
 from quayside.tables import Lakehouse
 
 LATEST_PRODUCTS = "latest_products"
 
 
-def upsert_products(lakehouse: Lakehouse, catalog_rows: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def upsert_products(
+    lakehouse: Lakehouse, catalog_rows: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Keep each product's row from its newest snapshot. The greatest row wins, so order and repeats don't matter."""
     table = lakehouse.transactions(LATEST_PRODUCTS, "data_interval")
 
@@ -22,8 +24,8 @@ def upsert_products(lakehouse: Lakehouse, catalog_rows: DataFrame, trigger: Trig
         greatest = greatest_per_key(rows, "product_id", "data_interval", *TIE_ORDER)
         return greatest.select("product_id", *ATTRIBUTES, "data_interval")
 
-    def upsert(batch: MicroBatch) -> None:
-        merge_into(table, batch.rows, newest, moving_key="product_id")
+    def upsert(rows: DataFrame, _: str) -> None:
+        merge_into(table, rows, newest, moving_key="product_id")
 
     identified = catalog_rows.where(F.col("product_id").isNotNull())
     return for_each_batch(lakehouse, LATEST_PRODUCTS, identified, upsert, trigger)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from types import MappingProxyType
 from typing import Any
 
@@ -12,41 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.filesystem import FileSystem
 from quayside.functions.times import utc_date
 from quayside.operators.merge import merge_into
-from quayside.tables import INGESTED_DATE, Lakehouse, Table
+from quayside.session import session_with
+from quayside.tables import INGESTED_DATE, Lakehouse
 from quayside.tables.lakehouse import table_name
 
 # The keyword arguments of ``DataStreamWriter.trigger``.
 Trigger = Mapping[str, Any]
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 
-
-@dataclass(frozen=True)
-class MicroBatch:
-    """Spark repeats a batch whose end it had not recorded. A bookmark in each table's commit makes that harmless."""
-
-    rows: DataFrame
-    query_id: str
-    number: int
-
-    @property
-    def bookmark(self) -> dict[str, int]:
-        return {self.query_id: self.number}
-
-    def is_new_to(self, table: Table) -> bool:
-        applied = table.progress(self.query_id)
-        return applied is None or applied < self.number
+# The last partition column of a table that grows by micro-batches. A repeated batch replaces its own partitions.
+STREAM_BATCH = "_stream_batch"
 
 
 def streaming_session(spark: SparkSession) -> SparkSession:
     """A copy of the session to open streams in, tuned for large state and many small files."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in spark.conf.getAll.items():
-        if inherited.get(name) != value:
-            session.conf.set(name, value)
     settings = {
         # State is kept on disk and not on the heap, and a batch uploads only its changes.
         "spark.sql.streaming.stateStore.providerClass": (
@@ -56,62 +35,68 @@ def streaming_session(spark: SparkSession) -> SparkSession:
         # The file source looks up each new file, by default in a task of its own.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
     }
-    for name, value in settings.items():
-        session.conf.set(name, spark.conf.get(name, value))
-    return session
+    return session_with(spark, {name: spark.conf.get(name, value) for name, value in settings.items()})
 
 
 def for_each_batch(
-    lakehouse: Lakehouse, name: str, stream: DataFrame, apply: Callable[[MicroBatch], object], trigger: Trigger
+    lakehouse: Lakehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame, str], None], trigger: Trigger
 ) -> StreamingQuery:
-    checkpoint = _checkpoint(lakehouse, name)
+    """Call ``apply`` with the new or changed rows of each micro-batch, and with a name that no other batch has.
+
+    Spark repeats a batch whose end it had not recorded, under the same name, so ``apply`` must be idempotent.
+    """
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        # Batch numbers start over with a new checkpoint, so bookmarks are kept under the checkpoint's own id.
-        metadata = FileSystem(lakehouse.spark, checkpoint).read_text(f"{checkpoint}/metadata")
-        apply(MicroBatch(rows, json.loads(metadata)["id"], number))
+        # Batch numbers start over with a new checkpoint, but so does the query's id.
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(rows, f"{query_id}-{number}")
 
-    return stream.writeStream.foreachBatch(on_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    return writer.trigger(**trigger).start(checkpointLocation=_checkpoint(lakehouse, name))
 
 
 def append_rows(lakehouse: Lakehouse, layer: str, name: str, stream: DataFrame, trigger: Trigger) -> StreamingQuery:
-    """Append a stream of a fixed schema to a table by ``ingested_date``, with Spark's own exactly-once file sink."""
-    namespace = lakehouse.namespaces[layer]
-    namespace.create(lakehouse.spark)
+    """Append a stream of a fixed schema to a table by ``ingested_date``, with Spark's own exactly-once file sink.
+
+    Read the rows as ``lakehouse.table(layer, name).read()``.
+    """
+    table = lakehouse.table(layer, name)
+    table.namespace.create(lakehouse.spark)
     return stream.writeStream.trigger(**trigger).toTable(
-        f"{namespace.name}.{table_name(name)}",
+        table.name,
         format="parquet",
         partitionBy=INGESTED_DATE,
         compression="snappy",
-        path=f"{namespace.location}/{table_name(name)}",
+        path=table.location,
         checkpointLocation=_checkpoint(lakehouse, name),
     )
 
 
-def read_appended(lakehouse: Lakehouse, layer: str, name: str) -> DataFrame:
-    """All that :func:`append_rows` has committed so far."""
-    identifier = f"{lakehouse.namespaces[layer].name}.{table_name(name)}"
-    lakehouse.spark.catalog.refreshTable(identifier)
-    return lakehouse.spark.table(identifier)
-
-
-def add_up_hourly(lakehouse: Lakehouse, name: str, amounts: DataFrame, key: str, trigger: Trigger) -> StreamingQuery:
-    """Keep the sums of all other columns per ``hour_start`` and ``key`` in an analytics table.
+def keep_hourly_sums(
+    lakehouse: Lakehouse, name: str, amounts: DataFrame, key: str, trigger: Trigger
+) -> StreamingQuery:
+    """Keep the sums of all other columns, which must not be negative, per ``hour_start`` and ``key``.
 
-    A watermark would drop late rows, and without one a streaming aggregate holds every hour forever. So the table
-    is the only state: each batch is added to the months that it touches.
+    A watermark would drop late rows, so there is none; the state is one row per hour and key, whatever the traffic.
+    Each batch upserts the sums that changed into the months that hold them. Sums only grow, so the greatest wins.
     """
     table = lakehouse.analytics(name, "month")
-    sums = [F.sum(column).alias(column) for column in amounts.columns if column not in ("hour_start", key)]
-
-    def add(batch: MicroBatch) -> None:
-        if batch.is_new_to(table):
-            merge_into(
-                table, batch.rows, lambda rows: rows.groupBy("month", "hour_start", key).agg(*sums), progress=batch.bookmark
-            )
-
-    by_month = amounts.withColumn("month", F.trunc(utc_date("hour_start"), "month"))
-    return for_each_batch(lakehouse, name, by_month, add, trigger)
+    measures = [column for column in amounts.columns if column not in ("hour_start", key)]
+    sums = amounts.groupBy("hour_start", key).agg(*(F.sum(column).alias(column) for column in measures))
+
+    def greatest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("month", "hour_start", key).agg(*(F.max(column).alias(column) for column in measures))
+
+    def upsert(changed: DataFrame, _: str) -> None:
+        # The merge reads the batch twice, and each reading would run the aggregation again.
+        changed.persist()
+        try:
+            merge_into(table, changed, greatest)
+        finally:
+            changed.unpersist()
+
+    by_month = sums.withColumn("month", F.trunc(utc_date("hour_start"), "month"))
+    return for_each_batch(lakehouse, name, by_month, upsert, trigger)
 
 
 def _checkpoint(lakehouse: Lakehouse, name: str) -> str:

@@ -1,7 +1,7 @@
 """Parquet tables in Spark's catalog whose partitions are replaced by pointing them at new folders."""
 
-from quayside.tables.history import Version
+from quayside.tables.catalog import partition_values
 from quayside.tables.lakehouse import INGESTED_DATE, Lakehouse
-from quayside.tables.table import Staged, Table
+from quayside.tables.table import Content, Table
 
-__all__ = ["INGESTED_DATE", "Lakehouse", "Staged", "Table", "Version"]
+__all__ = ["INGESTED_DATE", "Content", "Lakehouse", "Table", "partition_values"]

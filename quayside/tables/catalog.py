@@ -1,25 +1,13 @@
-"""The DDL that keeps a table's catalog entry in step with its history.
-
-The tables are external, so no statement here moves or removes a data file.
-"""
+"""Namespaces, and how values and partitions are spelled in DDL."""
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructField, StructType
 
-from quayside.errors import TableConflict
 from quayside.functions.names import quoted
-from quayside.session import JobPool, unique_token
-from quayside.tables.history import Version, partition_values
-
-_ID_PROPERTY = "quayside.id"
-_VERSION_PROPERTY = "quayside.version"
-_PARALLEL_CALLS = 4
 
 
 @dataclass(frozen=True)
@@ -31,95 +19,27 @@ class Namespace:
     def create(self, spark: SparkSession) -> None:
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} "
-            f"COMMENT {_text(self.comment)} LOCATION {_text(self.location)}"
+            f"COMMENT {sql_text(self.comment)} LOCATION {sql_text(self.location)}"
         )
 
+    def identifier(self, table: str) -> str:
+        return f"{quoted(self.name)}.{quoted(table)}"
 
-class CatalogEntry:
-    def __init__(self, spark: SparkSession, namespace: Namespace, name: str, location: str) -> None:
-        self._spark = spark
-        self._namespace = namespace
-        self._location = location
-        # A fingerprint, because Spark masks properties that hold words such as "url" or "token".
-        self._id = hashlib.sha256(location.encode()).hexdigest()
-        self.identifier = f"{quoted(namespace.name)}.{quoted(name)}"
-
-    def shown_version(self) -> int | None:
-        """The version that readers get by name; None if the catalog doesn't know the table."""
-        if not self._spark.catalog.tableExists(self.identifier):
-            return None
-        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect())
-        if properties.get(_ID_PROPERTY) != self._id:
-            raise TableConflict(f"{self.identifier} exists and is not the table stored at {self._location}")
-        return int(properties[_VERSION_PROPERTY])
-
-    def advance(self, shown: Version | None, version: Version) -> None:
-        """Move the entry from the version it shows to the next one."""
-        old, new = _data_fields(shown) if shown else [], _data_fields(version)
-        if shown is None or new[: len(old)] != old:
-            self.register(version)
-            return
-        if added := new[len(old) :]:
-            self._alter(f"ADD COLUMNS ({StructType(added).toDDL()})")
-        if not version.partition_by:
-            self._alter(f"SET LOCATION {self._folder(version, '')}")
-        else:
-            self._advance_partitions(shown, version)
-        self._alter(f"SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{version.number}')")
-
-    def register(self, version: Version) -> None:
-        """Write the entry anew: for a new table or catalog, and for changes that ALTER TABLE cannot make.
-
-        It is completed under another name first, so that no reader finds a table that lacks partitions.
-        """
-        self._namespace.create(self._spark)
-        draft = f"{quoted(self._namespace.name)}.draft_{unique_token()}"
-        if version.partition_by:
-            layout = f"PARTITIONED BY ({', '.join(map(quoted, version.partition_by))}) LOCATION {_text(self._location)}"
-        else:
-            layout = f"LOCATION {self._folder(version, '')}"
-        self._spark.sql(
-            f"CREATE TABLE {draft} ({version.schema.toDDL()}) USING parquet OPTIONS (compression 'snappy') {layout} "
-            f"TBLPROPERTIES ('{_ID_PROPERTY}' = '{self._id}', '{_VERSION_PROPERTY}' = '{version.number}')"
-        )
-        if version.partition_by and version.folders:
-            self._spark.sql(f"ALTER TABLE {draft} {self._add_partitions(version, list(version.folders))}")
-        if self.shown_version() is not None:
-            self._spark.sql(f"DROP TABLE {self.identifier}")
-        self._spark.sql(f"ALTER TABLE {draft} RENAME TO {self.identifier}")
-
-    def _advance_partitions(self, shown: Version, version: Version) -> None:
-        if new := [partition for partition in version.folders if partition not in shown.folders]:
-            self._alter(self._add_partitions(version, new))
-        moves = [
-            f"{_spec(partition)} SET LOCATION {self._folder(version, partition)}"
-            for partition, folder in version.folders.items()
-            if shown.folders.get(partition, folder) != folder
-        ]
-        with JobPool(self._spark, _PARALLEL_CALLS) as pool:
-            list(pool.map(self._alter, moves))
-        if gone := [partition for partition in shown.folders if partition not in version.folders]:
-            self._alter(f"DROP IF EXISTS {', '.join(map(_spec, gone))}")
-
-    def _add_partitions(self, version: Version, partitions: Sequence[str]) -> str:
-        return "ADD IF NOT EXISTS " + " ".join(f"{_spec(it)} LOCATION {self._folder(version, it)}" for it in partitions)
-
-    def _folder(self, version: Version, partition: str) -> str:
-        return _text(f"{self._location}/{version.folders[partition]}")
-
-    def _alter(self, clause: str) -> None:
-        self._spark.sql(f"ALTER TABLE {self.identifier} {clause}")
 
+def partition_values(partition: str) -> dict[str, str]:
+    """A partition's name, such as ``day=2026-01-01/load_no=2``, as a mapping.
 
-def _data_fields(version: Version) -> list[StructField]:
-    return [field for field in version.schema if field.name not in version.partition_by]
+    An unpartitioned table has the one partition ``""``.
+    """
+    pairs = (segment.split("=", 1) for segment in partition.split("/") if segment)
+    return {unquote(name): unquote(value) for name, value in pairs}
 
 
-def _spec(partition: str) -> str:
-    values = ", ".join(f"{quoted(name)} = {_text(value)}" for name, value in partition_values(partition).items())
-    return f"PARTITION ({values})"
+def partition_clause(partition: str) -> str:
+    values = ", ".join(f"{quoted(name)} = {sql_text(value)}" for name, value in partition_values(partition).items())
+    return f"PARTITION ({values})" if values else ""
 
 
-def _text(value: str) -> str:
+def sql_text(value: str) -> str:
     """A SQL string literal. The dollar sign is escaped so that Spark doesn't expand ``${...}`` in it."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

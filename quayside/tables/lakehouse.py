@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
 import re
 
 from pyspark.sql import SparkSession
 
 from quayside.filesystem import FileSystem
+from quayside.functions.names import fingerprint
 from quayside.session import shared_folder, unique_token
 from quayside.tables.catalog import Namespace
 from quayside.tables.table import Table
@@ -30,7 +30,7 @@ def table_name(dataset: str) -> str:
     if re.fullmatch(r"[a-z0-9][a-z0-9_]*", dataset):
         return dataset
     stem = re.sub(r"[^a-z0-9]+", "_", dataset.lower()).strip("_") or "dataset"
-    return f"{stem}_{hashlib.sha256(dataset.encode()).hexdigest()[:8]}"
+    return f"{stem}_{fingerprint(dataset)}"
 
 
 class Lakehouse:

@@ -1,38 +1,40 @@
-"""A catalog table that is changed in two steps: stage files in a new folder, then commit.
+"""An external Parquet table that is changed in two steps: write a new folder, then point partitions at it.
 
-Spark's built-in overwrite deletes a partition and renames files into its place. Readers can see the gap, the old
-rows are gone for good, and on an object store the rename is a copy. Here files are written once and never
-touched again, and a commit only points partitions at other folders. So a failed write leaves the table as it
-was, a job may read the table that it rewrites, and any earlier state can be read or restored.
+``INSERT OVERWRITE`` deletes a partition and renames files into its place. Running queries lose their files, the
+old rows are gone for good, and on an object store the rename is a copy. ``ALTER TABLE ... SET LOCATION`` touches
+no file. So a failed write leaves the table as it was, rows can be checked before anyone sees them, a job may read
+the table that it rewrites, and a replaced partition can be brought back.
 
-A table takes one writer at a time; a commit that has lost a race raises ``TableConflict``.
+All state is in the catalog. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quayside.errors import NotStored, TableConflict
 from quayside.filesystem import FileSystem, literal_path
-from quayside.functions.names import column
-from quayside.session import unique_token
-from quayside.tables.catalog import CatalogEntry, Namespace
-from quayside.tables.history import RESTORE, History, Version, partition_values
+from quayside.functions.names import quoted
+from quayside.operators.evolution import is_extension
+from quayside.session import JobPool, unique_token
+from quayside.tables.catalog import Namespace, partition_clause, partition_values, sql_text
 
-# Each write gets a folder of its own, named like a partition so that Spark can read across writes.
-_WRITE = "_write"
+_BOOKMARK = "quayside.bookmark."
+_PARALLEL_CATALOG_CALLS = 8
+
+# For each partition column, the values that are meant. A column that is left out may have any value.
+PartitionFilter = Mapping[str, Collection[Any]]
 
 
 @dataclass(frozen=True)
-class Staged:
-    """Complete files that no reader sees yet."""
+class Content:
+    """Columns, the partition columns last, and for each partition the folder with its files."""
 
     schema: StructType
     folders: Mapping[str, str]
@@ -42,152 +44,197 @@ class Table:
     def __init__(self, spark: SparkSession, namespace: Namespace, name: str, partition_by: Sequence[str] = ()) -> None:
         """``partition_by`` applies when the table is created; a stored table keeps its own layout."""
         self.spark = spark
+        self.namespace = namespace
+        self.short_name = name
         self.name = f"{namespace.name}.{name}"
+        self.identifier = namespace.identifier(name)
         self.location = f"{namespace.location}/{name}"
         self.files = FileSystem(spark, self.location)
-        self.history = History(self.files, self.location)
-        self._entry = CatalogEntry(spark, namespace, name, self.location)
-        self._shown: int | None = None
-        current = self.history.latest()
-        self.partition_by = list(current.partition_by if current else partition_by)
+        self._draft = namespace.identifier(f"{name}__draft")
+        self._planned_layout = list(partition_by)
+        self._definition: dict[str, Any] | None = None
 
     def exists(self) -> bool:
-        return self.history.latest() is not None
+        if self._definition is None and self._is_in_catalog():
+            self._definition = self._describe()
+        return self._definition is not None
+
+    @property
+    def partition_by(self) -> list[str]:
+        return self._definition.get("partition_columns", []) if self.exists() else self._planned_layout
 
-    def current(self) -> Version:
-        if version := self.history.latest():
-            return version
-        raise NotStored(f"Table {self.name} does not exist")
+    def read(self) -> DataFrame:
+        """The table by its catalog name. Only the partitions that a query asks for are listed."""
+        if not self.exists():
+            raise NotStored(f"Table {self.name} does not exist")
+        self.spark.catalog.refreshTable(self.identifier)
+        return self.spark.table(self.identifier)
 
     def schema(self) -> StructType:
         """The columns apart from the partition columns; none if there is no table."""
-        version = self.history.latest()
-        return StructType([field for field in version.schema if field.name not in self.partition_by] if version else [])
+        return self._data_columns(self.read().schema) if self.exists() else StructType()
 
-    def progress(self, name: str) -> Any:
-        """The bookmark last committed under ``name``, or None."""
-        version = self.history.latest()
-        return version.progress.get(name) if version else None
+    def partitions(self) -> list[str]:
+        if not self.exists():
+            return []
+        if not self.partition_by:
+            return [""]
+        return [name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()]
 
-    def read(self) -> DataFrame:
-        """The table by its catalog name. Only the partitions that a query asks for are listed."""
-        self._show(self.current())
-        return self.spark.table(self._entry.identifier)
+    def folders(self, partitions: Collection[str] | None = None) -> dict[str, str]:
+        """The folder that each of these partitions points at; by default, of all partitions."""
+        partitions = self.partitions() if partitions is None else partitions
+        with JobPool(self.spark, _PARALLEL_CATALOG_CALLS) as pool:
+            descriptions = pool.map(self._describe, partitions)
+        return {name: found["location"] for name, found in zip(partitions, descriptions, strict=True)}
 
-    def snapshot(self, version: int | None = None) -> DataFrame:
-        """The rows and columns of one version, the latest by default, whatever is committed meanwhile."""
-        return self.read_folders(self.current() if version is None else self.history.get(version))
+    def content(self) -> Content:
+        return Content(self.read().schema, self.folders())
 
-    def read_folders(self, state: Staged | Version) -> DataFrame:
-        """Read a version, or staged files that are to be checked before their commit."""
-        if not state.folders:
-            return self.spark.range(0).select([F.lit(None).cast(it.dataType).alias(it.name) for it in state.schema])
-        schema = StructType(list(state.schema)).add(_WRITE, "string")
-        paths = [literal_path(f"{self.location}/{folder}") for folder in state.folders.values()]
-        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*paths).drop(_WRITE)
+    def bookmarks(self) -> dict[str, str]:
+        """What jobs have noted about their progress, in the table's properties."""
+        properties = self._describe().get("table_properties", {}) if self.exists() else {}
+        return {name.removeprefix(_BOOKMARK): text for name, text in properties.items() if name.startswith(_BOOKMARK)}
 
-    def written_folders(self) -> list[str]:
-        """Every data folder under the table's location, whether or not a version uses it."""
-        return self.files.find(self.location, "/".join([f"{_WRITE}=*", *("*=*" for _ in self.partition_by)]))
+    def set_bookmarks(self, **bookmarks: object) -> None:
+        """Note all of these at once."""
+        self._set_bookmarks(self.identifier, bookmarks)
 
-    def stage(self, rows: DataFrame, *, rebalance: bool = True) -> Staged:
-        """Write ``rows`` as Snappy Parquet into a new folder.
+    def stage(self, rows: DataFrame, *, rebalance: bool = True, label: str = "write") -> Content:
+        """Write ``rows`` as Snappy Parquet into a new folder that no reader sees yet.
 
         ``rebalance`` shuffles the rows so that each partition gets few, evenly sized files; a large partition
         is spread over many tasks. Turn it off if the rows already arrive that way.
         """
-        if self._shown is None:
-            # Raises before anything is written into the folder of a table that is managed elsewhere.
-            self._entry.shown_version()
-        if rebalance and self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        write = f"{_WRITE}={unique_token()}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.location}/{write}", compression="snappy")
-
-        names = [name for name in rows.columns if name not in self.partition_by] + self.partition_by
-        schema = StructType([StructField(name, rows.schema[name].dataType) for name in names]).toNullable()
-        if not self.partition_by:
-            return Staged(schema, {"": write})
-        partitions = self.files.find(f"{self.location}/{write}", "/".join("*=*" for _ in self.partition_by))
-        return Staged(schema, {partition: f"{write}/{partition}" for partition in partitions})
-
-    def commit(
-        self,
-        staged: Staged,
-        operation: str,
-        *,
-        clearing: Mapping[str, Collection[Any]] | None = None,
-        details: Mapping[str, Any] | None = None,
-        progress: Mapping[str, Any] | None = None,
-        based_on: int | None = None,
-    ) -> Version:
-        """Replace the staged partitions and take on the staged schema. Other partitions stay.
-
-        ``clearing`` names values of partition columns whose partitions go even if nothing was staged for them;
-        an empty mapping matches every partition. ``based_on`` is the version that the job has read, 0 for no
-        table: the commit is refused if the table has moved on since.
+        self._check_ownership()
+        layout = self.partition_by
+        if rebalance and layout:
+            rows = rows.hint("rebalance", *layout)
+        folder = f"{self.location}/{label}-{unique_token()}"
+        rows.write.partitionBy(*layout).parquet(folder, compression="snappy")
+
+        types = {field.name: field.dataType for field in rows.schema.toNullable()}
+        names = [name for name in types if name not in layout] + layout
+        schema = StructType([StructField(name, types[name]) for name in names])
+        if not layout:
+            return Content(schema, {"": folder})
+        written = self.files.find(folder, "/".join("*=*" for _ in layout))
+        return Content(schema, {partition: f"{folder}/{partition}" for partition in written})
+
+    def read_staged(self, staged: Content) -> DataFrame:
+        """The rows that :meth:`stage` wrote, to check them before they are published."""
+        roots = {folder.removesuffix(partition) for partition, folder in staged.folders.items()}
+        return self.spark.read.schema(staged.schema).parquet(*map(literal_path, roots))
+
+    def publish(self, staged: Content, *, clearing: PartitionFilter | None = None) -> None:
+        """Take on the staged columns and switch to the staged partitions, creating the table if need be.
+
+        Other partitions stay, unless they match ``clearing``. Partitions switch one by one, new and later ones
+        first, so a row that moves to a later partition is never missing. To finish an interrupted switch, run
+        the job again.
+        """
+        if not self.exists():
+            self._create(self.identifier, staged)
+            return
+        present = set(self.partitions())
+        cleared = {it for it in present.difference(staged.folders) if clearing is not None and _matches(it, clearing)}
+        kept = present.difference(staged.folders, cleared)
+        stored, wanted = self.schema(), self._data_columns(staged.schema)
+        if kept and not is_extension(stored, wanted):
+            raise TableConflict(f"{self.name} has {stored.simpleString()}, which {wanted.simpleString()} cannot read")
+        if wanted.fields[: len(stored)] != stored.fields:
+            self.redefine(Content(staged.schema, self.folders(kept) | staged.folders))
+            return
+
+        if added := wanted.fields[len(stored) :]:
+            self._alter(f"ADD COLUMNS ({StructType(added).toDDL()})")
+        self._add_partitions(self.identifier, {it: staged.folders[it] for it in staged.folders.keys() - present})
+        for partition in sorted(present.intersection(staged.folders), reverse=True):
+            self._alter(f"{partition_clause(partition)} SET LOCATION {sql_text(staged.folders[partition])}")
+        if cleared:
+            self._alter(f"DROP {', '.join(map(partition_clause, cleared))}")
+
+    def overwrite(self, rows: DataFrame, *, rebalance: bool = True) -> None:
+        """Make ``rows`` the table's whole content."""
+        self.publish(self.stage(rows, rebalance=rebalance), clearing={})
+
+    def overwrite_partitions(self, rows: DataFrame, *, rebalance: bool = True) -> None:
+        """Replace the partitions for which there are ``rows``, and no others."""
+        self.publish(self.stage(rows, rebalance=rebalance))
+
+    def redefine(self, content: Content) -> None:
+        """Write the catalog entry anew, for what ALTER TABLE cannot do: change nested fields or remove columns.
+
+        The entry is completed under another name first. Dropping an external table removes no file.
         """
-        previous = self.history.latest()
-        number = previous.number if previous else 0
-        if based_on not in (None, number):
-            raise TableConflict(f"{self.name} went from version {based_on} to {number} during the {operation}")
-        kept = dict(previous.folders) if previous else {}
-        if clearing is not None:
-            cleared = {name: set(map(str, values)) for name, values in clearing.items()}
-            kept = {
-                partition: folder
-                for partition, folder in kept.items()
-                if not all(partition_values(partition)[name] in values for name, values in cleared.items())
-            }
-        version = Version(
-            number=number + 1,
-            operation=operation,
-            committed_at=_now(),
-            schema=staged.schema,
-            partition_by=self.partition_by,
-            folders={**kept, **staged.folders},
-            details=details or {},
-            progress={**(previous.progress if previous else {}), **(progress or {})},
-        )
-        return self._publish(previous, version)
-
-    def overwrite(self, rows: DataFrame, *, rebalance: bool = True) -> Version:
-        """Make ``rows`` the table's whole content, creating it if need be."""
-        return self.commit(self.stage(rows, rebalance=rebalance), "overwrite", clearing={})
-
-    def restore(self, number: int) -> Version:
-        """Bring back the rows and columns of an earlier version, as a new version. No data is copied."""
-        previous = self.current()
-        version = replace(
-            self.history.get(number),
-            number=previous.number + 1,
-            operation=RESTORE,
-            committed_at=_now(),
-            details={"restored": number},
-        )
-        return self._publish(previous, version)
-
-    def _publish(self, previous: Version | None, version: Version) -> Version:
-        if previous:
-            self._show(previous)
-        elif self._entry.shown_version() is not None:
-            raise TableConflict(f"{self.name} is in the catalog, but its history is gone")
-        self.history.append(version)
-        self._entry.advance(previous, version)
-        self._shown = version.number
-        return version
-
-    def _show(self, version: Version) -> None:
-        """Bring the catalog up to date. It lags in a new session, and if a writer died right after its commit."""
-        if self._shown == version.number:
+        self._check_ownership()
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._draft}")
+        self._create(self._draft, content)
+        self._set_bookmarks(self._draft, self.bookmarks())
+        self.spark.sql(f"DROP TABLE {self.identifier}")
+        self._adopt_draft()
+
+    def clone(self, name: str) -> Table:
+        """A second catalog entry on the same files, which later changes to this table don't reach."""
+        copy = Table(self.spark, self.namespace, name)
+        self._create(copy.identifier, self.content())
+        return copy
+
+    def written_folders(self) -> list[str]:
+        """Every data folder that :meth:`stage` has made, whether or not a partition points at it."""
+        pattern = "/".join(["[a-z]*-*", *("*=*" for _ in self.partition_by)])
+        return [f"{self.location}/{folder}" for folder in self.files.find(self.location, pattern)]
+
+    def _is_in_catalog(self) -> bool:
+        if self.spark.catalog.tableExists(self.identifier):
+            return True
+        # A draft without its table is complete: its writer stopped just before the last step.
+        if self.spark.catalog.tableExists(self._draft):
+            self._adopt_draft()
+            return True
+        return False
+
+    def _adopt_draft(self) -> None:
+        self.spark.sql(f"ALTER TABLE {self._draft} RENAME TO {self.identifier}")
+
+    def _check_ownership(self) -> None:
+        """Refuse a table whose files Spark would delete with a partition, or that a file stream keeps its own log of."""
+        if not self.exists():
             return
-        shown = self._entry.shown_version()
-        if shown is None or shown < version.number:
-            self._entry.register(version)
+        kind, provider, location = (self._definition.get(key, "") for key in ("type", "provider", "location"))
+        is_ours = (kind, provider) == ("EXTERNAL", "parquet") and f"{location}/".startswith(f"{self.location}/")
+        if not is_ours or self.files.exists(f"{self.location}/_spark_metadata"):
+            raise TableConflict(f"{self.name} is not an external Parquet batch table at {self.location}")
+
+    def _describe(self, partition: str = "") -> dict[str, Any]:
+        statement = f"DESCRIBE TABLE EXTENDED {self.identifier} {partition_clause(partition)} AS JSON"
+        return json.loads(self.spark.sql(statement).collect()[0][0])
+
+    def _data_columns(self, schema: StructType) -> StructType:
+        layout = self.partition_by
+        return StructType([StructField(field.name, field.dataType) for field in schema if field.name not in layout])
+
+    def _create(self, identifier: str, content: Content) -> None:
+        self.namespace.create(self.spark)
+        definition = f"CREATE TABLE {identifier} ({content.schema.toDDL()}) USING parquet OPTIONS (compression 'snappy')"
+        if layout := ", ".join(map(quoted, self.partition_by)):
+            self.spark.sql(f"{definition} PARTITIONED BY ({layout}) LOCATION {sql_text(self.location)}")
+            self._add_partitions(identifier, content.folders)
         else:
-            self.spark.catalog.refreshTable(self._entry.identifier)
-        self._shown = version.number
+            self.spark.sql(f"{definition} LOCATION {sql_text(content.folders[''])}")
+
+    def _add_partitions(self, identifier: str, folders: Mapping[str, str]) -> None:
+        if clauses := [f"{partition_clause(name)} LOCATION {sql_text(folder)}" for name, folder in folders.items()]:
+            self.spark.sql(f"ALTER TABLE {identifier} ADD {' '.join(clauses)}")
+
+    def _set_bookmarks(self, identifier: str, bookmarks: Mapping[str, object]) -> None:
+        if pairs := [f"{sql_text(_BOOKMARK + name)} = {sql_text(str(value))}" for name, value in bookmarks.items()]:
+            self.spark.sql(f"ALTER TABLE {identifier} SET TBLPROPERTIES ({', '.join(pairs)})")
+
+    def _alter(self, clause: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.identifier} {clause}")
 
 
-def _now() -> str:
-    return datetime.now(UTC).isoformat(timespec="seconds")
+def _matches(partition: str, wanted: PartitionFilter) -> bool:
+    values = partition_values(partition)
+    return all(values[name] in map(str, options) for name, options in wanted.items())

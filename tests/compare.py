@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from typing import Any
@@ -41,6 +43,14 @@ def rows_of(result: DataFrame, *columns: str) -> Counter:
     return Counter(map(_comparable, (result.select(*columns) if columns else result).collect()))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan that the DataFrame ends up with when it is run."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def bag(*rows: Any) -> Counter:
     return Counter(map(_comparable, rows))
 

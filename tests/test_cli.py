@@ -25,10 +25,12 @@ def test_from_generated_files_to_an_undone_load(run, landing_root):
     assert run("count", *table) == (0, "2026-01-01\t6\n2026-01-02\t6\n")
     assert run("preview", *table)[1].count("u_00") == 10
     assert run("compact", *table) == (0, "")
-    assert run("undo", *table) == (0, "restored version 2\n")
+    assert run("undo", *table) == (0, "undid the load of 2026-01-02\n")
     assert run("count", *table, "--ingested-date", "2026-01-02") == (0, "2026-01-02\t0\n")
-    assert [line.split("\t")[2] for line in run("history", *table)[1].splitlines()] == [*["load"] * 3, "restore"]
-    assert len(run("expired", *table, "--keep-versions", "1")[1].splitlines()) == 2
+    assert [line.split("\t")[1] for line in run("history", *table)[1].splitlines()] == [*["load"] * 3, "undo"]
+    assert run("serve", *table) == (0, "")
+    assert len(run("expired", *table)[1].splitlines()) == 2
+    assert len(run("expired", *table, "--undoable-loads", "1")[1].splitlines()) == 1
 
 
 def test_failures_give_exit_code_one_and_a_message(run, land, landing_root):

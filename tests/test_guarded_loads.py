@@ -51,14 +51,19 @@ def test_csv_records_at_the_edges(files, body, expected):
     assert [row["values"] for row in csv_records(files({"d1/0": body})).collect()] == expected
 
 
-def test_a_stopped_append_is_repeated_without_doubling(lakehouse, files, monkeypatch):
+@pytest.mark.parametrize("last_step", ["publish", "set_bookmarks"])
+def test_a_stopped_append_is_repeated_without_doubling(lakehouse, files, monkeypatch, last_step):
     first = {"d1/a": '{"id": 1}'}
     second = first | {"d1/same_content": '{"id": 1}', "d2/b": '\n{"id": 2}', "d2/empty": ""}
     append_new_files(lakehouse, "feed", files(first), ["id"])
 
-    commit = Table.commit
+    step = getattr(Table, last_step)
+
+    def dies_on_the_ledger(table, *args, **settings):
+        return 1 / 0 if "loaded_files" in table.name else step(table, *args, **settings)
+
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Table, "commit", lambda it, *args, **kw: 1 / 0 if "loaded_files" in it.name else commit(it, *args, **kw))
+        patch.setattr(Table, last_step, dies_on_the_ledger)
         append_new_files(lakehouse, "feed", files(second), ["id"])
     for _ in range(2):
         table = append_new_files(lakehouse, "feed", files(second | {"d3/c": "cut {"}), ["id"])
@@ -89,7 +94,7 @@ def test_a_rerun_replaces_the_interval_in_table_and_quarantine(lakehouse, files)
     assert rows_of(quarantine.read(), "reason", "ingested_date") == bag(("no_id", "d2"), ("corrupt", "d3"))
 
 
-def test_nothing_is_committed_if_records_went_missing(lakehouse, files, monkeypatch):
+def test_nothing_is_published_if_records_went_missing(lakehouse, files, monkeypatch):
     table, quarantine = lakehouse.raw("feed"), lakehouse.raw("quarantine")
     stage = table.stage
     monkeypatch.setattr(table, "stage", lambda rows: stage(rows.limit(1)))
@@ -117,12 +122,13 @@ def test_nested_columns_grow_in_place_and_odd_values_are_rescued(lakehouse, file
     second = {"d2/a": lines({"context": {"later": 2}, "errors": [{"code": 1}, {"code": 2}]}, *odd), "d3/a": "cut {"}
     reports = load_nested(table, files(second), ["context", "errors"])
 
-    assert [report.added for report in reports] == [{"context.later": "bigint", "errors": "array<struct<code:bigint>>"}, {}]
+    assert [report.added for report in reports] == [{"context.later": "bigint", "errors[].code": "bigint"}, {}]
+    # The list was empty at first, so its elements begin with the placeholder field.
     assert rows_of(table.read(), "context", "errors", "flags", "_rescued_record", "_corrupt_record") == bag(
         (("a", None), [], '{"x":1}', None, None),
-        ((None, 2), [[1], [2]], None, None, None),
+        ((None, 2), [[None, 1], [None, 2]], None, None, None),
         ((None, 3), None, None, json.dumps(odd[0]), None),
-        (None, [[None], None], None, json.dumps(odd[1]), None),
+        (None, [[None, None], None], None, json.dumps(odd[1]), None),
         (None, None, None, None, "cut {"),
     )
 

@@ -3,11 +3,13 @@
 import random
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.jobs import audience, events, orders, products, reviews
 from quayside.plans import analytics_sql, curated_sql
 from quayside.sources.feeds import SCHEMAS, delivery_days, read_feed
+from quayside.tables import Table
 from tests.compare import assert_matches_sql, bag, rows_of
 
 
@@ -22,11 +24,11 @@ def shuffled_deliveries(feed):
     return [feed.where(F.col("data_interval") == it) for it in [*days, days[0], max(days)]]
 
 
-def rewritten(table):
-    """The partitions whose folders the last commit changed."""
-    new = table.current()
-    old = table.history.get(new.number - 1)
-    return {name.partition("=")[2] for name, _ in set(old.folders.items()) ^ set(new.folders.items())}
+def rewritten(table, change):
+    """The partitions whose folders differ after the change."""
+    old = table.folders()
+    change()
+    return {name.partition("=")[2] for name, _ in set(old.items()) ^ set(table.folders().items())}
 
 
 def test_snapshots_can_be_merged_in_any_order_and_again(spark, lakehouse, odd_dir):
@@ -36,6 +38,24 @@ def test_snapshots_can_be_merged_in_any_order_and_again(spark, lakehouse, odd_di
     assert_matches_sql(current, odd_dir, curated_sql.CURRENT_PRODUCTS)
 
 
+@pytest.mark.parametrize("statements", [0, 1, 2])
+def test_a_merge_that_dies_between_two_partitions_is_finished_by_its_repetition(
+    spark, lakehouse, monkeypatch, statements
+):
+    def merge(*listed):
+        rows = [(product, "n", 5.0, None, None, day(number)) for product, number in listed]
+        return products.merge_snapshots(lakehouse, spark.createDataFrame(rows, SCHEMAS["product_snapshots"]))
+
+    merge(("a", 1), ("b", 1), ("c", 2), ("d", 3))
+    alter, allowed = Table._alter, iter(range(statements))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Table, "_alter", lambda table, clause: (next(allowed), alter(table, clause)))
+        merge(("a", 3), ("c", 3))
+    assert rows_of(merge(("a", 3), ("c", 3)).read(), "product_id", "first_seen", "last_seen") == bag(
+        ("a", day(1), day(3)), ("b", day(1), day(1)), ("c", day(2), day(3)), ("d", day(3), day(3))
+    )
+
+
 def test_a_snapshot_without_any_product_unlists_all(spark, lakehouse):
     for product, number in [("p", 1), (None, 2)]:
         snapshot = spark.createDataFrame([(product, "n", 5.0, None, None, day(number))], SCHEMAS["product_snapshots"])
@@ -54,9 +74,9 @@ def test_a_review_merge_rewrites_only_affected_partitions_and_keeps_rejects(spar
         delivered = [(review, "p", "u", rating, f"{day(number)}T10:00:00Z", day(number)) for review, rating, number in rows]
         return reviews.merge_reviews(lakehouse, spark.createDataFrame(delivered, SCHEMAS["product_reviews"]))
 
-    merge(("kept", "1", 1), ("edited", "2", 2))
+    table = merge(("kept", "1", 1), ("edited", "2", 2))
     edits = [("edited", "3", 3), ("kept", "five", 3)]
-    assert rewritten(merge(*edits)) == {"2026-01-02", "2026-01-03"}
+    assert rewritten(table, lambda: merge(*edits)) == {"2026-01-02", "2026-01-03"}
     assert rows_of(merge(*edits).read(), "review_id", "rating") == bag(("kept", 1), ("edited", 3))
     assert rows_of(lakehouse.transactions("reviews_rejected").read(), "rating", "reason") == bag(("five", "bad_rating"))
 
@@ -76,9 +96,8 @@ def test_a_refresh_rewrites_only_the_days_it_touches(spark, lakehouse):
     rows = [("u", "view", time, None, None, day(number)) for time, number in [*times, ("2026-01-02T10:00:00Z", 9)]]
     feed = spark.createDataFrame(rows, SCHEMAS["user_events"])
     table = events.build_daily_activity(lakehouse, feed.where(F.col("data_interval") < day(9)))
-    events.refresh_daily_activity(table, feed, [day(9)])
 
-    assert rewritten(table) == {"2026-01-02"}
+    assert rewritten(table, lambda: events.refresh_daily_activity(table, feed, [day(9)])) == {"2026-01-02"}
     assert rows_of(table.read(), "event_date", "event_count") == bag((day(1), 1), (day(2), 2), (day(3), 1))
 
 

@@ -12,7 +12,7 @@ from quayside.operators.components import component_roots
 from quayside.operators.joins import join_lookup
 from quayside.operators.ranking import rank_descending
 from quayside.plans import curated, landing
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.odd_feeds import BROKEN_TIMES
 
 # Thresholds at which test-sized partitions count as huge, and no side as small.
@@ -25,11 +25,6 @@ AS_IF_HUGE = {
 }
 
 
-def final_plan(rows):
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
 def test_instants_agree_with_the_standard_library(spark):
     draw = random.Random(1)
 
@@ -82,8 +77,8 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure, h
     configure(AS_IF_HUGE)
     rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS value")
     lookup = rows.groupBy("key").agg(F.max("value").alias("greatest")).where("greatest > ''")
-    assert "skew=true" in final_plan(join_lookup(rows, lookup, ["key"], how))
-    assert "skew=true" not in final_plan(rows.join(lookup, "key", how))
+    assert "skew=true" in plan_of(join_lookup(rows, lookup, ["key"], how))
+    assert "skew=true" not in plan_of(rows.join(lookup, "key", how))
 
 
 @pytest.fixture(scope="module")
@@ -114,4 +109,4 @@ def skewed_dir(spark, tmp_path_factory):
 )
 def test_reports_split_their_hot_keys(spark, configure, skewed_dir, run):
     configure(AS_IF_HUGE)
-    assert "skew=true" in final_plan(run(spark, skewed_dir))
+    assert "skew=true" in plan_of(run(spark, skewed_dir))

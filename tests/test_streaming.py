@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quayside.functions.names import fingerprint
 from quayside.sources.feeds import SCHEMAS
 from quayside.streaming import events, landing, products
-from quayside.streaming.sinks import read_appended, streaming_session
+from quayside.streaming.sinks import streaming_session
 from quayside.tables import Table
 from tests.compare import bag, rows_of
 
@@ -30,17 +31,18 @@ def arrive(spark, tmp_path):
 
 
 @pytest.fixture
-def crash_after_commit(monkeypatch):
-    """Runs a stream that dies after a table's commit, before Spark has recorded the batch as done."""
-    commit = Table.commit
+def crash_after_write(monkeypatch):
+    """Runs a stream that dies after it has changed a table, before Spark has recorded the batch as done."""
 
-    def dying_commit(table, *args, **kwargs):
-        commit(table, *args, **kwargs)
-        raise RuntimeError("died after the commit")
+    def run(start, last_step="publish"):
+        step = getattr(Table, last_step)
 
-    def run(start):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="died after the commit"):
-            patch.setattr(Table, "commit", dying_commit)
+        def dying_step(table, *args, **kwargs):
+            step(table, *args, **kwargs)
+            raise RuntimeError("died after the write")
+
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="died after the write"):
+            patch.setattr(Table, last_step, dying_step)
             start().awaitTermination()
 
     return run
@@ -50,18 +52,18 @@ def event(time, delivered, user="u"):
     return user, "view", time, None, None, date(2026, 1, delivered)
 
 
-def test_a_repeated_batch_is_counted_once(lakehouse, arrive, crash_after_commit):
+def test_a_repeated_batch_is_counted_once(lakehouse, arrive, crash_after_write):
     stream = arrive("user_events", event("2026-01-01T10:00:00Z", 1), event("2031-01-01T00:00:00Z", 1))
-    crash_after_commit(lambda: events.count_hourly_activity(lakehouse, stream))
+    crash_after_write(lambda: events.count_hourly_activity(lakehouse, stream))
     events.count_hourly_activity(lakehouse, arrive("user_events", event("2026-01-01T10:59:59Z", 9))).awaitTermination()
     counts = lakehouse.analytics(events.HOURLY_ACTIVITY).read()
     assert rows_of(counts, "month", "row_count") == bag((date(2026, 1, 1), 2), (date(2031, 1, 1), 1))
 
 
-def test_a_repeated_batch_of_catalog_rows_changes_nothing(lakehouse, arrive, crash_after_commit):
+def test_a_repeated_batch_of_catalog_rows_changes_nothing(lakehouse, arrive, crash_after_write):
     newer, older = (("p", name, 5.0, None, None, date(2026, 1, day)) for name, day in [("new", 2), ("old", 1)])
     stream = arrive("product_snapshots", newer)
-    crash_after_commit(lambda: products.upsert_products(lakehouse, stream))
+    crash_after_write(lambda: products.upsert_products(lakehouse, stream))
     products.upsert_products(lakehouse, arrive("product_snapshots", older)).awaitTermination()
     assert rows_of(lakehouse.transactions(products.LATEST_PRODUCTS).read()) == bag(newer)
 
@@ -72,12 +74,13 @@ def test_earlier_events_are_still_known_after_a_restart(lakehouse, arrive):
     later = [event("2031-01-01T00:00:00Z", 30, None), event("1999-01-01T00:00:00Z", 30)]
     events.deduplicate_events(lakehouse, arrive("user_events", *later)).awaitTermination()
 
-    stored = read_appended(lakehouse, "transactions", events.UNIQUE_EVENTS)
+    stored = lakehouse.transactions(events.UNIQUE_EVENTS).read()
     assert rows_of(stored, "user_id", "ingested_date") == bag((None, "2026-01-01"), ("u", "2026-01-30"))
     assert re.search("rocksdb", str(first.lastProgress))
 
 
-def test_a_closed_hour_never_changes(lakehouse, arrive, crash_after_commit):
+@pytest.mark.parametrize("last_step", ["publish", "set_bookmarks"])
+def test_a_closed_hour_never_changes(lakehouse, arrive, crash_after_write, last_step):
     stream = arrive(
         "user_events",
         event("2026-01-01T10:00:00Z", 1, "punctual"),
@@ -86,7 +89,7 @@ def test_a_closed_hour_never_changes(lakehouse, arrive, crash_after_commit):
         event("2026-01-01T21:59:59Z", 2, "just too late"),
         event("n/a", 2, "no time"),
     )
-    crash_after_commit(lambda: events.route_late_events(lakehouse, stream))
+    crash_after_write(lambda: events.route_late_events(lakehouse, stream), last_step)
     later = [event("2026-01-01T10:00:00Z", 1, "old delivery"), event("2026-01-02T10:00:00Z", 2, "open hour")]
     events.route_late_events(lakehouse, arrive("user_events", *later)).awaitTermination()
 
@@ -106,9 +109,9 @@ def test_a_busy_interval_is_written_by_many_tasks(spark, lakehouse, tmp_path, co
     assert len(lakehouse.transactions(events.ON_TIME_EVENTS).read().inputFiles()) > 1
 
 
-def test_a_running_stream_follows_header_changes(lakehouse, land, landing_root, crash_after_commit):
+def test_a_running_stream_follows_header_changes(lakehouse, land, landing_root, crash_after_write):
     land("d1/feed", {"0.csv": "id,units\n1,5\n", "1.csv": "never_filled\n"})
-    crash_after_commit(lambda: landing.stream_csv_files(lakehouse, landing_root, "feed"))
+    crash_after_write(lambda: landing.stream_csv_files(lakehouse, landing_root, "feed"))
     query = landing.stream_csv_files(lakehouse, landing_root, "feed", CONTINUOUSLY)
     try:
         query.processAllAvailable()
@@ -119,7 +122,7 @@ def test_a_running_stream_follows_header_changes(lakehouse, land, landing_root,
         query.stop()
 
     table = lakehouse.raw("feed")
-    assert table.schema().names == ["id", "units", "Units_2", "note"]
+    assert table.schema().names == ["id", "units", f"Units_{fingerprint('Units')}", "note"]
     assert rows_of(table.read(), *table.schema().names, "ingested_date") == bag(
         ("1", "5", None, None, "d1"), ("2", None, None, "x", "d2"), ("3", None, "7", None, "d2")
     )
@@ -131,4 +134,4 @@ def test_a_file_with_an_old_date_is_loaded_and_no_file_twice(lakehouse, land, la
     os.utime(Path(land("d1/feed", {"0.json": '{"id": 1}'}), "0.json"), (1e9, 1e9))
     for _ in range(2):
         landing.stream_json_files(lakehouse, landing_root, "feed", ["id"]).awaitTermination()
-    assert rows_of(read_appended(lakehouse, "raw", "feed"), "id", "ingested_date") == bag(("1", "d1"), ("1", "d2"))
+    assert rows_of(lakehouse.raw("feed").read(), "id", "ingested_date") == bag(("1", "d1"), ("1", "d2"))

@@ -1,4 +1,4 @@
-"""Commits, isolation, recovery and upkeep of stored tables."""
+"""Switching partitions, isolation of readers, recovery and upkeep of stored tables."""
 
 from pathlib import Path
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from quayside import Lakehouse, TableConflict, load_table
 from quayside.errors import NotStored
-from quayside.jobs.maintenance import column_log, compact, expired_folders, partition_sizes, undo_last_load
+from quayside.jobs.maintenance import compact, expired_folders, partition_sizes, undo_last_load
+from quayside.jobs.serving import read_served, serve, served_copies
 from quayside.session import JobPool
-from quayside.tables.catalog import CatalogEntry
+from quayside.tables import Table
+from quayside.tables.load_log import column_log, read_log
 from tests.compare import bag, rows_of
 
 DAY_1, DAY_2 = "2026-01-01", "2026-01-02"
@@ -31,56 +33,91 @@ def redeliver(table, land):
     return lambda: load_table(table, folder, DAY_2, "json")
 
 
-def test_readers_see_the_whole_old_or_the_whole_new_state(spark, lakehouse, table, redeliver):
-    opened_before = table.snapshot()
-    reader = lakehouse.raw("hourly_tokens")
+def test_readers_of_the_view_see_the_whole_old_or_the_whole_new_state(spark, table, redeliver):
+    serve(table)
+    opened_before = read_served(table)
+    reader = spark.newSession()
     seen = []
     with JobPool(spark, 1) as pool:
-        load = pool.submit(redeliver)
+        load = pool.submit(lambda: (redeliver(), serve(table)))
         while not load.done():
-            seen.append(rows_of(reader.snapshot()))
+            seen.append(rows_of(reader.sql(f"FROM {table.name}_served")))
         load.result()
 
     assert seen and all(state in (OLD_STATE, NEW_STATE) for state in seen)
-    assert rows_of(opened_before) == rows_of(reader.snapshot(2)) == OLD_STATE
-    assert rows_of(reader.snapshot()) == rows_of(reader.read()) == NEW_STATE
+    assert rows_of(opened_before) == OLD_STATE
+    assert rows_of(reader.sql(f"FROM {table.name}_served")) == rows_of(table.read()) == NEW_STATE
+
+
+def test_only_the_latest_served_copies_stay_and_their_files_do_not_expire(table, redeliver):
+    serve(table)
+    redeliver()
+    serve(table, kept_copies=2)
+    assert expired_folders(table) == []
+    serve(table, kept_copies=2)
+    assert [rows_of(copy.read()) for copy in served_copies(table)] == [NEW_STATE, NEW_STATE]
+    assert len(expired_folders(table)) == 1
 
 
 def test_undo_brings_back_rows_and_columns_from_the_same_files(spark, table, redeliver):
     files = set(table.read().inputFiles())
     redeliver()
-    assert column_log(table) == [("id", "bigint", DAY_1, "created"), ("note", "string", DAY_2, "added")]
+    assert rows_of(column_log(table)) == bag(("id", "bigint", DAY_1, "created"), ("note", "string", DAY_2, "added"))
     undo_last_load(table)
 
     assert rows_of(spark.table(table.name)) == OLD_STATE
     assert set(table.read().inputFiles()) == files
-    assert column_log(table) == [("id", "bigint", DAY_1, "created")]
+    assert rows_of(column_log(table)) == bag(("id", "bigint", DAY_1, "created"))
     undo_last_load(table)
     assert rows_of(spark.table(table.name)) == bag((1, DAY_1))
     with pytest.raises(TableConflict, match="created"):
         undo_last_load(table)
+    assert rows_of(read_log(table), "operation") == bag(*[["load"]] * 3, *[["undo"]] * 2)
 
 
-def test_a_new_catalog_learns_the_table_from_its_history(spark, lakehouse, table):
-    elsewhere = Lakehouse(spark, lakehouse.root, prefix=f"{lakehouse.prefix}other_").raw("hourly_tokens")
-    assert rows_of(elsewhere.read()) == rows_of(spark.table(elsewhere.name)) == OLD_STATE
+def test_undo_is_refused_after_another_job_has_rewritten_the_partition(table, redeliver):
+    redeliver()
+    table.overwrite(table.read())
+    with pytest.raises(TableConflict, match="another job"):
+        undo_last_load(table)
+    assert rows_of(table.read()) == NEW_STATE
 
 
-def test_a_writer_that_dies_right_after_its_commit_needs_no_repair(lakehouse, redeliver, monkeypatch):
+def test_another_session_loads_into_the_same_table(spark, lakehouse, table, land):
+    assert rows_of(table.read()) == OLD_STATE
+    elsewhere = Lakehouse(spark.newSession(), lakehouse.root, lakehouse.prefix).raw("hourly_tokens")
+    load_table(elsewhere, land("again/feed", {"0.json": '{"id": 3, "note": "x"}\n{"id": 4}'}), DAY_2, "json")
+    assert rows_of(table.read()) == NEW_STATE
+
+
+@pytest.mark.parametrize("last_step", ["publish", "_add_partitions"])
+def test_a_load_that_dies_while_it_is_published_is_finished_by_its_repetition(table, redeliver, monkeypatch, last_step):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(CatalogEntry, "_advance_partitions", lambda *_: 1 / 0)
+        patch.setattr(Table, last_step, lambda *_: 1 / 0)
         redeliver()
-    assert rows_of(lakehouse.raw("hourly_tokens").read()) == NEW_STATE
+    assert rows_of(table.read(), "id", "ingested_date") == OLD_STATE
+    redeliver()
+    assert rows_of(table.read()) == NEW_STATE
+    assert rows_of(column_log(table), "column_name") == bag(["id"], ["note"])
 
 
-def test_a_commit_on_a_stale_version_is_refused(table, redeliver):
-    base = table.current()
-    staged = table.stage(table.read())
+def test_a_writer_that_dies_while_it_redefines_a_table_needs_no_repair(lakehouse, table, redeliver, monkeypatch):
+    redeliver()
+    table.set_bookmarks(position=7)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "_adopt_draft", lambda _: 1 / 0)
+        undo_last_load(table)
+    reopened = lakehouse.raw("hourly_tokens")
+    assert (rows_of(reopened.read()), reopened.bookmarks()) == (OLD_STATE, {"position": "7"})
+
+
+def test_rows_whose_columns_cannot_read_the_other_partitions_are_refused(table, redeliver):
+    stale = table.stage(table.read().where(F.col("ingested_date") == DAY_1))
     redeliver()
     with pytest.raises(TableConflict):
-        table.commit(staged, "rewrite", based_on=base.number)
+        table.publish(stale)
     with pytest.raises(TableConflict):
-        table.history.append(base)
+        table.overwrite_partitions(table.read().where("id = 1").withColumn("id", F.lit("text")))
     assert rows_of(table.read()) == NEW_STATE
 
 
@@ -90,15 +127,25 @@ def test_a_table_that_is_managed_elsewhere_is_left_alone(spark, lakehouse):
     spark.range(3).write.saveAsTable(table.name)
     with pytest.raises(TableConflict):
         table.overwrite(spark.range(1))
-    spark.catalog.refreshTable(table.name)
-    assert spark.table(table.name).count() == 3
+    assert table.read().count() == 3
+
+
+def test_an_existing_external_table_is_loaded_into(spark, lakehouse, land):
+    lakehouse.create_namespaces()
+    table = lakehouse.raw("feed")
+    rows = spark.createDataFrame(list(OLD_STATE), "id bigint, ingested_date string")
+    rows.write.saveAsTable(table.name, partitionBy="ingested_date", path=table.location)
+    load_table(table, land("again/feed", {"0.json": '{"id": 3, "note": "x"}\n{"id": 4}'}), DAY_2, "json")
+    assert rows_of(table.read()) == NEW_STATE
+    undo_last_load(table)
+    assert rows_of(table.read()) == OLD_STATE
 
 
-def test_missing_tables_and_versions_are_named(lakehouse, table):
+def test_a_missing_table_is_named(lakehouse):
     with pytest.raises(NotStored, match="absent"):
         lakehouse.raw("absent").read()
-    with pytest.raises(NotStored, match="9"):
-        table.snapshot(9)
+    with pytest.raises(TableConflict, match="no load"):
+        undo_last_load(lakehouse.raw("absent"))
 
 
 def test_a_table_can_be_rewritten_from_itself_many_times(spark, lakehouse):
@@ -106,8 +153,8 @@ def test_a_table_can_be_rewritten_from_itself_many_times(spark, lakehouse):
     table.overwrite(spark.range(1))
     for _ in range(6):
         table.overwrite(table.read().select((F.col("id") + 1).alias("id")))
-    reopened = lakehouse.analytics("counter")
-    assert (reopened.current().number, rows_of(reopened.read()), rows_of(reopened.snapshot(3))) == (7, bag([6]), bag([2]))
+    table.overwrite(table.read().select(F.col("id").cast("string").alias("text")))
+    assert rows_of(lakehouse.analytics("counter").read(), "text") == bag(["6"])
 
 
 def test_a_query_for_one_partition_reads_no_other(table):
@@ -117,11 +164,11 @@ def test_a_query_for_one_partition_reads_no_other(table):
 
 
 def test_expired_folders_are_the_replaced_and_the_abandoned(table, redeliver):
-    replaced = table.current().folders[f"ingested_date={DAY_2}"]
+    replaced = table.folders()[f"ingested_date={DAY_2}"]
     abandoned = table.stage(table.read()).folders.values()
     redeliver()
-    assert set(expired_folders(table, 2)) == {f"{table.location}/{folder}" for folder in abandoned}
-    assert set(expired_folders(table, 1)) == {f"{table.location}/{folder}" for folder in [*abandoned, replaced]}
+    assert set(expired_folders(table, undoable_loads=1)) == set(abandoned)
+    assert set(expired_folders(table)) == {*abandoned, replaced}
 
 
 @pytest.mark.parametrize("target_bytes", [128 << 20, 100_000])
@@ -130,12 +177,13 @@ def test_compaction_keeps_the_rows_and_does_its_work_once(spark, lakehouse, targ
     rows = spark.range(0, 12_000, 1, 12).select(F.md5((F.col("id") % 11_000).cast("string")), day)
     table = lakehouse.raw("feed")
     table.overwrite(rows.toDF("value", "ingested_date"), rebalance=False)
-    before, opened_before = partition_sizes(table), table.snapshot()
+    before, opened_before = partition_sizes(table), table.clone("before").read()
 
     assert compact(table, target_bytes) == [f"ingested_date={DAY_1}", f"ingested_date={DAY_2}"]
     assert {name: size.files for name, size in partition_sizes(table).items()} == {
         name: -(-size.bytes // target_bytes) for name, size in before.items()
     }
     assert rows_of(table.read()) == rows_of(opened_before) == rows_of(rows)
+    compacted = table.folders()
     assert compact(table, target_bytes) == []
-    assert table.current().number == 2
+    assert table.folders() == compacted
