@@ -18,7 +18,7 @@ def key_format(key: Column) -> Column:
 def scanned_key(segments: int = 4) -> Column:
     """In a scan of files, the last segments of the path that a row came from, without URL escapes."""
     tail = F.substring_index(F.col("_metadata.file_path"), "/", -segments)
-    return F.url_decode(F.replace(tail, F.lit("+"), F.lit("%2B")))
+    return F.when(tail.contains("%"), F.url_decode(F.replace(tail, F.lit("+"), F.lit("%2B")))).otherwise(tail)
 
 
 def scanned_interval() -> Column:

@@ -21,6 +21,10 @@ def word_or_unknown(text: Column | str) -> Column:
     return F.coalesce(tidy_word(text), F.lit(UNKNOWN))
 
 
+def without_byte_order_mark(text: Column | str) -> Column:
+    return F.ltrim(text, F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
+
+
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether the whole text matches. Unlike with ``$``, a trailing line break is a mismatch."""
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))

@@ -69,9 +69,10 @@ def retention(events: DataFrame) -> DataFrame:
 
     Both windows run over rows that are one per day, so the busiest user weighs no more than any other.
     """
-    active = timed_events(events.where(F.col("user_id").isNotNull())).select("user_id", utc_date("event_time").alias("day"))
     return (
-        active.distinct()
+        timed_events(events.where(F.col("user_id").isNotNull()))
+        .select("user_id", utc_date("event_time").alias("day"))
+        .distinct()
         .withColumn("cohort_date", F.min("day").over(Window.partitionBy("user_id")))
         .groupBy("cohort_date", F.datediff("day", "cohort_date").alias("days_since"))
         .agg(F.count("*").alias("active_users"))
@@ -107,7 +108,7 @@ def store_user_sketches(lakehouse: Lakehouse, events: DataFrame) -> Table:
     sketches = events.groupBy("data_interval").agg(
         F.count("*").alias("row_count"), distinct_sketch(F.col("user_id")).alias("users")
     )
-    table.overwrite_partitions(sketches, rebalance=False)
+    table.overwrite_partitions(sketches)
     return table
 
 
@@ -141,5 +142,6 @@ def store_user_sample(
     user = F.col("user_id")
     chosen = user.isNotNull() & Draws(user, seed).chance("user sample", share)
     tables = {name: lakehouse.transactions(f"{name}_sample", "data_interval") for name in feeds}
-    side_by_side(lakehouse.spark, *(partial(tables[name].overwrite, feed.where(chosen)) for name, feed in feeds.items()))
+    writes = [partial(tables[name].overwrite, feed.where(chosen)) for name, feed in feeds.items()]
+    side_by_side(lakehouse.spark, *writes)
     return tables

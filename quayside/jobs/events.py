@@ -60,7 +60,11 @@ def build_clean_events(lakehouse: Lakehouse, events: DataFrame) -> Table:
     )
     table = lakehouse.transactions("events", "event_date")
     rejects = lakehouse.transactions("events_rejected", "data_interval")
-    side_by_side(lakehouse.spark, lambda: table.overwrite(clean), lambda: rejects.overwrite(rejected))
+    side_by_side(
+        lakehouse.spark,
+        lambda: table.overwrite(clean, rebalance=True),
+        lambda: rejects.overwrite(rejected, rebalance=True),
+    )
     return table
 
 
@@ -79,7 +83,7 @@ def daily_activity(events: DataFrame) -> DataFrame:
 
 def build_daily_activity(lakehouse: Lakehouse, events: DataFrame) -> Table:
     table = lakehouse.analytics("daily_activity", "event_date")
-    table.overwrite(daily_activity(events))
+    table.overwrite(daily_activity(events), rebalance=True)
     return table
 
 
@@ -105,7 +109,7 @@ def refresh_daily_activity(table: Table, events: DataFrame, new_intervals: Seque
     timestamp = F.col("timestamp")
     nearby = timestamp.between(written_as[0], f"{written_as[-1]}T24") & F.substring(timestamp, 1, 10).isin(written_as)
     counts = daily_activity(events.where(nearby)).where(F.col("event_date").cast("string").isin(days))
-    table.overwrite_partitions(counts)
+    table.overwrite_partitions(counts, rebalance=True)
     return days
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.jobs.landing_watch import successful_runs
 from quayside.jobs.table_load import Delivery, LoadReport, load_deliveries
-from quayside.operators.inference import infer_schemas, parse_lines, text_schema
+from quayside.operators.inference import parse_lines, text_schema
 from quayside.sources.landing import in_interval
 from quayside.sources.readers import Batch
 from quayside.sources.records import text_lines
@@ -36,7 +36,11 @@ def append_new_files(lakehouse: Lakehouse, dataset: str, files: DataFrame, field
         unseen = unseen.join(ledger.read().where(F.col(LOAD_NO) <= last_load), "object_key", "left_anti")
     claimed = ledger.stage(unseen.select("*", load_no))
 
-    new_files = files.join(ledger.read_staged(claimed), "object_key", "left_semi")
+    new_keys = ledger.read_staged(claimed)
+    # Unlike the join, this bound reaches the scan, so the text of earlier files isn't read again.
+    (earliest,) = new_keys.agg(F.unix_micros(F.min("modified_at"))).first()
+    recent = files.where(F.col("modified_at") >= F.timestamp_micros(F.lit(earliest).cast("long")))
+    new_files = recent.join(new_keys, "object_key", "left_semi")
     origin = [F.col("object_key").alias("source_key"), "line_no", F.col("data_interval").alias(INGESTED_DATE), load_no]
     rows = parse_lines(text_lines(new_files), text_schema(*fields), *origin)
     table.publish(table.stage(rows), clearing={LOAD_NO: [last_load + 1]})
@@ -48,19 +52,15 @@ def append_new_files(lakehouse: Lakehouse, dataset: str, files: DataFrame, field
 def replay_runs(table: Table, files: DataFrame, runs: DataFrame) -> dict[int, LoadReport]:
     """Repeat the successful runs of the scheduler's log in order, each on the JSON files that had landed by then.
 
-    Returns each run's report by its id. One pass over the files infers the schemas that all the runs saw.
+    Returns each run's report by its id.
     """
-    runs = successful_runs(runs)
-    seen = files.join(runs, "data_interval").where(F.col("modified_at") <= F.col("triggered_at"))
-    schemas = infer_schemas(text_lines(seen), "run_id")
 
-    def open_batch(run_id: int, interval: str, trigger_micros: int) -> Batch | None:
-        if (run_id,) not in schemas:
-            return None
-        landed = files.where(in_interval(interval) & (F.col("modified_at") <= F.timestamp_micros(F.lit(trigger_micros))))
-        return Batch.of_json_lines(text_lines(landed), schemas[run_id,])
+    def open_batch(interval: str, trigger_micros: int) -> Batch | None:
+        had_landed = F.col("modified_at") <= F.timestamp_micros(F.lit(trigger_micros))
+        return Batch.of_json_lines(text_lines(files.where(in_interval(interval) & had_landed)))
 
     # Each run is a load of its own, so the log is no longer than the list of jobs to start.
-    log = runs.orderBy("triggered_at", "run_id").select("run_id", "data_interval", F.unix_micros("triggered_at")).collect()
-    deliveries = [Delivery(run.data_interval, partial(open_batch, *run), f"run {run.run_id}") for run in log]
+    in_order = successful_runs(runs).orderBy("triggered_at", "run_id")
+    log = in_order.select("run_id", "data_interval", F.unix_micros("triggered_at")).collect()
+    deliveries = [Delivery(day, partial(open_batch, day, micros), f"run {run_id}") for run_id, day, micros in log]
     return {run.run_id: report for run, report in zip(log, load_deliveries(table, deliveries), strict=True)}

@@ -81,7 +81,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, *, workers: int
     def rewrite(partition: str, size: FolderSize) -> Content:
         tests = [column(name) == value for name, value in partition_values(partition).items()]
         rows = table.read().where(reduce(and_, tests, F.lit(True))).coalesce(math.ceil(size.bytes / target_bytes))
-        return table.stage(rows, rebalance=False, label=_COMPACTED)
+        return table.stage(rows, label=_COMPACTED)
 
     def is_fragmented(size: FolderSize) -> bool:
         return size.files > 1 and size.bytes / size.files < target_bytes / 2

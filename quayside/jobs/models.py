@@ -142,6 +142,8 @@ def _fit_logistic(examples: DataFrame, features: list[Column], label: Column, we
     training = examples.select(
         array_to_vector(F.array(*features)).alias("features"), label.alias("label"), weight.alias("weight")
     )
-    model = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=10 / total, tol=1e-3).fit(training)
-    score = sum((float(it) * feature for it, feature in zip(model.coefficients, features, strict=True)), model.intercept)
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=10 / total, tol=1e-3)
+    model = regression.fit(training)
+    terms = [float(coefficient) * feature for coefficient, feature in zip(model.coefficients, features, strict=True)]
+    score = sum(terms, model.intercept)
     return 1 / (1 + F.exp(-score))

@@ -148,8 +148,8 @@ def _has_misfit(value: Column, data_type: DataType, shape: Shape) -> Column:
         fields = value.try_cast(OBJECT)
         tests += [_has_misfit(fields[it.name], it.dataType, shape.below[it.name]) for it in data_type]
     elif isinstance(data_type, ArrayType):
-        inner = shape.below[None]
-        tests.append(F.exists(value.try_cast("array<variant>"), lambda it: _has_misfit(it, data_type.elementType, inner)))
+        elements = value.try_cast("array<variant>")
+        tests.append(F.exists(elements, lambda it: _has_misfit(it, data_type.elementType, shape.below[None])))
     return reduce(or_, tests)
 
 

@@ -49,7 +49,7 @@ def split_feed(lakehouse: Lakehouse, dataset: str, files: DataFrame) -> list[tup
 
     def store(part: FlatPart) -> tuple[FlatPart, Table]:
         table = lakehouse.transactions(part.name, INGESTED_DATE)
-        table.overwrite(part.rows, rebalance=False)
+        table.overwrite(part.rows)
         return part, table
 
     with JobPool(lakehouse.spark, _PARALLEL_TABLES) as pool:

@@ -60,7 +60,8 @@ def merge_snapshots(lakehouse: Lakehouse, snapshots: DataFrame) -> Table:
 
 def build_product_history(lakehouse: Lakehouse, snapshots: DataFrame) -> Table:
     """Store each product's versions, with the snapshot from which and the one before which each was valid."""
-    versions = snapshot_series.versions(product_states(snapshots), "product_id", "data_interval", delivery_days(snapshots))
+    calendar = delivery_days(snapshots)
+    versions = snapshot_series.versions(product_states(snapshots), "product_id", "data_interval", calendar)
     table = lakehouse.transactions("product_history")
     table.overwrite(
         versions.select("product_id", "version_no", *(f"state.{name}" for name in ATTRIBUTES), "valid_from", "valid_to")
@@ -73,7 +74,8 @@ def product_changes(snapshots: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     updated = F.col("change_kind") == "update"
     differing = [F.when(updated & ~old[name].eqNullSafe(new[name]), name) for name in sorted(ATTRIBUTES)]
-    changes = snapshot_series.changes(product_states(snapshots), "product_id", "data_interval", delivery_days(snapshots))
+    calendar = delivery_days(snapshots)
+    changes = snapshot_series.changes(product_states(snapshots), "product_id", "data_interval", calendar)
     return changes.select(
         "data_interval",
         "product_id",

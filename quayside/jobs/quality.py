@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.text import matches
 from quayside.functions.times import parse_instant, utc_date
 from quayside.operators.joins import union_all
-from quayside.operators.profiling import cells, check_rules
-from quayside.sources.feeds import EVENT_FIELDS, PRICE_RANGE, RATINGS
+from quayside.operators.profiling import cells, check_rules, sum_if
+from quayside.sources.feeds import EVENT_FIELDS, PRICE_RANGE, RATINGS, delivery_days
 
 
 def word_list_drift(feed: DataFrame, word_lists: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -63,16 +63,30 @@ def arrival_lags(feed: DataFrame) -> DataFrame:
 def resent_events(events: DataFrame) -> DataFrame:
     """Split each interval's rows into new events, events sent before, and extra copies within the interval.
 
-    The events are shuffled once. What is gathered for an event is its set of delivery days, not its copies.
+    The events are shuffled once. What is gathered for an event is one bit per delivery day, not its copies.
     """
+    calendar = delivery_days(events)
+    days = F.lit(calendar).cast("array<date>")
+    position = F.col("position")
+    masks = [
+        F.bit_or(F.expr(f"if(position div 64 = {word}, shiftleft(1L, position % 64), 0L)"))
+        for word in range(len(calendar) // 64 + 1)
+    ]
+
+    def was_delivered(_: Column, index: Column) -> Column:
+        return F.bit_get(F.col("masks")[F.shiftright(index, 6)], index % 64) == 1
+
     deliveries = (
-        events.groupBy(*EVENT_FIELDS)
-        .agg(F.sort_array(F.collect_set("data_interval")).alias("days"))
-        .select(F.posexplode("days").alias("earlier_days", "data_interval"))
+        events.withColumn("position", F.array_position(days, F.col("data_interval")).cast("int") - 1)
+        .groupBy(*EVENT_FIELDS)
+        .agg(F.array(*masks).alias("masks"))
+        .groupBy("masks")
+        .count()
+        .select("count", F.posexplode(F.filter(days, was_delivered)).alias("position", "data_interval"))
         .groupBy("data_interval")
         .agg(
-            F.count_if(F.col("earlier_days") == 0).alias("new_events"),
-            F.count_if(F.col("earlier_days") > 0).alias("resent_events"),
+            sum_if(position == 0, F.col("count")).alias("new_events"),
+            sum_if(position > 0, F.col("count")).alias("resent_events"),
         )
     )
     return (

@@ -47,7 +47,7 @@ def merge_reviews(lakehouse: Lakehouse, reviews: DataFrame) -> Table:
     side_by_side(
         lakehouse.spark,
         lambda: merge_into(table, usable, latest_versions, moving_key="review_id"),
-        lambda: rejects.overwrite_partitions(rejected),
+        lambda: rejects.overwrite_partitions(rejected, rebalance=True),
     )
     return table
 

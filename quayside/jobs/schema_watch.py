@@ -140,6 +140,7 @@ def _changed_columns(files: DataFrame) -> DataFrame:
     """Two rows for each candidate rename, naming the batch and column of its old and of its new side."""
     in_order = Window.partitionBy("table_name").orderBy("later_interval")
     sides = "stack(2, true, earlier_interval, old_name, false, later_interval, new_name)"
+    side_columns = "is_old, data_interval, column_name"
     return (
         csv_files(files)
         .select("table_name", F.col("data_interval").alias("later_interval"), F.explode_outer("header").alias("name"))
@@ -149,5 +150,5 @@ def _changed_columns(files: DataFrame) -> DataFrame:
         .withColumn("earlier_interval", F.lag("later_interval").over(in_order))
         .withColumn("old_name", F.explode(F.array_except("earlier_names", "names")))
         .withColumn("new_name", F.explode(F.array_except("names", "earlier_names")))
-        .selectExpr("table_name", "later_interval", "old_name", "new_name", f"{sides} AS (is_old, data_interval, column_name)")
+        .selectExpr("table_name", "later_interval", "old_name", "new_name", f"{sides} AS ({side_columns})")
     )

@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from quayside.errors import BatchRejected, NameClash, Outcome, TableConflict
 from quayside.operators.evolution import SchemaChange, evolve
+from quayside.operators.joins import union_all
 from quayside.session import JobPool, side_by_side
 from quayside.sources.readers import Batch, describe, read_batch
 from quayside.tables import INGESTED_DATE, Content, Table
@@ -73,6 +75,10 @@ class StagedLoad:
         (partition,) = self.content.folders
         return partition
 
+    @property
+    def folder(self) -> str:
+        return self.content.folders[self.partition]
+
 
 def load_table(
     table: Table,
@@ -139,7 +145,8 @@ def _stage_group(
                 if batch := opening.result():
                     change = plan_load(schema, batch)
                     schema = change.schema
-                    started.append(pool.submit(stage_load, table, batch, delivery.ingested_date, change, delivery.source))
+                    write = partial(stage_load, table, batch, delivery.ingested_date, change, delivery.source)
+                    started.append(pool.submit(write))
                 else:
                     started.append(_skip(table, delivery.ingested_date))
             except BatchRejected as rejection:
@@ -171,7 +178,7 @@ def stage_load(
     rows = batch.rows(change.schema)
     if batch.scattered:
         rows = rows.hint("rebalance")
-    content = table.stage(rows.withColumn(INGESTED_DATE, F.lit(ingested_date)), rebalance=False)
+    content = table.stage(rows.withColumn(INGESTED_DATE, F.lit(ingested_date)))
     return StagedLoad(ingested_date, source, change, content)
 
 
@@ -182,10 +189,9 @@ def publish_loads(table: Table, loads: Sequence[StagedLoad]) -> list[LoadReport]
     if table.schema() != loads[0].change.previous:
         raise TableConflict(f"The columns of {table.name} changed while {loads[0].ingested_date} was being loaded")
     entries = _log_entries(table, loads)
-    _, *row_counts = side_by_side(
-        table.spark, partial(append_to_log, table, entries), *(partial(_count_staged, table, it) for it in loads)
-    )
-    table.publish(Content(loads[-1].content.schema, {entry.partition: entry.folder for entry in entries}))
+    _, row_counts = side_by_side(table.spark, partial(append_to_log, table, entries), partial(_count, table, loads))
+    for schema, alike in groupby(loads, key=lambda load: load.content.schema):
+        table.publish(Content(schema, {load.partition: load.folder for load in alike}))
 
     reports = []
     for load, entry, rows in zip(loads, entries, row_counts, strict=True):
@@ -235,7 +241,7 @@ def _log_entries(table: Table, loads: Sequence[StagedLoad]) -> list[LogEntry]:
             source=load.source,
             added=load.change.added,
             partition=load.partition,
-            folder=load.content.folders[load.partition],
+            folder=load.folder,
             replaced_folder=folders.get(load.partition),
             columns_before=columns,
             columns_after=load.content.schema.toDDL(),
@@ -245,8 +251,10 @@ def _log_entries(table: Table, loads: Sequence[StagedLoad]) -> list[LogEntry]:
     return entries
 
 
-def _count_staged(table: Table, load: StagedLoad) -> int:
-    return table.read_staged(load.content).count()
+def _count(table: Table, loads: Sequence[StagedLoad]) -> list[int]:
+    """The rows in each load's files, by one query that reads no column."""
+    numbered = union_all(table.read_staged(load.content).select(F.lit(n).alias("n")) for n, load in enumerate(loads))
+    return [rows for _, rows in sorted(numbered.groupBy("n").count().collect())]
 
 
 def _skip(table: Table, ingested_date: str) -> LoadReport:

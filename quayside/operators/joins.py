@@ -20,9 +20,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     aggregate is already partitioned by its key, gets no shuffle, and so leaves the hot key in one task. Joining
     on the key's hash as well gives it one. Spark still broadcasts the lookup if it measures it to be small.
     """
-    hashed = F.xxhash64(*keys)
-    joined = rows.withColumn("_key_hash", hashed).join(lookup.withColumn("_key_hash", hashed), [*keys, "_key_hash"], how)
-    return joined.drop("_key_hash")
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, value: str) -> DataFrame:

@@ -35,7 +35,7 @@ def merge_into(
     such rows are then found by reading the key column alone. Those in ``also`` are combined anew in any case.
     """
     if not table.exists():
-        table.overwrite(combine(rows))
+        table.overwrite(combine(rows), rebalance=True)
         return
 
     (partition,) = table.partition_by
@@ -47,4 +47,4 @@ def merge_into(
     values = [*also, *(row[0] for row in affected.distinct().select(F.col(partition).cast("string")).collect())]
 
     kept = stored.where(F.col(partition).cast("string").isin(values)).select(rows.columns)
-    table.publish(table.stage(combine(kept.union(rows))), clearing={partition: values})
+    table.publish(table.stage(combine(kept.union(rows)), rebalance=True), clearing={partition: values})

@@ -46,8 +46,8 @@ def check_rules(
     if unique:
         rule, key = unique
         is_unique = F.col(key).isNotNull() & (F.col("checked_rows") == 1)
-        per_value = rows.groupBy(group, key).agg(*aggregates)
-        passed = per_value.groupBy(group).agg(F.count_if(is_unique).alias(rule), *(F.sum(it).alias(it) for it in counts))
+        totals = [F.count_if(is_unique).alias(rule), *(F.sum(name).alias(name) for name in counts)]
+        passed = rows.groupBy(group, key).agg(*aggregates).groupBy(group).agg(*totals)
     else:
         passed = rows.groupBy(group).agg(*aggregates)
     return passed.unpivot([group, "checked_rows"], None, "rule_name", "passed_rows").select(

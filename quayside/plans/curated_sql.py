@@ -21,7 +21,8 @@ INFERRED_SESSIONS = f"""
         FROM (SELECT DISTINCT {EVENT} FROM user_events)
         WHERE coalesce(session_id, '') = '' AND user_id IS NOT NULL AND instant IS NOT NULL GROUP BY ALL
     ), pauses AS (
-        SELECT *, coalesce(epoch(instant) - epoch(lag(instant) OVER (PARTITION BY user_id ORDER BY instant)) > 1800, true)
+        SELECT *,
+               coalesce(epoch(instant) - epoch(lag(instant) OVER (PARTITION BY user_id ORDER BY instant)) > 1800, true)
             AS starts
         FROM instants
     )
@@ -40,7 +41,8 @@ PRODUCT_VERSIONS = f"""
            name, price, category, in_stock, min(data_interval) AS valid_from,
            arg_max_null(next_interval, step) AS valid_to
     FROM (
-        SELECT *, step - row_number() OVER (PARTITION BY product_id, name, price, category, in_stock ORDER BY step) AS run
+        SELECT *,
+               step - row_number() OVER (PARTITION BY product_id, name, price, category, in_stock ORDER BY step) AS run
         FROM ({PRODUCT_STATES}) JOIN ({_CALENDAR}) USING (data_interval)
     ) GROUP BY product_id, name, price, category, in_stock, run"""
 

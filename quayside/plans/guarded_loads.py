@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import astuple
 from datetime import UTC, datetime
 from itertools import accumulate
 
@@ -88,7 +89,7 @@ def audit_then_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = accumulate(stored.get(audit.ingested_date, 0) for audit in audits)
     return report_frame(
         spark,
-        [(it.ingested_date, it.row_count, it.bad_rows, it.published, total) for it, total in zip(audits, totals, strict=True)],
+        [(*astuple(audit), total) for audit, total in zip(audits, totals, strict=True)],
         "ingested_date string, row_count bigint, bad_rows bigint, published boolean, table_rows bigint",
     )
 

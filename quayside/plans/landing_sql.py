@@ -15,7 +15,8 @@ LANDED_TABLES = f"""
 
 FOLDER_FORMATS = f"""
     SELECT data_interval, table_name, min(object_key) AS first_key, source_format,
-           source_format IN {SUPPORTED} AS supported, count(*) FILTER ({KEY_FORMAT} <> source_format) AS other_format_files
+           source_format IN {SUPPORTED} AS supported,
+           count(*) FILTER ({KEY_FORMAT} <> source_format) AS other_format_files
     FROM (
         SELECT *, arg_min({KEY_FORMAT}, object_key) OVER (PARTITION BY data_interval, table_name) AS source_format
         FROM {_FILES}
@@ -50,7 +51,8 @@ BATCHES_TO_LOAD = f"""
 DELIVERY_GAPS = f"""
     WITH deliveries AS (FROM {_DATED_BATCHES} WHERE total_bytes > 0),
     expected AS (
-        SELECT table_name, unnest(generate_series(min(day), (SELECT max(day) FROM deliveries), INTERVAL 1 DAY))::DATE AS day
+        SELECT table_name,
+               unnest(generate_series(min(day), (SELECT max(day) FROM deliveries), INTERVAL 1 DAY))::DATE AS day
         FROM deliveries GROUP BY table_name
     ), missed AS (
         SELECT *, day - (row_number() OVER (PARTITION BY table_name ORDER BY day))::INTEGER AS stretch

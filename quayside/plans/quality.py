@@ -26,7 +26,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_domain_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each action, device and category first and last came, and whether it is an agreed one."""
     events = quality.word_list_drift(read_feed(spark, data_dir, "user_events"), {"action": ACTIONS, "device": DEVICES})
-    return events.union(quality.word_list_drift(read_feed(spark, data_dir, "product_snapshots"), {"category": CATEGORIES}))
+    products = quality.word_list_drift(read_feed(spark, data_dir, "product_snapshots"), {"category": CATEGORIES})
+    return events.union(products)
 
 
 def domain_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,9 @@ def review_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every event and review column, per partition and overall."""
-    return _per_feed(spark, data_dir, _TIMED_FEEDS, lambda feed: column_cardinalities(as_raw(feed), INGESTED_DATE, "all"))
+    return _per_feed(
+        spark, data_dir, _TIMED_FEEDS, lambda feed: column_cardinalities(as_raw(feed), INGESTED_DATE, "all")
+    )
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,8 @@ ARRIVAL_LAGS = f"""
 
 RESENT_EVENTS = f"""
     SELECT data_interval, count(*) AS row_count, count(*) FILTER (copy_no = 1 AND is_first) AS new_events,
-           count(*) FILTER (copy_no = 1 AND NOT is_first) AS resent_events, count(*) FILTER (copy_no > 1) AS extra_copies
+           count(*) FILTER (copy_no = 1 AND NOT is_first) AS resent_events,
+           count(*) FILTER (copy_no > 1) AS extra_copies
     FROM (
         SELECT data_interval, row_number() OVER (PARTITION BY {EVENT}, data_interval) AS copy_no,
                data_interval = min(data_interval) OVER (PARTITION BY {EVENT}) AS is_first

@@ -18,7 +18,8 @@ def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each batch would add to its table, those it lacks, and those whose types differ."""
-    tables = {dataset: read_feed(spark, data_dir, FEED_OF_DATASET[dataset]).schema for dataset in (*_JSON_DATASETS, "dataset_c")}
+    datasets = (*_JSON_DATASETS, "dataset_c")
+    tables = {dataset: read_feed(spark, data_dir, FEED_OF_DATASET[dataset]).schema for dataset in datasets}
     return schema_watch.compare_schemas(
         archived_batches(spark, data_dir, *_JSON_DATASETS), archived_batches(spark, data_dir, "dataset_c"), tables
     )

@@ -38,7 +38,8 @@ JSON_PATHS = f"""
         FROM ({json_records("table_name = 'client_logs'", "uploads")})
         UNION ALL
         SELECT object_key, line_no, data_interval,
-               CASE WHEN json_type(node) = 'ARRAY' THEN field_path || '[]' ELSE concat_ws('.', field_path, child.key) END,
+               CASE WHEN json_type(node) = 'ARRAY' THEN field_path || '[]'
+                    ELSE concat_ws('.', field_path, child.key) END,
                child.value
         FROM nodes, json_each(node) AS child WHERE json_type(node) IN ('OBJECT', 'ARRAY')
     )
@@ -66,7 +67,8 @@ SUGGESTED_TYPES = rf"""
 
 RENAME_CANDIDATES = f"""
     WITH batch_columns AS (
-        SELECT table_name, data_interval, column_name, list_distinct(list(value)) AS seen FROM ({_CSV_CELLS}) GROUP BY ALL
+        SELECT table_name, data_interval, column_name, list_distinct(list(value)) AS seen
+        FROM ({_CSV_CELLS}) GROUP BY ALL
     ), numbered AS (
         SELECT *, dense_rank() OVER (PARTITION BY table_name ORDER BY data_interval) AS step,
                list(column_name) OVER (PARTITION BY table_name, data_interval) AS header

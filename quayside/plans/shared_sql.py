@@ -137,7 +137,8 @@ def loads(condition: str) -> str:
             SELECT data_interval, table_name, 'csv', count(*) FROM ({csv_records(condition)}) GROUP BY ALL
         ), batches AS MATERIALIZED (
             SELECT * REPLACE (
-                       coalesce(landed, [{{name: '_corrupt_record', type: 'string', added_in: data_interval}}]) AS landed
+                       coalesce(landed, [{{name: '_corrupt_record', type: 'string', added_in: data_interval}}])
+                           AS landed
                    ),
                    row_number() OVER (PARTITION BY table_name ORDER BY data_interval) AS step
             FROM folders

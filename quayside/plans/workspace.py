@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.filesystem import FileSystem
 from quayside.functions.names import column
-from quayside.session import report_frame, side_by_side
-from quayside.sources.feeds import FEED_OF_DATASET, as_raw, read_feed
+from quayside.session import report_frame, side_by_side, tasks_for
+from quayside.sources.feeds import FEED_OF_DATASET, as_raw, feed_path, read_feed
 from quayside.sources.landing import LANDING, batch_files, in_interval, unpack_files
 from quayside.tables import Lakehouse, Table
 
+# About how well the archive table compresses the files' text.
+_TEXT_PER_STORED_BYTE = 6
+
 
 class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
@@ -54,8 +58,15 @@ def archived_folders(
 
 
 def archived_batches(spark: SparkSession, data_dir: str, *datasets: str, area: str = LANDING) -> DataFrame:
-    """The datasets' batch files with their text, straight from the archive table."""
-    return batch_files(read_feed(spark, data_dir, "landing_files"), *datasets, area=area)
+    """The datasets' batch files with their text, straight from the archive table.
+
+    Spark plans a scan by compressed size, so it gives a small archive fewer tasks than its text is worth. The files
+    of such an archive are dealt out to the idle cores. A large one has tasks enough and is not shuffled.
+    """
+    files = batch_files(read_feed(spark, data_dir, "landing_files"), *datasets, area=area)
+    path = feed_path(data_dir, "landing_files")
+    tasks = tasks_for(spark, FileSystem(spark, path).size(path).bytes * _TEXT_PER_STORED_BYTE)
+    return files.repartition(tasks, "object_key") if 1 < tasks <= spark.sparkContext.defaultParallelism else files
 
 
 def stored_columns(table: Table, schema: str) -> DataFrame:
@@ -63,9 +74,6 @@ def stored_columns(table: Table, schema: str) -> DataFrame:
     if not table.exists():
         return report_frame(table.spark, [], schema)
     rows = table.read()
-    return rows.select(
-        [
-            (column(field.name) if field.name in rows.columns else F.lit(None)).try_cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(schema)
-        ]
-    )
+    stored = {name: column(name) for name in rows.columns}
+    wanted = StructType.fromDDL(schema)
+    return rows.select([stored.get(it.name, F.lit(None)).try_cast(it.dataType).alias(it.name) for it in wanted])

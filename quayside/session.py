@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -22,10 +23,16 @@ DEFAULT_SETTINGS = {
     # Hot join keys and uneven output partitions are split by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark removes the checkpoints that it wrote once no DataFrame needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The least input that is worth a task of its own, and the most that a task should get.
+MIN_TASK_BYTES = 2 << 20
+MAX_TASK_BYTES = 256 << 20
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults, overridden by ``settings``."""
@@ -69,6 +76,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def tasks_for(spark: SparkSession, input_bytes: int) -> int:
+    """How many tasks should share an input: one per core, unless that makes them very small or very large."""
+    within_cores = min(spark.sparkContext.defaultParallelism, math.ceil(input_bytes / MIN_TASK_BYTES))
+    return max(1, within_cores, math.ceil(input_bytes / MAX_TASK_BYTES))
+
+
 class JobPool(ThreadPoolExecutor):
     """Threads that submit Spark jobs under the caller's job group, tags and scheduler pool."""
 

@@ -28,17 +28,14 @@ def write_deliveries(
 ) -> list[str]:
     """Land one batch per value of ``data_interval``, which is not written as a field; returns the intervals.
 
-    One job writes all intervals into a hidden folder, and each batch is then moved into place complete. A batch
-    that has already landed is never replaced: ``FileExistsError`` is raised before any is moved.
+    One job without a shuffle writes all intervals into a hidden folder, and each batch is then moved into place
+    complete. A batch that has already landed is never replaced: ``FileExistsError`` is raised before any is moved.
     """
     if source_format not in _WRITE_OPTIONS:
         raise UnsupportedFormat(f"Cannot write the format '{source_format}'; expected {', '.join(_WRITE_OPTIONS)}")
     staging = f"{landing_root}/_staging/{unique_token()}"
-    (
-        rows.hint("rebalance", "data_interval")
-        .write.options(maxRecordsPerFile=max_records_per_file or 0, **_WRITE_OPTIONS[source_format])
-        .save(staging, source_format, partitionBy="data_interval")
-    )
+    writer = rows.write.options(maxRecordsPerFile=max_records_per_file or 0, **_WRITE_OPTIONS[source_format])
+    writer.save(staging, source_format, partitionBy="data_interval")
 
     files = FileSystem(rows.sparkSession, landing_root)
     staged = {partition_values(name)["data_interval"]: f"{staging}/{name}" for name in files.find(staging, "*=*")}

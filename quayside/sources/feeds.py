@@ -47,9 +47,13 @@ PRICE_RANGE = (5, 500)
 RATINGS = ("1", "2", "3", "4", "5")
 
 
+def feed_path(data_dir: str, name: str) -> str:
+    """Where an export keeps a table, as a file or a folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The exported table ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(feed_path(data_dir, name))
 
 
 def as_raw(feed: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from quayside.filesystem import FileSystem, literal_path
 from quayside.functions.keys import is_visible, scanned_key
+from quayside.functions.text import without_byte_order_mark
 from quayside.session import report_frame
 
 LANDING = "landing"
@@ -26,8 +27,6 @@ UPLOADS = "uploads"
 # Spark's readers skip most names that start with an underscore, but not all.
 VISIBLE_FILES = {"pathGlobFilter": "[!_]*"}
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 
 def dataset_files(objects: DataFrame, area: str = LANDING) -> DataFrame:
     """The visible files under ``<area>/<interval>/<dataset>/``, subfolders included.
@@ -121,7 +120,7 @@ def file_rows(whole_texts: DataFrame) -> DataFrame:
     return whole_texts.select(
         scanned_key().alias("object_key"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("body"),
+        without_byte_order_mark("value").alias("body"),
     )
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -20,6 +20,7 @@ from quayside.operators.evolution import align, evolve
 from quayside.operators.inference import CORRUPT_RECORD, infer_schemas, parse_lines, text_schema
 from quayside.session import session_with, side_by_side
 from quayside.sources.landing import VISIBLE_FILES, scan_batches
+from quayside.sources.lines import TINY_FILE_BYTES, gather_lines, scan_lines, without_return
 
 SUPPORTED_FORMATS = ("json", "csv", "parquet")
 
@@ -35,9 +36,6 @@ _JSON_LINES = STANDARD_JSON | VISIBLE_FILES | {"lineSep": "\n", "columnNameOfCor
 # Spark budgets 4 MiB for opening a file. Below that mean size, tasks hold too few rows to make a good file each.
 _SMALL_FILE_BYTES = 4 << 20
 
-# Below this mean size, opening a file costs more than parsing it.
-TINY_FILE_BYTES = 256 << 10
-
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
@@ -66,8 +64,9 @@ class Batch:
         return cls(schema, rows)
 
     @classmethod
-    def of_json_lines(cls, lines: DataFrame, schema: StructType) -> Batch:
-        return cls.of_json(schema, lambda fields: parse_lines(lines, fields))
+    def of_json_lines(cls, lines: DataFrame) -> Batch | None:
+        schema = infer_schemas(lines).get(())
+        return schema and cls.of_json(schema, lambda fields: parse_lines(lines, fields))
 
 
 def read_batch(
@@ -104,11 +103,13 @@ def read_batch(
             batch = Batch.of_rows(reader.load(literal_path(folder), source_format, schema))
         elif source_format == "csv":
             batch = _read_csv(spark, folder, dialect)
+        elif size.bytes < size.files * TINY_FILE_BYTES:
+            return Batch.of_json_lines(gather_lines(spark, folder, size))
         else:
-            batch = _read_json(spark, folder, size)
+            batch = _read_large_json(spark, folder, size)
     except SPARK_ERRORS as error:
         raise UnreadableBatch(f"Cannot read {folder} as {source_format}: {describe(error)}") from error
-    return batch and replace(batch, scattered=size.bytes < size.files * _SMALL_FILE_BYTES)
+    return batch and replace(batch, scattered=size.files > 1 and size.bytes < size.files * _SMALL_FILE_BYTES)
 
 
 def read_parquet_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,28 +117,21 @@ def read_parquet_folder(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(literal_path(folder), mergeSchema=True)
 
 
-def non_blank_lines(scan: DataFrame) -> DataFrame:
-    """From a text scan or stream split at LF, the non-blank lines without their CR, as ``line``."""
-    return scan.withColumn("line", _without_return("value")).where(F.trim("line") != "").drop("value")
-
-
 def describe(error: BaseException) -> str:
     """An error's message without the JVM's stack trace."""
     text = str(error.java_exception) if isinstance(error, Py4JJavaError) else str(error)
     return text.strip().partition("\n")[0] or type(error).__name__
 
 
-def _read_json(spark: SparkSession, folder: str, size: FolderSize) -> Batch | None:
+def _read_large_json(spark: SparkSession, folder: str, size: FolderSize) -> Batch | None:
     """Spark's JSON reader is the fastest parser, but it takes one more pass to be sure that it loses nothing.
 
-    That doesn't pay for tiny files. They are parsed line by line, as is a batch that the reader would get wrong.
+    A batch that it would get wrong is parsed line by line.
     """
-    lines = non_blank_lines(scan_batches(spark, spark.read.format("text").option("lineSep", "\n"), folder))
-    if size.bytes >= size.files * TINY_FILE_BYTES and not size.subfolders:
-        if schema := _confirmed_reader_schema(spark, folder, lines):
-            return Batch.of_json(schema, lambda fields: _scan_json(spark, folder, fields))
-    schemas = infer_schemas(lines)
-    return Batch.of_json_lines(lines, schemas[()]) if schemas else None
+    lines = scan_lines(spark, folder)
+    if not size.subfolders and (schema := _confirmed_reader_schema(spark, folder, lines)):
+        return Batch.of_json(schema, lambda fields: _scan_json(spark, folder, fields))
+    return Batch.of_json_lines(lines)
 
 
 def _confirmed_reader_schema(spark: SparkSession, folder: str, lines: DataFrame) -> StructType | None:
@@ -167,7 +161,7 @@ def _scan_json(spark: SparkSession, folder: str, schema: StructType) -> DataFram
         return rows
     # The reader keeps what it got out of a corrupt line before the error.
     values = {name: F.when(F.col(CORRUPT_RECORD).isNull(), column(name)) for name in schema.names}
-    values[CORRUPT_RECORD] = _without_return(CORRUPT_RECORD)
+    values[CORRUPT_RECORD] = without_return(CORRUPT_RECORD)
     return rows.select([value.alias(name) for name, value in values.items()])
 
 
@@ -181,7 +175,3 @@ def _read_csv(spark: SparkSession, folder: str, dialect: Mapping[str, str]) -> B
     names = [name or unnamed for name, unnamed in zip(header, by_position, strict=True)]
     reader = spark.read.format("csv").options(**dialect).schema(text_schema(*by_position))
     return Batch.of_rows(scan_batches(spark, reader, folder).toDF(*names))
-
-
-def _without_return(name: str) -> Column:
-    return F.expr(rf"if(endswith({name}, '\r'), left({name}, length({name}) - 1), {name})")

@@ -14,7 +14,9 @@ from quayside.functions.text import non_empty
 
 def text_lines(files: DataFrame) -> DataFrame:
     """One row per non-blank ``line``, with its ``line_no``. Numbers start at 1 and count blank lines."""
-    numbered = files.select("*", F.posexplode(F.split("body", r"\r?\n")).alias("position", "line"))
+    # Splitting at one fixed character doesn't involve the regex engine.
+    lines = F.split(F.replace("body", F.lit("\r\n"), F.lit("\n")), "\n")
+    numbered = files.select("*", F.posexplode(lines).alias("position", "line"))
     return (
         numbered.where(F.trim("line") != "")
         .withColumn("line_no", F.col("position").cast("long") + 1)

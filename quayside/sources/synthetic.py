@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.draws import Draws
+from quayside.session import tasks_for
 from quayside.sources.deliveries import write_deliveries
 from quayside.sources.feeds import ACTIONS, CATEGORIES, DEVICES, PRICE_RANGE, RATINGS
 
@@ -24,6 +25,9 @@ SEED = 42
 FIRST_WEEK = date(2026, 1, 1)
 SECOND_WEEK = date(2026, 1, 8)
 
+# About how long a record is as text.
+_RECORD_BYTES = 150
+
 
 def sample_events(
     spark: SparkSession, records: int = RECORDS, *, extended: bool, users: int = USERS, seed: int = SEED
@@ -31,7 +35,7 @@ def sample_events(
     """User events. The ``extended`` ones are a week later and have purchases, sessions and devices."""
     draws = Draws(F.struct(F.lit("event"), F.lit(extended), "id"), seed)
     actions = [action for action in ACTIONS if extended or action != "purchase"]
-    events = spark.range(records).select(
+    events = _ids(spark, records).select(
         _user_id(draws, users),
         draws.choice("action", actions).alias("action"),
         _timestamp(draws, SECOND_WEEK if extended else FIRST_WEEK),
@@ -45,7 +49,7 @@ def sample_products(spark: SparkSession, records: int = RECORDS, *, extended: bo
     """A catalog snapshot. The ``extended`` one has new prices, categories and stock."""
     draws = Draws(F.struct(F.lit("product"), F.lit(extended), "id"), seed)
     lowest, highest = PRICE_RANGE
-    products = spark.range(records).select(
+    products = _ids(spark, records).select(
         F.format_string("p_%05d", "id").alias("product_id"),
         F.format_string("Product %d", "id").alias("name"),
         (draws.integer("cents", lowest * 100, highest * 100) / 100).alias("price"),
@@ -59,7 +63,7 @@ def sample_reviews(
     spark: SparkSession, records: int = RECORDS, *, users: int = USERS, products: int = PRODUCTS, seed: int = SEED
 ) -> DataFrame:
     draws = Draws(F.struct(F.lit("review"), "id"), seed)
-    return spark.range(records).select(
+    return _ids(spark, records).select(
         draws.uuid("review").alias("review_id"),
         F.format_string("p_%05d", draws.integer("product", 0, products - 1)).alias("product_id"),
         _user_id(draws, users),
@@ -94,6 +98,11 @@ def land_sample_feeds(
         )
 
 
+def _ids(spark: SparkSession, records: int) -> DataFrame:
+    """Each task becomes a file, so a small sample is made by one."""
+    return spark.range(0, records, numPartitions=tasks_for(spark, records * _RECORD_BYTES))
+
+
 def _user_id(draws: Draws, users: int) -> Column:
     return F.format_string("u_%04d", draws.integer("user", 1, users)).alias("user_id")
 

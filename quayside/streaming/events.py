@@ -80,7 +80,7 @@ def route_late_events(
         *_, (closed_until,) = side_by_side(
             lakehouse.spark,
             partial(on_time.overwrite_partitions, rows.where(F.col("reason").isNull()).drop("reason")),
-            partial(diverted.overwrite_partitions, rows.where(F.col("reason").isNotNull())),
+            partial(diverted.overwrite_partitions, rows.where(F.col("reason").isNotNull()), rebalance=True),
             batch.agg(F.greatest(closed_before, F.max(horizon))).first,
         )
         # The clock moves last, so a batch that died before this is routed again exactly as the first time.

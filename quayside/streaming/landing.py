@@ -14,7 +14,7 @@ from quayside.functions.names import fingerprint
 from quayside.functions.times import parse_day, utc_date, utc_hour
 from quayside.operators.inference import CORRUPT_RECORD, collect_fields, parse_lines, text_schema
 from quayside.sources.landing import dataset_files, file_rows, scan_batches
-from quayside.sources.readers import non_blank_lines
+from quayside.sources.lines import non_blank_lines
 from quayside.sources.records import csv_files, csv_records, csv_value
 from quayside.streaming.sinks import (
     STREAM_BATCH,
@@ -40,7 +40,7 @@ def stream_json_files(
     """Append each JSON file of a dataset to its raw table once, as the declared text ``fields``."""
     lines = non_blank_lines(_arriving_text(lakehouse.spark, landing_root, dataset, lineSep="\n"))
     rows = parse_lines(lines, text_schema(*fields, CORRUPT_RECORD), scanned_interval().alias(INGESTED_DATE))
-    return append_rows(lakehouse, "raw", dataset, rows.hint("rebalance"), trigger)
+    return append_rows(lakehouse, "raw", dataset, rows.hint("rebalance", INGESTED_DATE), trigger)
 
 
 def stream_csv_files(
@@ -65,7 +65,8 @@ def stream_csv_files(
                 log.info("%s: new column %s string", table.name, stored)
             values[stored] = csv_value(name)
         stamps = {INGESTED_DATE: F.split("object_key", "/")[1], STREAM_BATCH: F.lit(batch_name)}
-        table.overwrite_partitions(csv_records(batch).select([it.alias(name) for name, it in (values | stamps).items()]))
+        rows = csv_records(batch).select([value.alias(name) for name, value in (values | stamps).items()])
+        table.overwrite_partitions(rows, rebalance=True)
 
     files = file_rows(_arriving_text(lakehouse.spark, landing_root, dataset, wholetext="true"))
     return for_each_batch(lakehouse, dataset, files, append, trigger)

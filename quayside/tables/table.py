@@ -100,11 +100,11 @@ class Table:
         """Note all of these at once."""
         self._set_bookmarks(self.identifier, bookmarks)
 
-    def stage(self, rows: DataFrame, *, rebalance: bool = True, label: str = "write") -> Content:
+    def stage(self, rows: DataFrame, *, rebalance: bool = False, label: str = "write") -> Content:
         """Write ``rows`` as Snappy Parquet into a new folder that no reader sees yet.
 
-        ``rebalance`` shuffles the rows so that each partition gets few, evenly sized files; a large partition
-        is spread over many tasks. Turn it off if the rows already arrive that way.
+        Each task writes a file per partition that it has rows for. Ask for ``rebalance`` where that makes scraps,
+        as after a shuffle by key or a rare filter: it gathers small partitions and spreads large ones over many tasks.
         """
         self._check_ownership()
         layout = self.partition_by
@@ -154,11 +154,11 @@ class Table:
         if cleared:
             self._alter(f"DROP {', '.join(map(partition_clause, cleared))}")
 
-    def overwrite(self, rows: DataFrame, *, rebalance: bool = True) -> None:
+    def overwrite(self, rows: DataFrame, *, rebalance: bool = False) -> None:
         """Make ``rows`` the table's whole content."""
         self.publish(self.stage(rows, rebalance=rebalance), clearing={})
 
-    def overwrite_partitions(self, rows: DataFrame, *, rebalance: bool = True) -> None:
+    def overwrite_partitions(self, rows: DataFrame, *, rebalance: bool = False) -> None:
         """Replace the partitions for which there are ``rows``, and no others."""
         self.publish(self.stage(rows, rebalance=rebalance))
 
@@ -198,7 +198,7 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self._draft} RENAME TO {self.identifier}")
 
     def _check_ownership(self) -> None:
-        """Refuse a table whose files Spark would delete with a partition, or that a file stream keeps its own log of."""
+        """Refuse a table whose files Spark would delete with a partition, or that a file stream keeps a log of."""
         if not self.exists():
             return
         kind, provider, location = (self._definition.get(key, "") for key in ("type", "provider", "location"))
@@ -216,7 +216,8 @@ class Table:
 
     def _create(self, identifier: str, content: Content) -> None:
         self.namespace.create(self.spark)
-        definition = f"CREATE TABLE {identifier} ({content.schema.toDDL()}) USING parquet OPTIONS (compression 'snappy')"
+        columns = content.schema.toDDL()
+        definition = f"CREATE TABLE {identifier} ({columns}) USING parquet OPTIONS (compression 'snappy')"
         if layout := ", ".join(map(quoted, self.partition_by)):
             self.spark.sql(f"{definition} PARTITIONED BY ({layout}) LOCATION {sql_text(self.location)}")
             self._add_partitions(identifier, content.folders)

@@ -3,6 +3,7 @@
 import random
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from quayside.functions.times import parse_instant
 from quayside.operators.components import component_roots
 from quayside.operators.joins import join_lookup
 from quayside.operators.ranking import rank_descending
-from quayside.plans import curated, landing
-from tests.compare import plan_of, rows_of
+from quayside.plans import curated, landing, quality, quality_sql
+from quayside.sources.feeds import EVENT_FIELDS
+from tests.compare import assert_matches_sql, plan_of, rows_of
 from tests.odd_feeds import BROKEN_TIMES
 
 # Thresholds at which test-sized partitions count as huge, and no side as small.
@@ -110,3 +112,10 @@ def skewed_dir(spark, tmp_path_factory):
 def test_reports_split_their_hot_keys(spark, configure, skewed_dir, run):
     configure(AS_IF_HUGE)
     assert "skew=true" in plan_of(run(spark, skewed_dir))
+
+
+def test_resent_events_are_told_apart_over_a_long_calendar(spark, tmp_path):
+    day = "date_add(DATE '2026-01-01', pmod(hash(id), 128) * 2) AS data_interval"
+    events = spark.range(3000).selectExpr(*(f"string(id % 400) AS {name}" for name in EVENT_FIELDS), day)
+    pq.write_table(events.toArrow(), tmp_path / "user_events.parquet")
+    assert_matches_sql(quality.resent_events_audit(spark, str(tmp_path)), str(tmp_path), quality_sql.RESENT_EVENTS)

@@ -176,7 +176,7 @@ def test_compaction_keeps_the_rows_and_does_its_work_once(spark, lakehouse, targ
     day = F.when(F.col("id") == 0, "single").when(F.col("id") % 10 == 0, DAY_1).otherwise(DAY_2)
     rows = spark.range(0, 12_000, 1, 12).select(F.md5((F.col("id") % 11_000).cast("string")), day)
     table = lakehouse.raw("feed")
-    table.overwrite(rows.toDF("value", "ingested_date"), rebalance=False)
+    table.overwrite(rows.toDF("value", "ingested_date"))
     before, opened_before = partition_sizes(table), table.clone("before").read()
 
     assert compact(table, target_bytes) == [f"ingested_date={DAY_1}", f"ingested_date={DAY_2}"]
