@@ -1,13 +1,15 @@
 """Quayside loads landed files into raw lakehouse tables, interval by interval, and builds on those tables."""
 
 from quayside.errors import BatchRejected, Outcome, TableConflict, UnknownInterval
-from quayside.jobs.interval_load import IntervalRun, backfill, run_interval
-from quayside.jobs.table_load import LoadReport, load_table
+from quayside.jobs.curation import curate
+from quayside.jobs.interval_load import IntervalRun, backfill, catch_up, run_interval
+from quayside.jobs.table_load import FeedRules, LoadReport, load_table
 from quayside.session import build_session
 from quayside.tables import Lakehouse, Table
 
 __all__ = [
     "BatchRejected",
+    "FeedRules",
     "IntervalRun",
     "Lakehouse",
     "LoadReport",
@@ -17,6 +19,8 @@ __all__ = [
     "UnknownInterval",
     "backfill",
     "build_session",
+    "catch_up",
+    "curate",
     "load_table",
     "run_interval",
 ]

@@ -1,8 +1,8 @@
-"""Reports about users: the purchase funnel, retention, linked accounts, reach, and a consistent sample."""
+"""Reports about users: the purchase funnel, retention, linked and dormant accounts, reach, and a sample."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +13,7 @@ from quayside.functions.text import tidy_word
 from quayside.functions.times import utc_date, utc_hour
 from quayside.jobs.events import timed_events
 from quayside.operators.components import component_roots
-from quayside.operators.joins import join_lookup
+from quayside.operators.joins import join_lookup, union_all
 from quayside.operators.sketches import distinct_sketch
 from quayside.session import side_by_side
 from quayside.tables import Lakehouse, Table
@@ -102,6 +102,14 @@ def linked_users(events: DataFrame) -> DataFrame:
     )
 
 
+def dormant_users(feeds: Iterable[DataFrame], days: int) -> DataFrame:
+    """The users for whom none of the feeds has delivered a row in the latest ``days`` days of deliveries."""
+    rows = union_all(feed.select("user_id", "data_interval") for feed in feeds)
+    last_seen = rows.groupBy("user_id").agg(F.max("data_interval").alias("last_seen"))
+    silent_days = F.datediff(last_seen.agg(F.max("last_seen")).scalar(), "last_seen")
+    return last_seen.where(F.col("user_id").isNotNull() & (silent_days >= days)).select("user_id")
+
+
 def store_user_sketches(lakehouse: Lakehouse, events: DataFrame) -> Table:
     """Store a summary of at most 64 KiB for each interval in ``events``, replacing earlier ones of those intervals."""
     table = lakehouse.analytics("user_sketches", "data_interval")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -37,17 +37,11 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return timed_events(events.select(*EVENT_FIELDS).distinct())
 
 
-def build_clean_events(lakehouse: Lakehouse, events: DataFrame) -> Table:
-    """Store typed events without repeats, by the day they happened. Unusable rows go to ``events_rejected``."""
-    reason = (
-        F.when(non_empty("user_id").isNull(), "no_user")
-        .when(tidy_word("action").isNull(), "no_action")
-        .when(F.col("event_time").isNull(), "bad_time")
-    )
-    judged = with_instant(events, "event_time").withColumn("reason", reason)
-    rejected = judged.where(F.col("reason").isNotNull()).drop("event_time")
-    clean = (
-        judged.where(F.col("reason").isNull())
+def typed_events(events: DataFrame) -> DataFrame:
+    """Each usable event once, typed and tidied, with the interval that first brought it and its number of copies."""
+    return (
+        _with_reason(events)
+        .where(F.col("reason").isNull())
         .groupBy(
             "user_id",
             tidy_word("action").alias("action"),
@@ -58,16 +52,32 @@ def build_clean_events(lakehouse: Lakehouse, events: DataFrame) -> Table:
         .agg(F.min("data_interval").alias("first_interval"), F.count("*").alias("copies"))
         .withColumn("event_date", utc_date("event_time"))
     )
-    table = lakehouse.transactions("events", "event_date")
-    rejects = lakehouse.transactions("events_rejected", "data_interval")
+
+
+def unusable_events(events: DataFrame) -> DataFrame:
+    """The rows that :func:`typed_events` leaves out, with the reason."""
+    return _with_reason(events).where(F.col("reason").isNotNull()).drop("event_time")
+
+
+def build_clean_events(lakehouse: Lakehouse, events: DataFrame) -> Table:
+    """Store typed events without repeats, by the day they happened. Unusable rows go to ``events_rejected``."""
+    table, rejects = _clean_tables(lakehouse)
     side_by_side(
         lakehouse.spark,
-        lambda: table.overwrite(clean, rebalance=True),
-        lambda: rejects.overwrite(rejected, rebalance=True),
+        lambda: table.overwrite(typed_events(events), rebalance=True),
+        lambda: rejects.overwrite(unusable_events(events), rebalance=True),
     )
     return table
 
 
+def refresh_clean_events(lakehouse: Lakehouse, events: DataFrame, new_intervals: Sequence[date]) -> list[str]:
+    """Bring both tables of :func:`build_clean_events` up to date with new intervals; returns the days rewritten."""
+    table, rejects = _clean_tables(lakehouse)
+    rejected = unusable_events(events.where(F.col("data_interval").isin(*new_intervals)))
+    rejects.publish(rejects.stage(rejected, rebalance=True), clearing={"data_interval": new_intervals})
+    return _refresh_touched_days(table, events, new_intervals, typed_events)
+
+
 def daily_activity(events: DataFrame) -> DataFrame:
     """Distinct events and users per day of event time, action and device."""
     return (
@@ -81,36 +91,19 @@ def daily_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_activity_table(lakehouse: Lakehouse) -> Table:
+    return lakehouse.analytics("daily_activity", "event_date")
+
+
 def build_daily_activity(lakehouse: Lakehouse, events: DataFrame) -> Table:
-    table = lakehouse.analytics("daily_activity", "event_date")
+    table = daily_activity_table(lakehouse)
     table.overwrite(daily_activity(events), rebalance=True)
     return table
 
 
 def refresh_daily_activity(table: Table, events: DataFrame, new_intervals: Sequence[date]) -> list[str]:
-    """Recompute the days on which the new intervals' events happened, and only those; returns the days.
-
-    Distinct counts cannot be added up, so a touched day is counted again from all its ``events``. An offset moves
-    a time by less than a day, so these are among the rows whose text starts with that date or one next to it.
-    That is tested before anything is parsed or shuffled, and its range lets the scan skip old files.
-    """
-    day = F.col("day")
-    touched = (
-        timed_events(events.where(F.col("data_interval").isin(*new_intervals)))
-        .select(utc_date("event_time").alias("day"))
-        .distinct()
-        .select([F.date_add(day, shift).cast("string") for shift in (0, -1, 1)])
-        .collect()
-    )
-    if not touched:
-        return []
-    days = sorted(row[0] for row in touched)
-    written_as = sorted({text for row in touched for text in row})
-    timestamp = F.col("timestamp")
-    nearby = timestamp.between(written_as[0], f"{written_as[-1]}T24") & F.substring(timestamp, 1, 10).isin(written_as)
-    counts = daily_activity(events.where(nearby)).where(F.col("event_date").cast("string").isin(days))
-    table.overwrite_partitions(counts, rebalance=True)
-    return days
+    """Count the days on which the new intervals' events happened again, and only those; returns the days."""
+    return _refresh_touched_days(table, events, new_intervals, daily_activity)
 
 
 def infer_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -138,3 +131,44 @@ def build_session_summary(lakehouse: Lakehouse, events: DataFrame) -> Table:
     table = lakehouse.analytics("session_summary")
     table.overwrite(sessions)
     return table
+
+
+def _with_reason(events: DataFrame) -> DataFrame:
+    reason = (
+        F.when(non_empty("user_id").isNull(), "no_user")
+        .when(non_empty(F.trim("action")).isNull(), "no_action")
+        .when(F.col("event_time").isNull(), "bad_time")
+    )
+    return with_instant(events, "event_time").withColumn("reason", reason)
+
+
+def _clean_tables(lakehouse: Lakehouse) -> tuple[Table, Table]:
+    return lakehouse.transactions("events", "event_date"), lakehouse.transactions("events_rejected", "data_interval")
+
+
+def _refresh_touched_days(
+    table: Table, events: DataFrame, new_intervals: Sequence[date], compute: Callable[[DataFrame], DataFrame]
+) -> list[str]:
+    """Replace the ``event_date`` partitions that the new intervals have events for.
+
+    A new row may repeat an old one, so a touched day is computed again from all its ``events``. An offset moves
+    a time by less than a day, so these are among the rows whose text starts with that date or one next to it.
+    That is tested before anything is parsed or shuffled, and its range lets the scan skip old files.
+    """
+    day = F.col("day")
+    touched = (
+        timed_events(events.where(F.col("data_interval").isin(*new_intervals)))
+        .select(utc_date("event_time").alias("day"))
+        .distinct()
+        .select([F.date_add(day, shift).cast("string") for shift in (0, -1, 1)])
+        .collect()
+    )
+    if not touched:
+        return []
+    days = sorted(row[0] for row in touched)
+    written_as = sorted({text for row in touched for text in row})
+    timestamp = F.col("timestamp")
+    nearby = timestamp.between(written_as[0], f"{written_as[-1]}T24") & F.substring(timestamp, 1, 10).isin(written_as)
+    rows = compute(events.where(nearby)).where(F.col("event_date").cast("string").isin(days))
+    table.overwrite_partitions(rows, rebalance=True)
+    return days

@@ -48,6 +48,8 @@ def undo_last_load(table: Table) -> LogEntry:
     same_rows = folder in (load.folder, load.replaced_folder) or f"/{_COMPACTED}-" in (folder or "")
     if not same_rows or current.schema not in (before, after):
         raise TableConflict(f"{table.name} was changed by another job after the load of {load.ingested_date}")
+    if load.replaced_folder and not table.files.exists(load.replaced_folder):
+        raise TableConflict(f"The files that the load of {load.ingested_date} replaced have been cleaned up")
 
     folders = {**current.folders, load.partition: load.replaced_folder}
     table.redefine(Content(before, {partition: folder for partition, folder in folders.items() if folder}))

@@ -6,6 +6,7 @@ All functions take batch files with their text, as :func:`quayside.sources.landi
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -136,6 +137,21 @@ def renamed_columns(files: DataFrame, *, min_overlap_percent: int = 10) -> DataF
     )
 
 
+def first_names(candidates: DataFrame) -> dict[str, dict[str, str]]:
+    """From :func:`renamed_columns`, per table the first name of each column that was renamed, by its later names.
+
+    A column with several likely matches is left alone, for a person to decide.
+    """
+    batch = ["table_name", "data_interval"]
+    rivals = sum(F.count("*").over(Window.partitionBy(*batch, name)) - 1 for name in ("old_name", "new_name"))
+    certain = candidates.where("likely_rename").withColumn("rivals", rivals).where(F.col("rivals") == 0)
+    renames: dict[str, dict[str, str]] = defaultdict(dict)
+    for table, _, old, new in sorted(collect_fields(certain.select(*batch, "old_name", "new_name"))):
+        if (first := renames[table].get(old, old)) != new:
+            renames[table][new] = first
+    return dict(renames)
+
+
 def _changed_columns(files: DataFrame) -> DataFrame:
     """Two rows for each candidate rename, naming the batch and column of its old and of its new side."""
     in_order = Window.partitionBy("table_name").orderBy("later_interval")

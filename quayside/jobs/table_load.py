@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.errors import BatchRejected, NameClash, Outcome, TableConflict
+from quayside.jobs.rewrites import widen_numbers
 from quayside.operators.evolution import SchemaChange, evolve
 from quayside.operators.joins import union_all
 from quayside.session import JobPool, side_by_side
@@ -38,6 +39,22 @@ _LATE_REJECTIONS = {
 }
 
 
+@dataclass(frozen=True)
+class FeedRules:
+    """What is known about a feed beyond its files. Most feeds need none of it."""
+
+    # Columns as DDL, in place of inference, and options for Spark's reader such as ``multiLine``.
+    schema: StructType | str | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+    # For each name that the sender has changed, the table's name for that column.
+    renames: Mapping[str, str] = field(default_factory=dict)
+    # Whether to rewrite the table with a wider number type instead of cutting off a batch's fractions.
+    widen_numbers: bool = False
+
+
+NO_RULES = FeedRules()
+
+
 @dataclass(frozen=True)
 class LoadReport:
     ingested_date: str
@@ -49,6 +66,8 @@ class LoadReport:
     backfilled: Sequence[str] = ()
     # All columns of the table after a load that stored rows.
     table_columns: Sequence[str] = ()
+    # Columns whose number type is narrower than the batch's, so that fractions were cut off.
+    narrowed: Sequence[str] = ()
     cause: str | None = None
 
 
@@ -86,24 +105,28 @@ def load_table(
     ingested_date: str,
     source_format: str,
     *,
-    schema: StructType | str | None = None,
-    options: Mapping[str, str] | None = None,
+    rules: FeedRules = NO_RULES,
+    source: str | None = None,
 ) -> LoadReport:
-    """Load the folder ``landing_path`` as the partition ``ingested_date``.
+    """Load the folder ``landing_path`` as the partition ``ingested_date``. The load log names it, or ``source``.
 
     Raises ``BatchRejected`` for an unknown format, a missing folder and columns that the table cannot take.
     """
-    batch = read_batch(table.spark, landing_path, source_format, schema=schema, options=options)
+    batch = read_batch(table.spark, landing_path, source_format, schema=rules.schema, options=rules.options)
     if batch is None:
         return _skip(table, ingested_date)
-    staged = stage_load(table, batch, ingested_date, plan_load(table.schema(), batch), landing_path)
-    return publish_loads(table, [staged])[0]
+    batch = batch.renamed(rules.renames)
+    change = plan_load(table.schema(), batch)
+    if change.narrowed and rules.widen_numbers:
+        widen_numbers(table, batch.schema)
+        change = plan_load(table.schema(), batch)
+    return publish_loads(table, [stage_load(table, batch, ingested_date, change, source or landing_path)])[0]
 
 
 def load_intervals(
     table: Table, landing_root: str, dataset: str, source_format: str, intervals: Sequence[str]
 ) -> list[LoadReport]:
-    """Catch one table up: load the dataset's folders of ``intervals``, in that order."""
+    """Load one dataset's folders of ``intervals`` into its table, in that order."""
 
     def delivery(interval: str) -> Delivery:
         folder = f"{landing_root}/{interval}/{dataset}"
@@ -203,8 +226,10 @@ def publish_loads(table: Table, loads: Sequence[StagedLoad]) -> list[LoadReport]
             for path, sql_type in change.added.items():
                 log.info("%s: new column %s %s", table.name, path, sql_type)
         log.info("%s: partition %s now holds %d rows", table.name, load.ingested_date, rows)
-        columns = load.content.schema.names
-        reports.append(LoadReport(load.ingested_date, outcome, rows, change.added, change.missing, columns))
+        for name in change.narrowed:
+            log.warning("%s: %s brought %s in a wider type than the table's", table.name, load.ingested_date, name)
+        columns = (change.added, change.missing, load.content.schema.names, change.narrowed)
+        reports.append(LoadReport(load.ingested_date, outcome, rows, *columns))
     return reports
 
 
@@ -215,14 +240,12 @@ def report_failure(table_name: str, ingested_date: str, error: BaseException) ->
     return LoadReport(ingested_date, outcome, cause=cause)
 
 
-def partition_counts(raw: DataFrame) -> DataFrame:
-    """The rows of each partition. On a stored table no column is read, only Parquet footers."""
-    return raw.groupBy(INGESTED_DATE).agg(F.count("*").alias("row_count"))
-
-
-def count_partition(raw: DataFrame, ingested_date: str) -> int:
-    """The rows of one partition, 0 if it is absent. The other partitions are pruned."""
-    return raw.where(F.col(INGESTED_DATE) == ingested_date).count()
+def partition_counts(raw: DataFrame, ingested_date: str | None = None) -> DataFrame:
+    """The rows of each partition, or of the one named, 0 if it is absent. On a stored table no column is read."""
+    rows = F.count("*").alias("row_count")
+    if ingested_date is None:
+        return raw.groupBy(INGESTED_DATE).agg(rows)
+    return raw.where(F.col(INGESTED_DATE) == ingested_date).agg(F.lit(ingested_date).alias(INGESTED_DATE), rows)
 
 
 def preview(raw: DataFrame, rows: int = 10) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What has landed, and in which format: aggregates over a listing with an ``object_key`` column.
+"""What has landed, and in which format: aggregates over a listing of keys, sizes and times.
 
 Each folder is reduced to a few rows before the shuffle, so it doesn't matter how many of the files one holds.
 """
@@ -33,21 +33,33 @@ def landed_tables(listing: DataFrame, interval: str | None = None) -> DataFrame:
 
 
 def folder_formats(listing: DataFrame) -> DataFrame:
-    """Each folder's format, which is that of its first key, and how many of its files have another."""
+    """Each folder's format, which is that of its first key, and how many of its files have another.
+
+    The folder's ``version`` changes whenever one of its files is added, removed or replaced.
+    """
     per_format = (
         dataset_files(listing)
         .groupBy(*FOLDER, key_format(F.col("object_key")).alias("source_format"))
-        .agg(F.min("object_key").alias("first_key"), F.count("*").alias("files"))
+        .agg(
+            F.min("object_key").alias("first_key"),
+            F.count("*").alias("files"),
+            F.bit_xor(F.xxhash64("object_key", "size_bytes", "modified_at")).alias("version"),
+        )
     )
     return (
         per_format.groupBy(*FOLDER)
-        .agg(F.min(F.struct("first_key", "source_format", "files")).alias("first"), F.sum("files").alias("all_files"))
+        .agg(
+            F.min(F.struct("first_key", "source_format", "files")).alias("first"),
+            F.sum("files").alias("all_files"),
+            F.hex(F.bit_xor("version")).alias("version"),
+        )
         .select(
             *FOLDER,
             "first.first_key",
             "first.source_format",
             F.col("first.source_format").isin(*SUPPORTED_FORMATS).alias("supported"),
             (F.col("all_files") - F.col("first.files")).alias("other_format_files"),
+            "version",
         )
     )
 

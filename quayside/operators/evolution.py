@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     AtomicType,
+    ByteType,
     DataType,
     DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
     MapType,
     NullType,
     NumericType,
+    ShortType,
     StringType,
     StructField,
     StructType,
@@ -31,6 +37,10 @@ from quayside.functions.names import column
 
 _TIMES = (DateType, TimestampType, TimestampNTZType)
 
+# The decimal digits that each whole-number type needs, and the most that a decimal can have.
+_DIGITS = {ByteType(): 3, ShortType(): 5, IntegerType(): 10, LongType(): 19}
+_MAX_DIGITS = 38
+
 
 @dataclass(frozen=True)
 class SchemaChange:
@@ -42,6 +52,8 @@ class SchemaChange:
     added: dict[str, str]
     # Columns of the table that the batch lacks.
     missing: list[str]
+    # Columns whose number type is narrower than the batch's, so that fractions are cut off.
+    narrowed: list[str]
 
 
 def evolve(table: StructType, batch: StructType) -> SchemaChange:
@@ -51,7 +63,22 @@ def evolve(table: StructType, batch: StructType) -> SchemaChange:
     """
     schema = _merge(table, batch.toNullable(), "")
     missing = sorted(set(table.names) - set(batch.names))
-    return SchemaChange(table, schema, dict(added_fields(table, schema)), missing)
+    narrowed = [field.name for field in widen(table, batch) if field.dataType != schema[field.name].dataType]
+    return SchemaChange(table, schema, dict(added_fields(table, schema)), missing, narrowed)
+
+
+def widen(stored: DataType, landed: DataType) -> DataType:
+    """``stored`` with each number field, at any depth, made wide enough for its ``landed`` counterpart."""
+    if isinstance(stored, StructType) and isinstance(landed, StructType):
+        others = {field.name: field.dataType for field in landed}
+        return StructType([StructField(it.name, widen(it.dataType, others.get(it.name, it.dataType))) for it in stored])
+    if isinstance(stored, ArrayType) and isinstance(landed, ArrayType):
+        return ArrayType(widen(stored.elementType, landed.elementType))
+    if isinstance(stored, MapType) and isinstance(landed, MapType):
+        return MapType(stored.keyType, widen(stored.valueType, landed.valueType))
+    if isinstance(stored, NumericType) and isinstance(landed, NumericType) and stored != landed:
+        return _common_number_type(stored, landed)
+    return stored
 
 
 def is_extension(old: DataType, new: DataType) -> bool:
@@ -136,6 +163,18 @@ def _can_store(stored: DataType, landed: DataType) -> bool:
     )
 
 
+def _common_number_type(*types: NumericType) -> NumericType:
+    if all(it in _DIGITS for it in types):
+        return max(types, key=_DIGITS.get)
+    decimals = [DecimalType(_DIGITS[it]) if it in _DIGITS else it for it in types]
+    if all(isinstance(it, DecimalType) for it in decimals):
+        scale = max(it.scale for it in decimals)
+        digits = scale + max(it.precision - it.scale for it in decimals)
+        if digits <= _MAX_DIGITS:
+            return DecimalType(digits, scale)
+    return DoubleType()
+
+
 def _conform(value: Column, actual: DataType | None, wanted: DataType) -> Column:
     if actual is None:
         return F.lit(None).cast(wanted)

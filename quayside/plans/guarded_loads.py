@@ -21,7 +21,7 @@ from quayside.jobs.nested_split import RECORD_KEY, split_feed
 from quayside.jobs.products import is_sound_product
 from quayside.jobs.table_load import partition_counts
 from quayside.operators.joins import union_all
-from quayside.plans.workspace import archived_batches, stored_columns
+from quayside.plans.workspace import archived_batches, stored_columns, stored_counts
 from quayside.session import report_frame
 from quayside.sources.feeds import EVENT_FIELDS, as_raw, read_feed
 from quayside.sources.landing import UPLOADS
@@ -85,7 +85,7 @@ def audit_then_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshots = as_raw(read_feed(spark, data_dir, "product_snapshots"))
     audits = audit_and_publish(table, lakehouse.raw("dataset_b_withheld"), snapshots, is_sound_product())
 
-    stored = dict(partition_counts(table.read()).collect())
+    stored = stored_counts(table)
     totals = accumulate(stored.get(audit.ingested_date, 0) for audit in audits)
     return report_frame(
         spark,

@@ -8,14 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.names import column
-from quayside.operators.profiling import cells
-from quayside.plans.workspace import archived_folders
-from quayside.session import report_frame
+from quayside.plans.workspace import archived_folders, column_fill
 from quayside.sources.feeds import EVENT_FIELDS, read_feed
 from quayside.streaming import events, landing, products
 from quayside.streaming.replay import replay_files, replay_rows
-from quayside.tables import INGESTED_DATE
 
 # Where the jobs are stopped: about halfway through the archived files, and through the exported feeds.
 _FILES_STOP = datetime(2026, 1, 5, tzinfo=UTC)
@@ -39,17 +35,7 @@ def stream_ingest_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("modified_at") < _FILES_STOP,
         partial(landing.stream_csv_files, dataset="dataset_c"),
     )
-    table = lakehouse.raw("dataset_c")
-    if table.exists():
-        values = cells(table.read(), [INGESTED_DATE], {name: column(name) for name in table.schema().names})
-    else:
-        values = report_frame(spark, [], "ingested_date string, column_name string, value string")
-    return values.groupBy(INGESTED_DATE, "column_name").agg(
-        F.count("*").alias("row_count"),
-        F.count("value").alias("filled_count"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
+    return column_fill(lakehouse.raw("dataset_c"))
 
 
 def stream_landing_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The starting point of a run that loads files: an empty lakehouse and the feed export."""
+"""What the runs that load files share: an empty lakehouse beside the feed export, and ways to read tables back."""
 
 from __future__ import annotations
 
@@ -11,16 +11,20 @@ from pyspark.sql.types import StructType
 
 from quayside.filesystem import FileSystem
 from quayside.functions.names import column
+from quayside.jobs.table_load import partition_counts
+from quayside.operators.profiling import cells
 from quayside.session import report_frame, side_by_side, tasks_for
 from quayside.sources.feeds import FEED_OF_DATASET, as_raw, feed_path, read_feed
 from quayside.sources.landing import LANDING, batch_files, in_interval, unpack_files
-from quayside.tables import Lakehouse, Table
+from quayside.tables import INGESTED_DATE, Lakehouse, Table
 
 # About how well the archive table compresses the files' text.
 _TEXT_PER_STORED_BYTE = 6
 
 
 class Workspace:
+    """A new lakehouse with a landing tree of its own, both to be filled from an export."""
+
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
@@ -77,3 +81,22 @@ def stored_columns(table: Table, schema: str) -> DataFrame:
     stored = {name: column(name) for name in rows.columns}
     wanted = StructType.fromDDL(schema)
     return rows.select([stored.get(it.name, F.lit(None)).try_cast(it.dataType).alias(it.name) for it in wanted])
+
+
+def column_fill(table: Table) -> DataFrame:
+    """Per partition and column of an all-text raw table: its rows, how many have a value, and the values' range."""
+    if table.exists():
+        values = cells(table.read(), [INGESTED_DATE], {name: column(name) for name in table.schema().names})
+    else:
+        values = report_frame(table.spark, [], "ingested_date string, column_name string, value string")
+    return values.groupBy(INGESTED_DATE, "column_name").agg(
+        F.count("*").alias("row_count"),
+        F.count("value").alias("filled_count"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+
+
+def stored_counts(table: Table) -> dict[str, int]:
+    """The rows in each partition of a raw table; none if there is no table."""
+    return dict(partition_counts(table.read()).collect()) if table.exists() else {}

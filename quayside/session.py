@@ -78,7 +78,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def tasks_for(spark: SparkSession, input_bytes: int) -> int:
     """How many tasks should share an input: one per core, unless that makes them very small or very large."""
-    within_cores = min(spark.sparkContext.defaultParallelism, math.ceil(input_bytes / MIN_TASK_BYTES))
+    within_cores = min(spark.sparkContext.defaultParallelism, input_bytes // MIN_TASK_BYTES)
     return max(1, within_cores, math.ceil(input_bytes / MAX_TASK_BYTES))
 
 

@@ -1,4 +1,4 @@
-"""The web shop's feeds: their exported tables and the values that their fields are meant to hold."""
+"""The web shop's feeds: their exported and raw tables, and the values that their fields are meant to hold."""
 
 from __future__ import annotations
 
@@ -6,8 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quayside.tables import INGESTED_DATE
+from quayside.functions.times import parse_day
+from quayside.operators.evolution import align
+from quayside.session import report_frame
+from quayside.tables import INGESTED_DATE, Lakehouse
 
 SCHEMAS = {
     "user_events": """
@@ -61,6 +65,16 @@ def as_raw(feed: DataFrame) -> DataFrame:
     return feed.withColumn(INGESTED_DATE, F.col("data_interval").cast("string")).drop("data_interval")
 
 
+def read_raw_feed(lakehouse: Lakehouse, dataset: str) -> DataFrame:
+    """A dataset's raw table in the shape of its feed, whatever columns it has so far; no rows if it never landed."""
+    schema = SCHEMAS[FEED_OF_DATASET[dataset]]
+    table = lakehouse.raw(dataset)
+    if not table.exists():
+        return report_frame(lakehouse.spark, [], schema)
+    dated = table.read().withColumn("data_interval", parse_day(INGESTED_DATE))
+    return align(dated.where(F.col("data_interval").isNotNull()), StructType.fromDDL(schema))
+
+
 def delivery_days(feed: DataFrame) -> list[date]:
     """The feed's intervals in order. There is at most one per calendar day, however large the feed is."""
     return sorted(row.data_interval for row in feed.select("data_interval").distinct().collect())

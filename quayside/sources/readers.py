@@ -68,6 +68,13 @@ class Batch:
         schema = infer_schemas(lines).get(())
         return schema and cls.of_json(schema, lambda fields: parse_lines(lines, fields))
 
+    def renamed(self, names: Mapping[str, str]) -> Batch:
+        """The batch with those of its columns that are among ``names`` under their other name."""
+        if names.keys().isdisjoint(self.schema.names):
+            return self
+        schema = StructType([StructField(names.get(it.name, it.name), it.dataType) for it in self.schema])
+        return Batch(schema, lambda target: align(self.rows(self.schema).toDF(*schema.names), target), self.scattered)
+
 
 def read_batch(
     spark: SparkSession,

@@ -59,6 +59,27 @@ def loads_in_effect(table: Table) -> DataFrame:
     return log.where(F.col("operation") == LOAD).join(undone, "folder", "left_anti")
 
 
+def settled_sources(table: Table) -> set[str]:
+    """The sources that need no further load: the latest of each partition, and those that were undone on purpose.
+
+    A load that died after it was logged left its partition on the earlier folder, and doesn't count.
+    """
+    if not table.exists():
+        return set()
+    latest = (
+        read_log(table)
+        .groupBy("operation", "partition", F.when(F.col("operation") == UNDO, F.col("source")))
+        .agg(F.max_by(F.struct("source", "replaced_folder"), "logged_at").alias("entry"))
+        .select("operation", "partition", "entry.*")
+    )
+    folders = table.folders()
+    return {
+        entry.source
+        for entry in latest.collect()
+        if entry.operation == UNDO or folders.get(entry.partition) != entry.replaced_folder
+    }
+
+
 def column_log(table: Table) -> DataFrame:
     """For each column that a load brought: its type, that load's interval, and whether it came with the table."""
     origin = F.when(F.col("columns_before").isNull(), "created").otherwise("added")

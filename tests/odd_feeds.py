@@ -110,11 +110,14 @@ class _OddDraws(random.Random):
         if self.random() < 0.12:
             return self.choice(BROKEN_TIMES)
         day = self.pick("1969-12-31", "2026-03-01", *[str(day) for day in DAYS[:4]] * 4, *map(str, DAYS))
-        clock = self.pick("00:00:00", "00:30:00", "01:00:01", "01:30:01", "21:59:59", "22:00:00", "23:30:00", "23:59:59")
+        clock = self.pick(
+            "00:00:00", "00:30:00", "01:00:01", "01:30:01", "21:59:59", "22:00:00", "23:30:00", "23:59:59"
+        )
         return f"{day}T{clock}{self.pick('+18:00', '-18:00', '-00:30', '+05:45', '-00:00', *['Z', '+00:00'] * 5)}"
 
     def landing_time(self) -> datetime:
-        return datetime(2026, 1, 1, tzinfo=UTC) + timedelta(hours=12 * self.randrange(24), microseconds=self.pick(0, -1))
+        delay = timedelta(hours=12 * self.randrange(24), microseconds=self.pick(0, -1))
+        return datetime(2026, 1, 1, tzinfo=UTC) + delay
 
     def event(self) -> tuple:
         session = self.pick(None, None, "", " ", f"s{self.randrange(40)}", f"s{self.randrange(40)}")
@@ -133,7 +136,7 @@ class _OddDraws(random.Random):
 
     def review(self) -> tuple:
         review_id = self.pick(None, "", *(f"r{self.randrange(90)}" for _ in range(12)))
-        return review_id, self.choice(PRODUCTS), self.choice(USERS), self.choice(RATINGS), self.time(), self.choice(DAYS)
+        return review_id, *map(self.choice, (PRODUCTS, USERS, RATINGS)), self.time(), self.choice(DAYS)
 
     def order(self) -> tuple:
         def money() -> Decimal | None:
@@ -141,12 +144,14 @@ class _OddDraws(random.Random):
 
         def line() -> dict | None:
             quantity = self.pick(None, -2, 1, 2**31 - 1)
-            return self.pick(None, *[{"product_id": self.choice(PRODUCTS), "quantity": quantity, "unit_price": money()}] * 4)
+            fields = {"product_id": self.choice(PRODUCTS), "quantity": quantity, "unit_price": money()}
+            return self.pick(None, *[fields] * 4)
 
         lines = self.pick(None, [], [line()], [line() for _ in range(4)])
         shipping = self.pick(None, {"service": None, "fee": None}, {"service": "post", "fee": money()})
         order_id = self.pick(None, 1, 1, *(self.randrange(50) for _ in range(5)))
-        return order_id, self.choice(USERS), self.pick(None, self.landing_time()), money(), lines, shipping, self.choice(DAYS[:3])
+        user, ordered_at = self.choice(USERS), self.pick(None, self.landing_time())
+        return order_id, user, ordered_at, money(), lines, shipping, self.choice(DAYS[:3])
 
     def listed_object(self, number: int) -> tuple:
         area = self.pick("landing_old", "tmp/landing", "Landing", *["landing"] * 20)
@@ -156,7 +161,8 @@ class _OddDraws(random.Random):
         name = stem + self.pick("", "/", ".csv.gz", ".CSV", ".parquet", *[".json"] * 6)
         below = self.pick("retry/", "landing/2026-01-01/", "_temporary/", *[""] * 12)
         folder = self.pick("", f"{interval}/", *[f"{interval}/{table}/{below}"] * 25)
-        return f"{area}/{folder}{name}", self.pick(0, 0, 10, 10, 20, 5 << 30), self.landing_time(), self.pick("e1", "e2")
+        size = self.pick(0, 0, 10, 10, 20, 5 << 30)
+        return f"{area}/{folder}{name}", size, self.landing_time(), self.pick("e1", "e2")
 
     def run(self, number: int) -> tuple:
         interval = self.pick(None, "", " 2026-01-03", "2026-02-30", "latest", "2027-01-01", *LANDED_DAYS[:4] * 3)
@@ -224,13 +230,16 @@ class _OddDraws(random.Random):
 
         def product() -> dict:
             prices = {3: [7, 20], 5: [7.5, "12.50", "", True, [1]]}.get(day, [None, 20.0, 20, 0.1, 1e22])
-            fields = {"product_id": self.choice(PRODUCTS), "name": self.pick(None, "kettle"), "price": self.choice(prices)}
+            fields = {"product_id": self.choice(PRODUCTS), "name": self.pick(None, "kettle")}
+            fields["price"] = self.choice(prices)
             extras = {5: {"in_stock": self.pick("yes", 1), "Name": "x"}, 6: {"weight_g": 3, "retired_on": None}}
             return fields | ({"category": "home", "in_stock": False} if day > 1 else {}) | extras.get(day, {})
 
         def log() -> dict:
             system = {"name": self.pick(None, 7, *["quillix"] * 6)} | ({"version": "9.2"} if day > 1 else {})
-            network = {"network": self.pick(None, "off", *[{"rtt_ms": self.pick("slow", *[93] * 8)}] * 8)} if day > 2 else {}
+            network = {}
+            if day > 2:
+                network["network"] = self.pick(None, "off", *[{"rtt_ms": self.pick("slow", *[93] * 8)}] * 8)
             error = {"code": 404} | ({"retried": self.pick(True, False)} if day > 2 else {})
             return {
                 "user_id": self.choice(USERS),
@@ -243,7 +252,8 @@ class _OddDraws(random.Random):
         def spec() -> dict:
             dimensions = self.pick(None, "big", {"width_cm": 1.5, "height_cm": self.pick(2, "2")})
             tags = self.pick(None, "new", [], ["軽量", None, "a\nb"])
-            return {"product_id": self.choice(PRODUCTS), "price": self.pick(None, "1.5", 35), "dimensions": dimensions, "tags": tags}
+            product, price = self.choice(PRODUCTS), self.pick(None, "1.5", 35)
+            return {"product_id": product, "price": price, "dimensions": dimensions, "tags": tags}
 
         one_line_users = [user for user in USERS if "\n" not in (user or "")]
         values = {
@@ -262,7 +272,8 @@ class _OddDraws(random.Random):
             "remark": ["ends in \\", 'a "b",\n\nc', "one\r\ntwo", '""', " 🙂 ", "x" * 30_000, None],
             "helpful_votes": ["1", None],
         }
-        reviews = ["review_id", "product_id", "reviewer_id" if day == 6 else "user_id", "rating", "timestamp", "verified"]
+        author = "reviewer_id" if day == 6 else "user_id"
+        reviews = ["review_id", "product_id", author, "rating", "timestamp", "verified"]
         document = json.dumps(self.pick(spec(), [], [spec(), spec()], [spec(), 1], [None], "text"), indent=2)
         prices = self.sample([" Product_ID ", "PRICE", "price", "currency", "note", "depot"], 4)
         bodies = {
@@ -270,7 +281,9 @@ class _OddDraws(random.Random):
             "uploads/{}/client_logs/{}.json": self.json_lines(log),
             "uploads/{}/product_specs/{}.json": self.pick(" \n\t", document[:-1], document + "]", *[document] * 6),
             "uploads/{}/price_lists/{}.csv": self.csv_lines(prices, values),
-            "uploads/{}/review_comments/{}.csv": self.csv_lines(self.sample([*reviews[:2], "remark", "helpful_votes"], 4), values),
+            "uploads/{}/review_comments/{}.csv": self.csv_lines(
+                self.sample([*reviews[:2], "remark", "helpful_votes"], 4), values
+            ),
         }
         if day != 4:
             bodies["landing/{}/dataset_b/{}.json"] = self.json_lines(product)

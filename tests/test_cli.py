@@ -1,3 +1,5 @@
+"""Every command, run in the tests' own session."""
+
 import pytest
 
 from quayside.cli import main
@@ -8,7 +10,8 @@ def run(spark, lakehouse, capsys):
     """Runs a command on the test's lakehouse; returns its exit code and all that it printed."""
 
     def command(name, *arguments):
-        where = [] if name == "generate" else ["--lakehouse", lakehouse.root, "--prefix", lakehouse.prefix]
+        needs_lakehouse = name not in ("generate", "inspect", "run", "runs")
+        where = ["--lakehouse", lakehouse.root, "--prefix", lakehouse.prefix] if needs_lakehouse else []
         code = main([name, *where, *arguments])
         return code, "".join(capsys.readouterr())
 
@@ -45,3 +48,41 @@ def test_failures_give_exit_code_one_and_a_message(run, land, landing_root):
         code, output = run(*arguments)
         assert code == 1 and message in output
     assert "added ['a', 'b']" in run(*load, "--source-format", "CSV", "--option", "sep", "\t")[1]
+
+
+def test_a_rules_file_lets_a_rejected_batch_in(run, land, landing_root, tmp_path, capsys):
+    land("", {"2026-01-01/stock/0.csv": "units\n1", "2026-01-03/stock/0.csv": "Units\n2"})
+    tree, rules = ("--landing-root", landing_root), tmp_path / "feeds.toml"
+    code, output = run("catch-up", *tree)
+    assert code == 1 and "2026-01-03\tstock\tname_clash" in output
+
+    rules.write_text('[stock]\nrenames = { Units = "units" }')
+    code, output = run("catch-up", *tree, "--rules", str(rules))
+    assert (code, output) == (0, "2026-01-03\tstock\toverwritten\t1 rows, added [], filled []\n")
+    assert "2026-01-02|2026-01-02|1" in run("inspect", "gaps", *tree)[1]
+
+    rules.write_text("[stock]\nmisspelt = true")
+    with pytest.raises(SystemExit):
+        run("catch-up", *tree, "--rules", str(rules))
+    assert "misspelt" in capsys.readouterr().err
+
+
+def test_streamed_files_can_be_curated_and_erased(run, lakehouse, land, landing_root, tmp_path):
+    land("2026-01-01", {"dataset_a/0.json": '{"user_id": "a"}', "dataset_c/0.csv": "user_id\na\nb\na"})
+    tree, keys = ("--landing-root", landing_root), tmp_path / "keys.txt"
+    assert run("stream", *tree, "--table", "dataset_a", "--json", "user_id") == (0, "")
+    assert run("curate", "--intervals", "2026-01-01", "--steps", "user_sketches") == (0, "")
+    assert lakehouse.analytics("user_sketches").read().first().row_count == 1
+
+    keys.write_text("a\n\n")
+    assert run("stream", *tree, "--table", "dataset_c", "--csv") == (0, "")
+    erase = ("erase", "--table", "dataset_c", "--column", "user_id", "--keys", str(keys))
+    assert run(*erase) == (0, "2026-01-01\t2 rows erased\n")
+    assert run("count", "--table", "dataset_c") == (0, "2026-01-01\t1\n")
+
+
+def test_a_listed_run_can_be_shown_or_stored(spark, run, shop_dir, tmp_path):
+    assert "preview_table\tTen rows of the raw event table.\n" in run("runs")[1]
+    assert "ingested_date" in run("run", "preview_table", "--data-dir", shop_dir)[1]
+    assert run("run", "preview_table", "--data-dir", shop_dir, "--output", str(tmp_path / "rows")) == (0, "")
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 10

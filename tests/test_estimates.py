@@ -62,7 +62,9 @@ def test_heavy_users_are_found(spark, data_dir):
     total = sum(exact.values())
     found = dict(quality.approx_heavy_users(spark, data_dir).collect())
     assert {user for user, rows in exact.items() if rows >= 0.005 * total} <= set(found)
-    assert all(exact[user] >= 0.004 * total and abs(rows - exact[user]) <= 0.001 * total for user, rows in found.items())
+    assert all(
+        exact[user] >= 0.004 * total and abs(rows - exact[user]) <= 0.001 * total for user, rows in found.items()
+    )
 
 
 def test_heavy_hitters_hold_when_the_sketch_overflows(spark):
@@ -126,7 +128,8 @@ def test_ratings_beat_the_product_mean(spark, sizeable_dir):
     pair = ["user_id", "product_id"]
     assert scored.set_index(pair).actual_rating.to_dict() == pytest.approx(later.groupby(pair).stars.mean().to_dict())
     assert scored.predicted_rating.between(1, 5).all()
-    assert ((scored.predicted_rating - scored.actual_rating) ** 2).mean() < ((baseline - scored.actual_rating) ** 2).mean()
+    actual = scored.actual_rating
+    assert ((scored.predicted_rating - actual) ** 2).mean() < ((baseline - actual) ** 2).mean()
 
 
 def test_purchase_scores_beat_click_counts_and_the_base_rate(spark, sizeable_dir):
@@ -152,22 +155,31 @@ def test_held_out_answers_do_not_reach_the_models(spark, shop_dir):
     later = F.col("data_interval") >= CUTOFF
 
     def assert_unmoved(model, feed, altered, *keys_and_score):
-        before, after = ({row[:-1]: row[-1] for row in rows_of(model(it, CUTOFF), *keys_and_score)} for it in (feed, altered))
+        before, after = (
+            {row[:-1]: row[-1] for row in rows_of(model(it, CUTOFF), *keys_and_score)} for it in (feed, altered)
+        )
         assert after == pytest.approx(before)
 
     all_tablets = events.withColumn("device", F.when(later, "tablet").otherwise(F.col("device")))
     assert_unmoved(models.likely_devices, events, all_tablets, "user_id", "predicted_device", "confidence")
-    all_ones = reviews.withColumn("rating", F.when(later, F.translate("rating", "2345", "1111")).otherwise(F.col("rating")))
+    all_ones = reviews.withColumn(
+        "rating", F.when(later, F.translate("rating", "2345", "1111")).otherwise(F.col("rating"))
+    )
     assert_unmoved(models.score_ratings, reviews, all_ones, "user_id", "product_id", "predicted_rating")
     scored = [row.session_id for row in models.score_sessions(events, CUTOFF).collect()]
     bought = F.col("session_id").isin(scored) & (F.lower(F.trim("action")) == "purchase")
-    assert_unmoved(models.score_sessions, events, events.where(~bought.eqNullSafe(True)), "session_id", "purchase_probability")
+    assert_unmoved(
+        models.score_sessions, events, events.where(~bought.eqNullSafe(True)), "session_id", "purchase_probability"
+    )
 
 
 @pytest.mark.parametrize("export", ["odd_dir", "empty_dir"])
-@pytest.mark.parametrize("cutoff", [CUTOFF, CUTOFF.replace(day=2), CUTOFF.replace(day=1)], ids=["usual", "little", "none"])
+@pytest.mark.parametrize(
+    "cutoff", [CUTOFF, CUTOFF.replace(day=2), CUTOFF.replace(day=1)], ids=["usual", "little", "none"]
+)
 def test_models_stay_in_range_with_odd_or_no_training_rows(spark, request, export, cutoff):
-    events, reviews = (read_feed(spark, request.getfixturevalue(export), it) for it in ("user_events", "product_reviews"))
+    data_dir = request.getfixturevalue(export)
+    events, reviews = (read_feed(spark, data_dir, it) for it in ("user_events", "product_reviews"))
     assert all(0 < row.confidence <= 1 for row in models.likely_devices(events, cutoff).collect())
     assert all(1 <= row.predicted_rating <= 5 for row in models.score_ratings(reviews, cutoff).collect())
     assert all(0 <= row.purchase_probability <= 1 for row in models.score_sessions(events, cutoff).collect())

@@ -90,7 +90,9 @@ def test_a_rerun_replaces_the_interval_in_table_and_quarantine(lakehouse, files)
     again = files({"d1/a": lines({"id": "new"}), "d2/a": "{}", "d3/a": "\n"})
 
     assert load_with_quarantine(table, quarantine, again, ["id"], defect) == {"d1": 1, "d2": 1}
-    assert rows_of(table.read(), "id", "other_fields", "ingested_date") == bag(("new", "{}", "d1"), ("old", '{"more":1}', "d3"))
+    assert rows_of(table.read(), "id", "other_fields", "ingested_date") == bag(
+        ("new", "{}", "d1"), ("old", '{"more":1}', "d3")
+    )
     assert rows_of(quarantine.read(), "reason", "ingested_date") == bag(("no_id", "d2"), ("corrupt", "d3"))
 
 

@@ -71,7 +71,9 @@ def test_review_intervals_can_be_merged_in_any_order_and_again(spark, lakehouse,
 
 def test_a_review_merge_rewrites_only_affected_partitions_and_keeps_rejects(spark, lakehouse):
     def merge(*rows):
-        delivered = [(review, "p", "u", rating, f"{day(number)}T10:00:00Z", day(number)) for review, rating, number in rows]
+        delivered = [
+            (review, "p", "u", rating, f"{day(number)}T10:00:00Z", day(number)) for review, rating, number in rows
+        ]
         return reviews.merge_reviews(lakehouse, spark.createDataFrame(delivered, SCHEMAS["product_reviews"]))
 
     table = merge(("kept", "1", 1), ("edited", "2", 2))
@@ -112,7 +114,9 @@ def test_every_raw_event_is_either_clean_or_rejected(spark, lakehouse, odd_dir):
 
 
 def test_every_order_line_has_exactly_one_order(spark, lakehouse, odd_dir):
-    heads, lines = (it.read() for it in orders.build_order_tables(lakehouse, read_feed(spark, odd_dir, "purchase_orders")))
+    heads, lines = (
+        it.read() for it in orders.build_order_tables(lakehouse, read_feed(spark, odd_dir, "purchase_orders"))
+    )
     assert rows_of(heads, "delivery_id", "order_id") == rows_of(lines.select("delivery_id", "order_id").distinct())
 
 

@@ -114,7 +114,7 @@ def test_two_datasets_load_at_once_and_one_interval_at_a_time(lakehouse, land, l
         land(day, {f"feed{number}/0.json": "{}" for number in range(5)})
     running, seen, lock = [], [], threading.Lock()
 
-    def slow_load(table, path, interval, source_format):
+    def slow_load(table, path, interval, source_format, **_):
         with lock:
             running.append(interval)
             seen.append(tuple(running))
@@ -172,10 +172,14 @@ def test_an_archive_unpacks_to_a_tree_that_lists_and_reads_back(spark, tmp_path,
     assert unpack_files(archive, str(tmp_path)) == len(files)
 
     listing = list_tree(spark, landing_root)
-    assert rows_of(listing, "object_key", "size_bytes") == bag(*((key, len(body.encode())) for key, body in files.items()))
+    assert rows_of(listing, "object_key", "size_bytes") == bag(
+        *((key, len(body.encode())) for key, body in files.items())
+    )
     assert rows_of(read_files(spark, landing_root, "a b"), "object_key", "body") == bag(next(iter(files.items())))
     assert rows_of(landed_tables(listing, DAY_2)) == bag((DAY_2, "c", f"landing/{DAY_2}/c/", "ingest_raw_c"))
-    assert rows_of(unread_files(listing), "reason") == bag(["hidden"], ["subfolder"], ["unsupported_format"], ["no_table"])
+    assert rows_of(unread_files(listing), "reason") == bag(
+        ["hidden"], ["subfolder"], ["unsupported_format"], ["no_table"]
+    )
 
 
 def test_all_three_namespaces_can_be_created_up_front(spark, lakehouse):

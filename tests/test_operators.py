@@ -41,7 +41,8 @@ def test_instants_agree_with_the_standard_library(spark):
         return int(moment.timestamp()) if abs(moment.utcoffset().total_seconds()) <= 18 * 3600 else None
 
     texts = [
-        f"{draw.choice(['0001', '1582', '1900', '1969', '2024', '9999'])}-{two(14)}-{two(33)}T{two(24)}:{two(62)}:{two(62)}"
+        draw.choice(["0001", "1582", "1900", "1969", "2024", "9999"])
+        + f"-{two(14)}-{two(33)}T{two(24)}:{two(62)}:{two(62)}"
         + draw.choice(["Z", "+00:00", "-18:00", f"+{two(20)}:{two(60)}", f"-{two(20)}:{two(60)}"])
         for _ in range(2000)
     ]
@@ -57,18 +58,23 @@ def test_components_are_exact_when_no_task_sees_much_of_the_graph(spark, configu
     draw = random.Random(edges_per_contraction)
     nodes = draw.sample([f"{prefix}{number}" for prefix in ("", "ｚ", "🙂") for number in range(300)], 900)
     chain, hub, rest = nodes[:300], nodes[300:600], nodes[600:]
-    links = [*zip(chain, chain[1:], strict=False), *((hub[0], it) for it in hub), *(draw.sample(rest, 2) for _ in range(200))]
+    links = [*zip(chain, chain[1:], strict=False), *((hub[0], it) for it in hub)]
+    links += [draw.sample(rest, 2) for _ in range(200)]
 
     groups = {node: {node} for node in nodes}
     for first, second in links:
         merged = groups[first] | groups[second]
         groups.update(dict.fromkeys(merged, merged))
     roots = component_roots(spark.createDataFrame(links, "a string, b string"), batches_per_contraction=1)
-    assert sorted(map(tuple, roots.collect())) == sorted((it, min(group)) for it, group in groups.items() if it != min(group))
+    assert sorted(map(tuple, roots.collect())) == sorted(
+        (it, min(group)) for it, group in groups.items() if it != min(group)
+    )
 
 
 def test_banded_ranks_equal_window_ranks(spark):
-    rows = spark.range(3000).selectExpr("id", "least(id % 5, 2) AS shelf", "pmod(hash(id), 97) / 10 AS score", "id % 3 AS n")
+    rows = spark.range(3000).selectExpr(
+        "id", "least(id % 5, 2) AS shelf", "pmod(hash(id), 97) / 10 AS score", "id % 3 AS n"
+    )
     ranked = rank_descending(rows, "shelf", ["score", "n"], F.floor("score"), "rank")
     plain = rows.withColumn("rank", F.rank().over(Window.partitionBy("shelf").orderBy(F.desc("score"), F.desc("n"))))
     assert rows_of(ranked, "id", "rank") == rows_of(plain, "id", "rank")
@@ -87,7 +93,9 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, configure, h
 def skewed_dir(spark, tmp_path_factory):
     """An export in which a third of the rows are about one file content, one folder and one product and day."""
     folder = tmp_path_factory.mktemp("skewed")
-    rows = spark.range(0, 30_000, 1, 8).selectExpr("md5(string(id)) AS id", "string(if(id % 3 = 0, 0, id % 5000)) AS key")
+    rows = spark.range(0, 30_000, 1, 8).selectExpr(
+        "md5(string(id)) AS id", "string(if(id % 3 = 0, 0, id % 5000)) AS key"
+    )
     day = "DATE '2026-01-01' AS data_interval"
     tables = {
         "bucket_listing": [
@@ -107,7 +115,12 @@ def skewed_dir(spark, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "run",
-    [landing.duplicate_landed_files, landing.unread_landing_files, landing.pending_batches, curated.reviews_as_of_catalog],
+    [
+        landing.duplicate_landed_files,
+        landing.unread_landing_files,
+        landing.pending_batches,
+        curated.reviews_as_of_catalog,
+    ],
 )
 def test_reports_split_their_hot_keys(spark, configure, skewed_dir, run):
     configure(AS_IF_HUGE)

@@ -94,7 +94,9 @@ def test_a_closed_hour_never_changes(lakehouse, arrive, crash_after_write, last_
     events.route_late_events(lakehouse, arrive("user_events", *later)).awaitTermination()
 
     on_time = lakehouse.transactions(events.ON_TIME_EVENTS).read()
-    assert rows_of(on_time, "user_id") == bag(["punctual"], ["clock in the future"], ["within the delay"], ["open hour"])
+    assert rows_of(on_time, "user_id") == bag(
+        ["punctual"], ["clock in the future"], ["within the delay"], ["open hour"]
+    )
     assert rows_of(lakehouse.transactions(events.DIVERTED_EVENTS).read(), "user_id", "reason") == bag(
         ("just too late", "late"), ("old delivery", "late"), ("no time", "bad_time")
     )
@@ -102,7 +104,11 @@ def test_a_closed_hour_never_changes(lakehouse, arrive, crash_after_write, last_
 
 def test_a_busy_interval_is_written_by_many_tasks(spark, lakehouse, tmp_path, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
-    columns = ["md5(string(id)) AS user_id", "'2026-01-01T10:00:00Z' AS timestamp", "DATE '2026-01-01' AS data_interval"]
+    columns = [
+        "md5(string(id)) AS user_id",
+        "'2026-01-01T10:00:00Z' AS timestamp",
+        "DATE '2026-01-01' AS data_interval",
+    ]
     spark.range(0, 8000, 1, 8).selectExpr(*columns).write.parquet(str(tmp_path / "inbox"))
     stream = streaming_session(spark).readStream.schema(SCHEMAS["user_events"]).parquet(str(tmp_path / "inbox"))
     events.route_late_events(lakehouse, stream).awaitTermination()
