@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -142,8 +142,8 @@ def _fit_logistic(examples: DataFrame, features: list[Column], label: Column, we
     training = examples.select(
         array_to_vector(F.array(*features)).alias("features"), label.alias("label"), weight.alias("weight")
     )
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=10 / total, tol=1e-3)
-    model = regression.fit(training)
+    # This solver only takes steps that lower the loss. Plain Newton steps diverge once the weights are large.
+    model = LogisticRegression(weightCol="weight", regParam=10 / total, tol=1e-5).fit(training)
     terms = [float(coefficient) * feature for coefficient, feature in zip(model.coefficients, features, strict=True)]
     score = sum(terms, model.intercept)
     return 1 / (1 + F.exp(-score))
