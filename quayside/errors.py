@@ -49,7 +49,7 @@ class UnknownInterval(QuaysideError, ValueError):
 
 
 class NotStored(QuaysideError, LookupError):
-    """A table that does not exist."""
+    """A table or a landing tree that does not exist."""
 
 
 class TableConflict(QuaysideError):

@@ -51,6 +51,9 @@ class FileSystem:
         summary = self._client.getContentSummary(self._path(folder))
         return FolderSize(summary.getFileCount(), summary.getLength(), summary.getDirectoryCount() - 1)
 
+    def create_folder(self, path: str) -> None:
+        self._client.mkdirs(self._path(path))
+
     def touch(self, path: str) -> None:
         self._client.createNewFile(self._path(path))
 

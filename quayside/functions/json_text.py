@@ -26,9 +26,16 @@ def _enveloped(text: Column) -> Column:
     return F.concat(F.lit('{"envelope":[{"value":'), text, F.lit("}]}"))
 
 
+def is_flat_object(text: Column) -> Column:
+    """Whether the text opens with a brace and has no closing one but at its end, so that nothing can trail it."""
+    all_but_last = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
+    return text.startswith("{") & text.endswith("}") & ~all_but_last.contains("}")
+
+
 def parse_value(text: Column, shape: str = "variant") -> Column:
     """The one JSON value that ``text`` consists of, as ``shape``; null if it is broken or has another shape."""
-    return F.try_variant_get(F.try_parse_json(_enveloped(text)), "$.envelope[0].value", shape)
+    unwrapped = F.try_variant_get(F.try_parse_json(_enveloped(text)), "$.envelope[0].value", shape)
+    return F.when(is_flat_object(text), F.try_parse_json(text).try_cast(shape)).otherwise(unwrapped)
 
 
 def parse_object(text: Column) -> Column:
@@ -51,10 +58,9 @@ def is_misread(line: Column) -> Column:
     """Whether Spark's JSON file reader would neither take a line as one object nor report it as corrupt.
 
     It reads ``{...}{...}`` as the first object, a list as its elements, and white space as nothing. No value is
-    built here, and a line whose only closing brace is its last character isn't even parsed.
+    built here.
     """
-    closes_once = F.octet_length(F.substring_index(line, "}", 1)) == F.octet_length(line) - 1
-    one_value = closes_once | F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))).eqNullSafe(1)
+    one_value = is_flat_object(line) | F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))).eqNullSafe(1)
     refused = F.get_json_object(line, "$").isNull() & line.rlike(r"\S")
     return ~(F.is_valid_utf8(line) & ((line.startswith("{") & one_value) | refused))
 

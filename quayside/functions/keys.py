@@ -10,6 +10,15 @@ def is_visible(key: Column) -> Column:
     return ~(rooted.contains("/_") | rooted.contains("/.") | key.endswith("/"))
 
 
+def segment(key: Column, number: int) -> Column:
+    """One of a key's segments, counted from 1, or its last if it has fewer. Much cheaper than splitting the key."""
+    return F.substring_index(F.substring_index(key, "/", number), "/", -1)
+
+
+def is_deeper_than(key: Column, segments: int) -> Column:
+    return F.substring_index(key, "/", segments) != key
+
+
 def key_format(key: Column) -> Column:
     """The lower-cased text after the key's last dot: ``x.CSV`` is csv, ``x.csv.gz`` is gz."""
     return F.lower(F.substring_index(key, ".", -1))
@@ -23,4 +32,4 @@ def scanned_key(segments: int = 4) -> Column:
 
 def scanned_interval() -> Column:
     """In a scan of batch folders, the interval folder that a row came from."""
-    return F.substring_index(scanned_key(3), "/", 1)
+    return segment(scanned_key(3), 1)

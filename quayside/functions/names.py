@@ -5,6 +5,7 @@ from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 
 def quoted(name: str) -> str:
@@ -29,3 +30,15 @@ def free_name(wanted: str, taken: Collection[str]) -> str:
         number += 1
         name = f"{wanted}_{number}"
     return name
+
+
+def with_free_names(data_type: DataType) -> DataType:
+    """The type with fields numbered, at any depth, where their names differ only in case."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(with_free_names(data_type.elementType))
+    if not isinstance(data_type, StructType):
+        return data_type
+    renamed = StructType()
+    for field in data_type:
+        renamed.add(free_name(field.name, renamed.names), with_free_names(field.dataType))
+    return renamed

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.functions.text import matches
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_INSTANT = rf"{_DAY}T\d\d:\d\d:\d\d(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))"
+_OFFSET = r"[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
 
 
 def parse_day(text: Column | str) -> Column:
@@ -17,14 +17,20 @@ def parse_day(text: Column | str) -> Column:
 def parse_instant(text: Column | str) -> Column:
     """The instant written exactly as yyyy-MM-ddTHH:mm:ss with ``Z`` or an offset; null for anything else.
 
-    The offset is applied by arithmetic, because a plain cast looks up a time zone for every row.
+    Spark's cast checks the digits and the calendar, but also takes short fields, signs and padding. Any of those
+    would move one of the four characters tested here, which costs half as much as a pattern for the whole text.
+    The offset is applied by arithmetic, because a cast would look up a time zone for every row.
     """
-    wall_clock = F.substring(text, 1, 19).try_cast("timestamp_ntz")
-    wall_seconds = (wall_clock - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("long")
-    offset = F.substring(text, 21, 2).try_cast("int") * 3600 + F.substring(text, 24, 2).try_cast("int") * 60
-    zone = F.substring(text, 20, 6)
-    ahead = F.when(zone.isin("+00:00", "Z"), 0).when(zone.startswith("+"), offset).otherwise(-offset)
-    return F.when(matches(text, _INSTANT), F.timestamp_seconds(wall_seconds - ahead))
+
+    def at(position: int, length: int = 1) -> Column:
+        return F.substring(text, position, length)
+
+    in_place = (at(5) == "-") & (at(11) == "T") & (at(17) == ":") & at(19).between("0", "9") & (at(1, 4) != "0000")
+    wall_seconds = (at(1, 19).try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("long")
+    zone = F.substr(text, F.lit(20))
+    offset = F.when(at(20) == "+", 60).otherwise(-60) * (at(21, 2).try_cast("int") * 60 + at(24, 2).try_cast("int"))
+    ahead = F.when(zone.isin("+00:00", "Z"), 0).when(matches(zone, _OFFSET), offset)
+    return F.when(in_place, F.timestamp_seconds(wall_seconds - ahead))
 
 
 def utc_date(instant: Column | str) -> Column:

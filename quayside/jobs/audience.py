@@ -106,7 +106,7 @@ def dormant_users(feeds: Iterable[DataFrame], days: int) -> DataFrame:
     """The users for whom none of the feeds has delivered a row in the latest ``days`` days of deliveries."""
     rows = union_all(feed.select("user_id", "data_interval") for feed in feeds)
     last_seen = rows.groupBy("user_id").agg(F.max("data_interval").alias("last_seen"))
-    silent_days = F.datediff(last_seen.agg(F.max("last_seen")).scalar(), "last_seen")
+    silent_days = F.datediff(rows.agg(F.max("data_interval")).scalar(), "last_seen")
     return last_seen.where(F.col("user_id").isNotNull() & (silent_days >= days)).select("user_id")
 
 

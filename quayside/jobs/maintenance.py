@@ -19,7 +19,7 @@ from quayside.functions.keys import scanned_key
 from quayside.functions.names import column
 from quayside.jobs.serving import served_copies
 from quayside.session import JobPool
-from quayside.tables import Content, Table, partition_values
+from quayside.tables import INGESTED_DATE, Content, Table, partition_values
 from quayside.tables.load_log import UNDO, LogEntry, append_to_log, loads_in_effect
 
 log = logging.getLogger(__name__)
@@ -51,8 +51,12 @@ def undo_last_load(table: Table) -> LogEntry:
     if load.replaced_folder and not table.files.exists(load.replaced_folder):
         raise TableConflict(f"The files that the load of {load.ingested_date} replaced have been cleaned up")
 
-    folders = {**current.folders, load.partition: load.replaced_folder}
-    table.redefine(Content(before, {partition: folder for partition, folder in folders.items() if folder}))
+    restored = {load.partition: load.replaced_folder} if load.replaced_folder else {}
+    if current.schema == before:
+        table.publish(Content(before, restored), clearing={INGESTED_DATE: [load.ingested_date]})
+    else:
+        others = {partition: folder for partition, folder in current.folders.items() if partition != load.partition}
+        table.redefine(Content(before, others | restored))
     append_to_log(table, [replace(load, operation=UNDO, logged_at=datetime.now(UTC))])
     log.info("%s: undid the load of %s", table.name, load.ingested_date)
     return load

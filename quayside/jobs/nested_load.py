@@ -43,7 +43,7 @@ _EMPTY_OBJECT = StructType([StructField("_empty", BooleanType())])
 
 @dataclass
 class Shape:
-    """The kinds of non-null value that a batch has at one path, and the shapes below. None names a list's elements."""
+    """The kinds of non-null value at one of a batch's paths, and the shapes below. None names a list's elements."""
 
     kinds: Counter[str] = field(default_factory=Counter)
     below: dict[str | None, Shape] = field(default_factory=lambda: defaultdict(Shape))
@@ -70,19 +70,17 @@ def load_nested(table: Table, files: DataFrame, nested: Collection[str], *, area
 
 
 def _shapes_by_interval(files: DataFrame) -> dict[str, Shape]:
-    census = collect_fields(path_census(text_lines(files), "data_interval", for_schema=True))
-    counts = [(row.data_interval, tuple(json.loads(row.field_path)), row.kind, row.value_count) for row in census]
+    """Kinds are counted over all batches, so that a stray value or an empty list in the first doesn't fix a type."""
     shapes: dict[str, Shape] = defaultdict(Shape)
-    everywhere = Shape()
-    for interval, path, kind, count in counts:
-        for shape in (shapes[interval].at(path), everywhere.at(path)):
-            if kind != "null":
-                shape.kinds[kind] += count
-    # A list needs an element type even while it is always empty. The other batches may know it.
-    for interval, path, kind, _ in counts:
-        if kind == "array":
-            elements = shapes[interval].at((*path, None))
-            elements.kinds = elements.kinds or everywhere.at((*path, None)).kinds
+    kinds_at: dict[tuple, Counter[str]] = defaultdict(Counter)
+    for row in collect_fields(path_census(text_lines(files), "data_interval", for_schema=True)):
+        path = tuple(json.loads(row.field_path))
+        shape = shapes[row.data_interval].at(path)
+        if row.kind != "null":
+            shape.kinds = kinds_at[path]
+            shape.kinds[row.kind] += row.value_count
+        if row.kind == "array":
+            shape.below[None].kinds = kinds_at[*path, None]
     return shapes
 
 

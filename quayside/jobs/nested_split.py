@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from quayside.functions.names import column, free_name
+from quayside.functions.names import column, free_name, with_free_names
 from quayside.operators.inference import infer_schemas, parse_lines
 from quayside.session import JobPool
 from quayside.sources.records import text_lines
@@ -42,10 +42,10 @@ def split_feed(lakehouse: Lakehouse, dataset: str, files: DataFrame) -> list[tup
     if schema is None:
         return []
     origin = F.struct(F.col("object_key").alias("source_key"), "line_no", F.col("data_interval").alias(INGESTED_DATE))
-    origin_name = free_name("origin", schema.names)
-    records = parse_lines(lines, schema, origin.alias(origin_name))
+    records = parse_lines(lines, schema, origin.alias(free_name("origin", with_free_names(schema).names)))
+    *fields, origin_name = records.columns
     nested = lakehouse.raw(f"{dataset}_nested")
-    nested.overwrite(records.select(f"{origin_name}.*", F.struct(*map(column, schema.names)).alias("record")))
+    nested.overwrite(records.select(f"{origin_name}.*", F.struct(*map(column, fields)).alias("record")))
 
     def store(part: FlatPart) -> tuple[FlatPart, Table]:
         table = lakehouse.transactions(part.name, INGESTED_DATE)

@@ -22,9 +22,8 @@ def build_order_tables(lakehouse: Lakehouse, orders: DataFrame) -> tuple[Table,
 
     The tables join on ``delivery_id``, a fingerprint of the delivered row, since an order id can have several.
     """
-    current = checkpoint(latest_deliveries(orders))
-    exact_time = F.unix_micros("ordered_at").alias("ordered_at_micros")
-    current = current.withColumn("delivery_id", F.md5(F.to_json(F.struct("*", exact_time), {"timeZone": "UTC"})))
+    content = F.struct(*orders.columns).withField("ordered_at", F.unix_micros("ordered_at"))
+    current = checkpoint(latest_deliveries(orders).withColumn("delivery_id", F.md5(F.to_json(content))))
     heads = current.select(
         "delivery_id",
         "order_id",

@@ -94,10 +94,6 @@ class StagedLoad:
         (partition,) = self.content.folders
         return partition
 
-    @property
-    def folder(self) -> str:
-        return self.content.folders[self.partition]
-
 
 def load_table(
     table: Table,
@@ -213,24 +209,10 @@ def publish_loads(table: Table, loads: Sequence[StagedLoad]) -> list[LoadReport]
         raise TableConflict(f"The columns of {table.name} changed while {loads[0].ingested_date} was being loaded")
     entries = _log_entries(table, loads)
     _, row_counts = side_by_side(table.spark, partial(append_to_log, table, entries), partial(_count, table, loads))
-    for schema, alike in groupby(loads, key=lambda load: load.content.schema):
-        table.publish(Content(schema, {load.partition: load.folder for load in alike}))
-
-    reports = []
-    for load, entry, rows in zip(loads, entries, row_counts, strict=True):
-        change = load.change
-        outcome = Outcome.CREATED if entry.columns_before is None else Outcome.OVERWRITTEN
-        if outcome is Outcome.CREATED:
-            log.info("%s: created with columns %s", table.name, change.schema.simpleString())
-        else:
-            for path, sql_type in change.added.items():
-                log.info("%s: new column %s %s", table.name, path, sql_type)
-        log.info("%s: partition %s now holds %d rows", table.name, load.ingested_date, rows)
-        for name in change.narrowed:
-            log.warning("%s: %s brought %s in a wider type than the table's", table.name, load.ingested_date, name)
-        columns = (change.added, change.missing, load.content.schema.names, change.narrowed)
-        reports.append(LoadReport(load.ingested_date, outcome, rows, *columns))
-    return reports
+    # Loads reach the catalog in order. Those that only add a partition share one statement.
+    for (columns, _), step in groupby(entries, key=lambda entry: (entry.columns_after, entry.replaced_folder)):
+        table.publish(Content(StructType.fromDDL(columns), {entry.partition: entry.folder for entry in step}))
+    return [_report_load(table, *published) for published in zip(loads, entries, row_counts, strict=True)]
 
 
 def report_failure(table_name: str, ingested_date: str, error: BaseException) -> LoadReport:
@@ -264,7 +246,7 @@ def _log_entries(table: Table, loads: Sequence[StagedLoad]) -> list[LogEntry]:
             source=load.source,
             added=load.change.added,
             partition=load.partition,
-            folder=load.folder,
+            folder=load.content.folders[load.partition],
             replaced_folder=folders.get(load.partition),
             columns_before=columns,
             columns_after=load.content.schema.toDDL(),
@@ -280,6 +262,27 @@ def _count(table: Table, loads: Sequence[StagedLoad]) -> list[int]:
     return [rows for _, rows in sorted(numbered.groupBy("n").count().collect())]
 
 
+def _report_load(table: Table, load: StagedLoad, entry: LogEntry, rows: int) -> LoadReport:
+    change, created = load.change, entry.columns_before is None
+    if created:
+        log.info("%s: created with columns %s", table.name, change.schema.simpleString())
+    else:
+        for path, sql_type in change.added.items():
+            log.info("%s: new column %s %s", table.name, path, sql_type)
+    for name in change.narrowed:
+        log.warning("%s: %s brought %s in a wider type than the table's", table.name, load.ingested_date, name)
+    log.info("%s: partition %s now holds %d rows", table.name, load.ingested_date, rows)
+    return LoadReport(
+        load.ingested_date,
+        Outcome.CREATED if created else Outcome.OVERWRITTEN,
+        partition_rows=rows,
+        added=change.added,
+        backfilled=change.missing,
+        table_columns=load.content.schema.names,
+        narrowed=change.narrowed,
+    )
+
+
 def _skip(table: Table, ingested_date: str) -> LoadReport:
     log.info("%s: the batch of %s has no records and is skipped", table.name, ingested_date)
     return LoadReport(ingested_date, Outcome.SKIPPED)

@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from quayside.errors import UnreadableBatch
 from quayside.functions.json_text import parse_object, parse_record
+from quayside.functions.names import with_free_names
 
 # Holds the line of a record that is not one JSON object.
 CORRUPT_RECORD = "_corrupt_record"
@@ -83,15 +84,15 @@ def infer_schemas(lines: DataFrame, *keys: str) -> dict[tuple, StructType]:
 def parse_lines(lines: DataFrame, schema: StructType, *keep: Column | str) -> DataFrame:
     """The columns of ``schema`` from the JSON text in ``line``, followed by ``keep``.
 
-    A corrupt record has null fields, and its line in ``_corrupt_record`` if the schema has that column.
+    A corrupt record has null fields, and its line in ``_corrupt_record`` if the schema has that column. Names that
+    differ only in case come out numbered, since Spark could not tell them apart.
     """
-    record = F.col("_record")
-    columns = [
-        F.when(record.isNull(), F.col("line")).otherwise(record[name]) if name == CORRUPT_RECORD else record[name]
-        for name in schema.names
-    ]
-    parsed = lines.withColumn("_record", parse_record(F.col("line"), schema))
-    return parsed.select(*(value.alias(name) for value, name in zip(columns, schema.names, strict=True)), *keep)
+    record, readable = F.col("_record"), with_free_names(schema)
+    values = {name: record[name] for name in readable.names}
+    if CORRUPT_RECORD in values:
+        values[CORRUPT_RECORD] = F.when(record.isNull(), F.col("line")).otherwise(values[CORRUPT_RECORD])
+    parsed = lines.withColumn("_record", parse_record(F.col("line"), schema).cast(readable))
+    return parsed.select(*(value.alias(name) for name, value in values.items()), *keep)
 
 
 def text_schema(*names: str) -> StructType:

@@ -24,6 +24,18 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, row_id: str, salts: int = 64
+) -> DataFrame:
+    """Join ``rows`` to a lookup of few keys, spreading each key over ``salts`` tasks by the rows' ``row_id``.
+
+    Adaptive execution judges skew by compressed size, and so overlooks a hot key whose rows are much alike.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """Give each row the ``value`` of its key's latest version that is not after the row's ``day``, or null.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.filesystem import FileSystem
+from quayside.functions.keys import segment
 from quayside.functions.names import column
 from quayside.jobs.table_load import partition_counts
 from quayside.operators.profiling import cells
@@ -30,6 +31,7 @@ class Workspace:
         self.data_dir = data_dir
         self.lakehouse = Lakehouse.scratch(spark)
         self.landing_root = f"{self.lakehouse.root}/{LANDING}"
+        FileSystem(spark, self.landing_root).create_folder(self.landing_root)
 
     def land(self, *datasets: str, intervals: tuple[str, ...] = ()) -> None:
         """Lay out the archived folders that the run will read as real files; by default, all of them."""
@@ -58,7 +60,7 @@ def archived_folders(
     objects = read_feed(spark, data_dir, "landing_files").where(key.startswith(f"{LANDING}/"))
     if intervals:
         objects = objects.where(reduce(or_, map(in_interval, intervals)))
-    return objects.where(F.get(F.split(key, "/"), 2).isin(*datasets)) if datasets else objects
+    return objects.where(segment(key, 3).isin(*datasets)) if datasets else objects
 
 
 def archived_batches(spark: SparkSession, data_dir: str, *datasets: str, area: str = LANDING) -> DataFrame:

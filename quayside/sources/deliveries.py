@@ -10,7 +10,7 @@ from quayside.errors import UnsupportedFormat
 from quayside.filesystem import FileSystem
 from quayside.functions.keys import scanned_interval
 from quayside.session import unique_token
-from quayside.sources.landing import scan_batches
+from quayside.sources.landing import batch_folders
 from quayside.sources.readers import CSV_DIALECT, CSV_MULTILINE, MULTILINE_MARKER
 from quayside.tables import partition_values
 
@@ -52,6 +52,5 @@ def read_deliveries(
     spark: SparkSession, landing_root: str, dataset: str, source_format: str, schema: StructType
 ) -> DataFrame:
     """Read back all that :func:`write_deliveries` landed for a dataset, adding ``data_interval`` and ``file_name``."""
-    reader = spark.read.format(source_format).options(**_READ_OPTIONS[source_format]).schema(schema)
-    rows = scan_batches(spark, reader, landing_root, dataset)
+    rows = spark.read.load(batch_folders(landing_root, dataset), source_format, schema, **_READ_OPTIONS[source_format])
     return rows.withColumns({"data_interval": scanned_interval(), "file_name": F.col("_metadata.file_name")})

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from quayside.filesystem import FileSystem, literal_path
-from quayside.functions.keys import is_visible, scanned_key
+from quayside.errors import NotStored
+from quayside.filesystem import FileSystem, FolderSize, literal_path
+from quayside.functions.keys import is_deeper_than, is_visible, scanned_key, segment
 from quayside.functions.text import without_byte_order_mark
 from quayside.session import report_frame
 
@@ -27,6 +28,9 @@ UPLOADS = "uploads"
 # Spark's readers skip most names that start with an underscore, but not all.
 VISIBLE_FILES = {"pathGlobFilter": "[!_]*"}
 
+# Without a recursive lookup, Spark would take a subfolder such as ``try=2`` for a partition and read only that.
+_PLAIN_FOLDERS = VISIBLE_FILES | {"recursiveFileLookup": "true"}
+
 
 def dataset_files(objects: DataFrame, area: str = LANDING) -> DataFrame:
     """The visible files under ``<area>/<interval>/<dataset>/``, subfolders included.
@@ -34,9 +38,8 @@ def dataset_files(objects: DataFrame, area: str = LANDING) -> DataFrame:
     Adds ``data_interval``, ``table_name`` and ``in_subfolder``.
     """
     key = F.col("object_key")
-    segments = F.split(key, "/", 5)
-    return objects.where(key.startswith(f"{area}/") & is_visible(key) & (F.size(segments) >= 4)).withColumns(
-        {"data_interval": F.get(segments, 1), "table_name": F.get(segments, 2), "in_subfolder": F.size(segments) > 4}
+    return objects.where(key.startswith(f"{area}/") & is_visible(key) & is_deeper_than(key, 3)).withColumns(
+        {"data_interval": segment(key, 2), "table_name": segment(key, 3), "in_subfolder": is_deeper_than(key, 4)}
     )
 
 
@@ -68,6 +71,8 @@ def list_tree(spark: SparkSession, landing_root: str, intervals: Sequence[str] |
     and an empty file can be the one that decides a batch's format.
     """
     files = FileSystem(spark, landing_root)
+    if not files.is_folder(landing_root):
+        raise NotStored(f"The landing tree {landing_root} does not exist")
     entries = [
         (f"{interval}/{name}",)
         for interval in (landed_intervals(spark, landing_root) if intervals is None else intervals)
@@ -94,20 +99,23 @@ def list_tree(spark: SparkSession, landing_root: str, intervals: Sequence[str] |
     )
 
 
+def batch_folders(landing_root: str, dataset: str) -> str:
+    """A pattern for a dataset's folders in all visible intervals."""
+    return f"{literal_path(landing_root)}/[^_.]*/{literal_path(dataset)}"
+
+
+def scan_batch(spark: SparkSession, reader: DataFrameReader, folder: str, size: FolderSize) -> DataFrame:
+    """Read the visible files directly in a batch's folder."""
+    rows = reader.options(**_PLAIN_FOLDERS).load(literal_path(folder))
+    return rows.where(_no_deeper_than(spark, folder, 1)) if size.subfolders else rows
+
+
 def scan_batches(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, dataset: str | None = None
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing_root: str, dataset: str
 ) -> DataFrame:
-    """Read the visible files directly in a batch's folder or, given a ``dataset``, in all its batches below a root.
-
-    Left to itself, Spark would take a subfolder such as ``try=2`` for a partition and read only that. A recursive
-    lookup turns this off, and the filter on the path drops deeper files before they are opened.
-    """
-    pattern = literal_path(folder) + (f"/[^_.]*/{literal_path(dataset)}" if dataset else "")
-    scheme, _, path = FileSystem(spark, folder).qualified(folder).partition(":")
-    segments = len([segment for segment in path.split("/") if segment]) + (3 if dataset else 1)
-    file_path = f"trim(LEADING '/' FROM substring(_metadata.file_path, {len(scheme) + 2}))"
-    directly_inside = f"substring_index({file_path}, '/', {segments}) = {file_path}"
-    return reader.options(recursiveFileLookup="true", **VISIBLE_FILES).load(pattern).where(directly_inside)
+    """Read the visible files directly in all of a dataset's folders."""
+    rows = reader.options(**_PLAIN_FOLDERS).load(batch_folders(landing_root, dataset))
+    return rows.where(_no_deeper_than(spark, landing_root, 3))
 
 
 def read_files(spark: SparkSession, area_root: str, dataset: str) -> DataFrame:
@@ -157,6 +165,14 @@ def unpack_files(archive: DataFrame, store_root: str) -> int:
     return sum(row.files for row in per_task.collect())
 
 
+def _no_deeper_than(spark: SparkSession, folder: str, levels: int) -> Column:
+    """Whether a scanned file lies at most ``levels`` below ``folder``. Spark drops the others without opening them."""
+    scheme, _, path = FileSystem(spark, folder).qualified(folder).partition(":")
+    segments = len([name for name in path.split("/") if name]) + levels
+    after_scheme = F.ltrim(F.substr("_metadata.file_path", F.lit(len(scheme) + 2)), F.lit("/"))
+    return ~is_deeper_than(after_scheme, segments)
+
+
 def _task_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """A client that Python tasks can use for a qualified Hadoop path, and the path as that client spells it."""
     scheme, authority, path = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(.*)", uri.rstrip("/")).groups()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.filesystem import FolderSize
 from quayside.functions.text import without_byte_order_mark
 from quayside.session import checkpoint, tasks_for
-from quayside.sources.landing import scan_batches
+from quayside.sources.landing import scan_batch
 
 # Below this mean size, opening a file costs more than parsing it.
 TINY_FILE_BYTES = 256 << 10
@@ -20,9 +20,9 @@ WHOLE_FILE_BYTES = 8 << 20
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 
-def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+def scan_lines(spark: SparkSession, folder: str, size: FolderSize) -> DataFrame:
     """Read by Spark's text source, which splits a large file between tasks."""
-    return non_blank_lines(_scan_text(spark, folder))
+    return non_blank_lines(_scan_text(spark, folder, size))
 
 
 def gather_lines(spark: SparkSession, folder: str, size: FolderSize) -> DataFrame:
@@ -35,12 +35,12 @@ def gather_lines(spark: SparkSession, folder: str, size: FolderSize) -> DataFram
     is_tiny = (file["file_size"] <= WHOLE_FILE_BYTES) & ~file["file_name"].rlike(_COMPRESSED)
     text = without_byte_order_mark(F.col("content").cast("string"))
     fetched = (
-        scan_batches(spark, spark.read.format("binaryFile"), folder)
+        scan_batch(spark, spark.read.format("binaryFile"), folder, size)
         .where(is_tiny)
         .select(F.explode(F.split(text, "\n")).alias("value"))
         .coalesce(tasks_for(spark, size.files * TINY_FILE_BYTES))
     )
-    lines = non_blank_lines(fetched.union(_scan_text(spark, folder).where(~is_tiny)))
+    lines = non_blank_lines(fetched.union(_scan_text(spark, folder, size).where(~is_tiny)))
     return checkpoint(lines.repartition(tasks_for(spark, size.bytes)))
 
 
@@ -53,5 +53,5 @@ def without_return(name: str) -> Column:
     return F.expr(rf"if(endswith({name}, '\r'), left({name}, length({name}) - 1), {name})")
 
 
-def _scan_text(spark: SparkSession, folder: str) -> DataFrame:
-    return scan_batches(spark, spark.read.format("text").option("lineSep", "\n"), folder)
+def _scan_text(spark: SparkSession, folder: str, size: FolderSize) -> DataFrame:
+    return scan_batch(spark, spark.read.format("text").option("lineSep", "\n"), folder, size)

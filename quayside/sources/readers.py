@@ -14,12 +14,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.errors import BatchRejected, UnreadableBatch, UnsupportedFormat
 from quayside.filesystem import FileSystem, FolderSize, literal_path
-from quayside.functions.json_text import STANDARD_JSON, is_misread
+from quayside.functions.json_text import STANDARD_JSON, is_flat_object, is_misread
 from quayside.functions.names import column
 from quayside.operators.evolution import align, evolve
 from quayside.operators.inference import CORRUPT_RECORD, infer_schemas, parse_lines, text_schema
 from quayside.session import session_with, side_by_side
-from quayside.sources.landing import VISIBLE_FILES, scan_batches
+from quayside.sources.landing import VISIBLE_FILES, scan_batch
 from quayside.sources.lines import TINY_FILE_BYTES, gather_lines, scan_lines, without_return
 
 SUPPORTED_FORMATS = ("json", "csv", "parquet")
@@ -109,7 +109,7 @@ def read_batch(
             reader = spark.read.options(**{**dialect, **(options or {})})
             batch = Batch.of_rows(reader.load(literal_path(folder), source_format, schema))
         elif source_format == "csv":
-            batch = _read_csv(spark, folder, dialect)
+            batch = _read_csv(spark, folder, size, dialect)
         elif size.bytes < size.files * TINY_FILE_BYTES:
             return Batch.of_json_lines(gather_lines(spark, folder, size))
         else:
@@ -135,7 +135,7 @@ def _read_large_json(spark: SparkSession, folder: str, size: FolderSize) -> Batc
 
     A batch that it would get wrong is parsed line by line.
     """
-    lines = scan_lines(spark, folder)
+    lines = scan_lines(spark, folder, size)
     if not size.subfolders and (schema := _confirmed_reader_schema(spark, folder, lines)):
         return Batch.of_json(schema, lambda fields: _scan_json(spark, folder, fields))
     return Batch.of_json_lines(lines)
@@ -147,8 +147,9 @@ def _confirmed_reader_schema(spark: SparkSession, folder: str, lines: DataFrame)
     Besides the lines that it misreads, these are the ones with empty text or objects, whose types it overlooks.
     """
     line = F.col("line")
+    is_plain = is_flat_object(line) & ~line.contains('""') & F.is_valid_utf8(line)
     has_empty_value = line.contains('""') | line.contains("{}") | line.contains("{ ") | line.contains("{\t")
-    doubtful = lines.withColumn("misread", is_misread(line)).where(F.col("misread") | has_empty_value)
+    doubtful = lines.where(~is_plain).withColumn("misread", is_misread(line)).where(F.col("misread") | has_empty_value)
     # Ignoring case, the reader would take one of two spellings of a name and drop the values of the other.
     reader = session_with(spark, {"spark.sql.caseSensitive": "true"}).read.options(**_JSON_LINES)
     try:
@@ -172,13 +173,13 @@ def _scan_json(spark: SparkSession, folder: str, schema: StructType) -> DataFram
     return rows.select([value.alias(name) for name, value in values.items()])
 
 
-def _read_csv(spark: SparkSession, folder: str, dialect: Mapping[str, str]) -> Batch | None:
+def _read_csv(spark: SparkSession, folder: str, size: FolderSize, dialect: Mapping[str, str]) -> Batch | None:
     """The header is taken here, because Spark's reader would renumber names that clash and so hide the clash."""
-    first = scan_batches(spark, spark.read.format("text"), folder).where(F.trim("value") != "").first()
+    first = scan_batch(spark, spark.read.format("text"), folder, size).where(F.trim("value") != "").first()
     if first is None:
         return None
     header = next(csv.reader([first.value]))
     by_position = [f"_c{position}" for position in range(len(header))]
     names = [name or unnamed for name, unnamed in zip(header, by_position, strict=True)]
     reader = spark.read.format("csv").options(**dialect).schema(text_schema(*by_position))
-    return Batch.of_rows(scan_batches(spark, reader, folder).toDF(*names))
+    return Batch.of_rows(scan_batch(spark, reader, folder, size).toDF(*names))

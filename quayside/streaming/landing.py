@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.keys import scanned_interval
+from quayside.functions.keys import scanned_interval, segment
 from quayside.functions.names import fingerprint
 from quayside.functions.times import parse_day, utc_date, utc_hour
 from quayside.operators.inference import CORRUPT_RECORD, collect_fields, parse_lines, text_schema
+from quayside.session import persisted
 from quayside.sources.landing import dataset_files, file_rows, scan_batches
 from quayside.sources.lines import non_blank_lines
 from quayside.sources.records import csv_files, csv_records, csv_value
@@ -25,7 +26,7 @@ from quayside.streaming.sinks import (
     keep_hourly_sums,
     streaming_session,
 )
-from quayside.tables import INGESTED_DATE, Lakehouse
+from quayside.tables import INGESTED_DATE, Lakehouse, Table
 
 log = logging.getLogger(__name__)
 
@@ -54,19 +55,9 @@ def stream_csv_files(
     table = lakehouse.raw(dataset, STREAM_BATCH)
 
     def append(batch: DataFrame, batch_name: str) -> None:
-        headers = collect_fields(csv_files(batch).select(F.explode_outer("header").alias("name")).distinct())
-        if not headers:
-            return
-        values = dict.fromkeys(table.schema().names, F.lit(None).cast("string"))
-        for name in sorted(row.name for row in headers):
-            taken = {other.lower() for other in (*values, INGESTED_DATE, STREAM_BATCH)}
-            stored = name if name in values or name.lower() not in taken else f"{name}_{fingerprint(name)}"
-            if stored not in values:
-                log.info("%s: new column %s string", table.name, stored)
-            values[stored] = csv_value(name)
-        stamps = {INGESTED_DATE: F.split("object_key", "/")[1], STREAM_BATCH: F.lit(batch_name)}
-        rows = csv_records(batch).select([value.alias(name) for name, value in (values | stamps).items()])
-        table.overwrite_partitions(rows, rebalance=True)
+        # The headers are needed before the rows, but each file should be opened only once.
+        with persisted(batch.repartition("object_key")) as fetched:
+            _append_csv(table, fetched, batch_name)
 
     files = file_rows(_arriving_text(lakehouse.spark, landing_root, dataset, wholetext="true"))
     return for_each_batch(lakehouse, dataset, files, append, trigger)
@@ -85,6 +76,22 @@ def count_landed_files(lakehouse: Lakehouse, notices: DataFrame, trigger: Trigge
     return keep_hourly_sums(lakehouse, LANDING_ACTIVITY, amounts, "table_name", trigger)
 
 
+def _append_csv(table: Table, files: DataFrame, batch_name: str) -> None:
+    headers = collect_fields(csv_files(files).select(F.explode_outer("header").alias("name")).distinct())
+    if not headers:
+        return
+    values = dict.fromkeys(table.schema().names, F.lit(None).cast("string"))
+    for name in sorted(row.name for row in headers):
+        taken = {other.lower() for other in (*values, INGESTED_DATE, STREAM_BATCH)}
+        stored = name if name in values or name.lower() not in taken else f"{name}_{fingerprint(name)}"
+        if stored not in values:
+            log.info("%s: new column %s string", table.name, stored)
+        values[stored] = csv_value(name)
+    stamps = {INGESTED_DATE: segment(F.col("object_key"), 2), STREAM_BATCH: F.lit(batch_name)}
+    rows = csv_records(files).select([value.alias(name) for name, value in (values | stamps).items()])
+    table.overwrite_partitions(rows, rebalance=True)
+
+
 def _arriving_text(spark: SparkSession, landing_root: str, dataset: str, **options: str) -> DataFrame:
     # By default Spark would pass over files that are dated a week before the newest one.
     reader = streaming_session(spark).readStream.options(maxFileAge="36500d", maxFilesPerTrigger=_FILES_PER_BATCH)

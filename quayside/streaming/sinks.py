@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.times import utc_date
 from quayside.operators.merge import merge_into
-from quayside.session import session_with
+from quayside.session import persisted, session_with
 from quayside.tables import INGESTED_DATE, Lakehouse
 from quayside.tables.lakehouse import table_name
 
@@ -91,11 +91,8 @@ def keep_hourly_sums(
 
     def upsert(changed: DataFrame, _: str) -> None:
         # The merge reads the batch twice, and each reading would run the aggregation again.
-        changed.persist()
-        try:
+        with persisted(changed):
             merge_into(table, changed, greatest)
-        finally:
-            changed.unpersist()
 
     by_month = sums.withColumn("month", F.trunc(utc_date("hour_start"), "month"))
     return for_each_batch(lakehouse, name, by_month, upsert, trigger)

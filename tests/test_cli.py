@@ -42,6 +42,7 @@ def test_failures_give_exit_code_one_and_a_message(run, land, landing_root):
     for arguments, message in [
         (("run-interval", "--landing-root", landing_root), "unsupported_format"),
         (("run-interval", "--landing-root", landing_root, "--interval", "latest"), "No interval 'latest'"),
+        (("catch-up", "--landing-root", f"{landing_root}_misspelt"), "does not exist"),
         ((*load, "--source-format", "tsv"), "'tsv'"),
         (("preview", "--table", "feed"), "does not exist"),
     ]:

@@ -160,3 +160,17 @@ def test_any_nested_feed_splits_into_linked_flat_tables(lakehouse, files):
     assert rows_of(tables["feed_items"], "line_no", "items_no", "sku") == bag((1, 1, "a"), (1, 2, "2"))
     assert rows_of(tables["feed_items_tags"], "items_no", "tags_no", "value") == bag((1, 1, "t"), (1, 2, None))
     assert rows_of(tables["feed_grid_value"], "grid_no", "value_no", "value") == bag((1, 1, 1), (1, 2, 2), (2, 1, 3))
+
+
+def test_fields_that_differ_only_in_case_split_into_columns_of_their_own(lakehouse, files):
+    record = {"ID": 1, "id": 2, "items": [{"SKU": "upper", "sku": "lower"}]}
+    records, items = (table.read() for _, table in split_feed(lakehouse, "feed", files({"d1/a": lines(record)})))
+    assert rows_of(records, "ID", "id_2") == bag((1, 2))
+    assert rows_of(items, "SKU", "sku_2") == bag(("upper", "lower"))
+
+
+def test_a_stray_value_in_the_first_batch_does_not_fix_a_nested_type(lakehouse, files):
+    table = lakehouse.raw("feed")
+    later = lines({"context": {"ms": 1}}, {"context": {"ms": 2}})
+    load_nested(table, files({"d1/a": lines({"context": {"ms": "slow"}}), "d2/a": later}), ["context"])
+    assert rows_of(table.read(), "context.ms") == bag([None], [1], [2])

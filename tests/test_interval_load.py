@@ -3,6 +3,7 @@
 import re
 import threading
 import time
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from quayside import LoadReport, Outcome, UnknownInterval, backfill, run_interva
 from quayside.jobs import interval_load
 from quayside.jobs.landing_watch import unread_files
 from quayside.operators.discovery import landed_tables
+from quayside.session import side_by_side
 from quayside.sources import synthetic
 from quayside.sources.deliveries import write_deliveries
 from quayside.sources.feeds import as_raw, read_feed
@@ -125,6 +127,7 @@ def test_two_datasets_load_at_once_and_one_interval_at_a_time(lakehouse, land, l
 
     monkeypatch.setattr(interval_load, "load_table", slow_load)
     assert [len(run.loads) for run in backfill(lakehouse, landing_root)] == [5, 5]
+    side_by_side(lakehouse.spark, *(partial(run_interval, lakehouse, landing_root, day) for day in (DAY_1, DAY_2)))
     assert {loads for loads in seen if len(loads) > 1} == {(DAY_1, DAY_1), (DAY_2, DAY_2)}
 
 

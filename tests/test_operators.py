@@ -1,19 +1,24 @@
 """The building blocks against brute force, and their behaviour when one key holds a third of the rows."""
 
 import random
+import re
 from datetime import datetime
+from itertools import combinations, product
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quayside.functions.times import parse_instant
+from quayside.jobs.landing_watch import with_last_success
 from quayside.operators.components import component_roots
 from quayside.operators.joins import join_lookup
 from quayside.operators.ranking import rank_descending
 from quayside.plans import curated, landing, quality, quality_sql
-from quayside.sources.feeds import EVENT_FIELDS
+from quayside.sources.feeds import EVENT_FIELDS, read_feed
+from quayside.sources.landing import batch_files
 from tests.compare import assert_matches_sql, plan_of, rows_of
 from tests.odd_feeds import BROKEN_TIMES
 
@@ -27,19 +32,27 @@ AS_IF_HUGE = {
 }
 
 
+def parsed_instants(spark, texts):
+    rows = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+    return dict(rows.repartition(4).select("text", F.unix_seconds(parse_instant("text"))).collect())
+
+
+def expected_instant(text):
+    if not re.fullmatch(r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(Z|[+-]\d\d:[0-5]\d)", text, re.ASCII):
+        return None
+    try:
+        moment = datetime.fromisoformat(text)
+    except ValueError:
+        return None
+    return int(moment.timestamp()) if abs(moment.utcoffset().total_seconds()) <= 18 * 3600 else None
+
+
 def test_instants_agree_with_the_standard_library(spark):
     draw = random.Random(1)
 
     def two(limit):
         return f"{draw.randrange(limit):02d}"
 
-    def expected(text):
-        try:
-            moment = datetime.fromisoformat(text)
-        except ValueError:
-            return None
-        return int(moment.timestamp()) if abs(moment.utcoffset().total_seconds()) <= 18 * 3600 else None
-
     texts = [
         draw.choice(["0001", "1582", "1900", "1969", "2024", "9999"])
         + f"-{two(14)}-{two(33)}T{two(24)}:{two(62)}:{two(62)}"
@@ -47,9 +60,20 @@ def test_instants_agree_with_the_standard_library(spark):
         for _ in range(2000)
     ]
     broken = [*BROKEN_TIMES, "2026-01-05T10:00:00Z\n", "0000-01-01T00:00:00Z"]
-    rows = spark.createDataFrame([(text,) for text in texts + broken], "text string")
-    parsed = dict(rows.select("text", F.unix_seconds(parse_instant("text"))).collect())
-    assert parsed == {text: expected(text) for text in texts} | dict.fromkeys(broken)
+    expected = {text: expected_instant(text) for text in texts} | dict.fromkeys(broken)
+    assert parsed_instants(spark, texts + broken) == expected
+
+
+def test_no_near_miss_passes_for_an_instant(spark):
+    """Made-up damage: every change of one or two characters, and every time of day over a few telling characters."""
+    valid, marks = "2026-01-11T01:10:11+01:00", ["", *"01-+:.TZ \t１", "11"]
+    texts = {
+        valid[:first] + one + valid[first + 1 : second] + other + valid[second + 1 :]
+        for first, second in combinations(range(len(valid) + 1), 2)
+        for one, other in product(marks, repeat=2)
+    }
+    texts.update(f"2026-01-11T{''.join(clock)}Z" for clock in product("1:+.", repeat=8))
+    assert parsed_instants(spark, list(texts)) == {text: expected_instant(text) for text in texts}
 
 
 @pytest.mark.parametrize("edges_per_contraction", [1, 20])
@@ -114,19 +138,24 @@ def skewed_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "run",
-    [
-        landing.duplicate_landed_files,
-        landing.unread_landing_files,
-        landing.pending_batches,
-        curated.reviews_as_of_catalog,
-    ],
+    "run", [landing.duplicate_landed_files, landing.unread_landing_files, curated.reviews_as_of_catalog]
 )
 def test_reports_split_their_hot_keys(spark, configure, skewed_dir, run):
     configure(AS_IF_HUGE)
     assert "skew=true" in plan_of(run(spark, skewed_dir))
 
 
+def test_pending_batches_spread_a_hot_interval_that_compresses_too_well_to_look_skewed(spark, configure, skewed_dir):
+    configure(AS_IF_HUGE)
+    listing, runs = (read_feed(spark, skewed_dir, name) for name in ("bucket_listing", "ingest_runs"))
+    joined = with_last_success(batch_files(listing), runs).withColumn("task", F.spark_partition_id())
+    is_hot = (F.col("data_interval") == "0") & F.col("last_success").isNotNull()
+    hot_rows = [rows for _, rows in joined.groupBy("task").agg(F.count_if(is_hot)).collect()]
+
+    assert sum(hot_rows) >= 10_000 and max(hot_rows) < sum(hot_rows) / 4
+    assert re.search(r"hashpartitioning\(data_interval#\d+, _salt", plan_of(landing.pending_batches(spark, skewed_dir)))
+
+
 def test_resent_events_are_told_apart_over_a_long_calendar(spark, tmp_path):
     day = "date_add(DATE '2026-01-01', pmod(hash(id), 128) * 2) AS data_interval"
     events = spark.range(3000).selectExpr(*(f"string(id % 400) AS {name}" for name in EVENT_FIELDS), day)
