@@ -4,6 +4,8 @@ from enum import StrEnum
 
 
 class Outcome(StrEnum):
+    """How a load ended. Only the first two change the table."""
+
     CREATED = "created"
     OVERWRITTEN = "overwritten"
     SKIPPED = "skipped"
@@ -29,18 +31,26 @@ class BatchRejected(QuaysideError, ValueError):
 
 
 class UnsupportedFormat(BatchRejected):
+    """A format other than JSON, CSV and Parquet."""
+
     outcome = Outcome.UNSUPPORTED_FORMAT
 
 
 class UnreadableBatch(BatchRejected):
+    """A missing folder, or files that are not in their format."""
+
     outcome = Outcome.UNREADABLE
 
 
 class NameClash(BatchRejected):
+    """A column name that the catalog could not tell from another, or could not store."""
+
     outcome = Outcome.NAME_CLASH
 
 
 class TypeClash(BatchRejected):
+    """Values that their column's type cannot hold."""
+
     outcome = Outcome.TYPE_CLASH
 
 

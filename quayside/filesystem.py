@@ -18,6 +18,8 @@ def literal_path(path: str) -> str:
 
 @dataclass(frozen=True)
 class FolderSize:
+    """All that lies below a folder, at any depth."""
+
     files: int
     bytes: int
     subfolders: int = 0

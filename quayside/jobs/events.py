@@ -96,6 +96,7 @@ def daily_activity_table(lakehouse: Lakehouse) -> Table:
 
 
 def build_daily_activity(lakehouse: Lakehouse, events: DataFrame) -> Table:
+    """Store the daily activity of all ``events``, by the day on which they happened."""
     table = daily_activity_table(lakehouse)
     table.overwrite(daily_activity(events), rebalance=True)
     return table

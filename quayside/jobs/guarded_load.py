@@ -26,6 +26,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True, order=True)
 class Audit:
+    """What the audit of one delivery found, and whether it passed."""
+
     ingested_date: str
     row_count: int
     bad_rows: int
@@ -69,9 +71,11 @@ def load_with_quarantine(
     """
     files = files.withColumnsRenamed({"object_key": "source_key", "data_interval": INGESTED_DATE})
     parsed = F.col("fields")
+    # The one-element inline pins the values. Without it, Spark repeats a lookup wherever ``defect`` names its field.
+    texts = F.inline(F.array(F.struct(*(parsed[name].cast("string").alias(name) for name in fields))))
     records = (
         json_records(files)
-        .withColumns({name: parsed[name].cast("string") for name in fields})
+        .select("*", texts)
         .withColumn("reason", F.when(parsed.isNull(), "corrupt").otherwise(defect))
     )
     others = F.to_json(F.map_filter(parsed, lambda name, _: ~name.isin(*fields))).alias("other_fields")

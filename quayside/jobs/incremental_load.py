@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.jobs.landing_watch import successful_runs
 from quayside.jobs.table_load import Delivery, LoadReport, load_deliveries
-from quayside.operators.inference import parse_lines, text_schema
+from quayside.operators.inference import infer_schemas, parse_lines, text_schema
 from quayside.sources.landing import in_interval
 from quayside.sources.readers import Batch
 from quayside.sources.records import text_lines
@@ -52,15 +52,19 @@ def append_new_files(lakehouse: Lakehouse, dataset: str, files: DataFrame, field
 def replay_runs(table: Table, files: DataFrame, runs: DataFrame) -> dict[int, LoadReport]:
     """Repeat the successful runs of the scheduler's log in order, each on the JSON files that had landed by then.
 
-    Returns each run's report by its id.
+    Returns each run's report by its id. One pass over the files infers the schemas that all the runs saw.
     """
+    runs = successful_runs(runs).select("run_id", "data_interval", F.unix_micros("triggered_at").alias("trigger"))
+    seen = files.join(runs, "data_interval").where(F.unix_micros("modified_at") <= F.col("trigger"))
+    schemas = infer_schemas(text_lines(seen), "run_id")
 
-    def open_batch(interval: str, trigger_micros: int) -> Batch | None:
-        had_landed = F.col("modified_at") <= F.timestamp_micros(F.lit(trigger_micros))
-        return Batch.of_json_lines(text_lines(files.where(in_interval(interval) & had_landed)))
+    def open_batch(run_id: int, interval: str, trigger: int) -> Batch | None:
+        if (run_id,) not in schemas:
+            return None
+        landed = files.where(in_interval(interval) & (F.col("modified_at") <= F.timestamp_micros(F.lit(trigger))))
+        return Batch.of_json(schemas[run_id,], partial(parse_lines, text_lines(landed)))
 
     # Each run is a load of its own, so the log is no longer than the list of jobs to start.
-    in_order = successful_runs(runs).orderBy("triggered_at", "run_id")
-    log = in_order.select("run_id", "data_interval", F.unix_micros("triggered_at")).collect()
-    deliveries = [Delivery(day, partial(open_batch, day, micros), f"run {run_id}") for run_id, day, micros in log]
+    log = runs.orderBy("trigger", "run_id").collect()
+    deliveries = [Delivery(run.data_interval, partial(open_batch, *run), f"run {run.run_id}") for run in log]
     return {run.run_id: report for run, report in zip(log, load_deliveries(table, deliveries), strict=True)}

@@ -17,6 +17,7 @@ ATTRIBUTES = ("name", "price", "category", "in_stock")
 
 
 def is_sound_product() -> Column:
+    """Whether a catalog row has an id and a price within the agreed range."""
     return (F.col("product_id") != "") & F.col("price").between(*PRICE_RANGE)
 
 

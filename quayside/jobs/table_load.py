@@ -57,6 +57,8 @@ NO_RULES = FeedRules()
 
 @dataclass(frozen=True)
 class LoadReport:
+    """What one load did to its table or, in ``cause``, why it did nothing."""
+
     ingested_date: str
     outcome: Outcome
     # Counted in the stored files; 0 if the load stored nothing.
@@ -216,6 +218,7 @@ def publish_loads(table: Table, loads: Sequence[StagedLoad]) -> list[LoadReport]
 
 
 def report_failure(table_name: str, ingested_date: str, error: BaseException) -> LoadReport:
+    """Log why a batch was not loaded, with a stack trace only if the batch is not at fault."""
     outcome, cause = _outcome_of(error), describe(error)
     unexpected = error if outcome is Outcome.WRITE_FAILED else None
     log.error("%s: the batch of %s was not loaded: %s", table_name, ingested_date, cause, exc_info=unexpected)

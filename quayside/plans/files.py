@@ -10,12 +10,13 @@ from pyspark.sql.types import DoubleType
 
 from quayside.functions.json_text import OBJECT, scalar
 from quayside.functions.text import non_empty
+from quayside.operators.discovery import FOLDER, folder_inventory
 from quayside.operators.joins import union_all
 from quayside.plans.workspace import Workspace, archived_batches
 from quayside.session import report_frame, side_by_side
 from quayside.sources.deliveries import read_deliveries, write_deliveries
 from quayside.sources.feeds import FEED_OF_DATASET, read_feed
-from quayside.sources.landing import UPLOADS
+from quayside.sources.landing import UPLOADS, list_tree
 from quayside.sources.records import csv_records, csv_value, json_documents
 
 _FIRST_INTERVAL = "2026-01-01"
@@ -31,8 +32,7 @@ _DELIVERED_AS = {
 def write_landing_tree(spark: SparkSession, data_dir: str, max_records_per_file: int | None = None) -> DataFrame:
     """Write three feeds as a landing tree, and count each folder's records, ids and files by reading it back."""
     landing_root = Workspace(spark, data_dir).landing_root
-    schema = """data_interval string, table_name string, source_format string,
-        record_count bigint, distinct_ids bigint, file_count bigint"""
+    schema = "data_interval string, table_name string, source_format string, record_count bigint, distinct_ids bigint"
 
     def deliver(dataset: str) -> DataFrame:
         source_format, id_field, later_fields = _DELIVERED_AS[dataset]
@@ -45,14 +45,11 @@ def write_landing_tree(spark: SparkSession, data_dir: str, max_records_per_file:
         return (
             read_deliveries(spark, landing_root, dataset, source_format, rows.drop("data_interval").schema)
             .groupBy("data_interval", F.lit(dataset).alias("table_name"), F.lit(source_format).alias("source_format"))
-            .agg(
-                F.count("*").alias("record_count"),
-                F.count_distinct(non_empty(id_field)).alias("distinct_ids"),
-                F.count_distinct("file_name").alias("file_count"),
-            )
+            .agg(F.count("*").alias("record_count"), F.count_distinct(non_empty(id_field)).alias("distinct_ids"))
         )
 
-    return union_all(side_by_side(spark, *(partial(deliver, dataset) for dataset in _DELIVERED_AS)))
+    records = union_all(side_by_side(spark, *(partial(deliver, dataset) for dataset in _DELIVERED_AS)))
+    return records.join(folder_inventory(list_tree(spark, landing_root)).select(*FOLDER, "file_count"), list(FOLDER))
 
 
 def scan_csv_quoted(spark: SparkSession, data_dir: str) -> DataFrame:

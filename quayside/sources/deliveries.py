@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.errors import UnsupportedFormat
@@ -51,6 +50,6 @@ def write_deliveries(
 def read_deliveries(
     spark: SparkSession, landing_root: str, dataset: str, source_format: str, schema: StructType
 ) -> DataFrame:
-    """Read back all that :func:`write_deliveries` landed for a dataset, adding ``data_interval`` and ``file_name``."""
+    """Read back all that :func:`write_deliveries` landed for a dataset, adding ``data_interval``."""
     rows = spark.read.load(batch_folders(landing_root, dataset), source_format, schema, **_READ_OPTIONS[source_format])
-    return rows.withColumns({"data_interval": scanned_interval(), "file_name": F.col("_metadata.file_name")})
+    return rows.withColumn("data_interval", scanned_interval())

@@ -57,6 +57,7 @@ def feed_path(data_dir: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An exported table under its known schema, so that no file is opened until a job runs."""
     return spark.read.schema(SCHEMAS[name]).parquet(feed_path(data_dir, name))
 
 

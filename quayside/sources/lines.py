@@ -50,6 +50,7 @@ def non_blank_lines(scan: DataFrame) -> DataFrame:
 
 
 def without_return(name: str) -> Column:
+    """A text column without the one CR that a CRLF line end leaves on it."""
     return F.expr(rf"if(endswith({name}, '\r'), left({name}, length({name}) - 1), {name})")
 
 

@@ -51,10 +51,12 @@ class Batch:
 
     @classmethod
     def of_rows(cls, rows: DataFrame) -> Batch | None:
+        """A batch of rows that are already typed; None if there are none."""
         return None if rows.isEmpty() else cls(rows.schema, lambda target: align(rows, target))
 
     @classmethod
     def of_json(cls, schema: StructType, parse: Callable[[StructType], DataFrame]) -> Batch:
+        """A batch whose text ``parse`` can read under any schema that it is given."""
         def rows(target: StructType) -> DataFrame:
             # A number that goes into a text column is parsed as text, so that 5 doesn't turn into 5.0.
             texts = {field.name for field in target if field.dataType == StringType()}
@@ -65,6 +67,7 @@ class Batch:
 
     @classmethod
     def of_json_lines(cls, lines: DataFrame) -> Batch | None:
+        """A batch with the schema inferred from all its lines; None if there are none."""
         schema = infer_schemas(lines).get(())
         return schema and cls.of_json(schema, lambda fields: parse_lines(lines, fields))
 

@@ -62,6 +62,7 @@ def sample_products(spark: SparkSession, records: int = RECORDS, *, extended: bo
 def sample_reviews(
     spark: SparkSession, records: int = RECORDS, *, users: int = USERS, products: int = PRODUCTS, seed: int = SEED
 ) -> DataFrame:
+    """Ratings of the catalog's products, written in the second week."""
     draws = Draws(F.struct(F.lit("review"), "id"), seed)
     return _ids(spark, records).select(
         draws.uuid("review").alias("review_id"),

@@ -23,10 +23,18 @@ UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 # The last partition column of a table that grows by micro-batches. A repeated batch replaces its own partitions.
 STREAM_BATCH = "_stream_batch"
 
+_MIN_STATE_PARTITIONS = 16
+
 
 def streaming_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session to open streams in, tuned for large state and many small files."""
+    """A copy of the session to open streams in, tuned for large state and many small files.
+
+    Settings that the caller has made stay as they are.
+    """
+    cores = spark.sparkContext.defaultParallelism
     settings = {
+        # Adaptive execution cannot size a stateful shuffle, and each of its partitions keeps a store open.
+        "spark.sql.shuffle.partitions": str(max(cores, _MIN_STATE_PARTITIONS)),
         # State is kept on disk and not on the heap, and a batch uploads only its changes.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,7 +43,7 @@ def streaming_session(spark: SparkSession) -> SparkSession:
         # Keeping an exact count of the state's rows, which only metrics show, takes a lookup before every write.
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # The file source looks up each new file, by default in a task of its own.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     return session_with(spark, {name: spark.conf.get(name, value) for name, value in settings.items()})
 

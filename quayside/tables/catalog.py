@@ -12,6 +12,8 @@ from quayside.functions.names import quoted
 
 @dataclass(frozen=True)
 class Namespace:
+    """A catalog database and the folder under which its tables lie."""
+
     name: str
     location: str
     comment: str

@@ -59,6 +59,7 @@ class Lakehouse:
         return Table(self.spark, self.namespaces[layer], table_name(name), partition_by)
 
     def raw(self, dataset: str, *subpartition_by: str) -> Table:
+        """A dataset's raw table, partitioned by ``ingested_date``. Like any table, it need not exist yet."""
         return self.table("raw", dataset, INGESTED_DATE, *subpartition_by)
 
     def transactions(self, name: str, *partition_by: str) -> Table:

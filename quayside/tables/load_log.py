@@ -28,6 +28,8 @@ _SCHEMA = """
 
 @dataclass(frozen=True)
 class LogEntry:
+    """A load or its undoing, with all that it takes to bring back the state before."""
+
     operation: str
     ingested_date: str
     source: str | None

@@ -41,6 +41,8 @@ class Content:
 
 
 class Table:
+    """A table by its name, whether or not it exists yet. Get one from a ``Lakehouse``."""
+
     def __init__(self, spark: SparkSession, namespace: Namespace, name: str, partition_by: Sequence[str] = ()) -> None:
         """``partition_by`` applies when the table is created; a stored table keeps its own layout."""
         self.spark = spark

@@ -118,11 +118,11 @@ def test_a_batch_that_is_refused_widens_nothing(table, load, batch):
 
 
 def test_a_renamed_field_goes_into_its_old_column(table, load):
-    renames = {"Units": "units", "reviewer": "user"}
+    renames = {"Units": "units", "author": "user"}
     load(DAY_1, '{"units": 1, "user": "a"}', renames=renames)
-    assert load(DAY_2, '{"Units": 2, "reviewer": "b"}', renames=renames).added == {}
+    assert load(DAY_2, '{"Units": 2, "author": "b"}', renames=renames).added == {}
     with pytest.raises(NameClash, match="twice"):
-        load(DAY_3, '{"user": "c", "reviewer": "d"}', renames=renames)
+        load(DAY_3, '{"user": "c", "author": "d"}', renames=renames)
     with pytest.raises(NameClash, match="twice"):
         load(DAY_3, '{"units": 3}\n{"Units": 4}', renames=renames)
     assert rows_of(table.read()) == bag((1, "a", DAY_1), (2, "b", DAY_2))
@@ -174,6 +174,13 @@ def test_erasure_rewrites_only_the_partitions_that_hold_the_keys(spark, table, c
     assert erase_rows(table, keys, max_broadcast_bytes=max_broadcast_bytes) == {}
 
 
+def test_rows_can_be_erased_from_a_table_without_partitions(spark, lakehouse):
+    table = lakehouse.transactions("orders")
+    table.overwrite(spark.createDataFrame([("gone",), ("stays",)], "user_id string"))
+    assert erase_rows(table, spark.createDataFrame([("gone",)], "user_id string")) == {"": 1}
+    assert rows_of(table.read()) == bag(["stays"])
+
+
 def test_a_load_cannot_be_undone_once_the_files_that_it_replaced_are_gone(table, load, monkeypatch):
     load(DAY_1, '{"id": 1}')
     load(DAY_1, '{"id": 2}')
