@@ -38,6 +38,17 @@ def component_roots(links: DataFrame, *, batches_per_contraction: int = 100) ->
         edges = _small_star(_large_star(edges))
 
 
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within a task: given each index's smallest connected index, the same after linking ``left`` to ``right``."""
+    root, left, right = root.copy(), root[left], root[right]
+    while (left != right).any():
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root[root] != root).any():
+            root = root[root]
+        left, right = root[left], root[right]
+    return root
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the smallest node in its neighbourhood."""
     smallest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
@@ -67,12 +78,7 @@ def _contract(edges: DataFrame, batches_at_once: int) -> DataFrame:
             ends = pa.concat_arrays([batch[side] for side in ("node", "root") for batch in chunk])
             nodes = pc.unique(ends).sort()
             left, right = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (left != right).any():
-                np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-                while (root[root] != root).any():
-                    root = root[root]
-                left, right = root[left], root[right]
+            root = merge_roots(np.arange(len(nodes)), left, right)
             leaves = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch({"node": nodes.take(leaves), "root": nodes.take(root[leaves])})
 
