@@ -59,6 +59,14 @@ class FileSystem:
     def touch(self, path: str) -> None:
         self._client.createNewFile(self._path(path))
 
+    def write(self, path: str, content: bytes) -> None:
+        """Create a small file; fails if it exists."""
+        stream = self._client.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder without ever replacing one; raises ``FileExistsError`` if ``target`` is taken."""
         destination = self._path(target)

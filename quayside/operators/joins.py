@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.names import free_name
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -20,8 +22,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     aggregate is already partitioned by its key, gets no shuffle, and so leaves the hot key in one task. Joining
     on the key's hash as well gives it one. Spark still broadcasts the lookup if it measures it to be small.
     """
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    key_hash = free_name("_key_hash", rows.columns + lookup.columns)
+    left, right = (side.withColumn(key_hash, F.xxhash64(*keys)) for side in (rows, lookup))
+    return left.join(right, [*keys, key_hash], how).drop(key_hash)
 
 
 def join_salted(

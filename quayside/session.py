@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import math
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -16,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayside.filesystem import FileSystem
+
 T = TypeVar("T")
 
 DEFAULT_SETTINGS = {
@@ -34,6 +39,8 @@ DEFAULT_SETTINGS = {
 MIN_TASK_BYTES = 2 << 20
 MAX_TASK_BYTES = 256 << 20
 
+_SHIPPED_LIBRARY = "quayside-modules.zip"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults, overridden by ``settings``."""
@@ -71,6 +78,20 @@ def unique_token() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library without having it installed. It is sent only once."""
+    if any(file.endswith(_SHIPPED_LIBRARY) for file in spark.sparkContext.listFiles):
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{shared_folder(spark)}/{unique_token()}/{_SHIPPED_LIBRARY}"
+    store = FileSystem(spark, path)
+    store.write(path, content.getvalue())
+    spark.sparkContext.addPyFile(store.qualified(path))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared folder and cut their lineage, so that executor loss costs nothing."""
     shared_folder(rows.sparkSession)
