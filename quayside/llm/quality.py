@@ -39,10 +39,10 @@ class TrainingSettings:
     hash_bits: int = 18
     max_labels: int = 40_000
     labels_per_shard: int = 5_000
-    epochs: int = 4
-    alpha: float = 2.0
-    beta: float = 0.1
-    l1: float = 0.02
+    epochs: int = 6
+    alpha: float = 4.0
+    beta: float = 0.3
+    l1: float = 0.5
     l2: float = 0.001
 
 
