@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import ngram_keys, pieces, scramble
+from quayside.llm.batches import ngram_keys, pieces
 from quayside.llm.expressions import find_all
 from quayside.session import checkpoint, ship_library
 
