@@ -13,9 +13,6 @@ from quayside.jobs.table_load import FeedRules
 from quayside.session import build_session
 from quayside.tables import Lakehouse, Table
 
-# A lakehouse must outlive the command, so its tables are kept in the metastore and not in Spark's in-memory catalog.
-_LASTING_CATALOG = {"spark.sql.catalogImplementation": "hive"}
-
 
 def add_command(
     commands: Action, name: str, handler: Callable[[Namespace], bool | None], *shared: Callable[[ArgumentParser], None]
@@ -46,12 +43,15 @@ def takes_rules(parser: ArgumentParser) -> None:
     parser.add_argument("--rules", type=_rules_file, default={}, help="a TOML file with a section per dataset")
 
 
-def session(settings: dict[str, str] | None = None) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(settings)
+def session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
 
 
 def lakehouse_of(args: Namespace) -> Lakehouse:
-    return Lakehouse(session(_LASTING_CATALOG), args.lakehouse, args.prefix)
+    """The lakehouse with all its tables in the catalog, whether or not that catalog outlives a command."""
+    lakehouse = Lakehouse(session(), args.lakehouse, args.prefix)
+    lakehouse.restore()
+    return lakehouse
 
 
 def table_of(args: Namespace) -> Table:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from argparse import Action, Namespace
 
 from quayside.cli.arguments import add_command, positive, table_of, takes_table
-from quayside.jobs import maintenance, serving
+from quayside.jobs import maintenance
 from quayside.jobs.rewrites import erase_rows
 from quayside.jobs.table_load import partition_counts, preview
 from quayside.sources.lines import non_blank_lines
 from quayside.tables.load_log import read_log
+from quayside.tables.serving import serve
 
 
 def add_commands(commands: Action) -> None:
@@ -42,15 +43,15 @@ def _count(args: Namespace) -> None:
 
 
 def _history(args: Namespace) -> None:
-    """List the table's loads and the columns that they added."""
+    """List the table's loads and the columns that they added or narrowed."""
     entries = read_log(table_of(args)).orderBy("logged_at")
-    for entry in entries.select("logged_at", "operation", "ingested_date", "source", "added").collect():
+    for entry in entries.select("logged_at", "operation", "ingested_date", "source", "added", "narrowed").collect():
         print(*entry, sep="\t")
 
 
 def _serve(args: Namespace) -> None:
-    """Show the table's present state in its view."""
-    serving.serve(table_of(args))
+    """Give the table a view that follows each of its changes in one step."""
+    serve(table_of(args))
 
 
 def _undo(args: Namespace) -> None:

@@ -1,11 +1,13 @@
 """Folder-level operations through Spark's own file system client, with its schemes and credentials.
 
-Only names and sizes go this way. Data is read and written by tasks.
+Only names, sizes and small notes go this way. Data is read and written by tasks.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -67,6 +69,12 @@ class FileSystem:
         finally:
             stream.close()
 
+    def scratch(self, parent: str) -> tuple[str, Callable[[], None]]:
+        """Create a folder under a new name; returns it and a function that removes it. Nothing else is ever removed."""
+        path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self.create_folder(path)
+        return path, lambda: self._client.delete(self._path(path), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder without ever replacing one; raises ``FileExistsError`` if ``target`` is taken."""
         destination = self._path(target)

@@ -1,5 +1,7 @@
 """Strict JSON parsing, and access to values by their JSON kind."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
@@ -17,13 +19,9 @@ _VARIANT_TYPES = {
     DoubleType(): ("BIGINT", "DECIMAL", "DOUBLE"),
 }
 
-
-def _enveloped(text: Column) -> Column:
-    """Spark's parsers stop after the first value and so lose the rest of ``{...}{...}`` in silence.
-
-    Inside an envelope they must read on, and anything after the value becomes a syntax error.
-    """
-    return F.concat(F.lit('{"envelope":[{"value":'), text, F.lit("}]}"))
+# Spark's parsers stop after the first value and so lose the rest of ``{...}{...}`` in silence. So a text is parsed as
+# the first element of a list whose second element must turn out to be this seal, which no text can know.
+_SEAL = f"seal{secrets.token_hex(8)}"
 
 
 def is_flat_object(text: Column) -> Column:
@@ -34,8 +32,12 @@ def is_flat_object(text: Column) -> Column:
 
 def parse_value(text: Column, shape: str = "variant") -> Column:
     """The one JSON value that ``text`` consists of, as ``shape``; null if it is broken or has another shape."""
-    unwrapped = F.try_variant_get(F.try_parse_json(_enveloped(text)), "$.envelope[0].value", shape)
-    return F.when(is_flat_object(text), F.try_parse_json(text).try_cast(shape)).otherwise(unwrapped)
+    def unsealed(pair: Column) -> Column:
+        return F.when(F.try_variant_get(pair, "$[1]", "string") == _SEAL, F.try_variant_get(pair, "$[0]", shape))
+
+    # The lambda binds the parse result, so that both uses share one parse.
+    checked = F.transform(F.array(F.try_parse_json(_sealed(text))), unsealed)[0]
+    return F.when(is_flat_object(text), F.try_parse_json(text).try_cast(shape)).otherwise(checked)
 
 
 def parse_object(text: Column) -> Column:
@@ -48,21 +50,23 @@ def parse_record(text: Column, schema: StructType) -> Column:
 
     Any value fits a string field, which then holds its JSON text.
     """
-    envelope = StructType().add("envelope", ArrayType(StructType().add("value", schema))).add("error", StringType())
-    parsed = F.array(F.from_json(_enveloped(text), envelope, STANDARD_JSON | {"columnNameOfCorruptRecord": "error"}))
-    # The lambda binds the parse result, so that both uses share one parse.
-    return F.transform(parsed, lambda it: F.when(it["error"].isNull(), F.get(it["envelope"], 0)["value"]))[0]
+    # One level down, the record's own names cannot clash with that of the parser's error column.
+    envelope = StructType().add("list", ArrayType(StructType().add("value", schema))).add("error", StringType())
+    enveloped = F.concat(F.lit('{"list":[{"value":'), text, F.lit("}]}"))
+    parsed = F.array(F.from_json(enveloped, envelope, STANDARD_JSON | {"columnNameOfCorruptRecord": "error"}))
+    record = F.transform(parsed, lambda it: F.when(it["error"].isNull(), F.get(it["list"], 0)["value"]))[0]
+    return F.when(_is_one_object(text), record)
 
 
 def is_misread(line: Column) -> Column:
     """Whether Spark's JSON file reader would neither take a line as one object nor report it as corrupt.
 
-    It reads ``{...}{...}`` as the first object, a list as its elements, and white space as nothing. No value is
-    built here.
+    It reads ``{...}{...}`` as the first object, a list as its elements and white space as nothing, and it guesses an
+    encoding from a byte order mark or a NUL. No value is built here.
     """
-    one_value = is_flat_object(line) | F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))).eqNullSafe(1)
-    refused = F.get_json_object(line, "$").isNull() & line.rlike(r"\S")
-    return ~(F.is_valid_utf8(line) & ((line.startswith("{") & one_value) | refused))
+    hints_at_encoding = line.startswith("\N{ZERO WIDTH NO-BREAK SPACE}") | line.contains("\0")
+    refused = F.get_json_object(line, "$").isNull() & line.rlike(r"\S") & ~hints_at_encoding
+    return ~(F.is_valid_utf8(line) & (_is_one_object(line) | refused))
 
 
 def is_filled(value: Column) -> Column:
@@ -83,3 +87,13 @@ def fits(value: Column, data_type: DataType) -> Column:
 def scalar(value: Column, data_type: DataType) -> Column:
     """A variant as string, boolean, bigint or double; null if it is of another kind."""
     return F.when(fits(value, data_type), value.try_cast(data_type))
+
+
+def _sealed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))
+
+
+def _is_one_object(text: Column) -> Column:
+    """Whether the text opens an object and nothing trails that. What is inside may still be broken."""
+    ends_with_it = F.get_json_object(_sealed(text), "$[1]").eqNullSafe(_SEAL)
+    return is_flat_object(text) | (F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & ends_with_it)

@@ -22,6 +22,18 @@ def fingerprint(name: str) -> str:
     return hashlib.sha256(name.encode()).hexdigest()[:8]
 
 
+def case_proof_name(name: str) -> str:
+    """A column name for ``name`` that no other name gets, even where case is ignored. Lower-case names stay."""
+    is_plain = name and name == name.upper().lower() and original_name(name) == name
+    return name if is_plain else f"{name}_{fingerprint(name)}"
+
+
+def original_name(stored: str) -> str:
+    """The reverse of :func:`case_proof_name`."""
+    name, _, suffix = stored.rpartition("_")
+    return name if suffix == fingerprint(name) else stored
+
+
 def free_name(wanted: str, taken: Collection[str]) -> str:
     """``wanted``, numbered if the catalog, which ignores case, could not tell it from a taken name."""
     lowered = {name.lower() for name in taken}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quayside.jobs import audience, events, orders, products, reviews
 from quayside.session import JobPool
 from quayside.sources.feeds import read_raw_feed
-from quayside.tables import Lakehouse
+from quayside.tables import Lakehouse, Table, partition_values
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +22,7 @@ PARALLEL_STEPS = 3
 
 @dataclass(frozen=True)
 class RawFeeds:
-    """The raw tables as feeds, and the intervals that are new in them."""
+    """The raw tables as feeds, and the intervals that are new or redelivered in them."""
 
     events: DataFrame
     snapshots: DataFrame
@@ -34,15 +34,28 @@ class RawFeeds:
         return feed.where(F.col("data_interval").isin(*self.intervals))
 
 
+def _refresh_events(lakehouse: Lakehouse, raw: RawFeeds) -> None:
+    events.refresh_clean_events(lakehouse, raw.events, raw.intervals)
+    events.refresh_daily_actions(lakehouse, raw.intervals)
+
+
+def _merge(lakehouse: Lakehouse, raw: RawFeeds, name: str, merge: Callable[..., Table], feed: DataFrame) -> None:
+    """A merged table no longer has the rows that a withdrawn one superseded, so a past interval rebuilds it."""
+    merged = [day for it in lakehouse.transactions(name).partitions() for day in partition_values(it).values()]
+    anew = any(str(interval) <= max(merged, default="") for interval in raw.intervals)
+    merge(lakehouse, feed if anew else raw.new(feed), anew=anew)
+
+
 STEPS: dict[str, Callable[[Lakehouse, RawFeeds], object]] = {
     # These rewrite only what the new intervals touch.
-    "events": lambda lakehouse, raw: events.refresh_clean_events(lakehouse, raw.events, raw.intervals),
+    "events": _refresh_events,
     "daily_activity": lambda lakehouse, raw: events.refresh_daily_activity(
         events.daily_activity_table(lakehouse), raw.events, raw.intervals
     ),
     "user_sketches": lambda lakehouse, raw: audience.store_user_sketches(lakehouse, raw.new(raw.events)),
-    "products": lambda lakehouse, raw: products.merge_snapshots(lakehouse, raw.new(raw.snapshots)),
-    "reviews": lambda lakehouse, raw: reviews.merge_reviews(lakehouse, raw.new(raw.reviews)),
+    # These do so for intervals that are later than all they have seen.
+    "products": lambda lakehouse, raw: _merge(lakehouse, raw, "products", products.merge_snapshots, raw.snapshots),
+    "reviews": lambda lakehouse, raw: _merge(lakehouse, raw, "reviews", reviews.merge_reviews, raw.reviews),
     # These are built anew from all intervals.
     "orders": lambda lakehouse, raw: orders.build_order_tables(lakehouse, raw.orders),
     "product_history": lambda lakehouse, raw: products.build_product_history(lakehouse, raw.snapshots),
@@ -52,11 +65,12 @@ STEPS: dict[str, Callable[[Lakehouse, RawFeeds], object]] = {
 
 
 def curate(lakehouse: Lakehouse, intervals: Sequence[date], steps: Iterable[str] = STEPS) -> None:
-    """Run ``steps``, by default all, for intervals that were loaded or that got more rows.
+    """Run ``steps``, by default all, for intervals that were loaded for the first time or again.
 
     Each step is named after the table that it keeps and can be repeated. The first failure is raised once all steps
-    have ended. Rows that a redelivery withdrew are not taken back out of the merged tables.
+    have ended. Afterwards each table equals a fresh build, also where a redelivery has withdrawn rows.
     """
+    lakehouse.restore()
     datasets = ("dataset_a", "dataset_b", "dataset_c", "dataset_d")
     raw = RawFeeds(*(read_raw_feed(lakehouse, dataset) for dataset in datasets), intervals)
     with JobPool(lakehouse.spark, PARALLEL_STEPS) as pool:

@@ -38,7 +38,7 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 
 def typed_events(events: DataFrame) -> DataFrame:
-    """Each usable event once, typed and tidied, with the interval that first brought it and its number of copies."""
+    """Each usable event once, typed and tidied, with its number of copies and their first and last interval."""
     return (
         _with_reason(events)
         .where(F.col("reason").isNull())
@@ -49,7 +49,11 @@ def typed_events(events: DataFrame) -> DataFrame:
             non_empty("session_id").alias("session_id"),
             tidy_word("device").alias("device"),
         )
-        .agg(F.min("data_interval").alias("first_interval"), F.count("*").alias("copies"))
+        .agg(
+            F.min("data_interval").alias("first_interval"),
+            F.max("data_interval").alias("last_interval"),
+            F.count("*").alias("copies"),
+        )
         .withColumn("event_date", utc_date("event_time"))
     )
 
@@ -70,24 +74,52 @@ def build_clean_events(lakehouse: Lakehouse, events: DataFrame) -> Table:
     return table
 
 
-def refresh_clean_events(lakehouse: Lakehouse, events: DataFrame, new_intervals: Sequence[date]) -> list[str]:
-    """Bring both tables of :func:`build_clean_events` up to date with new intervals; returns the days rewritten."""
+def refresh_clean_events(lakehouse: Lakehouse, events: DataFrame, intervals: Sequence[date]) -> list[str]:
+    """Bring both tables of :func:`build_clean_events` up to date with new or redelivered intervals.
+
+    Returns the days that were rewritten. The tables then equal a fresh build from ``events``.
+    """
     table, rejects = _clean_tables(lakehouse)
-    rejected = unusable_events(events.where(F.col("data_interval").isin(*new_intervals)))
-    rejects.publish(rejects.stage(rejected, rebalance=True), clearing={"data_interval": new_intervals})
-    return _refresh_touched_days(table, events, new_intervals, typed_events)
+    rejected = unusable_events(events.where(F.col("data_interval").isin(*intervals)))
+    rejects.publish(rejects.stage(rejected, rebalance=True), clearing={"data_interval": intervals})
+    first, last = F.col("first_interval"), F.col("last_interval")
+    in_between = (F.col("copies") > 2) & (first < max(intervals, default=None)) & (last > min(intervals, default=None))
+    drew_on = first.isin(*intervals) | last.isin(*intervals) | in_between
+    return _refresh_touched_days(table, events, intervals, typed_events, drew_on)
+
+
+def daily_actions(clean: DataFrame) -> DataFrame:
+    """Clean events and their users per day and action, with the intervals that first brought those events."""
+    return clean.groupBy("event_date", "action").agg(*_daily_measures())
+
+
+def build_daily_actions(lakehouse: Lakehouse) -> Table:
+    """Store the :func:`daily_actions` of the table of clean events."""
+    table = lakehouse.analytics("daily_actions", "event_date")
+    table.overwrite(daily_actions(_clean_tables(lakehouse)[0].read()), rebalance=True)
+    return table
+
+
+def refresh_daily_actions(lakehouse: Lakehouse, intervals: Sequence[date]) -> list[str]:
+    """After :func:`refresh_clean_events`, count the days again that have or had events from these intervals."""
+    table, clean = lakehouse.analytics("daily_actions", "event_date"), _clean_tables(lakehouse)[0].read()
+    brought = clean.where(F.col("first_interval").isin(*intervals)).select("event_date")
+    day = F.col("event_date").cast("string")
+    days = sorted(row[0] for row in _touched_days(table, brought, _first_came_in(intervals)).select(day).collect())
+    _replace_days(table, daily_actions(clean), days)
+    return days
 
 
 def daily_activity(events: DataFrame) -> DataFrame:
-    """Distinct events and users per day of event time, action and device."""
+    """Distinct events and users per day of event time, action and device, and the intervals that first brought them."""
     return (
-        distinct_events(events)
+        timed_events(events.groupBy(*EVENT_FIELDS).agg(F.min("data_interval").alias("first_interval")))
         .groupBy(
             utc_date("event_time").alias("event_date"),
             word_or_unknown("action").alias("action"),
             word_or_unknown("device").alias("device"),
         )
-        .agg(F.count("*").alias("event_count"), F.count_distinct("user_id").alias("user_count"))
+        .agg(*_daily_measures())
     )
 
 
@@ -102,9 +134,9 @@ def build_daily_activity(lakehouse: Lakehouse, events: DataFrame) -> Table:
     return table
 
 
-def refresh_daily_activity(table: Table, events: DataFrame, new_intervals: Sequence[date]) -> list[str]:
-    """Count the days on which the new intervals' events happened again, and only those; returns the days."""
-    return _refresh_touched_days(table, events, new_intervals, daily_activity)
+def refresh_daily_activity(table: Table, events: DataFrame, intervals: Sequence[date]) -> list[str]:
+    """Count the days again that new or redelivered intervals have or had events for, and only those; returns them."""
+    return _refresh_touched_days(table, events, intervals, daily_activity, _first_came_in(intervals))
 
 
 def infer_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -147,29 +179,53 @@ def _clean_tables(lakehouse: Lakehouse) -> tuple[Table, Table]:
     return lakehouse.transactions("events", "event_date"), lakehouse.transactions("events_rejected", "data_interval")
 
 
+def _daily_measures() -> list[Column]:
+    return [
+        F.count("*").alias("event_count"),
+        F.count_distinct("user_id").alias("user_count"),
+        F.sort_array(F.collect_set("first_interval")).alias("first_intervals"),
+    ]
+
+
+def _first_came_in(intervals: Sequence[date]) -> Column:
+    """Whether a daily count can lose by a redelivery. Withdrawing a later copy of an event changes no count."""
+    return F.exists("first_intervals", lambda it: it.isin(*intervals))
+
+
+def _touched_days(table: Table, brought: DataFrame, drew_on: Column) -> DataFrame:
+    """The ``event_date`` values that are ``brought`` now, and those of the stored rows that meet ``drew_on``."""
+    table.recover()
+    return (brought.union(table.read().where(drew_on).select("event_date")) if table.exists() else brought).distinct()
+
+
+def _replace_days(table: Table, rows: DataFrame, days: Sequence[str]) -> None:
+    """Make these days of the table what ``rows`` has for them, which may be nothing."""
+    staged = table.stage(rows.where(F.col("event_date").cast("string").isin(days)), rebalance=True)
+    table.publish(staged, clearing={"event_date": days})
+
+
 def _refresh_touched_days(
-    table: Table, events: DataFrame, new_intervals: Sequence[date], compute: Callable[[DataFrame], DataFrame]
+    table: Table,
+    events: DataFrame,
+    intervals: Sequence[date],
+    compute: Callable[[DataFrame], DataFrame],
+    drew_on: Column,
 ) -> list[str]:
-    """Replace the ``event_date`` partitions that the new intervals have events for.
+    """Replace the ``event_date`` partitions that the intervals have events for, or whose rows ``drew_on`` them.
 
     A new row may repeat an old one, so a touched day is computed again from all its ``events``. An offset moves
     a time by less than a day, so these are among the rows whose text starts with that date or one next to it.
     That is tested before anything is parsed or shuffled, and its range lets the scan skip old files.
     """
-    day = F.col("day")
+    new = timed_events(events.where(F.col("data_interval").isin(*intervals)))
     touched = (
-        timed_events(events.where(F.col("data_interval").isin(*new_intervals)))
-        .select(utc_date("event_time").alias("day"))
-        .distinct()
-        .select([F.date_add(day, shift).cast("string") for shift in (0, -1, 1)])
+        _touched_days(table, new.select(utc_date("event_time").alias("event_date")), drew_on)
+        .select([F.date_add("event_date", shift).cast("string") for shift in (0, -1, 1)])
         .collect()
     )
-    if not touched:
-        return []
     days = sorted(row[0] for row in touched)
-    written_as = sorted({text for row in touched for text in row})
+    written_as = sorted({text for row in touched for text in row}) or [""]
     timestamp = F.col("timestamp")
     nearby = timestamp.between(written_as[0], f"{written_as[-1]}T24") & F.substring(timestamp, 1, 10).isin(written_as)
-    rows = compute(events.where(nearby)).where(F.col("event_date").cast("string").isin(days))
-    table.overwrite_partitions(rows, rebalance=True)
+    _replace_days(table, compute(events.where(nearby)), days)
     return days

@@ -6,7 +6,7 @@ Each handles any number of intervals in one job and replaces exactly those for w
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,14 +15,18 @@ from pyspark.sql.types import StringType, StructType
 
 from quayside.errors import CountMismatch
 from quayside.functions.json_text import fits, is_filled, scalar
+from quayside.functions.names import column
 from quayside.jobs.table_load import partition_counts
 from quayside.operators.inference import CORRUPT_RECORD
-from quayside.session import side_by_side
+from quayside.session import checkpoint, side_by_side
 from quayside.sources.records import json_records, text_lines
-from quayside.tables import INGESTED_DATE, Table
+from quayside.tables import INGESTED_DATE, Content, Table
 
 log = logging.getLogger(__name__)
 
+# A table, and its columns by name.
+_Target = tuple[Table, Mapping[str, Column]]
+
 
 @dataclass(frozen=True, order=True)
 class Audit:
@@ -78,15 +82,15 @@ def load_with_quarantine(
         .select("*", texts)
         .withColumn("reason", F.when(parsed.isNull(), "corrupt").otherwise(defect))
     )
-    others = F.to_json(F.map_filter(parsed, lambda name, _: ~name.isin(*fields))).alias("other_fields")
-    origin = ["source_key", "line_no", INGESTED_DATE]
-    good = records.where(F.col("reason").isNull()).select(*fields, others, *origin)
-    bad = records.where(F.col("reason").isNotNull()).select(*origin, F.col("line").alias("raw_line"), "reason")
+    others = F.to_json(F.map_filter(parsed, lambda name, _: ~name.isin(*fields)))
+    origin = {name: F.col(name) for name in ("source_key", "line_no", INGESTED_DATE)}
+    good = {name: column(name) for name in fields} | {"other_fields": others} | origin
+    bad = origin | {"raw_line": F.col("line"), "reason": F.col("reason")}
 
-    loaded, held, landed = side_by_side(
+    # The lines are counted by a scan of their own, which parses nothing and so cannot share the write's faults.
+    (loaded, held), landed = side_by_side(
         table.spark,
-        lambda: table.stage(good),
-        lambda: quarantine.stage(bad),
+        lambda: _stage_split(records, F.col("reason").isNull(), (table, good), (quarantine, bad)),
         lambda: dict(partition_counts(text_lines(files)).collect()),
     )
     written = table.read_staged(loaded).select(INGESTED_DATE).union(quarantine.read_staged(held).select(INGESTED_DATE))
@@ -132,7 +136,7 @@ def diff_redelivery(stored: DataFrame, files: DataFrame, columns: Sequence[str])
         value, data_type = F.col("fields")[name], stored.schema[name].dataType
         return (value.cast("string") if data_type == StringType() else scalar(value, data_type)).alias(name)
 
-    landed = (
+    landed = checkpoint(
         json_records(files)
         .where(F.col("fields").isNotNull())
         .select(F.col("data_interval").alias(INGESTED_DATE), *map(landed_value, columns), F.lit(True).alias("landed"))
@@ -145,3 +149,21 @@ def diff_redelivery(stored: DataFrame, files: DataFrame, columns: Sequence[str])
         .agg(F.count_if(~F.col("landed")).alias("stored_count"), F.count_if("landed").alias("landed_count"))
         .where(F.col("stored_count") != F.col("landed_count"))
     )
+
+
+def _stage_split(rows: DataFrame, is_first: Column, first: _Target, second: _Target) -> list[Content]:
+    """Stage each row for one of two raw tables, in a single write. The other table's columns are null in the files."""
+    table, values = first[0], {"_side": F.when(is_first, 0).otherwise(1)}
+    for name in {**first[1], **second[1]}:
+        values[name] = F.when(is_first, first[1].get(name)).otherwise(second[1].get(name))
+    both = rows.select([value.alias(name) for name, value in values.items()])
+    written = f"{table.new_folder('split')}/sides"
+    both.write.partitionBy("_side", INGESTED_DATE).parquet(written, compression="snappy")
+
+    staged = []
+    for side, (target, columns) in enumerate((first, second)):
+        folder = target.new_folder()
+        if table.files.exists(f"{written}/_side={side}"):
+            table.files.move(f"{written}/_side={side}", folder)
+        staged.append(target.content_of(folder, both.select(*map(column, columns)).schema))
+    return staged

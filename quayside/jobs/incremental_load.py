@@ -28,6 +28,7 @@ def append_new_files(lakehouse: Lakehouse, dataset: str, files: DataFrame, field
     """
     table = lakehouse.raw(dataset, LOAD_NO)
     ledger = lakehouse.table("raw", f"{dataset}_loaded_files", LOAD_NO)
+    ledger.recover()
     last_load = int(ledger.bookmarks().get("last_load", 0))
     load_no = F.lit(last_load + 1).alias(LOAD_NO)
 

@@ -8,6 +8,7 @@ from collections.abc import Collection
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
+from itertools import batched
 from operator import and_
 
 from pyspark.sql import functions as F
@@ -17,10 +18,11 @@ from quayside.errors import TableConflict
 from quayside.filesystem import FolderSize, literal_path
 from quayside.functions.keys import scanned_key
 from quayside.functions.names import column
-from quayside.jobs.serving import served_copies
 from quayside.session import JobPool
 from quayside.tables import INGESTED_DATE, Content, Table, partition_values
-from quayside.tables.load_log import UNDO, LogEntry, append_to_log, loads_in_effect
+from quayside.tables.appends import pending_folders
+from quayside.tables.load_log import UNDO, LogEntry, append_to_log, is_erased_since, loads_in_effect
+from quayside.tables.serving import served_copies
 
 log = logging.getLogger(__name__)
 
@@ -28,19 +30,25 @@ TARGET_FILE_BYTES = 128 << 20
 
 _COMPACTED = "compacted"
 
+# The partitions whose files are listed together.
+_PARTITIONS_AT_ONCE = 64
+
 
 def undo_last_load(table: Table) -> LogEntry:
     """Bring back the partition and the columns from before the latest load; returns that load's log entry.
 
     No data is read or copied: the partition is pointed at its earlier folder. Called again, it undoes the load
-    before that one.
+    before that one. Rows that were replaced before an erasure are never brought back.
     """
+    table.check_ownership()
     loads = _latest_loads(table, 1)
     if not loads:
         raise TableConflict(f"{table.name} has no load to undo")
     (load,) = loads
     if load.columns_before is None:
         raise TableConflict(f"The last load created {table.name}, so there is no earlier state")
+    if load.replaced_folder and is_erased_since(table, load):
+        raise TableConflict(f"Undoing the load of {load.ingested_date} could bring back rows that were erased since")
 
     current = table.content()
     before, after = StructType.fromDDL(load.columns_before), StructType.fromDDL(load.columns_after)
@@ -64,16 +72,15 @@ def undo_last_load(table: Table) -> LogEntry:
 
 def partition_sizes(table: Table, partitions: Collection[str] | None = None) -> dict[str, FolderSize]:
     """The data files and bytes of these partitions; by default, of all. Only the files' sizes are looked at."""
-    folders = table.folders(partitions)
-    if not folders:
-        return {}
-    depth = len(table.partition_by)
-    sizes = (
-        table.spark.read.load([literal_path(folder) for folder in folders.values()], "binaryFile")
-        .groupBy(F.substring_index(scanned_key(depth + 1), "/", depth))
-        .agg(F.count("*"), F.sum("length"))
-    )
-    return {partition: FolderSize(files, size) for partition, files, size in sizes.collect()}
+    depth, sizes = len(table.partition_by), {}
+    for folders in batched(table.folders(partitions).values(), _PARTITIONS_AT_ONCE):
+        listed = (
+            table.spark.read.load([literal_path(folder) for folder in folders], "binaryFile")
+            .groupBy(F.substring_index(scanned_key(depth + 1), "/", depth))
+            .agg(F.count("*"), F.sum("length"))
+        )
+        sizes |= {partition: FolderSize(files, size) for partition, files, size in listed.collect()}
+    return sizes
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, *, workers: int = 8) -> list[str]:
@@ -92,6 +99,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, *, workers: int
     def is_fragmented(size: FolderSize) -> bool:
         return size.files > 1 and size.bytes / size.files < target_bytes / 2
 
+    table.check_ownership()
     compacted: set[str] = set()
     sizes = partition_sizes(table)
     while fragmented := {partition: size for partition, size in sizes.items() if is_fragmented(size)}:
@@ -112,6 +120,7 @@ def expired_folders(table: Table, undoable_loads: int = 0) -> list[str]:
     library never deletes data. Hand this list to the store's own cleanup, at a time when no load is running.
     """
     needed = {folder for entry in [table, *served_copies(table)] for folder in entry.folders().values()}
+    needed.update(pending_folders(table))
     needed.update(load.replaced_folder for load in _latest_loads(table, undoable_loads))
     return [folder for folder in table.written_folders() if folder not in needed]
 

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter, defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from operator import or_
@@ -25,8 +24,8 @@ from pyspark.sql.types import (
 
 from quayside.functions.json_text import OBJECT, fits, is_filled, parse_value, scalar
 from quayside.jobs.table_load import Delivery, LoadReport, load_deliveries
-from quayside.operators.inference import CORRUPT_RECORD, collect_fields
-from quayside.operators.json_paths import path_census
+from quayside.operators.inference import CORRUPT_RECORD
+from quayside.operators.json_paths import path_steps, schema_census
 from quayside.sources.landing import UPLOADS, in_interval
 from quayside.sources.readers import Batch
 from quayside.sources.records import text_lines
@@ -47,20 +46,31 @@ class Shape:
 
     kinds: Counter[str] = field(default_factory=Counter)
     below: dict[str | None, Shape] = field(default_factory=lambda: defaultdict(Shape))
+    # The kinds that decide a new field's type, if not the batch's own.
+    votes: Counter[str] | None = None
 
     def at(self, path: tuple[str | None, ...]) -> Shape:
         return reduce(lambda outer, step: outer.below[step], path, self)
 
 
-def load_nested(table: Table, files: DataFrame, nested: Collection[str], *, area: str = UPLOADS) -> list[LoadReport]:
+def load_nested(
+    table: Table,
+    files: DataFrame,
+    nested: Collection[str],
+    *,
+    hints: Mapping[tuple[str | None, ...], str] | None = None,
+    area: str = UPLOADS,
+) -> list[LoadReport]:
     """Load each interval of ``files`` as its partition, keeping the fields named in ``nested`` as structs and lists.
 
-    A new field, at any depth, gets the type of its commonest kind of value and keeps it. A value of another kind
-    reads as null and spoils nothing else; its record's line is rescued. All other top-level fields are stored as
-    text, so that free-form objects don't make the schema grow without end.
+    A new field, at any depth, gets the type of its commonest kind of value in the first batch that has one, and keeps
+    it. ``hints`` overrule that with a kind per path, such as ``{("errors", None, "code"): "integer"}``. A value of
+    another kind reads as null and spoils nothing else; its record's line is kept in ``_rescued_record``. All other
+    top-level fields are stored as text and not looked into, so free-form objects don't make the schema grow.
     """
+    table.recover()
     schema, deliveries = table.schema(), []
-    for interval, shape in sorted(_shapes_by_interval(files).items()):
+    for interval, shape in sorted(_shapes_by_interval(files, nested, hints or {}).items()):
         for name in {*shape.below, CORRUPT_RECORD, RESCUED_RECORD}.difference(nested):
             shape.below[name] = Shape(Counter(string=1))
         schema = _grown(shape, schema)
@@ -69,24 +79,28 @@ def load_nested(table: Table, files: DataFrame, nested: Collection[str], *, area
     return load_deliveries(table, deliveries)
 
 
-def _shapes_by_interval(files: DataFrame) -> dict[str, Shape]:
-    """Kinds are counted over all batches, so that a stray value or an empty list in the first doesn't fix a type."""
+def _shapes_by_interval(files: DataFrame, nested: Collection[str], hints: Mapping[tuple, str]) -> dict[str, Shape]:
+    """What is collected is the batches' schemas, with a row for each kind of value that a field has."""
     shapes: dict[str, Shape] = defaultdict(Shape)
-    kinds_at: dict[tuple, Counter[str]] = defaultdict(Counter)
-    for row in collect_fields(path_census(text_lines(files), "data_interval", for_schema=True)):
-        path = tuple(json.loads(row.field_path))
+    first_kinds: dict[tuple, Counter[str]] = {}
+    lists = []
+    for row in sorted(schema_census(text_lines(files), "data_interval", nested).collect()):
+        path = path_steps(row.field_path)
         shape = shapes[row.data_interval].at(path)
         if row.kind != "null":
-            shape.kinds = kinds_at[path]
             shape.kinds[row.kind] += row.value_count
+            shape.votes = first_kinds.setdefault(path, Counter([hints[path]]) if path in hints else shape.kinds)
         if row.kind == "array":
-            shape.below[None].kinds = kinds_at[*path, None]
+            lists.append((shape, path))
+    # A list needs a type for its elements before it has had any. Looking ahead for that changes no value.
+    for shape, path in lists:
+        shape.below[None].votes = first_kinds.get((*path, None))
     return shapes
 
 
 def _grown(shape: Shape, stored: DataType | None) -> DataType | None:
     """The stored type with the shape's new fields. None while only nulls have been seen."""
-    data_type = _commonest_type(shape.kinds) if stored is None else stored
+    data_type = _commonest_type(shape.votes or shape.kinds) if stored is None else stored
     if isinstance(data_type, StructType):
         known = {it.name: it.dataType for it in data_type}
         names = [*known, *sorted(name for name in shape.below if name is not None and name not in known)]

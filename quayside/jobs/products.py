@@ -30,13 +30,15 @@ def product_states(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def merge_snapshots(lakehouse: Lakehouse, snapshots: DataFrame) -> Table:
+def merge_snapshots(lakehouse: Lakehouse, snapshots: DataFrame, *, anew: bool = False) -> Table:
     """Upsert one or more snapshots into the table of current products. Order, grouping and repeats don't matter.
 
-    The table is partitioned by ``last_seen``, so products that left the catalog long ago are not rewritten.
+    The table is partitioned by ``last_seen``, so products that left the catalog long ago are not rewritten. With
+    ``anew``, what was merged before is forgotten.
     """
     table = lakehouse.transactions("products", "last_seen")
-    before = table.bookmarks().get("latest_snapshot")
+    table.recover()
+    before = None if anew else table.bookmarks().get("latest_snapshot")
     (newest,) = snapshots.agg(F.max("data_interval").cast("string")).first()
     latest = max(filter(None, [before, newest]), default=None)
 
@@ -53,7 +55,7 @@ def merge_snapshots(lakehouse: Lakehouse, snapshots: DataFrame) -> Table:
         "product_id", *ATTRIBUTES, day.alias("first_seen"), day.alias("last_seen")
     )
     # The products that were listed so far are rewritten in any case, because they may now be unlisted.
-    merge_into(table, listed, combine, moving_key="product_id", also=[before])
+    merge_into(table, listed, combine, moving_key="product_id", also=[before], anew=anew)
     if latest != before:
         table.set_bookmarks(latest_snapshot=latest)
     return table

@@ -28,10 +28,11 @@ def latest_versions(reviews: DataFrame) -> DataFrame:
     return latest.select("review_id", "product_id", "user_id", "rating", "reviewed_at", "data_interval")
 
 
-def merge_reviews(lakehouse: Lakehouse, reviews: DataFrame) -> Table:
+def merge_reviews(lakehouse: Lakehouse, reviews: DataFrame, *, anew: bool = False) -> Table:
     """Upsert one or more whole intervals into the table of current reviews; merging one again changes nothing.
 
-    Unusable rows go to ``reviews_rejected`` and leave the review as it was.
+    Unusable rows go to ``reviews_rejected`` and leave the review as it was. With ``anew``, what was merged before is
+    forgotten.
     """
     reason = (
         F.when(non_empty("review_id").isNull(), "no_review_id")
@@ -46,8 +47,8 @@ def merge_reviews(lakehouse: Lakehouse, reviews: DataFrame) -> Table:
     rejects = lakehouse.transactions("reviews_rejected", "data_interval")
     side_by_side(
         lakehouse.spark,
-        lambda: merge_into(table, usable, latest_versions, moving_key="review_id"),
-        lambda: rejects.overwrite_partitions(rejected, rebalance=True),
+        lambda: merge_into(table, usable, latest_versions, moving_key="review_id", anew=anew),
+        lambda: rejects.publish(rejects.stage(rejected, rebalance=True), clearing={} if anew else None),
     )
     return table
 

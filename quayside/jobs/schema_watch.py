@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 from quayside.functions.text import matches
 from quayside.functions.times import parse_instant
 from quayside.operators.discovery import FOLDER
-from quayside.operators.inference import CORRUPT_RECORD, collect_fields, field_census, type_label
+from quayside.operators.inference import CORRUPT_RECORD, field_census, type_label
+from quayside.operators.joins import measured_lookup
 from quayside.operators.json_paths import path_census
-from quayside.session import report_frame
 from quayside.sources.records import csv_cells, csv_files, text_lines
 from quayside.tables import INGESTED_DATE
 
@@ -115,15 +115,12 @@ def renamed_columns(files: DataFrame, *, min_overlap_percent: int = 10) -> DataF
     the second shuffles the values of the changed columns alone.
     """
     pair = ["table_name", "later_interval", "old_name", "new_name"]
-    sides = _changed_columns(files)
-    # Fetching the header changes checks their number, which makes them safe to broadcast.
-    sides = F.broadcast(report_frame(files.sparkSession, collect_fields(sides), sides.schema.toDDL()))
+    join_sides = measured_lookup(_changed_columns(files), [*FOLDER, "column_name"])
     in_old, in_new, shared = F.col("in_old"), F.col("in_new"), F.col("shared_values")
     filled = F.col("value").isNotNull()
     overlaps = (shared > 0) & (shared * 100 >= F.least("old_values", "new_values") * min_overlap_percent)
     return (
-        csv_cells(files)
-        .join(sides, [*FOLDER, "column_name"])
+        join_sides(csv_cells(files))
         .groupBy(*pair, "value")
         .agg(F.bool_or(filled & F.col("is_old")).alias("in_old"), F.bool_or(filled & ~F.col("is_old")).alias("in_new"))
         .groupBy(*pair)
@@ -146,7 +143,7 @@ def first_names(candidates: DataFrame) -> dict[str, dict[str, str]]:
     rivals = sum(F.count("*").over(Window.partitionBy(*batch, name)) - 1 for name in ("old_name", "new_name"))
     certain = candidates.where("likely_rename").withColumn("rivals", rivals).where(F.col("rivals") == 0)
     renames: dict[str, dict[str, str]] = defaultdict(dict)
-    for table, _, old, new in sorted(collect_fields(certain.select(*batch, "old_name", "new_name"))):
+    for table, _, old, new in sorted(certain.select(*batch, "old_name", "new_name").collect()):
         if (first := renames[table].get(old, old)) != new:
             renames[table][new] = first
     return dict(renames)

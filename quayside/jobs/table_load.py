@@ -2,7 +2,7 @@
 
 The table is created on first sight and grows by the batch's new columns afterwards. A load replaces its own
 partition only, so intervals can be run again and in any order. A batch that is empty, is rejected or fails while
-it is written changes nothing.
+it is written changes nothing. A table that an earlier process stored, or that another tool made, is found by name.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import groupby
@@ -110,15 +111,20 @@ def load_table(
 
     Raises ``BatchRejected`` for an unknown format, a missing folder and columns that the table cannot take.
     """
+    table.recover()
     batch = read_batch(table.spark, landing_path, source_format, schema=rules.schema, options=rules.options)
     if batch is None:
         return _skip(table, ingested_date)
-    batch = batch.renamed(rules.renames)
-    change = plan_load(table.schema(), batch)
-    if change.narrowed and rules.widen_numbers:
-        widen_numbers(table, batch.schema)
+    try:
+        batch = batch.renamed(rules.renames)
         change = plan_load(table.schema(), batch)
-    return publish_loads(table, [stage_load(table, batch, ingested_date, change, source or landing_path)])[0]
+        if change.narrowed and rules.widen_numbers:
+            widen_numbers(table, batch.schema)
+            change = plan_load(table.schema(), batch)
+        staged = stage_load(table, batch, ingested_date, change, source or landing_path)
+    finally:
+        batch.release()
+    return publish_loads(table, [staged])[0]
 
 
 def load_intervals(
@@ -140,6 +146,7 @@ def load_deliveries(table: Table, deliveries: Sequence[Delivery], workers: int =
     inspected and written side by side. A batch that is at fault is reported and stops no other. Any other failure
     is raised, after the batches before it have been published.
     """
+    table.recover()
     reports: list[LoadReport] = []
     while group := deliveries[len(reports) : len(reports) + workers]:
         settled, failure = _stage_group(table, group)
@@ -158,12 +165,13 @@ def _stage_group(
 ) -> tuple[list[StagedLoad | LoadReport], BaseException | None]:
     """Each delivery staged, or its report if there is nothing to write, up to the first write that failed."""
     started: list[Future[StagedLoad] | LoadReport] = []
-    with JobPool(table.spark, len(deliveries)) as pool:
+    with ExitStack() as opened, JobPool(table.spark, len(deliveries)) as pool:
         openings = [pool.submit(delivery.open) for delivery in deliveries]
         schema = table.schema()
         for delivery, opening in zip(deliveries, openings, strict=True):
             try:
                 if batch := opening.result():
+                    opened.callback(batch.release)
                     change = plan_load(schema, batch)
                     schema = change.schema
                     write = partial(stage_load, table, batch, delivery.ingested_date, change, delivery.source)
@@ -196,6 +204,8 @@ def stage_load(
     """Write a batch, stamped and with typed nulls for what it lacks. Only a batch of small files is shuffled."""
     if not ingested_date:
         raise ValueError("ingested_date must not be empty")
+    if table.partition_by != [INGESTED_DATE]:
+        raise TableConflict(f"{table.name} is not partitioned by {INGESTED_DATE} alone")
     rows = batch.rows(change.schema)
     if batch.scattered:
         rows = rows.hint("rebalance")
@@ -248,6 +258,7 @@ def _log_entries(table: Table, loads: Sequence[StagedLoad]) -> list[LogEntry]:
             ingested_date=load.ingested_date,
             source=load.source,
             added=load.change.added,
+            narrowed=load.change.narrowed,
             partition=load.partition,
             folder=load.content.folders[load.partition],
             replaced_folder=folders.get(load.partition),

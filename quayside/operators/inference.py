@@ -4,44 +4,42 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from operator import attrgetter
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from quayside.errors import UnreadableBatch
 from quayside.functions.json_text import parse_object, parse_record
 from quayside.functions.names import with_free_names
 
 # Holds the line of a record that is not one JSON object.
 CORRUPT_RECORD = "_corrupt_record"
 
-# A feed with more field names than this uses them as data, and no table could take it.
-MAX_FIELDS = 100_000
-
 # How variant types are stored. Always-null, mixed and always-empty values become their JSON text.
 _STORED_AS = {"OBJECT<>": "STRING", "OBJECT<": "STRUCT<", "VOID": "STRING", "VARIANT": "STRING", "DECIMAL": "DOUBLE"}
 _NAME_OR_TYPE = re.compile(r"(?:`(?:[^`]|``)*`|\w+): |(OBJECT<>?|VOID|VARIANT|DECIMAL)(?:\(\d+,\d+\))?")
 
 
-def field_census(lines: DataFrame, *keys: str) -> DataFrame:
+def field_census(lines: DataFrame, *keys: str, also: Sequence[str] = ()) -> DataFrame:
     """One row per group and top-level field name of the JSON text in ``line``, in one pass.
 
     Columns: ``column_name``, ``variant_type`` (the merged type of its values), ``present_count``, ``null_count``
     and ``leading_count``, the records that have it as their first field. Records without fields count under a
-    null name, so a group's ``leading_count`` adds up to its records.
+    null name, so a group's ``leading_count`` adds up to its records. Each column named in ``also`` comes along as
+    the set of its values.
     """
     line = F.col("line")
     fields = F.coalesce(parse_object(line), F.create_map(F.lit(CORRUPT_RECORD), line.cast("variant")))
     return (
-        lines.select(*keys, F.posexplode_outer(fields).alias("position", "column_name", "value"))
+        lines.select(*keys, *also, F.posexplode_outer(fields).alias("position", "column_name", "value"))
         .groupBy(*keys, "column_name")
         .agg(
             F.schema_of_variant_agg("value").alias("variant_type"),
             F.count("*").alias("present_count"),
             F.count_if(F.is_variant_null("value")).alias("null_count"),
             F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("leading_count"),
+            *(F.collect_set(name).alias(name) for name in also),
         )
     )
 
@@ -57,28 +55,27 @@ def type_label(variant_type: Column | str) -> Column:
     )
 
 
-def collect_fields(fields: DataFrame) -> list[Row]:
-    """Fetch a DataFrame that has a row per field name, refusing a feed that has too many to make a schema of."""
-    rows = fields.take(MAX_FIELDS + 1)
-    if len(rows) > MAX_FIELDS:
-        raise UnreadableBatch(f"More than {MAX_FIELDS} different field names; load this feed with a declared schema")
-    return rows
+def census_schema(census: Iterable[Row]) -> StructType:
+    """One group's :func:`field_census` as a schema.
+
+    Every field of any record becomes a column, in alphabetical order, and corrupt records bring a column too.
+    """
+    types = {row.column_name: row.variant_type for row in census if row.column_name is not None}
+    # Parquet cannot store rows without any column.
+    if CORRUPT_RECORD in types or not types:
+        types[CORRUPT_RECORD] = "STRING"
+    return StructType([StructField(name, _stored_type(types[name])) for name in sorted(types)])
 
 
 def infer_schemas(lines: DataFrame, *keys: str) -> dict[tuple, StructType]:
     """The schema of each group of lines, by the values of ``keys``. A group without lines has no entry.
 
-    Every field of any record becomes a column, in alphabetical order, and corrupt records bring a column too.
+    Only the schemas are collected, as a row per column.
     """
-    groups: dict[tuple, list[StructField]] = defaultdict(list)
-    census = field_census(lines, *keys).select(*keys, "column_name", "variant_type")
-    for *key, name, variant_type in collect_fields(census):
-        fields = groups[tuple(key)]
-        if name is not None:
-            fields.append(StructField(name, StringType() if name == CORRUPT_RECORD else _stored_type(variant_type)))
-    # Parquet cannot store rows without any column.
-    no_fields = [StructField(CORRUPT_RECORD, StringType())]
-    return {key: StructType(sorted(fields, key=attrgetter("name")) or no_fields) for key, fields in groups.items()}
+    groups: dict[tuple, list[Row]] = defaultdict(list)
+    for row in field_census(lines, *keys).select(*keys, "column_name", "variant_type").collect():
+        groups[row[: len(keys)]].append(row)
+    return {key: census_schema(census) for key, census in groups.items()}
 
 
 def parse_lines(lines: DataFrame, schema: StructType, *keep: Column | str) -> DataFrame:

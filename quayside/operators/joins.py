@@ -3,12 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.names import free_name
+from quayside.session import checkpoint
+
+MAX_BROADCAST_BYTES = 64 << 20
+
+# What a row takes in a broadcast hash table besides its own text.
+_ROW_OVERHEAD_BYTES = 64
+
+
+@dataclass(frozen=True)
+class LookupJoin:
+    """Call it with the rows to join to ``lookup``, and the kind of join."""
+
+    lookup: DataFrame
+    keys: list[str]
+    is_broadcast: bool
+
+    def __call__(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        if self.is_broadcast:
+            return rows.join(F.broadcast(self.lookup), self.keys, how)
+        return join_lookup(rows, self.lookup, self.keys, how)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,6 +48,13 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return left.join(right, [*keys, key_hash], how).drop(key_hash)
 
 
+def measured_lookup(lookup: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES) -> LookupJoin:
+    """Store and measure ``lookup``; returns a join to it that broadcasts it only if it is within ``max_bytes``."""
+    stored = checkpoint(lookup)
+    (size,) = stored.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES)).first()
+    return LookupJoin(stored, list(keys), (size or 0) <= max_bytes)
+
+
 def join_salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, row_id: str, salts: int = 64
 ) -> DataFrame:

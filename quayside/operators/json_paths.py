@@ -1,77 +1,91 @@
-"""A census of the field paths in JSON records, to any depth."""
+"""A census of the field paths in JSON records, to any depth, in one pass inside the JVM."""
 
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Iterator
-from typing import NoReturn
+from collections.abc import Collection
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.json_text import OBJECT, parse_object
 
-def path_census(lines: DataFrame, group: str, *, for_schema: bool = False) -> DataFrame:
-    """Per text ``group``, ``field_path`` and ``kind``: ``value_count`` and ``record_count``. Skips corrupt lines.
+# The kind of each variant type. All others are numbers.
+_KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
-    Paths read like ``errors[].code``, and kinds are object, array, string, number, boolean and null. With
-    ``for_schema`` nothing is left ambiguous: a path is a JSON list of names, with null for a list's elements,
-    64-bit whole numbers have the kind integer, and the empty path counts every line as an object.
 
-    SQL would need a pass over the data for each level of nesting, so tasks walk the records in Python. They
-    emit only counts, one set per Arrow batch.
+def path_census(lines: DataFrame, group: str) -> DataFrame:
+    """Per ``group``, ``field_path`` and ``kind``: ``value_count`` and ``record_count``. Skips corrupt lines.
+
+    Paths read like ``errors[].code``, and kinds are object, array, string, number, boolean and null.
+    """
+    return _count(lines, group, _walk(F.col("line"), exact=False, roots=None))
+
+
+def schema_census(lines: DataFrame, group: str, nested: Collection[str]) -> DataFrame:
+    """Like :func:`path_census`, with nothing left ambiguous and only below the top-level fields named in ``nested``.
+
+    A ``field_path`` is for :func:`path_steps`, 64-bit whole numbers have the kind integer, and the empty path counts
+    every line as an object.
     """
-    kinds = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
-
-    def refuse(constant: str) -> NoReturn:
-        raise ValueError(f"{constant} is not JSON")
-
-    def values(record: dict) -> Iterator[tuple[str, str]]:
-        pending = [((name,), name, value) for name, value in record.items()]
-        while pending:
-            steps, label, value = pending.pop()
-            kind = kinds.get(type(value), "null")
-            if kind == "object":
-                pending.extend(((*steps, name), f"{label}.{name}", inner) for name, inner in value.items())
-            elif kind == "array":
-                pending.extend(((*steps, None), f"{label}[]", inner) for inner in value)
-            if for_schema:
-                yield steps, "integer" if type(value) is int and -(1 << 63) <= value < 1 << 63 else kind
-            else:
-                yield label, kind
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = json.JSONDecoder(parse_constant=refuse).decode
-        for batch in batches:
-            value_counts, record_counts = Counter(), Counter()
-            for key, line in zip(batch[group].to_pylist(), batch["line"].to_pylist(), strict=True):
-                if for_schema:
-                    value_counts[key, (), "object"] += 1
-                try:
-                    record = decode(line)
-                except (ValueError, RecursionError):
-                    continue
-                if isinstance(record, dict):
-                    found = [(key, *value) for value in values(record)]
-                    value_counts.update(found)
-                    record_counts.update(set(found))
-            rows = [
-                {
-                    group: key,
-                    "field_path": json.dumps(path) if for_schema else path.encode(errors="replace").decode(),
-                    "kind": kind,
-                    "value_count": total,
-                    "record_count": record_counts[key, path, kind],
-                }
-                for (key, path, kind), total in value_counts.items()
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
+    found = F.coalesce(_walk(F.col("line"), exact=True, roots=nested), F.array())
+    return _count(lines, group, F.array_append(found, "object "))
+
+
+def path_steps(field_path: str) -> tuple[str | None, ...]:
+    """The names along a path of :func:`schema_census`, with None for a list's elements."""
+    return tuple(step for (step,) in json.loads(f"[{field_path}]"))
+
 
+def _count(lines: DataFrame, group: str, found: Column) -> DataFrame:
+    every_and_distinct = F.transform(F.array(found), lambda it: F.array(it, F.array_distinct(it)))[0]
+    kind_and_path = F.split("value", " ", 2)
     return (
-        lines.select(group, "line")
-        .mapInArrow(count, f"{group} string, field_path string, kind string, value_count bigint, record_count bigint")
-        .groupBy(group, "field_path", "kind")
-        .agg(F.sum("value_count").alias("value_count"), F.sum("record_count").alias("record_count"))
+        lines.select(group, F.posexplode_outer(every_and_distinct).alias("once", "values"))
+        .select(group, "once", F.explode("values").alias("value"))
+        .groupBy(group, "value")
+        .agg(F.sum(1 - F.col("once")).alias("value_count"), F.sum("once").alias("record_count"))
+        .withColumns({"field_path": kind_and_path[1], "kind": kind_and_path[0]})
+        .select(group, "field_path", "kind", "value_count", "record_count")
     )
+
+
+def _walk(line: Column, exact: bool, roots: Collection[str] | None) -> Column:
+    """Each value of a record as ``<kind> <path>``. The record is parsed once and then opened level by level."""
+    kinds = _KINDS | ({"BIGINT": "integer"} if exact else {})
+    kind_of_type = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
+
+    def node(parent_path: Column, name: Column, value: Column) -> Column:
+        if exact:
+            path = F.concat_ws(",", parent_path, F.to_json(F.array(name)))
+        else:
+            path = F.when(name.isNull(), F.concat(parent_path, F.lit("[]")))
+            path = path.otherwise(F.concat_ws(".", parent_path, name))
+        variant_type = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
+        kind = F.coalesce(F.try_element_at(kind_of_type, variant_type), F.lit("number"))
+        return F.struct(kind.alias("kind"), path.alias("path"), value.alias("value"))
+
+    def children(parent: Column) -> Column:
+        fields, elements = F.map_entries(parent.value.try_cast(OBJECT)), parent.value.try_cast("array<variant>")
+        return (
+            F.when(parent.kind == "object", F.transform(fields, lambda it: node(parent.path, it.key, it.value)))
+            .when(parent.kind == "array", F.transform(elements, lambda it: node(parent.path, nothing, it)))
+            .otherwise(F.array())
+        )
+
+    def top_level(field: Column) -> Column:
+        is_opened = F.lit(True) if roots is None else field.key.isin(*roots)
+        return node(nothing, field.key, F.when(is_opened, field.value))
+
+    def state(level: Column, found: Column) -> Column:
+        return F.struct(level.alias("level"), found.alias("found"))
+
+    def descend(so_far: Column, _: Column) -> Column:
+        found = F.concat(so_far.found, F.transform(so_far.level, lambda it: F.concat_ws(" ", it.kind, it.path)))
+        deeper = state(F.flatten(F.transform(so_far.level, children)), found)
+        return F.when(F.size(so_far.level) > 0, deeper).otherwise(so_far)
+
+    nothing = F.lit(None).cast("string")
+    start = state(F.transform(F.map_entries(parse_object(line)), top_level), F.array().cast("array<string>"))
+    # A record has no more levels than opening brackets.
+    return F.aggregate(F.regexp_extract_all(line, F.lit(r"[\[{]"), 0), start, descend).found

@@ -25,6 +25,7 @@ def merge_into(
     *,
     moving_key: str | None = None,
     also: Collection[str | None] = (),
+    anew: bool = False,
 ) -> None:
     """Merge ``rows`` into a table that is partitioned by a day or month, creating it if need be.
 
@@ -32,9 +33,11 @@ def merge_into(
     value, so that deliveries can be merged in any grouping, and so that a repeated or interrupted merge is harmless.
 
     Name the key as ``moving_key`` if a merge can move its row to another partition. The partitions that hold
-    such rows are then found by reading the key column alone. Those in ``also`` are combined anew in any case.
+    such rows are then found by reading the key column alone. Those in ``also`` are combined again in any case.
+    With ``anew``, the stored rows are disregarded.
     """
-    if not table.exists():
+    table.recover()
+    if anew or not table.exists():
         table.overwrite(combine(rows), rebalance=True)
         return
 

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
 
-from quayside.functions.json_text import scalar
+from quayside.functions.json_text import parse_value, scalar
 from quayside.functions.names import column
 from quayside.jobs.events import event_defect
 from quayside.jobs.guarded_load import audit_and_publish, diff_redelivery, load_declared, load_with_quarantine
 from quayside.jobs.incremental_load import LOAD_NO, append_new_files, replay_runs
-from quayside.jobs.nested_load import load_nested
+from quayside.jobs.nested_load import RESCUED_RECORD, load_nested
 from quayside.jobs.nested_split import RECORD_KEY, split_feed
 from quayside.jobs.products import is_sound_product
 from quayside.jobs.table_load import partition_counts
@@ -112,9 +112,12 @@ def ingest_nested_json(spark: SparkSession, data_dir: str) -> DataFrame:
     def whole_number(value: Column) -> Column:
         return F.when(scalar(value, DoubleType()) % 1 == 0, value.try_cast("bigint"))
 
-    rows = table.read() if table.exists() else report_frame(spark, [], "ingested_date string")
+    no_rows = report_frame(spark, [], f"{RESCUED_RECORD} string, {INGESTED_DATE} string")
+    rows = table.read() if table.exists() else no_rows
+    # A value that the stored type of its field could not hold is still in the rescued line.
+    record = F.coalesce(parse_value(F.col(RESCUED_RECORD)), F.to_variant_object(F.struct("*")))
     errors = field("record", "errors").try_cast("array<variant>")
-    return rows.withColumn("record", F.to_variant_object(F.struct("*"))).select(
+    return rows.withColumn("record", record).select(
         field("record", "user_id").cast("string").alias("user_id"),
         field("record", "severity").cast("string").alias("severity"),
         scalar(field("record", "context.os.name"), StringType()).alias("os_name"),

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.names import original_name
 from quayside.plans.workspace import archived_folders, column_fill
 from quayside.sources.feeds import EVENT_FIELDS, read_feed
 from quayside.streaming import events, landing, products
@@ -35,7 +36,9 @@ def stream_ingest_evolving(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("modified_at") < _FILES_STOP,
         partial(landing.stream_csv_files, dataset="dataset_c"),
     )
-    return column_fill(lakehouse.raw("dataset_c"))
+    table = lakehouse.raw("dataset_c")
+    headers = {stored: original_name(stored) for stored in table.schema().names}
+    return column_fill(table).replace(headers, subset="column_name")
 
 
 def stream_landing_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

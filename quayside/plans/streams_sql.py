@@ -24,7 +24,8 @@ STREAMED_COLUMN_FILL = f"""
     WITH cells AS ({csv_cells("table_name = 'dataset_c'")}),
     grid AS (
         SELECT data_interval, count(*) AS row_count,
-               unnest((SELECT list(DISTINCT column_name) FROM cells)) AS column_name
+               unnest((SELECT list(DISTINCT column_name) FROM cells WHERE column_name <> 'ingested_date'))
+                   AS column_name
         FROM ({csv_records("table_name = 'dataset_c'")}) GROUP BY data_interval
     )
     SELECT data_interval AS ingested_date, column_name, row_count, count(value) AS filled_count,

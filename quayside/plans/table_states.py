@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.jobs.maintenance import undo_last_load
-from quayside.jobs.serving import read_served, serve
-from quayside.jobs.table_load import load_intervals
+from quayside.jobs.table_load import Delivery, load_deliveries, load_intervals
 from quayside.operators.joins import union_all
 from quayside.plans.workspace import Workspace
 from quayside.session import checkpoint
+from quayside.sources.readers import Batch, read_batch
 from quayside.tables import INGESTED_DATE
+from quayside.tables.serving import read_served, serve
 
 
 def rollback_bad_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,23 +36,29 @@ def rollback_bad_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_during_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """What readers of the event table's view get who open it before a load, in the middle of it, and after it.
 
-    The load replaces a partition and adds columns. The second reader comes when the table has changed but the view
-    has not. All three run their scans only at the end, and yet the first two get the whole old state and the third
-    the whole new one.
+    The load replaces a partition and adds columns. One reader comes as it starts, and one after each of its catalog
+    statements but the last, which moves the view; what they get is reported once if it is the same. All run their
+    scans only at the end, and yet each gets the whole old state or the whole new one.
     """
     interval = "2026-01-05"
     workspace = Workspace(spark, data_dir)
     table = workspace.prepare_redelivery("dataset_a", interval)
     serve(table)
+    states = []
 
-    readers = {"before_load": read_served(table)}
-    load_intervals(table, workspace.landing_root, "dataset_a", "json", [interval])
-    readers["during_load"] = read_served(table)
-    serve(table)
-    readers["after_load"] = read_served(table)
+    def open_reader(moment: str) -> None:
+        with_user = F.count("user_id").alias("rows_with_user")
+        states.append(_describe(read_served(table), F.lit(moment).alias("opened"), with_user))
+
+    def open_batch() -> Batch | None:
+        open_reader("during_load")
+        return read_batch(spark, workspace.folder(interval, "dataset_a"), "json")
 
-    with_user = F.count("user_id").alias("rows_with_user")
-    return union_all(_describe(rows, F.lit(opened).alias("opened"), with_user) for opened, rows in readers.items())
+    open_reader("before_load")
+    table.on_statement = lambda _: open_reader("during_load")
+    load_deliveries(table, [Delivery(interval, open_batch)])
+    open_reader("after_load")
+    return union_all(states).distinct()
 
 
 def _describe(rows: DataFrame, label: Column, measure: Column) -> DataFrame:

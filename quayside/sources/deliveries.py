@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.errors import UnsupportedFormat
-from quayside.filesystem import FileSystem
-from quayside.functions.keys import scanned_interval
-from quayside.session import unique_token
-from quayside.sources.landing import batch_folders
+from quayside.filesystem import FileSystem, literal_path
+from quayside.functions.keys import scanned_interval, scanned_key, segment
+from quayside.operators.joins import union_all
+from quayside.session import JobPool, report_frame, unique_token
+from quayside.sources.landing import landed_intervals
 from quayside.sources.readers import CSV_DIALECT, CSV_MULTILINE, MULTILINE_MARKER
 from quayside.tables import partition_values
 
@@ -19,7 +21,9 @@ _WRITE_OPTIONS = {
     "csv": CSV_DIALECT | {"quoteAll": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
     "parquet": {"compression": "snappy"},
 }
-_READ_OPTIONS = {"json": {}, "csv": CSV_DIALECT | CSV_MULTILINE, "parquet": {}}
+
+# On an object store, moving a folder copies its files.
+_PARALLEL_MOVES = 16
 
 
 def write_deliveries(
@@ -29,6 +33,7 @@ def write_deliveries(
 
     One job without a shuffle writes all intervals into a hidden folder, and each batch is then moved into place
     complete. A batch that has already landed is never replaced: ``FileExistsError`` is raised before any is moved.
+    Only a CSV batch that has a line break in a value is marked so; the files of all others can be split.
     """
     if source_format not in _WRITE_OPTIONS:
         raise UnsupportedFormat(f"Cannot write the format '{source_format}'; expected {', '.join(_WRITE_OPTIONS)}")
@@ -40,10 +45,15 @@ def write_deliveries(
     staged = {partition_values(name)["data_interval"]: f"{staging}/{name}" for name in files.find(staging, "*=*")}
     if taken := [interval for interval in staged if files.exists(f"{landing_root}/{interval}/{dataset}")]:
         raise FileExistsError(f"{dataset} has already landed under {landing_root} for {', '.join(taken)}")
-    for interval, folder in staged.items():
-        if source_format == "csv":
-            files.touch(f"{folder}/{MULTILINE_MARKER}")
-        files.move(folder, f"{landing_root}/{interval}/{dataset}")
+    multiline = _intervals_with_line_breaks(rows.sparkSession, staging) if staged and source_format == "csv" else ()
+
+    def land(interval: str) -> None:
+        if interval in multiline:
+            files.touch(f"{staged[interval]}/{MULTILINE_MARKER}")
+        files.move(staged[interval], f"{landing_root}/{interval}/{dataset}")
+
+    with JobPool(rows.sparkSession, _PARALLEL_MOVES) as pool:
+        list(pool.map(land, staged))
     return list(staged)
 
 
@@ -51,5 +61,22 @@ def read_deliveries(
     spark: SparkSession, landing_root: str, dataset: str, source_format: str, schema: StructType
 ) -> DataFrame:
     """Read back all that :func:`write_deliveries` landed for a dataset, adding ``data_interval``."""
-    rows = spark.read.load(batch_folders(landing_root, dataset), source_format, schema, **_READ_OPTIONS[source_format])
-    return rows.withColumn("data_interval", scanned_interval())
+    files = FileSystem(spark, landing_root)
+    folders = {f"{landing_root}/{it}/{dataset}" for it in landed_intervals(spark, landing_root, dataset)}
+    multiline = {folder for folder in folders if files.exists(f"{folder}/{MULTILINE_MARKER}")}
+    dialect = CSV_DIALECT if source_format == "csv" else {}
+    scans = (
+        spark.read.load(sorted(map(literal_path, some)), source_format, schema, **dialect | options)
+        for some, options in ((folders - multiline, {}), (multiline, CSV_MULTILINE))
+        if some
+    )
+    dated = [scan.withColumn("data_interval", scanned_interval()) for scan in scans]
+    return union_all(dated or [report_frame(spark, [], f"{schema.toDDL()}, data_interval string")])
+
+
+def _intervals_with_line_breaks(spark: SparkSession, staging: str) -> set[str]:
+    """A line with an odd number of quotes ends inside a value."""
+    lines = spark.read.schema("value string, data_interval string").text(literal_path(staging))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    folders = lines.where(quotes % 2 == 1).select(segment(scanned_key(2), 1)).distinct().collect()
+    return {partition_values(folder)["data_interval"] for (folder,) in folders}

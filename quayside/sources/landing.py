@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.fs
@@ -31,6 +32,8 @@ VISIBLE_FILES = {"pathGlobFilter": "[!_]*"}
 # Without a recursive lookup, Spark would take a subfolder such as ``try=2`` for a partition and read only that.
 _PLAIN_FOLDERS = VISIBLE_FILES | {"recursiveFileLookup": "true"}
 
+_LISTED_AT_ONCE = 10_000
+
 
 def dataset_files(objects: DataFrame, area: str = LANDING) -> DataFrame:
     """The visible files under ``<area>/<interval>/<dataset>/``, subfolders included.
@@ -85,14 +88,14 @@ def list_tree(spark: SparkSession, landing_root: str, intervals: Sequence[str] |
             for entry in store.get_file_info([f"{base}/{name}" for name in batch["entry"].to_pylist()]):
                 tree = pyarrow.fs.FileSelector(entry.path, allow_not_found=True, recursive=True)
                 below = [entry] if entry.is_file else store.get_file_info(tree)
-                found = [info for info in below if info.is_file]
-                yield pa.record_batch(
-                    {
-                        "object_key": pa.array([LANDING + info.path[len(base) :] for info in found], pa.string()),
-                        "size_bytes": pa.array([info.size for info in found], pa.int64()),
-                        "modified_at": pa.array([info.mtime for info in found], pa.timestamp("us", "UTC")),
-                    }
-                )
+                for found in batched((info for info in below if info.is_file), _LISTED_AT_ONCE):
+                    yield pa.record_batch(
+                        {
+                            "object_key": pa.array([LANDING + info.path[len(base) :] for info in found], pa.string()),
+                            "size_bytes": pa.array([info.size for info in found], pa.int64()),
+                            "modified_at": pa.array([info.mtime for info in found], pa.timestamp("us", "UTC")),
+                        }
+                    )
 
     return report_frame(spark, entries, "entry string").mapInArrow(
         list_entries, "object_key string, size_bytes bigint, modified_at timestamp"
@@ -110,6 +113,15 @@ def scan_batch(spark: SparkSession, reader: DataFrameReader, folder: str, size:
     return rows.where(_no_deeper_than(spark, folder, 1)) if size.subfolders else rows
 
 
+def batch_schema(spark: SparkSession, reader: DataFrameReader, folder: str, size: FolderSize) -> StructType | None:
+    """The schema that ``reader`` finds in the files of :func:`scan_batch` and no others; None if there are none."""
+    if not size.subfolders:
+        return scan_batch(spark, reader, folder, size).schema
+    # A filter doesn't keep a file from being sampled, so the files are named. Any scan holds such a list.
+    paths = scan_batch(spark, spark.read.format("binaryFile"), folder, size).select("path").collect()
+    return reader.load([literal_path(path) for (path,) in paths]).schema if paths else None
+
+
 def scan_batches(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing_root: str, dataset: str
 ) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from quayside.filesystem import FolderSize
 from quayside.functions.text import without_byte_order_mark
-from quayside.session import checkpoint, tasks_for
+from quayside.session import tasks_for
 from quayside.sources.landing import scan_batch
 
-# Below this mean size, opening a file costs more than parsing it.
+# Below this mean size, opening a file costs more than parsing it. It decides how files are packed, not what is read.
 TINY_FILE_BYTES = 256 << 10
 
 # No file above this size is ever held in memory whole.
@@ -26,22 +26,23 @@ def scan_lines(spark: SparkSession, folder: str, size: FolderSize) -> DataFrame:
 
 
 def gather_lines(spark: SparkSession, folder: str, size: FolderSize) -> DataFrame:
-    """Copy the lines of many tiny files into a few even parts, so that later passes open none of the files again.
+    """The lines of many tiny files in a few even parts.
 
     The text source sets up a line reader for each file, which takes several times as long as fetching a tiny file
-    as bytes. So it only gets the files that it alone can split or unpack. Each scan skips the other's files unopened.
+    as bytes. So it only gets the files that it alone can split or unpack, if there are any. Each scan skips the
+    other's files unopened.
     """
     file = F.col("_metadata")
     is_tiny = (file["file_size"] <= WHOLE_FILE_BYTES) & ~file["file_name"].rlike(_COMPRESSED)
-    text = without_byte_order_mark(F.col("content").cast("string"))
-    fetched = (
-        scan_batch(spark, spark.read.format("binaryFile"), folder, size)
-        .where(is_tiny)
-        .select(F.explode(F.split(text, "\n")).alias("value"))
+    files = scan_batch(spark, spark.read.format("binaryFile"), folder, size)
+    lines = (
+        files.where(is_tiny)
+        .select(F.explode(F.split(without_byte_order_mark(F.col("content").cast("string")), "\n")).alias("value"))
         .coalesce(tasks_for(spark, size.files * TINY_FILE_BYTES))
     )
-    lines = non_blank_lines(fetched.union(_scan_text(spark, folder, size).where(~is_tiny)))
-    return checkpoint(lines.repartition(tasks_for(spark, size.bytes)))
+    if not files.where(~is_tiny).isEmpty():
+        lines = lines.union(_scan_text(spark, folder, size).where(~is_tiny))
+    return non_blank_lines(lines).repartition(tasks_for(spark, size.bytes))
 
 
 def non_blank_lines(scan: DataFrame) -> DataFrame:

@@ -4,23 +4,22 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quayside.errors import BatchRejected, UnreadableBatch, UnsupportedFormat
+from quayside.errors import UnreadableBatch, UnsupportedFormat
 from quayside.filesystem import FileSystem, FolderSize, literal_path
-from quayside.functions.json_text import STANDARD_JSON, is_flat_object, is_misread
-from quayside.functions.names import column
-from quayside.operators.evolution import align, evolve
-from quayside.operators.inference import CORRUPT_RECORD, infer_schemas, parse_lines, text_schema
-from quayside.session import session_with, side_by_side
-from quayside.sources.landing import VISIBLE_FILES, scan_batch
-from quayside.sources.lines import TINY_FILE_BYTES, gather_lines, scan_lines, without_return
+from quayside.operators.evolution import align
+from quayside.operators.inference import CORRUPT_RECORD, text_schema
+from quayside.sources.json_lines import JsonLines, changes_framing
+from quayside.sources.landing import batch_schema, scan_batch
+from quayside.sources.lines import TINY_FILE_BYTES
 
 SUPPORTED_FORMATS = ("json", "csv", "parquet")
 
@@ -31,8 +30,6 @@ CSV_DIALECT = {"header": "true", "sep": ",", "quote": '"', "escape": '"'}
 MULTILINE_MARKER = "_MULTILINE"
 CSV_MULTILINE = {"multiLine": "true", "lineSep": "\n"}
 
-_JSON_LINES = STANDARD_JSON | VISIBLE_FILES | {"lineSep": "\n", "columnNameOfCorruptRecord": CORRUPT_RECORD}
-
 # Spark budgets 4 MiB for opening a file. Below that mean size, tasks hold too few rows to make a good file each.
 _SMALL_FILE_BYTES = 4 << 20
 
@@ -48,6 +45,8 @@ class Batch:
     rows: Callable[[StructType], DataFrame]
     # Whether the rows come in scraps that should be gathered before they are written.
     scattered: bool = False
+    # Removes the working copies that were made of the files. The rows cannot be read after that.
+    release: Callable[[], None] = lambda: None
 
     @classmethod
     def of_rows(cls, rows: DataFrame) -> Batch | None:
@@ -57,6 +56,7 @@ class Batch:
     @classmethod
     def of_json(cls, schema: StructType, parse: Callable[[StructType], DataFrame]) -> Batch:
         """A batch whose text ``parse`` can read under any schema that it is given."""
+
         def rows(target: StructType) -> DataFrame:
             # A number that goes into a text column is parsed as text, so that 5 doesn't turn into 5.0.
             texts = {field.name for field in target if field.dataType == StringType()}
@@ -65,18 +65,16 @@ class Batch:
 
         return cls(schema, rows)
 
-    @classmethod
-    def of_json_lines(cls, lines: DataFrame) -> Batch | None:
-        """A batch with the schema inferred from all its lines; None if there are none."""
-        schema = infer_schemas(lines).get(())
-        return schema and cls.of_json(schema, lambda fields: parse_lines(lines, fields))
-
     def renamed(self, names: Mapping[str, str]) -> Batch:
         """The batch with those of its columns that are among ``names`` under their other name."""
         if names.keys().isdisjoint(self.schema.names):
             return self
         schema = StructType([StructField(names.get(it.name, it.name), it.dataType) for it in self.schema])
-        return Batch(schema, lambda target: align(self.rows(self.schema).toDF(*schema.names), target), self.scattered)
+
+        def rows(target: StructType) -> DataFrame:
+            return align(self.rows(self.schema).toDF(*schema.names), target)
+
+        return replace(self, schema=schema, rows=rows)
 
 
 def read_batch(
@@ -89,9 +87,9 @@ def read_batch(
 ) -> Batch | None:
     """Read the visible files directly in ``folder``, whatever their extensions; None if they hold no records.
 
-    JSON types are inferred from all records, CSV columns are text, and Parquet brings its own schema. Given a
-    ``schema`` or reader ``options`` such as ``multiLine`` or ``mergeSchema``, the folder goes to Spark's reader
-    as it is; a declared schema saves the inference pass.
+    JSON types are inferred from all records, CSV columns are text, and Parquet brings the columns of all its files.
+    A declared ``schema`` replaces that; for JSON and CSV, the lines that don't fit it are kept in ``_corrupt_record``.
+    ``options``, such as ``multiLine``, go to Spark's reader.
     """
     source_format = source_format.lower()
     if source_format not in SUPPORTED_FORMATS:
@@ -104,22 +102,28 @@ def read_batch(
     if not size.bytes:
         return None
 
-    dialect = CSV_DIALECT if source_format == "csv" else {}
-    if dialect and files.exists(f"{folder}/{MULTILINE_MARKER}"):
-        dialect = dialect | CSV_MULTILINE
+    defaults = {"json": {}, "csv": CSV_DIALECT, "parquet": {"mergeSchema": "true"}}[source_format]
+    if source_format == "csv" and files.exists(f"{folder}/{MULTILINE_MARKER}"):
+        defaults = defaults | CSV_MULTILINE
+    options = dict(options or {})
+    is_json_lines = source_format == "json" and not changes_framing(options)
+    gather = is_json_lines and size.bytes < size.files * TINY_FILE_BYTES
     try:
-        if schema or options or source_format == "parquet":
-            reader = spark.read.options(**{**dialect, **(options or {})})
-            batch = Batch.of_rows(reader.load(literal_path(folder), source_format, schema))
-        elif source_format == "csv":
-            batch = _read_csv(spark, folder, size, dialect)
-        elif size.bytes < size.files * TINY_FILE_BYTES:
-            return Batch.of_json_lines(gather_lines(spark, folder, size))
+        declared = StructType.fromDDL(schema) if schema and isinstance(schema, str) else schema
+        if declared and source_format != "parquet" and CORRUPT_RECORD not in declared.names:
+            declared = StructType([*declared, *text_schema(CORRUPT_RECORD)])
+        if is_json_lines:
+            batch = _read_json_lines(JsonLines(spark, folder, size, options), declared, gather)
+        elif source_format == "csv" and not declared and not options:
+            batch = _read_csv(spark, folder, size, defaults)
         else:
-            batch = _read_large_json(spark, folder, size)
+            reader = spark.read.format(source_format).options(**defaults | options)
+            columns = declared or batch_schema(spark, reader, folder, size)
+            batch = Batch.of_rows(scan_batch(spark, reader.schema(columns), folder, size)) if columns else None
     except SPARK_ERRORS as error:
         raise UnreadableBatch(f"Cannot read {folder} as {source_format}: {describe(error)}") from error
-    return batch and replace(batch, scattered=size.files > 1 and size.bytes < size.files * _SMALL_FILE_BYTES)
+    scattered = not gather and size.files > 1 and size.bytes < size.files * _SMALL_FILE_BYTES
+    return batch and replace(batch, scattered=scattered)
 
 
 def read_parquet_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,47 +137,14 @@ def describe(error: BaseException) -> str:
     return text.strip().partition("\n")[0] or type(error).__name__
 
 
-def _read_large_json(spark: SparkSession, folder: str, size: FolderSize) -> Batch | None:
-    """Spark's JSON reader is the fastest parser, but it takes one more pass to be sure that it loses nothing.
-
-    A batch that it would get wrong is parsed line by line.
-    """
-    lines = scan_lines(spark, folder, size)
-    if not size.subfolders and (schema := _confirmed_reader_schema(spark, folder, lines)):
-        return Batch.of_json(schema, lambda fields: _scan_json(spark, folder, fields))
-    return Batch.of_json_lines(lines)
-
-
-def _confirmed_reader_schema(spark: SparkSession, folder: str, lines: DataFrame) -> StructType | None:
-    """The schema that Spark's JSON reader infers, if the few lines that can mislead it agree.
-
-    Besides the lines that it misreads, these are the ones with empty text or objects, whose types it overlooks.
-    """
-    line = F.col("line")
-    is_plain = is_flat_object(line) & ~line.contains('""') & F.is_valid_utf8(line)
-    has_empty_value = line.contains('""') | line.contains("{}") | line.contains("{ ") | line.contains("{\t")
-    doubtful = lines.where(~is_plain).withColumn("misread", is_misread(line)).where(F.col("misread") | has_empty_value)
-    # Ignoring case, the reader would take one of two spellings of a name and drop the values of the other.
-    reader = session_with(spark, {"spark.sql.caseSensitive": "true"}).read.options(**_JSON_LINES)
-    try:
-        schema, checks = side_by_side(
-            spark, lambda: reader.json(literal_path(folder)).schema, lambda: infer_schemas(doubtful, "misread")
-        )
-        overlooked = evolve(schema, checks.get((False,), schema)).added
-    except (AnalysisException, BatchRejected):
-        return None
-    is_usable = set(schema.names) - {CORRUPT_RECORD} and "decimal(" not in schema.simpleString()
-    return schema if is_usable and not overlooked and (True,) not in checks else None
-
-
-def _scan_json(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    rows = spark.read.options(**_JSON_LINES).schema(schema).json(literal_path(folder))
-    if CORRUPT_RECORD not in schema.names:
-        return rows
-    # The reader keeps what it got out of a corrupt line before the error.
-    values = {name: F.when(F.col(CORRUPT_RECORD).isNull(), column(name)) for name in schema.names}
-    values[CORRUPT_RECORD] = without_return(CORRUPT_RECORD)
-    return rows.select([value.alias(name) for name, value in values.items()])
+def _read_json_lines(files: JsonLines, declared: StructType | None, gather: bool) -> Batch | None:
+    with ExitStack() as cleanup:
+        cleanup.callback(files.release)
+        if gather:
+            files.gather()
+        if (schema := files.inspect(declared)) is None:
+            return None
+        return replace(Batch.of_json(schema, files.parse), release=cleanup.pop_all().close)
 
 
 def _read_csv(spark: SparkSession, folder: str, size: FolderSize, dialect: Mapping[str, str]) -> Batch | None:

@@ -14,15 +14,9 @@ from quayside.functions.times import utc_hour, utc_midnight, with_instant
 from quayside.jobs.events import timed_events
 from quayside.session import side_by_side
 from quayside.sources.feeds import EVENT_FIELDS, as_raw
-from quayside.streaming.sinks import (
-    STREAM_BATCH,
-    UNTIL_CAUGHT_UP,
-    Trigger,
-    append_rows,
-    for_each_batch,
-    keep_hourly_sums,
-)
+from quayside.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, append_rows, for_each_batch, keep_hourly_sums
 from quayside.tables import Lakehouse
+from quayside.tables.appends import append_batch
 
 UNIQUE_EVENTS = "unique_events"
 HOURLY_ACTIVITY = "hourly_activity"
@@ -65,8 +59,8 @@ def route_late_events(
     the newest delivery day, not the greatest event time: one device with a clock in the future would otherwise
     close every open hour.
     """
-    on_time = lakehouse.transactions(ON_TIME_EVENTS, "data_interval", STREAM_BATCH)
-    diverted = lakehouse.transactions(DIVERTED_EVENTS, "reason", STREAM_BATCH)
+    on_time = lakehouse.transactions(ON_TIME_EVENTS, "data_interval")
+    diverted = lakehouse.transactions(DIVERTED_EVENTS, "reason")
     horizon = F.unix_seconds(utc_midnight("data_interval")) - int(allowed_delay.total_seconds())
 
     def route(batch: DataFrame, batch_name: str) -> None:
@@ -76,11 +70,11 @@ def route_late_events(
         closed_before = F.lit(bookmarks.get("closed_until")).cast("long")
         hour_end = F.unix_seconds(utc_hour("event_time")) + 3600
         reason = F.when(hour_end.isNull(), "bad_time").when(hour_end <= F.greatest(closed_before, horizon), "late")
-        rows = with_instant(batch, "event_time").withColumns({"reason": reason, STREAM_BATCH: F.lit(batch_name)})
+        rows = with_instant(batch, "event_time").withColumn("reason", reason)
         *_, (closed_until,) = side_by_side(
             lakehouse.spark,
-            partial(on_time.overwrite_partitions, rows.where(F.col("reason").isNull()).drop("reason")),
-            partial(diverted.overwrite_partitions, rows.where(F.col("reason").isNotNull()), rebalance=True),
+            partial(append_batch, on_time, rows.where(F.col("reason").isNull()).drop("reason"), batch_name),
+            partial(append_batch, diverted, rows.where(F.col("reason").isNotNull()), batch_name, rebalance=True),
             batch.agg(F.greatest(closed_before, F.max(horizon))).first,
         )
         # The clock moves last, so a batch that died before this is routed again exactly as the first time.

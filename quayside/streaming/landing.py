@@ -1,24 +1,29 @@
-"""Loading and watching a landing tree while files arrive."""
+"""Loading and watching a landing tree while files arrive.
+
+Spark's file source remembers the names of the files that it has seen, until they are older than the newest one by
+``max_lateness``; a file that lands with an older date than that is passed over. The default loses no file and forgets
+none. On a store that dates files when they land, a few days are just as safe and keep that memory bounded.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.keys import scanned_interval, segment
-from quayside.functions.names import fingerprint
+from quayside.functions.names import case_proof_name
 from quayside.functions.times import parse_day, utc_date, utc_hour
-from quayside.operators.inference import CORRUPT_RECORD, collect_fields, parse_lines, text_schema
+from quayside.operators.inference import CORRUPT_RECORD, parse_lines, text_schema
 from quayside.session import persisted
 from quayside.sources.landing import dataset_files, file_rows, scan_batches
 from quayside.sources.lines import non_blank_lines
 from quayside.sources.records import csv_files, csv_records, csv_value
 from quayside.streaming.sinks import (
-    STREAM_BATCH,
     UNTIL_CAUGHT_UP,
     Trigger,
     append_rows,
@@ -27,39 +32,52 @@ from quayside.streaming.sinks import (
     streaming_session,
 )
 from quayside.tables import INGESTED_DATE, Lakehouse, Table
+from quayside.tables.appends import append_batch
 
 log = logging.getLogger(__name__)
 
 LANDING_ACTIVITY = "landing_activity"
 
+ANY_LATENESS = timedelta(days=36_500)
+
 _FILES_PER_BATCH = 100_000
 
 
 def stream_json_files(
-    lakehouse: Lakehouse, landing_root: str, dataset: str, fields: Sequence[str], trigger: Trigger = UNTIL_CAUGHT_UP
+    lakehouse: Lakehouse,
+    landing_root: str,
+    dataset: str,
+    fields: Sequence[str],
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    max_lateness: timedelta = ANY_LATENESS,
 ) -> StreamingQuery:
     """Append each JSON file of a dataset to its raw table once, as the declared text ``fields``."""
-    lines = non_blank_lines(_arriving_text(lakehouse.spark, landing_root, dataset, lineSep="\n"))
+    lines = non_blank_lines(_arriving_text(lakehouse.spark, landing_root, dataset, max_lateness, lineSep="\n"))
     rows = parse_lines(lines, text_schema(*fields, CORRUPT_RECORD), scanned_interval().alias(INGESTED_DATE))
-    return append_rows(lakehouse, "raw", dataset, rows.hint("rebalance", INGESTED_DATE), trigger)
+    return append_rows(lakehouse, "raw", dataset, rows, trigger, rebalance=True)
 
 
 def stream_csv_files(
-    lakehouse: Lakehouse, landing_root: str, dataset: str, trigger: Trigger = UNTIL_CAUGHT_UP
+    lakehouse: Lakehouse,
+    landing_root: str,
+    dataset: str,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+    max_lateness: timedelta = ANY_LATENESS,
 ) -> StreamingQuery:
     """Append each CSV file of a dataset to its raw table once, read by its own header.
 
-    A new header name becomes a text column together with its first rows, without a restart. One that the catalog
-    could not tell from an existing column, such as ``Units`` beside ``units``, is stored with a suffix.
+    A new header name becomes a text column together with its first rows, without a restart. The catalog ignores case
+    and ``units`` may yet arrive, so a name with capitals, such as ``Units``, is always stored with a suffix. A landed
+    ``ingested_date`` gives way to the stamp.
     """
-    table = lakehouse.raw(dataset, STREAM_BATCH)
+    table = lakehouse.raw(dataset)
 
     def append(batch: DataFrame, batch_name: str) -> None:
         # The headers are needed before the rows, but each file should be opened only once.
         with persisted(batch.repartition("object_key")) as fetched:
             _append_csv(table, fetched, batch_name)
 
-    files = file_rows(_arriving_text(lakehouse.spark, landing_root, dataset, wholetext="true"))
+    files = file_rows(_arriving_text(lakehouse.spark, landing_root, dataset, max_lateness, wholetext="true"))
     return for_each_batch(lakehouse, dataset, files, append, trigger)
 
 
@@ -77,22 +95,22 @@ def count_landed_files(lakehouse: Lakehouse, notices: DataFrame, trigger: Trigge
 
 
 def _append_csv(table: Table, files: DataFrame, batch_name: str) -> None:
-    headers = collect_fields(csv_files(files).select(F.explode_outer("header").alias("name")).distinct())
+    headers = csv_files(files).select(F.explode_outer("header").alias("name")).distinct().collect()
     if not headers:
         return
     values = dict.fromkeys(table.schema().names, F.lit(None).cast("string"))
-    for name in sorted(row.name for row in headers):
-        taken = {other.lower() for other in (*values, INGESTED_DATE, STREAM_BATCH)}
-        stored = name if name in values or name.lower() not in taken else f"{name}_{fingerprint(name)}"
-        if stored not in values:
+    for name in sorted(row.name for row in headers if row.name != INGESTED_DATE):
+        if (stored := case_proof_name(name)) not in values:
             log.info("%s: new column %s string", table.name, stored)
         values[stored] = csv_value(name)
-    stamps = {INGESTED_DATE: segment(F.col("object_key"), 2), STREAM_BATCH: F.lit(batch_name)}
-    rows = csv_records(files).select([value.alias(name) for name, value in (values | stamps).items()])
-    table.overwrite_partitions(rows, rebalance=True)
+    values[INGESTED_DATE] = segment(F.col("object_key"), 2)
+    rows = csv_records(files).select([value.alias(name) for name, value in values.items()])
+    append_batch(table, rows, batch_name, rebalance=True)
 
 
-def _arriving_text(spark: SparkSession, landing_root: str, dataset: str, **options: str) -> DataFrame:
-    # By default Spark would pass over files that are dated a week before the newest one.
-    reader = streaming_session(spark).readStream.options(maxFileAge="36500d", maxFilesPerTrigger=_FILES_PER_BATCH)
-    return scan_batches(spark, reader.format("text").options(**options), landing_root, dataset)
+def _arriving_text(
+    spark: SparkSession, landing_root: str, dataset: str, max_lateness: timedelta, **options: str
+) -> DataFrame:
+    limits = {"maxFileAge": f"{max_lateness.total_seconds():.0f}s", "maxFilesPerTrigger": _FILES_PER_BATCH}
+    reader = streaming_session(spark).readStream.format("text").options(**limits, **options)
+    return scan_batches(spark, reader, landing_root, dataset)

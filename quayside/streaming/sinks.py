@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 from types import MappingProxyType
 from typing import Any
 
@@ -14,15 +15,13 @@ from quayside.functions.times import utc_date
 from quayside.operators.merge import merge_into
 from quayside.session import persisted, session_with
 from quayside.tables import INGESTED_DATE, Lakehouse
+from quayside.tables.appends import append_batch
 from quayside.tables.lakehouse import table_name
 
 # The keyword arguments of ``DataStreamWriter.trigger``.
 Trigger = Mapping[str, Any]
 UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 
-# The last partition column of a table that grows by micro-batches. A repeated batch replaces its own partitions.
-STREAM_BATCH = "_stream_batch"
-
 _MIN_STATE_PARTITIONS = 16
 
 
@@ -61,25 +60,19 @@ def for_each_batch(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(rows, f"{query_id}-{number}")
 
+    lakehouse.restore()
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     return writer.trigger(**trigger).start(checkpointLocation=_checkpoint(lakehouse, name))
 
 
-def append_rows(lakehouse: Lakehouse, layer: str, name: str, stream: DataFrame, trigger: Trigger) -> StreamingQuery:
-    """Append a stream of a fixed schema to a table by ``ingested_date``, with Spark's own exactly-once file sink.
-
-    Read the rows as ``lakehouse.table(layer, name).read()``.
-    """
-    table = lakehouse.table(layer, name)
-    table.namespace.create(lakehouse.spark)
-    return stream.writeStream.trigger(**trigger).toTable(
-        table.name,
-        format="parquet",
-        partitionBy=INGESTED_DATE,
-        compression="snappy",
-        path=table.location,
-        checkpointLocation=_checkpoint(lakehouse, name),
-    )
+def append_rows(
+    lakehouse: Lakehouse, layer: str, name: str, stream: DataFrame, trigger: Trigger, *, rebalance: bool = False
+) -> StreamingQuery:
+    """Append a stream of a fixed schema to a table by ``ingested_date``. The table exists from the start."""
+    table = lakehouse.table(layer, name, INGESTED_DATE)
+    if not table.recover() and not table.exists():
+        table.publish(table.content_of(table.new_folder(), stream.schema))
+    return for_each_batch(lakehouse, name, stream, partial(append_batch, table, rebalance=rebalance), trigger)
 
 
 def keep_hourly_sums(

@@ -10,6 +10,7 @@ from quayside.filesystem import FileSystem
 from quayside.functions.names import fingerprint
 from quayside.session import shared_folder, unique_token
 from quayside.tables.catalog import Namespace
+from quayside.tables.journal import JOURNAL
 from quayside.tables.table import Table
 
 # The partition column of every raw table: the interval in which a row landed, as text.
@@ -55,6 +56,19 @@ class Lakehouse:
         for namespace in self.namespaces.values():
             namespace.create(self.spark)
 
+    def restore(self) -> list[Table]:
+        """Register the stored tables that the catalog doesn't have, as in a new process; returns them.
+
+        Only the tables' journals are read. A table that is in the catalog is left as it is.
+        """
+        files = FileSystem(self.spark, self.root)
+        stored = [
+            Table(self.spark, namespace, journal.partition("/")[0])
+            for namespace in self.namespaces.values()
+            for journal in files.find(namespace.location, f"*/{JOURNAL}")
+        ]
+        return [table for table in stored if table.recover()]
+
     def table(self, layer: str, name: str, *partition_by: str) -> Table:
         return Table(self.spark, self.namespaces[layer], table_name(name), partition_by)
 

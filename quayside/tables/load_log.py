@@ -1,4 +1,4 @@
-"""The audit log of a raw table: one row for each load, and one for each load that was undone.
+"""The audit log of a raw table: one row for each load, each load that was undone, and each erasure.
 
 It is a small Parquet dataset beside the table's data. A row is written just before its change reaches the catalog,
 so no load is ever missing from it.
@@ -19,9 +19,10 @@ from quayside.tables.table import Table
 
 LOAD = "load"
 UNDO = "undo"
+ERASE = "erase"
 
 _SCHEMA = """
-    operation string, ingested_date string, source string, added map<string,string>,
+    operation string, ingested_date string, source string, added map<string,string>, narrowed array<string>,
     partition string, folder string, replaced_folder string, columns_before string, columns_after string,
     logged_at timestamp"""
 
@@ -33,8 +34,9 @@ class LogEntry:
     operation: str
     ingested_date: str
     source: str | None
-    # New columns with their SQL types.
+    # New columns with their SQL types, and the columns in which the batch's fractions were cut off.
     added: dict[str, str]
+    narrowed: list[str]
     partition: str
     # The folder that the load wrote, which identifies it, and the one that the partition pointed at before.
     folder: str
@@ -49,6 +51,18 @@ def append_to_log(table: Table, entries: Iterable[LogEntry]) -> None:
     report_frame(table.spark, map(astuple, entries), _SCHEMA).coalesce(1).write.parquet(_folder(table), mode="append")
 
 
+def log_erasure(table: Table, key: str) -> None:
+    """Note that rows are erased by the column ``key``. Which ones is left out: the log must not keep them."""
+    append_to_log(table, [LogEntry(ERASE, "", key, {}, [], "", "", None, None, table.read().schema.toDDL())])
+
+
+def is_erased_since(table: Table, load: LogEntry) -> bool:
+    """Whether an erasure came after this load, so that the rows which it replaced may hold erased ones."""
+    operation = F.col("operation")
+    relevant = read_log(table).where((operation == ERASE) | ((operation == LOAD) & (F.col("folder") == load.folder)))
+    return relevant.agg(F.max_by(operation, "logged_at")).first()[0] == ERASE
+
+
 def read_log(table: Table) -> DataFrame:
     folders = [literal_path(_folder(table))] if table.files.exists(_folder(table)) else []
     return table.spark.read.schema(_SCHEMA).parquet(*folders)
@@ -70,6 +84,7 @@ def settled_sources(table: Table) -> set[str]:
         return set()
     latest = (
         read_log(table)
+        .where(F.col("operation") != ERASE)
         .groupBy("operation", "partition", F.when(F.col("operation") == UNDO, F.col("source")))
         .agg(F.max_by(F.struct("source", "replaced_folder"), "logged_at").alias("entry"))
         .select("operation", "partition", "entry.*")
@@ -98,4 +113,4 @@ def column_log(table: Table) -> DataFrame:
 
 
 def _folder(table: Table) -> str:
-    return f"{table.location}/load_log"
+    return f"{table.work_folder}/load_log"

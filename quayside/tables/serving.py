@@ -2,29 +2,47 @@
 
 A load that adds columns, or that replaces several partitions, is more than one statement to the catalog, and a
 query may start between them. So such readers query ``<table>_served``. That view reads a clone of the table's
-catalog entry, and moves on to a new clone in one statement once the load is complete. No data is copied.
+catalog entry. The last statement of every change to the table moves it on to a new clone. No data is copied.
 """
 
 from __future__ import annotations
 
+from typing import TYPE_CHECKING
+
 from pyspark.sql import DataFrame
 
 from quayside.functions.names import quoted
-from quayside.tables import Table
+
+if TYPE_CHECKING:
+    from quayside.tables.table import Table
 
 # A query finds its files a moment after it has resolved the view, so the latest few clones stay in the catalog.
 KEPT_COPIES = 3
 
+# The bookmark that says that a table is served, and how many clones stay.
+SERVED_COPIES = "served_copies"
+
 
 def serve(table: Table, *, kept_copies: int = KEPT_COPIES) -> None:
-    """Show the table's present state in its view, creating the view if need be. Call it after each load."""
-    spark, view = table.spark, _view(table)
+    """Give the table its view, which from then on follows each of its changes."""
+    table.check_ownership()
+    table.set_bookmarks(**{SERVED_COPIES: kept_copies})
+    move_view(table)
+
+
+def is_served(table: Table) -> bool:
+    return table.spark.catalog.tableExists(_view(table))
+
+
+def move_view(table: Table) -> None:
+    """Show the table's present state in its view, creating the view if need be."""
     numbers = _copy_numbers(table)
     copy = table.clone(_copy_name(table, max(numbers, default=0) + 1))
-    statement = "ALTER" if spark.catalog.tableExists(view) else "CREATE"
-    spark.sql(f"{statement} VIEW {view} AS SELECT * FROM {copy.identifier}")
+    statement = "ALTER" if is_served(table) else "CREATE"
+    table.spark.sql(f"{statement} VIEW {_view(table)} AS SELECT * FROM {copy.identifier}")
+    kept_copies = int(table.bookmarks().get(SERVED_COPIES, KEPT_COPIES))
     for number in sorted(numbers, reverse=True)[kept_copies - 1 :]:
-        spark.sql(f"DROP TABLE {table.namespace.identifier(_copy_name(table, number))}")
+        table.spark.sql(f"DROP TABLE {table.namespace.identifier(_copy_name(table, number))}")
 
 
 def read_served(table: Table) -> DataFrame:
@@ -34,7 +52,7 @@ def read_served(table: Table) -> DataFrame:
 
 def served_copies(table: Table) -> list[Table]:
     """The clones that readers may still be using."""
-    return [Table(table.spark, table.namespace, _copy_name(table, number)) for number in _copy_numbers(table)]
+    return [table.sibling(_copy_name(table, number)) for number in _copy_numbers(table)]
 
 
 def _view(table: Table) -> str:

@@ -5,14 +5,17 @@ old rows are gone for good, and on an object store the rename is a copy. ``ALTER
 no file. So a failed write leaves the table as it was, rows can be checked before anyone sees them, a job may read
 the table that it rewrites, and a replaced partition can be brought back.
 
-All state is in the catalog. A table takes one writer at a time.
+The catalog says what a table is; a journal beside the data lets :meth:`Table.recover` say it again. A table takes one
+writer at a time. A table of that name which another tool made is *adopted*: it takes loads, but no other changes.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+import logging
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +26,12 @@ from quayside.filesystem import FileSystem, literal_path
 from quayside.functions.names import quoted
 from quayside.operators.evolution import is_extension
 from quayside.session import JobPool, unique_token
+from quayside.tables.adopted import insert_partitions, overwrite_session
 from quayside.tables.catalog import Namespace, partition_clause, partition_values, sql_text
+from quayside.tables.journal import Journal, Note
+from quayside.tables.serving import SERVED_COPIES, is_served, move_view
+
+log = logging.getLogger(__name__)
 
 _BOOKMARK = "quayside.bookmark."
 _PARALLEL_CATALOG_CALLS = 8
@@ -52,25 +60,40 @@ class Table:
         self.identifier = namespace.identifier(name)
         self.location = f"{namespace.location}/{name}"
         self.files = FileSystem(spark, self.location)
+        # Is called with each catalog statement right after it has run.
+        self.on_statement: Callable[[str], None] = log.debug
+        self._journal = Journal(spark, self.files, self.location)
         self._draft = namespace.identifier(f"{name}__draft")
         self._planned_layout = list(partition_by)
         self._definition: dict[str, Any] | None = None
 
     def exists(self) -> bool:
-        if self._definition is None and self._is_in_catalog():
-            self._definition = self._describe()
+        if self._definition is None and (entry := self._entry()):
+            self._definition = self._describe(entry)
         return self._definition is not None
 
     @property
     def partition_by(self) -> list[str]:
         return self._definition.get("partition_columns", []) if self.exists() else self._planned_layout
 
+    @property
+    def is_adopted(self) -> bool:
+        if not self.exists():
+            return False
+        kind, provider, location = (self._definition.get(key, "") for key in ("type", "provider", "location"))
+        return (kind, provider) != ("EXTERNAL", "parquet") or not f"{location}/".startswith(f"{self.location}/")
+
+    @property
+    def work_folder(self) -> str:
+        """Where writes are staged and logged. An adopted table's own folder is not ours to put things in."""
+        return f"{self.location}.adopted" if self.is_adopted else self.location
+
     def read(self) -> DataFrame:
         """The table by its catalog name. Only the partitions that a query asks for are listed."""
-        if not self.exists():
+        if not (entry := self._entry()):
             raise NotStored(f"Table {self.name} does not exist")
-        self.spark.catalog.refreshTable(self.identifier)
-        return self.spark.table(self.identifier)
+        self.spark.catalog.refreshTable(entry)
+        return self.spark.table(entry)
 
     def schema(self) -> StructType:
         """The columns apart from the partition columns; none if there is no table."""
@@ -81,13 +104,13 @@ class Table:
             return []
         if not self.partition_by:
             return [""]
-        return [name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()]
+        return [name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self._entry()}").collect()]
 
     def folders(self, partitions: Collection[str] | None = None) -> dict[str, str]:
         """The folder that each of these partitions points at; by default, of all partitions."""
         partitions = self.partitions() if partitions is None else partitions
         with JobPool(self.spark, _PARALLEL_CATALOG_CALLS) as pool:
-            descriptions = pool.map(self._describe, partitions)
+            descriptions = pool.map(partial(self._describe, self._entry()), partitions)
         return {name: found["location"] for name, found in zip(partitions, descriptions, strict=True)}
 
     def content(self) -> Content:
@@ -95,11 +118,13 @@ class Table:
 
     def bookmarks(self) -> dict[str, str]:
         """What jobs have noted about their progress, in the table's properties."""
-        properties = self._describe().get("table_properties", {}) if self.exists() else {}
+        properties = self._describe(self._entry()).get("table_properties", {}) if self.exists() else {}
         return {name.removeprefix(_BOOKMARK): text for name, text in properties.items() if name.startswith(_BOOKMARK)}
 
     def set_bookmarks(self, **bookmarks: object) -> None:
         """Note all of these at once."""
+        self.recover()
+        self._note(Note(bookmarks={name: str(value) for name, value in bookmarks.items()}))
         self._set_bookmarks(self.identifier, bookmarks)
 
     def stage(self, rows: DataFrame, *, rebalance: bool = False, label: str = "write") -> Content:
@@ -108,14 +133,23 @@ class Table:
         Each task writes a file per partition that it has rows for. Ask for ``rebalance`` where that makes scraps,
         as after a shuffle by key or a rare filter: it gathers small partitions and spreads large ones over many tasks.
         """
-        self._check_ownership()
+        if self.files.exists(f"{self._definition['location'] if self.exists() else self.location}/_spark_metadata"):
+            raise TableConflict(f"{self.name} is written by a file stream, which keeps its own log of the files")
         layout = self.partition_by
         if rebalance and layout:
             rows = rows.hint("rebalance", *layout)
-        folder = f"{self.location}/{label}-{unique_token()}"
+        folder = self.new_folder(label)
         rows.write.partitionBy(*layout).parquet(folder, compression="snappy")
+        return self.content_of(folder, rows.schema)
 
-        types = {field.name: field.dataType for field in rows.schema.toNullable()}
+    def new_folder(self, label: str = "write") -> str:
+        """A name for a data folder that no other write has."""
+        return f"{self.work_folder}/{label}-{unique_token()}"
+
+    def content_of(self, folder: str, columns: StructType) -> Content:
+        """What has been written to a new folder in the table's layout; no partitions if nothing has."""
+        layout = self.partition_by
+        types = {field.name: field.dataType for field in columns.toNullable()}
         names = [name for name in types if name not in layout] + layout
         schema = StructType([StructField(name, types[name]) for name in names])
         if not layout:
@@ -123,38 +157,29 @@ class Table:
         written = self.files.find(folder, "/".join("*=*" for _ in layout))
         return Content(schema, {partition: f"{folder}/{partition}" for partition in written})
 
-    def read_staged(self, staged: Content) -> DataFrame:
+    def read_staged(self, staged: Content, session: SparkSession | None = None) -> DataFrame:
         """The rows that :meth:`stage` wrote, to check them before they are published."""
         roots = {folder.removesuffix(partition) for partition, folder in staged.folders.items()}
-        return self.spark.read.schema(staged.schema).parquet(*map(literal_path, roots))
+        return (session or self.spark).read.schema(staged.schema).parquet(*map(literal_path, roots))
 
     def publish(self, staged: Content, *, clearing: PartitionFilter | None = None) -> None:
         """Take on the staged columns and switch to the staged partitions, creating the table if need be.
 
         Other partitions stay, unless they match ``clearing``. Partitions switch one by one, new and later ones
-        first, so a row that moves to a later partition is never missing. To finish an interrupted switch, run
-        the job again.
+        first, so a row that moves to a later partition is never missing. The table's view, if it has one, moves
+        last. To finish an interrupted switch, run the job again.
         """
+        self.recover()
         if not self.exists():
+            self._journal.append(Note(staged.schema.toDDL(), self.partition_by, dict(staged.folders)))
             self._create(self.identifier, staged)
-            return
-        present = set(self.partitions())
-        cleared = {it for it in present.difference(staged.folders) if clearing is not None and _matches(it, clearing)}
-        kept = present.difference(staged.folders, cleared)
-        stored, wanted = self.schema(), self._data_columns(staged.schema)
-        if kept and not is_extension(stored, wanted):
-            raise TableConflict(f"{self.name} has {stored.simpleString()}, which {wanted.simpleString()} cannot read")
-        if wanted.fields[: len(stored)] != stored.fields:
-            self.redefine(Content(staged.schema, self.folders(kept) | staged.folders))
-            return
-
-        if added := wanted.fields[len(stored) :]:
-            self._alter(f"ADD COLUMNS ({StructType(added).toDDL()})")
-        self._add_partitions(self.identifier, {it: staged.folders[it] for it in staged.folders.keys() - present})
-        for partition in sorted(present.intersection(staged.folders), reverse=True):
-            self._alter(f"{partition_clause(partition)} SET LOCATION {sql_text(staged.folders[partition])}")
-        if cleared:
-            self._alter(f"DROP {', '.join(map(partition_clause, cleared))}")
+        elif self.is_adopted and self.partition_by and clearing is None:
+            rows = self.read_staged(staged, overwrite_session(self.spark))
+            insert_partitions(self.identifier, self._definition.get("provider", ""), rows)
+            self.refresh()
+        else:
+            self.check_ownership()
+            self._switch(staged, clearing)
 
     def overwrite(self, rows: DataFrame, *, rebalance: bool = False) -> None:
         """Make ``rows`` the table's whole content."""
@@ -169,47 +194,105 @@ class Table:
 
         The entry is completed under another name first. Dropping an external table removes no file.
         """
-        self._check_ownership()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._draft}")
-        self._create(self._draft, content)
-        self._set_bookmarks(self._draft, self.bookmarks())
-        self.spark.sql(f"DROP TABLE {self.identifier}")
+        self.recover()
+        self.check_ownership()
+        self._note(Note(content.schema.toDDL(), self.partition_by, dict(content.folders)))
+        self._prepare(self._draft, content, self.bookmarks())
+        self._run(f"DROP TABLE {self.identifier}")
         self._adopt_draft()
+        self.refresh()
+
+    def recover(self) -> bool:
+        """Make the catalog entry whole again; returns whether it had to be. Writers call this, readers never do.
+
+        That finishes a redefinition that was interrupted, or registers the table from its journal if the catalog has
+        lost it. No data is read or written.
+        """
+        entry = self._entry()
+        if entry == self._draft:
+            self._adopt_draft()
+            return True
+        if entry or not (state := self._journal.replay()):
+            return False
+        self._definition, self._planned_layout = None, state.partition_by
+        restored = self.namespace.identifier(f"{self.short_name}__restored")
+        self._prepare(restored, Content(StructType.fromDDL(state.columns), state.folders), state.bookmarks)
+        self._run(f"ALTER TABLE {restored} RENAME TO {self.identifier}")
+        if SERVED_COPIES in state.bookmarks:
+            move_view(self)
+        log.info("%s: registered again with %d partitions", self.name, len(state.folders))
+        return True
+
+    def refresh(self) -> None:
+        """Let the session's next queries, and the table's view, see what has changed."""
+        self.spark.catalog.refreshTable(self.identifier)
+        if is_served(self):
+            move_view(self)
+
+    def check_ownership(self) -> None:
+        if self.is_adopted:
+            raise TableConflict(f"{self.name} is not an external Parquet table at {self.location}; it only takes loads")
+
+    def sibling(self, name: str) -> Table:
+        return Table(self.spark, self.namespace, name)
 
     def clone(self, name: str) -> Table:
         """A second catalog entry on the same files, which later changes to this table don't reach."""
-        copy = Table(self.spark, self.namespace, name)
+        copy = self.sibling(name)
         self._create(copy.identifier, self.content())
         return copy
 
     def written_folders(self) -> list[str]:
-        """Every data folder that :meth:`stage` has made, whether or not a partition points at it."""
+        """Every data folder that a write has made, whether or not a partition points at it."""
         pattern = "/".join(["[a-z]*-*", *("*=*" for _ in self.partition_by)])
-        return [f"{self.location}/{folder}" for folder in self.files.find(self.location, pattern)]
+        return [f"{self.work_folder}/{folder}" for folder in self.files.find(self.work_folder, pattern)]
 
-    def _is_in_catalog(self) -> bool:
-        if self.spark.catalog.tableExists(self.identifier):
-            return True
-        # A draft without its table is complete: its writer stopped just before the last step.
-        if self.spark.catalog.tableExists(self._draft):
-            self._adopt_draft()
-            return True
-        return False
+    def _entry(self) -> str | None:
+        """The name under which the catalog has the table just now.
 
-    def _adopt_draft(self) -> None:
-        self.spark.sql(f"ALTER TABLE {self._draft} RENAME TO {self.identifier}")
+        A draft without its table is complete. The writer may rename it at any moment, hence the second look.
+        """
+        return next(filter(self.spark.catalog.tableExists, (self.identifier, self._draft, self.identifier)), None)
 
-    def _check_ownership(self) -> None:
-        """Refuse a table whose files Spark would delete with a partition, or that a file stream keeps a log of."""
-        if not self.exists():
+    def _switch(self, staged: Content, clearing: PartitionFilter | None) -> None:
+        present = set(self.partitions())
+        cleared = {it for it in present.difference(staged.folders) if clearing is not None and _matches(it, clearing)}
+        kept = present.difference(staged.folders, cleared)
+        stored, wanted = self.schema(), self._data_columns(staged.schema)
+        if kept and not is_extension(stored, wanted):
+            raise TableConflict(f"{self.name} has {stored.simpleString()}, which {wanted.simpleString()} cannot read")
+        if wanted.fields[: len(stored)] != stored.fields:
+            self.redefine(Content(staged.schema, self.folders(kept) | staged.folders))
             return
-        kind, provider, location = (self._definition.get(key, "") for key in ("type", "provider", "location"))
-        is_ours = (kind, provider) == ("EXTERNAL", "parquet") and f"{location}/".startswith(f"{self.location}/")
-        if not is_ours or self.files.exists(f"{self.location}/_spark_metadata"):
-            raise TableConflict(f"{self.name} is not an external Parquet batch table at {self.location}")
 
-    def _describe(self, partition: str = "") -> dict[str, Any]:
-        statement = f"DESCRIBE TABLE EXTENDED {self.identifier} {partition_clause(partition)} AS JSON"
+        self._note(Note(staged.schema.toDDL(), folders={**staged.folders, **dict.fromkeys(cleared)}))
+        if added := wanted.fields[len(stored) :]:
+            self._alter(f"ADD COLUMNS ({StructType(added).toDDL()})")
+        self._add_partitions(self.identifier, {it: staged.folders[it] for it in staged.folders.keys() - present})
+        for partition in sorted(present.intersection(staged.folders), reverse=True):
+            self._alter(f"{partition_clause(partition)} SET LOCATION {sql_text(staged.folders[partition])}")
+        if cleared:
+            self._alter(f"DROP {', '.join(map(partition_clause, cleared))}")
+        self.refresh()
+
+    def _note(self, note: Note) -> None:
+        if self.is_adopted:
+            return
+        if not self._journal.exists():
+            content = self.content()
+            self._journal.append(Note(content.schema.toDDL(), self.partition_by, content.folders, self.bookmarks()))
+        self._journal.append(note)
+
+    def _prepare(self, identifier: str, content: Content, bookmarks: Mapping[str, str]) -> None:
+        self._run(f"DROP TABLE IF EXISTS {identifier}")
+        self._create(identifier, content)
+        self._set_bookmarks(identifier, bookmarks)
+
+    def _adopt_draft(self) -> None:
+        self._run(f"ALTER TABLE {self._draft} RENAME TO {self.identifier}")
+
+    def _describe(self, entry: str, partition: str = "") -> dict[str, Any]:
+        statement = f"DESCRIBE TABLE EXTENDED {entry} {partition_clause(partition)} AS JSON"
         return json.loads(self.spark.sql(statement).collect()[0][0])
 
     def _data_columns(self, schema: StructType) -> StructType:
@@ -221,21 +304,25 @@ class Table:
         columns = content.schema.toDDL()
         definition = f"CREATE TABLE {identifier} ({columns}) USING parquet OPTIONS (compression 'snappy')"
         if layout := ", ".join(map(quoted, self.partition_by)):
-            self.spark.sql(f"{definition} PARTITIONED BY ({layout}) LOCATION {sql_text(self.location)}")
+            self._run(f"{definition} PARTITIONED BY ({layout}) LOCATION {sql_text(self.location)}")
             self._add_partitions(identifier, content.folders)
         else:
-            self.spark.sql(f"{definition} LOCATION {sql_text(content.folders[''])}")
+            self._run(f"{definition} LOCATION {sql_text(content.folders[''])}")
 
     def _add_partitions(self, identifier: str, folders: Mapping[str, str]) -> None:
         if clauses := [f"{partition_clause(name)} LOCATION {sql_text(folder)}" for name, folder in folders.items()]:
-            self.spark.sql(f"ALTER TABLE {identifier} ADD {' '.join(clauses)}")
+            self._run(f"ALTER TABLE {identifier} ADD {' '.join(clauses)}")
 
     def _set_bookmarks(self, identifier: str, bookmarks: Mapping[str, object]) -> None:
         if pairs := [f"{sql_text(_BOOKMARK + name)} = {sql_text(str(value))}" for name, value in bookmarks.items()]:
-            self.spark.sql(f"ALTER TABLE {identifier} SET TBLPROPERTIES ({', '.join(pairs)})")
+            self._run(f"ALTER TABLE {identifier} SET TBLPROPERTIES ({', '.join(pairs)})")
 
     def _alter(self, clause: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.identifier} {clause}")
+        self._run(f"ALTER TABLE {self.identifier} {clause}")
+
+    def _run(self, statement: str) -> None:
+        self.spark.sql(statement)
+        self.on_statement(statement)
 
 
 def _matches(partition: str, wanted: PartitionFilter) -> bool:

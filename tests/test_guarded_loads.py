@@ -4,20 +4,24 @@ All file contents, the broken ones too, are made up for these tests.
 """
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.errors import CountMismatch
+from quayside.jobs import guarded_load
 from quayside.jobs.guarded_load import audit_and_publish, load_declared, load_with_quarantine
 from quayside.jobs.incremental_load import append_new_files
 from quayside.jobs.nested_load import load_nested
 from quayside.jobs.nested_split import split_feed
+from quayside.jobs.schema_watch import json_paths
+from quayside.plans.guarded_loads import ingest_nested_json
 from quayside.sources.landing import batch_files
-from quayside.sources.records import csv_records
+from quayside.sources.records import csv_records, json_records
 from quayside.tables import Table
-from tests.compare import bag, rows_of
+from tests.compare import bag, plan_of, rows_of
 
 
 @pytest.fixture
@@ -98,8 +102,7 @@ def test_a_rerun_replaces_the_interval_in_table_and_quarantine(lakehouse, files)
 
 def test_nothing_is_published_if_records_went_missing(lakehouse, files, monkeypatch):
     table, quarantine = lakehouse.raw("feed"), lakehouse.raw("quarantine")
-    stage = table.stage
-    monkeypatch.setattr(table, "stage", lambda rows: stage(rows.limit(1)))
+    monkeypatch.setattr(guarded_load, "json_records", lambda files: json_records(files).limit(1))
     with pytest.raises(CountMismatch):
         load_with_quarantine(table, quarantine, files({"d1/a": "{}\n{}"}), ["id"], F.lit(None))
     assert not table.exists() and not quarantine.exists()
@@ -169,8 +172,41 @@ def test_fields_that_differ_only_in_case_split_into_columns_of_their_own(lakehou
     assert rows_of(items, "SKU", "sku_2") == bag(("upper", "lower"))
 
 
-def test_a_stray_value_in_the_first_batch_does_not_fix_a_nested_type(lakehouse, files):
+@pytest.mark.parametrize(
+    ("hints", "stored"), [({}, ["slow", None, None]), ({("context", "ms"): "integer"}, [None, 1, 2])]
+)
+def test_the_first_batch_decides_a_nested_type_unless_there_is_a_hint(lakehouse, files, hints, stored):
     table = lakehouse.raw("feed")
     later = lines({"context": {"ms": 1}}, {"context": {"ms": 2}})
-    load_nested(table, files({"d1/a": lines({"context": {"ms": "slow"}}), "d2/a": later}), ["context"])
-    assert rows_of(table.read(), "context.ms") == bag([None], [1], [2])
+    load_nested(table, files({"d1/a": lines({"context": {"ms": "slow"}}), "d2/a": later}), ["context"], hints=hints)
+    assert rows_of(table.read(), "context.ms") == bag(*zip(stored))
+
+
+def test_a_list_that_starts_empty_gets_the_type_of_its_first_elements(lakehouse, files):
+    table = lakehouse.raw("feed")
+    load_nested(table, files({"d1/a": lines({"tags": []}), "d2/a": lines({"tags": ["a"]})}), ["tags"])
+    assert rows_of(table.read(), "tags") == bag([[]], [["a"]])
+
+
+@pytest.mark.parametrize("day_of_valid", ["d1", "d2", "d3"])
+def test_a_valid_value_is_returned_however_many_are_of_another_kind(spark, files, tmp_path, day_of_valid):
+    values = [("17.1", 40), (17, "n/a")]
+    valid, other = ({"context": {"os": {"version": version}, "network": {"rtt_ms": ms}}} for version, ms in values)
+    archive = files({f"{day_of_valid}/a": lines(valid), "d2/b": lines(other, other)})
+    as_logs = archive.withColumn("object_key", F.regexp_replace("object_key", "feed", "client_logs"))
+    as_logs.write.parquet(str(tmp_path / "landing_files.parquet"))
+    returned = rows_of(ingest_nested_json(spark, str(tmp_path)), "os_version", "rtt_ms")
+    assert returned == bag(("17.1", 40), (None, None), (None, None))
+
+
+def test_a_text_field_may_hold_any_number_of_names(lakehouse, files):
+    records = [{"flags": {f"flag_{row}_{it}": True for it in range(1000)}, "context": {"a": 1}} for row in range(101)]
+    (report,) = load_nested(lakehouse.raw("feed"), files({"d1/a": lines(*records)}), ["context"])
+    assert report.partition_rows == 101
+
+
+def test_paths_are_counted_at_any_depth_without_python(files):
+    paths = json_paths(files({"d1/a": lines('{"a":' * 300 + "[1, 1]" + "}" * 300, {"x.y": 1, "x": {"y": 2}})}))
+    counts = {(row.field_path, row.kind): (row.value_count, row.record_count) for row in paths.collect()}
+    assert len(counts) == 303 and counts[".".join("a" * 300) + "[]", "number"] == counts["x.y", "number"] == (2, 1)
+    assert not re.search("Python|InArrow|InPandas", plan_of(paths))

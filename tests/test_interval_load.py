@@ -15,7 +15,7 @@ from quayside.jobs.landing_watch import unread_files
 from quayside.operators.discovery import landed_tables
 from quayside.session import side_by_side
 from quayside.sources import synthetic
-from quayside.sources.deliveries import write_deliveries
+from quayside.sources.deliveries import read_deliveries, write_deliveries
 from quayside.sources.feeds import as_raw, read_feed
 from quayside.sources.landing import list_tree, read_files, unpack_files
 from tests.compare import bag, rows_of
@@ -141,6 +141,14 @@ def test_written_deliveries_come_back_unchanged_through_the_loader(spark, lakeho
     assert rows_of(lakehouse.raw("feed").read()) == bag(*rows)
 
 
+def test_only_a_csv_batch_with_a_line_break_in_a_value_is_marked_as_unsplittable(spark, landing_root):
+    rows = [('say "hi"', DAY_1), ("one\rtwo", DAY_2)]
+    feed = spark.createDataFrame(rows, "note string, data_interval string")
+    write_deliveries(feed, landing_root, "feed", "csv")
+    assert [marker.parts[-3] for marker in Path(landing_root).glob("*/feed/_MULTILINE")] == [DAY_2]
+    assert rows_of(read_deliveries(spark, landing_root, "feed", "csv", feed.select("note").schema)) == bag(*rows)
+
+
 def test_nested_orders_survive_landing_as_parquet(spark, lakehouse, landing_root, odd_dir):
     orders = read_feed(spark, odd_dir, "purchase_orders")
     write_deliveries(orders, landing_root, "orders", "parquet")

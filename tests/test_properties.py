@@ -2,13 +2,19 @@
 
 import csv
 import io
+import json
 import random
 from functools import reduce
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, MapType, StringType, StructField, StructType
 
+from quayside.functions.json_text import parse_object, parse_record
 from quayside.operators.evolution import evolve, is_extension
+from quayside.operators.inference import text_schema
+from quayside.sources.readers import read_batch
 from quayside.sources.records import csv_records
+from tests.compare import bag, rows_of
 
 FULL_SCHEMA = (
     StructType()
@@ -62,3 +68,36 @@ def test_whatever_the_standard_library_writes_as_csv_reads_back_unchanged(spark)
 
     read = csv_records(spark.createDataFrame(files, "file int, body string")).select("file", "values")
     assert sorted(map(tuple, read.collect())) == sorted(expected)
+
+
+def damaged_lines():
+    """Valid JSON that is cut, joined and given tails on purpose, for the tests."""
+    draw = random.Random(5)
+    valid = ['{"a":1}', '{"a": "}{", "b": [1, {"c": null}]}', '{"a": {"b": "\\"]}"}}', "{}", "[{}]", '"a"', "5", "null"]
+    tails = [*" ,}]{[:", "", '"', ',"device":"tv"', "}]} junk", '},{"value":{}']
+    tails += [',"value":{}', ',"x"]', "] ", '],"x":[1']
+    pieces = valid + tails + [line[:cut] for line in valid for cut in range(1, len(line), 3)]
+    joined = {"".join(draw.choices(pieces, k=draw.randint(1, 3))) for _ in range(3000)}
+    return sorted(it for it in joined | {a + b for a in valid for b in pieces} if it.strip())
+
+
+def is_one_object(line):
+    try:
+        return isinstance(json.loads(line), dict)
+    except ValueError:
+        return False
+
+
+def test_the_parsers_agree_with_the_standard_library_on_what_is_one_object(spark):
+    line, lines = F.col("line"), damaged_lines()
+    parsed = spark.createDataFrame(zip(lines), "line string").select(
+        line, parse_object(line).isNotNull(), parse_record(line, text_schema("a", "b")).isNotNull()
+    )
+    assert rows_of(parsed) == bag(*((it, is_one_object(it), is_one_object(it)) for it in lines))
+
+
+def test_a_batch_keeps_every_line_that_is_not_one_object(spark, land):
+    lines = damaged_lines()
+    batch = read_batch(spark, land("day/feed", {"0.json": "\n".join(lines)}), "json")
+    kept = rows_of(batch.rows(batch.schema), "_corrupt_record")
+    assert kept == bag(*([None if is_one_object(it) else it] for it in lines))

@@ -8,11 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quayside.functions.names import fingerprint
+from quayside.filesystem import FileSystem
+from quayside.functions.names import original_name
+from quayside.jobs.maintenance import compact, expired_folders
+from quayside.jobs.rewrites import erase_rows
 from quayside.sources.feeds import SCHEMAS
 from quayside.streaming import events, landing, products
 from quayside.streaming.sinks import streaming_session
 from quayside.tables import Table
+from quayside.tables.appends import append_batch, pending_folders
 from tests.compare import bag, rows_of
 
 CONTINUOUSLY = {"processingTime": "100 milliseconds"}
@@ -128,7 +132,7 @@ def test_a_running_stream_follows_header_changes(lakehouse, land, landing_root,
         query.stop()
 
     table = lakehouse.raw("feed")
-    assert table.schema().names == ["id", "units", f"Units_{fingerprint('Units')}", "note"]
+    assert list(map(original_name, table.schema().names)) == ["id", "units", "Units", "note"]
     assert rows_of(table.read(), *table.schema().names, "ingested_date") == bag(
         ("1", "5", None, None, "d1"), ("2", None, None, "x", "d2"), ("3", None, "7", None, "d2")
     )
@@ -141,3 +145,41 @@ def test_a_file_with_an_old_date_is_loaded_and_no_file_twice(lakehouse, land, la
     for _ in range(2):
         landing.stream_json_files(lakehouse, landing_root, "feed", ["id"]).awaitTermination()
     assert rows_of(lakehouse.raw("feed").read(), "id", "ingested_date") == bag(("1", "d1"), ("1", "d2"))
+
+
+def test_the_order_in_which_two_spellings_arrive_does_not_matter(lakehouse, land, landing_root):
+    bodies = {"lower.csv": "rating\n1\n", "upper.csv": "Rating,ingested_date\n2,x\n"}
+    for feed, order in {"one": sorted(bodies), "other": sorted(bodies, reverse=True)}.items():
+        for name in order:
+            land(f"d1/{feed}", {name: bodies[name]})
+            landing.stream_csv_files(lakehouse, landing_root, feed).awaitTermination()
+        stored = lakehouse.raw(feed).read()
+        assert list(map(original_name, sorted(stored.columns))) == ["Rating", "ingested_date", "rating"]
+        assert rows_of(stored, *sorted(stored.columns)) == bag((None, "d1", "1"), ("2", "d1", None))
+
+
+def test_a_streamed_table_has_a_partition_per_interval_and_takes_upkeep(spark, lakehouse, land, landing_root):
+    def arrive(user):
+        land("d1/feed", {f"{user}.json": f'{{"id": "{user}"}}'})
+        landing.stream_json_files(lakehouse, landing_root, "feed", ["id"]).awaitTermination()
+
+    table = lakehouse.raw("feed")
+    for user in "abc":
+        arrive(user)
+    assert table.partitions() == compact(table) == ["ingested_date=d1"]
+    assert erase_rows(table, spark.createDataFrame([("b",)], "id string")) == {"d1": 1}
+    spark.sql(f"DROP TABLE {table.identifier}")
+    arrive("d")
+    assert rows_of(table.read(), "id") == bag(["a"], ["c"], ["d"])
+
+
+def test_an_append_that_dies_between_two_files_is_finished_by_its_repetition(spark, lakehouse, monkeypatch):
+    table, rows = lakehouse.raw("feed"), spark.range(0, 4, 1, 4).selectExpr("id", "'d1' AS ingested_date")
+    move, allowed = FileSystem.move, iter(range(2))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(FileSystem, "move", lambda *args: move(*args) if next(allowed, None) is not None else 1 / 0)
+        append_batch(table, rows, "first")
+    assert table.read().count() == 2 and pending_folders(table) and not expired_folders(table)
+    for name in ("first", "first", "second"):
+        append_batch(table, rows, name)
+    assert rows_of(table.read()) == rows_of(rows.union(rows))

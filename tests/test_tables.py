@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from quayside import Lakehouse, TableConflict, load_table
 from quayside.errors import NotStored
 from quayside.jobs.maintenance import compact, expired_folders, partition_sizes, undo_last_load
-from quayside.jobs.serving import read_served, serve, served_copies
+from quayside.jobs.rewrites import erase_rows
 from quayside.session import JobPool
 from quayside.tables import Table
 from quayside.tables.load_log import column_log, read_log
+from quayside.tables.serving import read_served, serve, served_copies
 from tests.compare import bag, rows_of
 
 DAY_1, DAY_2 = "2026-01-01", "2026-01-02"
@@ -39,7 +40,7 @@ def test_readers_of_the_view_see_the_whole_old_or_the_whole_new_state(spark, tab
     reader = spark.newSession()
     seen = []
     with JobPool(spark, 1) as pool:
-        load = pool.submit(lambda: (redeliver(), serve(table)))
+        load = pool.submit(redeliver)
         while not load.done():
             seen.append(rows_of(reader.sql(f"FROM {table.name}_served")))
         load.result()
@@ -49,10 +50,21 @@ def test_readers_of_the_view_see_the_whole_old_or_the_whole_new_state(spark, tab
     assert rows_of(reader.sql(f"FROM {table.name}_served")) == rows_of(table.read()) == NEW_STATE
 
 
-def test_only_the_latest_served_copies_stay_and_their_files_do_not_expire(table, redeliver):
+@pytest.mark.parametrize("line", ['{"box": {"a": 2}, "note": "x"}', '{"box": {"b": 2}}'], ids=["column", "nested"])
+def test_after_each_statement_of_a_load_the_view_has_the_old_state_and_then_the_new(lakehouse, land, line):
+    table, reader, seen = lakehouse.raw("feed"), lakehouse.raw("feed"), []
+    load_table(table, land("old/feed", {"0.json": '{"box": {"a": 1}}'}), DAY_1, "json")
     serve(table)
-    redeliver()
+    old = rows_of(table.read())
+    table.on_statement = lambda _: seen.append((rows_of(read_served(reader)), reader.read().count()))
+    load_table(table, land("new/feed", {"0.json": line}), DAY_1, "json")
+    assert len(seen) > 2 and all(state == (old, 1) for state in seen)
+    assert rows_of(read_served(reader)) == rows_of(table.read()) != old
+
+
+def test_only_the_latest_served_copies_stay_and_their_files_do_not_expire(table, redeliver):
     serve(table, kept_copies=2)
+    redeliver()
     assert expired_folders(table) == []
     serve(table, kept_copies=2)
     assert [rows_of(copy.read()) for copy in served_copies(table)] == [NEW_STATE, NEW_STATE]
@@ -109,6 +121,8 @@ def test_a_writer_that_dies_while_it_redefines_a_table_needs_no_repair(lakehouse
         undo_last_load(table)
     reopened = lakehouse.raw("hourly_tokens")
     assert (rows_of(reopened.read()), reopened.bookmarks()) == (OLD_STATE, {"position": "7"})
+    assert not reopened.spark.catalog.tableExists(reopened.identifier), "only writers change the catalog"
+    assert reopened.recover() and rows_of(reopened.spark.table(reopened.identifier)) == OLD_STATE
 
 
 def test_rows_whose_columns_cannot_read_the_other_partitions_are_refused(table, redeliver):
@@ -141,6 +155,69 @@ def test_an_existing_external_table_is_loaded_into(spark, lakehouse, land):
     assert rows_of(table.read()) == OLD_STATE
 
 
+@pytest.mark.parametrize(("file_format", "is_managed"), [("parquet", True), ("parquet", False), ("json", False)])
+def test_a_table_of_another_tool_takes_loads_and_stays_what_it_is(
+    spark, lakehouse, land, tmp_path, file_format, is_managed
+):
+    def definition():
+        details = dict(row[:2] for row in spark.sql(f"DESCRIBE EXTENDED {table.identifier}").collect())
+        return [details[key] for key in ("Type", "Provider", "Location")]
+
+    lakehouse.create_namespaces()
+    table, place = lakehouse.raw("feed"), {} if is_managed else {"path": str(tmp_path / "elsewhere")}
+    rows = spark.createDataFrame(list(OLD_STATE), "id int, ingested_date string")
+    rows.write.saveAsTable(table.name, file_format, partitionBy="ingested_date", **place)
+    before, untouched = definition(), {file for file in table.read().inputFiles() if DAY_1 in file}
+
+    with pytest.raises(Exception, match="CAST_OVERFLOW"):
+        load_table(table, land("huge/feed", {"0.json": '{"id": 1e30, "extra": 1}'}), DAY_2, "json")
+    assert rows_of(table.read()) == OLD_STATE
+    load_table(table, land("again/feed", {"0.json": '{"id": 3, "note": "x"}\ncut {'}), DAY_2, "json")
+    assert rows_of(spark.table(table.name), "id", "note", "_corrupt_record", "ingested_date") == bag(
+        (1, None, None, DAY_1), (3, "x", None, DAY_2), (None, None, "cut {", DAY_2)
+    )
+    assert definition() == before and untouched < set(table.read().inputFiles())
+    with pytest.raises(TableConflict, match="only takes loads"):
+        undo_last_load(table)
+
+
+def test_a_load_never_replaces_a_table_that_is_not_partitioned_by_interval(spark, lakehouse, land):
+    lakehouse.create_namespaces()
+    table = lakehouse.raw("feed")
+    spark.range(3).write.saveAsTable(table.name)
+    with pytest.raises(TableConflict, match="not partitioned"):
+        load_table(table, land("day/feed", {"0.json": '{"id": 3}'}), DAY_1, "json")
+    assert table.read().count() == 3
+
+
+def test_a_load_finds_a_table_that_the_catalog_has_lost(spark, lakehouse, table, land):
+    spark.sql(f"DROP TABLE {table.identifier}")
+    found = lakehouse.raw("hourly_tokens")
+    assert not found.exists()
+    load_table(found, land("next/feed", {"0.json": '{"id": 3}'}), "2026-01-03", "json")
+    assert rows_of(found.read()) == OLD_STATE + bag((3, "2026-01-03"))
+
+
+def test_restored_tables_are_as_their_last_change_left_them(spark, lakehouse, table, redeliver):
+    redeliver()
+    undo_last_load(table)
+    redeliver()
+    erase_rows(table, spark.createDataFrame([("1",), ("4",)], "id string"))
+    serve(table)
+    whole = lakehouse.analytics("whole")
+    whole.overwrite(spark.range(2))
+    before = [(it.content(), it.bookmarks()) for it in (table, whole)]
+    spark.sql(f"DROP VIEW {table.name}_served")
+    for lost in (*served_copies(table), table, whole):
+        spark.sql(f"DROP TABLE {lost.identifier}")
+    # A note that is cut off on purpose, as by a writer that died in the middle of it.
+    table.files.write(f"{table.location}/journal/9.json", b'{"noted_at": 9000000000000000000, "columns": "x')
+
+    assert [(it.content(), it.bookmarks()) for it in lakehouse.restore()] == before
+    assert rows_of(read_served(table)) == bag((3, "x", DAY_2))
+    assert lakehouse.restore() == []
+
+
 def test_a_missing_table_is_named(lakehouse):
     with pytest.raises(NotStored, match="absent"):
         lakehouse.raw("absent").read()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from quayside import FeedRules, TableConflict, catch_up, curate, load_table, run_interval
+from quayside import FeedRules, Lakehouse, TableConflict, catch_up, curate, load_table, run_interval
 from quayside.errors import NameClash, TypeClash
 from quayside.jobs import events
 from quayside.jobs.maintenance import expired_folders, undo_last_load
@@ -21,6 +21,7 @@ from quayside.plans.shared_sql import csv_cells
 from quayside.sources import synthetic
 from quayside.sources.feeds import FEED_OF_DATASET, as_raw, read_feed, read_raw_feed
 from quayside.tables import Table
+from quayside.tables.load_log import read_log
 from tests.compare import assert_matches_sql, bag, rows_of, run_sql
 
 DAY_1, DAY_2, DAY_3 = "2026-01-01", "2026-01-02", "2026-01-03"
@@ -97,6 +98,7 @@ def test_cut_off_fractions_are_reported_and_widening_keeps_them(table, load):
     fractions = '{"unit.price": 7.5, "box": {"sides": [0.5]}}'
     assert load(DAY_2, fractions).narrowed == ["box", "unit.price"]
     assert rows_of(table.read()) == bag(([[1]], 7, DAY_1), ([[0]], 7, DAY_2))
+    assert rows_of(read_log(table), "ingested_date", "narrowed") == bag((DAY_1, []), (DAY_2, ["box", "unit.price"]))
 
     assert load(DAY_2, fractions, widen_numbers=True).narrowed == []
     assert rows_of(table.read()) == bag(([[1.0]], 7.0, DAY_1), ([[0.5]], 7.5, DAY_2))
@@ -181,6 +183,17 @@ def test_rows_can_be_erased_from_a_table_without_partitions(spark, lakehouse):
     assert rows_of(table.read()) == bag(["stays"])
 
 
+def test_undo_cannot_bring_back_an_erased_user(spark, table, load):
+    load(DAY_1, '{"user_id": "gone"}')
+    load(DAY_1, '{"user_id": "stays"}')
+    assert erase_rows(table, spark.createDataFrame([("gone",)], "user_id string")) == {}
+    load(DAY_1, '{"user_id": "later"}')
+    undo_last_load(table)
+    with pytest.raises(TableConflict, match="erased"):
+        undo_last_load(table)
+    assert rows_of(table.read(), "user_id") == bag(["stays"])
+
+
 def test_a_load_cannot_be_undone_once_the_files_that_it_replaced_are_gone(table, load, monkeypatch):
     load(DAY_1, '{"id": 1}')
     load(DAY_1, '{"id": 2}')
@@ -215,6 +228,33 @@ def test_curating_in_two_goes_gives_the_tables_of_one_build(spark, lakehouse, od
     assert rows_of(lakehouse.transactions("events_rejected").read(), *unusable.columns) == rows_of(unusable)
 
 
+def test_curating_a_redelivery_withdraws_what_only_the_replaced_rows_brought(spark, lakehouse):
+    def deliver(target, interval, *happened):
+        """One event, product and review for each of these days of January."""
+        rows = spark.createDataFrame([(f"2026-01-{it:02}T10:00:00Z",) for it in happened], "timestamp string")
+        ids = {name: F.col("timestamp") for name in ("product_id", "review_id")}
+        fixed = {"user_id": "u", "action": "view", "rating": "5", "ingested_date": f"2026-01-0{interval}"}
+        for dataset in ("dataset_a", "dataset_b", "dataset_c"):
+            target.raw(dataset).overwrite_partitions(rows.withColumns(ids | {k: F.lit(v) for k, v in fixed.items()}))
+
+    def curated(target, *intervals):
+        curate(target, [date(2026, 1, it) for it in intervals], ["events", "daily_activity", "products", "reviews"])
+        tables = [*map(target.transactions, ["events", "products", "reviews"])]
+        return [rows_of(it.read()) for it in [*tables, *map(target.analytics, ["daily_activity", "daily_actions"])]]
+
+    for interval, happened in {1: [10, 11], 2: [10, 12, 13], 3: [10, 13]}.items():
+        deliver(lakehouse, interval, *happened)
+    curated(lakehouse, 1, 2, 3)
+    untouched = lakehouse.transactions("events").folders(["event_date=2026-01-11"])
+    deliver(lakehouse, 2, 14)
+
+    fresh = Lakehouse.scratch(spark)
+    for dataset in ("dataset_a", "dataset_b", "dataset_c"):
+        fresh.raw(dataset).overwrite(lakehouse.raw(dataset).read())
+    assert curated(lakehouse, 2) == curated(fresh, 1, 2, 3) == curated(lakehouse, 2)
+    assert lakehouse.transactions("events").folders(untouched) == untouched
+
+
 def test_feeds_that_lack_columns_or_have_not_landed_can_be_curated(spark, lakehouse, landing_root):
     synthetic.land_sample_feeds(spark, landing_root)
     run_interval(lakehouse, landing_root, DAY_1)
