@@ -24,9 +24,9 @@ def sessionize_old_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_current_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per product, after merging the backlog of snapshots and then the newest one."""
+    """One current row per product, after merging the snapshots one by one, oldest first."""
     lakehouse = Lakehouse.scratch(spark)
-    for snapshots in _backlog_then_newest(read_feed(spark, data_dir, "product_snapshots")):
+    for snapshots in _deliveries(read_feed(spark, data_dir, "product_snapshots")):
         table = products.merge_snapshots(lakehouse, snapshots)
     return table.read().select("product_id", *products.ATTRIBUTES, "first_seen", "last_seen", "is_listed")
 
@@ -43,9 +43,9 @@ def product_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed, current row per review, after merging the backlog of intervals and then the newest one."""
+    """One typed, current row per review, after merging the intervals one by one, oldest first."""
     lakehouse = Lakehouse.scratch(spark)
-    for delivered in _backlog_then_newest(read_feed(spark, data_dir, "product_reviews")):
+    for delivered in _deliveries(read_feed(spark, data_dir, "product_reviews")):
         table = reviews.merge_reviews(lakehouse, delivered)
     return table.read()
 
@@ -63,7 +63,6 @@ def normalize_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.read().drop("delivery_id")
 
 
-def _backlog_then_newest(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A feed as a new table meets it: all earlier intervals in one catch-up, then the regular daily delivery."""
-    is_newest = F.col("data_interval").isin(delivery_days(feed)[-1:])
-    return feed.where(~is_newest), feed.where(is_newest)
+def _deliveries(feed: DataFrame) -> list[DataFrame]:
+    """A feed's intervals in order. An empty feed is one empty delivery, which still creates its table."""
+    return [feed.where(F.col("data_interval") == day) for day in delivery_days(feed)] or [feed]

@@ -115,11 +115,11 @@ def csv_cells(condition: str) -> str:
         FROM ({csv_records(condition)})"""
 
 
-def loads(condition: str) -> str:
-    """The batches loaded oldest first: each one's ``outcome``, ``records`` and its table's ``columns`` after it."""
+def _landed_batches(condition: str, source_format: str) -> str:
+    """Each folder's format, and the ``landed`` columns and ``records`` of its files that meet the condition."""
     return f"""
-        WITH RECURSIVE folders AS (
-            SELECT data_interval, table_name, arg_min({KEY_FORMAT}, object_key) AS source_format
+        WITH folders AS (
+            SELECT data_interval, table_name, {source_format} AS source_format
             FROM ({dataset_files("landing_files")}) WHERE {condition} GROUP BY ALL
         ), landed_columns AS (
             SELECT data_interval, table_name, source_format,
@@ -135,15 +135,29 @@ def loads(condition: str) -> str:
             FROM ({batch_lines(condition)}) GROUP BY ALL
             UNION ALL
             SELECT data_interval, table_name, 'csv', count(*) FROM ({csv_records(condition)}) GROUP BY ALL
-        ), batches AS MATERIALIZED (
+        )
+        FROM (SELECT DISTINCT * FROM folders)
+        LEFT JOIN landed_columns USING (data_interval, table_name, source_format)
+        LEFT JOIN sizes USING (data_interval, table_name, source_format)"""
+
+
+def loads(*passes: str, source_format: str = f"arg_min({KEY_FORMAT}, object_key)", order: str = "data_interval") -> str:
+    """The batches loaded in ``order``: each one's ``outcome``, ``stored_rows`` and its table's ``columns`` after it.
+
+    There is a pass over the landing tree for each condition, which says what files it sees, numbered as ``pass_no``.
+    """
+    seen = " UNION ALL ".join(
+        f"SELECT *, {number} AS pass_no FROM ({_landed_batches(condition, source_format)})"
+        for number, condition in enumerate(passes, 1)
+    )
+    return f"""
+        WITH RECURSIVE batches AS MATERIALIZED (
             SELECT * REPLACE (
                        coalesce(landed, [{{name: '_corrupt_record', type: 'string', added_in: data_interval}}])
                            AS landed
                    ),
-                   row_number() OVER (PARTITION BY table_name ORDER BY data_interval) AS step
-            FROM folders
-            LEFT JOIN landed_columns USING (data_interval, table_name, source_format)
-            LEFT JOIN sizes USING (data_interval, table_name, source_format)
+                   row_number() OVER (PARTITION BY table_name ORDER BY pass_no, {order}) AS step
+            FROM ({seen})
         ), states AS (
             SELECT DISTINCT table_name, 0::BIGINT AS step, NULL::VARCHAR AS outcome,
                    []::STRUCT(name VARCHAR, type VARCHAR, added_in VARCHAR)[] AS known
@@ -169,6 +183,6 @@ def loads(condition: str) -> str:
                 FROM states AS s JOIN batches AS b ON b.table_name = s.table_name AND b.step = s.step + 1
             )
         )
-        SELECT data_interval, table_name, source_format, outcome, known AS "columns",
+        SELECT pass_no, step, data_interval, table_name, source_format, outcome, known AS "columns",
                CASE WHEN outcome IN ('created', 'overwritten') THEN records ELSE 0 END AS stored_rows
         FROM states JOIN batches USING (table_name, step)"""

@@ -1,18 +1,22 @@
-"""Runs that keep raw tables right over time: late files, changed types and names, and erasure."""
+"""Runs that keep raw tables right over time: late files, redeliveries, changed types and names, and erasure."""
 
 from __future__ import annotations
 
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.errors import BatchRejected, Outcome
+from quayside.functions.times import parse_day
 from quayside.jobs.audience import dormant_users
+from quayside.jobs.curation import curate
+from quayside.jobs.events import build_clean_events, build_daily_actions
 from quayside.jobs.interval_load import backfill, catch_up
 from quayside.jobs.rewrites import erase_rows
-from quayside.jobs.schema_watch import first_names, renamed_columns
-from quayside.jobs.table_load import FeedRules, load_table
+from quayside.jobs.schema_watch import first_names, json_columns, renamed_columns
+from quayside.jobs.table_load import FeedRules, LoadReport, load_intervals, load_table, report_failure
 from quayside.operators.joins import union_all
 from quayside.plans.workspace import (
     Workspace,
@@ -23,44 +27,86 @@ from quayside.plans.workspace import (
     stored_counts,
 )
 from quayside.session import checkpoint, report_frame, side_by_side
-from quayside.sources.feeds import FEED_OF_DATASET, read_feed
-from quayside.sources.landing import unpack_files
+from quayside.sources.feeds import FEED_OF_DATASET, read_feed, read_raw_feed
+from quayside.sources.landing import landed_intervals, unpack_files
 
 # When the first of two catch-ups runs: some files of the days before have yet to land.
 _FIRST_CATCH_UP = datetime(2026, 1, 6, tzinfo=UTC)
 
 _DORMANT_AFTER_DAYS = 7
 
+_WIDENING = FeedRules(widen_numbers=True)
+
 
 def reload_changed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review partition before and after a catch-up that loads only the batches with new or late files."""
+    """Each raw partition before and after a catch-up that loads only the batches with new or late files."""
     workspace = Workspace(spark, data_dir)
     lakehouse = workspace.lakehouse
-    table = lakehouse.raw("dataset_c")
-    files = archived_folders(spark, data_dir, ("dataset_c",))
+    files = archived_folders(spark, data_dir)
     early = F.col("modified_at") < _FIRST_CATCH_UP
 
-    unpack_files(files.where(early), lakehouse.root)
-    catch_up(lakehouse, workspace.landing_root)
-    before = stored_counts(table)
-    unpack_files(files.where(~early), lakehouse.root)
-    loaded = {run.interval for run in catch_up(lakehouse, workspace.landing_root)}
+    def land_and_catch_up(arrival: Column) -> set[tuple[str, str]]:
+        unpack_files(files.where(arrival), lakehouse.root)
+        runs = catch_up(lakehouse, workspace.landing_root)
+        return {(it.name, it.interval) for run in runs for it, report in run.loads.items() if report.partition_rows}
+
+    def sizes(partitions: set[tuple[str, str]]) -> dict[tuple[str, str], int]:
+        datasets = {dataset for dataset, _ in partitions}
+        return {(it, day): rows for it in datasets for day, rows in stored_counts(lakehouse.raw(it)).items()}
+
+    before = sizes(land_and_catch_up(early))
+    loaded = land_and_catch_up(~early)
     return report_frame(
         spark,
-        [(day, day in loaded, before.get(day, 0), rows) for day, rows in stored_counts(table).items()],
-        "ingested_date string, loaded boolean, rows_before bigint, row_count bigint",
+        [(*it, it in loaded, before.get(it, 0), rows) for it, rows in sizes(loaded.union(before)).items()],
+        "table_name string, ingested_date string, loaded boolean, rows_before bigint, row_count bigint",
     )
 
 
 def ingest_widening_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog prices loaded newest first: the first batch has only whole ones, and yet no later one loses its cents."""
-    intervals = ("2026-01-03", "2026-01-02", "2026-01-01")
+    """Every catalog batch's outcome and stored prices, in a table whose price column had to be widened.
+
+    The batches with only whole prices are loaded first, and then the others, each oldest first. No price loses its
+    cents. A batch that was skipped or rejected has one row, without a product.
+    """
     workspace = Workspace(spark, data_dir)
-    workspace.land("dataset_b", intervals=intervals)
+    workspace.land("dataset_b")
     table = workspace.lakehouse.raw("dataset_b")
-    for day in intervals:
-        load_table(table, workspace.folder(day, "dataset_b"), day, "json", rules=FeedRules(widen_numbers=True))
-    return stored_columns(table, "product_id string, price double, ingested_date string")
+    columns = json_columns(archived_batches(spark, data_dir, "dataset_b"))
+    whole = {row.data_interval for row in columns.where("column_name = 'price' AND data_type = 'bigint'").collect()}
+    days = landed_intervals(spark, workspace.landing_root, "dataset_b")
+
+    def load(day: str) -> LoadReport:
+        try:
+            return load_table(table, workspace.folder(day, "dataset_b"), day, "json", rules=_WIDENING)
+        except BatchRejected as rejection:
+            return report_failure(table.name, day, rejection)
+
+    outcomes = [(day, load(day).outcome) for day in sorted(days, key=lambda day: (day not in whole, day))]
+    stored = stored_columns(table, "product_id string, price double, ingested_date string")
+    # There is one outcome per calendar day at most.
+    report = F.broadcast(report_frame(spark, outcomes, "ingested_date string, outcome string"))
+    unstored = report.where(~F.col("outcome").isin(Outcome.CREATED.value, Outcome.OVERWRITTEN.value))
+    return report.join(stored, "ingested_date").unionByName(unstored, allowMissingColumns=True)
+
+
+def propagate_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily events and users before and after all landed event batches replace their intervals, layer by layer."""
+    workspace = Workspace(spark, data_dir)
+    lakehouse, landing_root = workspace.lakehouse, workspace.landing_root
+    raw, _ = side_by_side(spark, partial(workspace.import_feed, "dataset_a"), partial(workspace.land, "dataset_a"))
+    build_clean_events(lakehouse, read_raw_feed(lakehouse, "dataset_a"))
+    daily = build_daily_actions(lakehouse)
+
+    def counts(state: str) -> DataFrame:
+        names = {"event_count": f"events_{state}", "user_count": f"users_{state}"}
+        return daily.read().select("event_date", "action", *names).withColumnsRenamed(names)
+
+    before = checkpoint(counts("before"))
+    loads = load_intervals(raw, landing_root, "dataset_a", "json", landed_intervals(spark, landing_root, "dataset_a"))
+    replaced = report_frame(spark, [(it.ingested_date,) for it in loads if it.partition_rows], "name string")
+    curate(lakehouse, [day for (day,) in replaced.select(parse_day("name")).collect() if day], ["events"])
+    return before.join(counts("after"), ["event_date", "action"], "full").fillna(0)
 
 
 def ingest_renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:

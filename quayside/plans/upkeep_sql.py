@@ -1,21 +1,59 @@
-"""What raw tables must hold after late files, a wider type and an erasure, in DuckDB's SQL."""
+"""What tables must hold after late files, a wider type, a redelivery and an erasure, in DuckDB's SQL."""
 
-from quayside.plans.shared_sql import csv_records, dataset_files, json_number, json_records, text_fields, utc
+from quayside.plans.shared_sql import (
+    EVENT,
+    dataset_files,
+    json_number,
+    json_records,
+    loads,
+    text_fields,
+    utc,
+    valid_time,
+)
 
-_REVIEWS = "table_name = 'dataset_c'"
 _EARLY = f"{utc('modified_at')} < TIMESTAMP '2026-01-06'"
+_CHANGED = f"""data_interval || '/' || table_name IN (
+    SELECT data_interval || '/' || table_name FROM ({dataset_files("landing_files")}) WHERE NOT {_EARLY})"""
 
 PARTITIONS_AFTER_CATCH_UP = f"""
-    SELECT data_interval AS ingested_date,
-           data_interval IN (
-               SELECT data_interval FROM ({dataset_files("landing_files")}) WHERE {_REVIEWS} AND NOT {_EARLY}
-           ) AS loaded,
-           count(*) FILTER ({_EARLY}) AS rows_before, count(*) AS row_count
-    FROM ({csv_records(_REVIEWS)}) GROUP BY data_interval"""
+    SELECT table_name, data_interval AS ingested_date, max(pass_no) = 2 AS loaded,
+           coalesce(max(stored_rows) FILTER (pass_no = 1), 0) AS rows_before, arg_max(stored_rows, pass_no) AS row_count
+    FROM ({loads(_EARLY, _CHANGED)}) WHERE stored_rows > 0 GROUP BY ALL"""
+
+_CATALOG = "table_name = 'dataset_b'"
+_WHOLE_PRICES_FIRST = "coalesce(len([1 FOR c IN landed IF c.name = 'price' AND c.type = 'bigint']), 0) DESC"
 
 PRICES_AS_LANDED = f"""
-    SELECT {text_fields("product_id")}, {json_number("record -> 'price'")} AS price, data_interval AS ingested_date
-    FROM ({json_records("table_name = 'dataset_b' AND data_interval IN ('2026-01-01', '2026-01-02', '2026-01-03')")})"""
+    SELECT batch.data_interval AS ingested_date, outcome, {text_fields("product_id")},
+           {json_number("record -> 'price'")} AS price
+    FROM ({loads(_CATALOG, source_format="'json'", order=f"{_WHOLE_PRICES_FIRST}, data_interval")}) AS batch
+    LEFT JOIN ({json_records(_CATALOG)}) AS landed ON landed.data_interval = batch.data_interval AND stored_rows > 0"""
+
+_EVENTS = "table_name = 'dataset_a'"
+
+DAILY_ACTIONS_AROUND_REDELIVERY = f"""
+    WITH landed AS (
+        SELECT data_interval, {text_fields("user_id", "action", "timestamp", "session_id", "device")}
+        FROM ({json_records(_EVENTS)})
+        WHERE data_interval IN (
+            SELECT data_interval FROM ({loads(_EVENTS, source_format="'json'")}) WHERE stored_rows > 0
+        )
+    ), states AS (
+        SELECT false AS is_after, {EVENT} FROM user_events
+        UNION ALL
+        SELECT true, {EVENT} FROM user_events WHERE data_interval::VARCHAR NOT IN (SELECT data_interval FROM landed)
+        UNION ALL
+        SELECT true, {EVENT} FROM landed
+    ), clean AS (
+        SELECT DISTINCT is_after, user_id, lower(trim(action, ' ')) AS action, {valid_time()} AS event_time,
+               nullif(session_id, ''), nullif(lower(trim(device, ' ')), '')
+        FROM states WHERE user_id <> '' AND trim(action, ' ') <> '' AND event_time IS NOT NULL
+    )
+    SELECT event_time::DATE AS event_date, action,
+           count(*) FILTER (NOT is_after) AS events_before,
+           count(DISTINCT user_id) FILTER (NOT is_after) AS users_before,
+           count(*) FILTER (is_after) AS events_after, count(DISTINCT user_id) FILTER (is_after) AS users_after
+    FROM clean GROUP BY ALL"""
 
 PARTITIONS_AFTER_ERASURE = """
     SELECT table_name, data_interval::VARCHAR AS ingested_date,
