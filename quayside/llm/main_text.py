@@ -25,8 +25,6 @@ from quayside.session import ship_library
 _UNMARKED_WEIGHT = 0.1
 # The group that holds a page's title is likelier to be its article.
 _TITLE_WEIGHT = 3
-# Plain divs all look alike. One continues its sibling only if it holds this share of that sibling's dense text.
-_SIBLING_SHARE = 0.2
 _PIECE_BYTES = 4 << 20
 
 
@@ -59,10 +57,11 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     if not prose.any():
         return ""
     # On a logarithmic scale, one very long paragraph doesn't push all the others into the sparse cluster.
-    ratios = smooth(np.log1p(prose / [max(line.tags, 1) for line in lines]), sigma)
-    threshold = two_means_threshold(ratios, np.array([len(line.text) for line in lines]))
-    dense = ratios >= min(threshold, ratios[prose > 0].max())
-    selected = eligible & _content_region(lines, prose * dense, eligible)
+    ratios = np.log1p(prose / [max(line.tags, 1) for line in lines])
+    smoothed = smooth(ratios, sigma)
+    threshold = two_means_threshold(smoothed, np.array([len(line.text) for line in lines]))
+    dense = smoothed >= min(threshold, smoothed[prose > 0].max())
+    selected = eligible & _content_region(lines, eligible, prose, ratios * dense)
     return " ".join(line.text for line, keep in zip(lines, selected, strict=True) if keep and not _is_menu_item(line))
 
 
@@ -74,13 +73,12 @@ def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def two_means_threshold(values: np.ndarray, weights: np.ndarray) -> float:
-    """The least value of the upper cluster, in the split with the least weighted variance within its two clusters."""
-    order = np.argsort(values)
-    if len(order) == 1:
-        return values[0]
-    lower = np.cumsum(weights[order])[:-1]
-    deviations = np.cumsum((weights * (values - np.average(values, weights=weights)))[order])[:-1]
-    return values[order[1 + np.argmax(deviations**2 / (lower * (weights.sum() - lower)))]]
+    """The least value of the upper cluster, in the split with the least weighted squared distance to the centres.
+
+    The lower cluster's centre is held at 0, so a page that is all prose isn't split down the middle.
+    """
+    order = np.argsort(-values)
+    return values[order[np.argmax(np.cumsum((weights * values)[order]) ** 2 / np.cumsum(weights[order]))]]
 
 
 def _in_furniture(lines: list[Line], furniture: list[Element]) -> np.ndarray:
@@ -112,28 +110,52 @@ def _prose_lengths(lines: list[Line], eligible: np.ndarray) -> np.ndarray:
     return prose
 
 
-def _content_region(lines: list[Line], dense_prose: np.ndarray, eligible: np.ndarray) -> np.ndarray:
-    """The lines of the group with the most dense text, of its like siblings, and the title above them."""
-    groups = [line.element.article or line.element.group for line in lines]
+def _content_region(lines: list[Line], eligible: np.ndarray, prose: np.ndarray, density: np.ndarray) -> np.ndarray:
+    """The lines of the group with the most dense text and of its like siblings, and the title above them.
+
+    ``density`` is a dense line's own ratio, and 0 for a sparse one. The region runs from the first to the last of the
+    groups' own paragraphs and denser lines. Boxes that are nested in them before or after that are left out.
+    """
+    groups = list(map(_group, lines))
     titles = [at for at in np.flatnonzero(eligible) if lines[at].element.block.tag == "h1"]
     titled = {groups[at] for at in titles}
     votes: Counter[Element] = Counter()
-    for at in np.flatnonzero(dense_prose):
-        votes[groups[at]] += dense_prose[at]
+    for at in np.flatnonzero(density):
+        votes[groups[at]] += prose[at] * density[at]
     best = max(votes, key=lambda it: votes[it] * (_TITLE_WEIGHT if it in titled else 1))
-
-    def is_like_best(it: Element) -> bool:
-        is_twin = it.parent is best.parent and (it.tag, it.classes) == (best.tag, best.classes)
-        is_telling = bool(it.classes) or it.tag == "section" or votes[it] >= _SIBLING_SHARE * votes[best]
-        return it is best or (is_twin and is_telling and not best.article)
-
-    region = _inside(list(filter(is_like_best, set(groups))), len(lines))
-    above = [at for at in titles if at < region.argmax()]
+    chosen = {it for it in set(groups) if it is best or _continues(it, best)}
+    is_denser = 2 * density >= density[[it is best for it in groups]].max()
+
+    def is_own(at: int) -> bool:
+        element = lines[at].element
+        if groups[at] in chosen:
+            return bool(is_denser[at] or element.article) or element.block is not element.group
+        return is_denser[at] and groups[at].tag == "section"
+
+    region = _inside(list(chosen), len(lines))
+    own = list(filter(is_own, np.flatnonzero(region)))
+    # Headings and paragraphs may stand between the parts, directly in their parent.
+    region |= [it.element.group is best.parent and it.element.block is not best.parent for it in lines]
+    region[: own[0]] = region[own[-1] + 1 :] = False
+    above = [at for at in titles if at < own[0]]
     if above and not best.article and not region[titles].any():
         region[above[-1]] = lines[above[-1]].link_length == 0
     return region
 
 
+def _group(line: Line) -> Element:
+    """The element that a line votes for. A plain div of one line is a paragraph by another name."""
+    group = line.element.article or line.element.group
+    is_paragraph = group is line.element.block and (group.tag, group.classes) == ("div", "") and not group.article
+    return group.parent.group if is_paragraph and group.end_line - group.first_line == 1 else group
+
+
+def _continues(group: Element, best: Element) -> bool:
+    """Whether two groups are parts of one text: sibling sections, or siblings of the same class."""
+    is_twin = group.parent is best.parent and (group.tag, group.classes) == (best.tag, best.classes)
+    return is_twin and not best.article and (bool(best.classes) or best.tag == "section")
+
+
 def _inside(elements: list[Element], line_count: int) -> np.ndarray:
     depth_changes = np.zeros(line_count + 1, int)
     for element in elements:

@@ -34,6 +34,12 @@ LAYOUTS = {
         <form><label>Your name</label><textarea>Write here</textarea></form><p hidden>Unseen</p></article>""",
     "split article": f"""{MENU}<h1>The title</h1><div class="part"><p>{FIRST}</p></div><div>Buy it now</div>
         <div class="part"><h2>Part two</h2><p>{SECOND}</p></div><div class="part"><p>End.</p></div>""",
+    "heading between parts": f"""<div class="a"><h1>The title</h1><p>{FIRST}</p></div><h2>Part two</h2>
+        <div class="a"><p>{SECOND}</p><p>End.</p></div><p>All rights reserved</p>""",
+    "divs as paragraphs": f"""<div>{MENU}</div><div><h1>The title</h1><div>{FIRST}</div><div>Part two</div>
+        <div>{SECOND}</div><p>End.</p></div><div>All rights reserved</div>""",
+    "unlabelled boxes inside": f"""<div><div class="x1">Buy it now</div>{BODY}<div class="x2"><h3>Readers say</h3>
+        <p>{prose(4, 50)}</p></div><div>All rights reserved</div></div><div><p>{FIRST}</p><p>{SECOND}</p></div>""",
     "no end tags": f"<div>{MENU.replace('</li>', '')}</div><div>{BODY.replace('</p>', '')}",
     "broken off": f'<title>Tab</title><script>"</p>"</script><![if odd]><![bogus]><div>{BODY}<a href="/unfinis',
 }
