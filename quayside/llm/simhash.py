@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash (Charikar, 2002).
 
-Texts are read once and never shuffled. Equal fingerprints collapse into one before the search, so a group of copies
-costs no more than a single document, however large it is.
+To find the groups, texts are read once and never shuffled. Equal fingerprints collapse into one before the search, so
+a group of copies costs no more than a single document, however large it is.
 """
 
 from __future__ import annotations
@@ -85,7 +85,8 @@ def drop_near_duplicates(
     [key] = working_names(documents, "key")
     kept = groups.where("is_representative").select(F.struct("doc_id", "text_hash").alias(key))
     keyed = documents.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
-    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    # Repeated rows collapse before the one shuffle of the texts, whose partitioning the join then reuses.
+    return keyed.dropDuplicates([key]).join(kept.distinct(), key, "left_semi").drop(key)
 
 
 def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
