@@ -20,9 +20,11 @@ from quayside.session import shared_folder, unique_token
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, trained on the export's labels, rejects. Without labels, all go."""
-    scored = score_quality(docs, quality_model(spark, sf_dir))
-    return scored.where(F.col("score") >= QUALITY_THRESHOLD).select(DOCUMENT_COLUMNS)
+    """Drop the documents that the classifier, trained on the export's labels, rejects. Untrained, it rejects none."""
+    model = quality_model(spark, sf_dir)
+    if model.weights.any():
+        docs = score_quality(docs, model).where(F.col("score") >= QUALITY_THRESHOLD)
+    return docs.select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
