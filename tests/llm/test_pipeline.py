@@ -30,6 +30,14 @@ def test_no_rows_give_no_rows(spark, tmp_path, run):
     assert not run(spark, write_export(tmp_path)).collect()
 
 
+def test_without_labels_the_odd_rows_pass_through_all_stages(spark, tmp_path):
+    data_dir = write_export(tmp_path, documents=odd_rows())
+    docs = read_table(spark, data_dir, "documents")
+    assert rows_of(corpus_pipeline.keep_good_documents(spark, docs, data_dir)) == rows_of(docs)
+    assert rows_of(corpus_pipeline.mask_personal_data(spark, docs, data_dir)) == rows_of(docs)
+    assert {row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()} < {row[0] for row in odd_rows()}
+
+
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     good = [prose(seed) for seed in range(10, 90)]
     junk = [prose(seed).replace(" ", "### ") for seed in range(90, 130)]
