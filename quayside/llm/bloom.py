@@ -9,6 +9,7 @@ about ``2 ** -(hashes * d)``.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,7 +20,7 @@ from quayside.llm.batches import scramble
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """Which of ``shards`` equal ranges each unsigned 64-bit key lies in."""
-    return (((keys >> 32) * np.uint64(shards)) >> 32).astype(np.int64)
+    return _scaled(keys, np.uint64(shards))
 
 
 @dataclass(frozen=True)
@@ -44,8 +45,8 @@ class LogFrequencyBloom:
         bits = np.zeros(64 * (1 + math.ceil(levels.sum() * self.hashes / math.log(2) / 64)), bool)
         for level in range(1, levels.max(initial=0) + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            for probe in range(self.hashes):
-                bits[self._position(keys, level, probe, np.uint64(len(bits)))] = True
+            for position in self._positions(keys, level, np.uint64(len(bits))):
+                bits[position] = True
         return np.packbits(bits, bitorder="little")
 
     def read(self, filters: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -60,14 +61,26 @@ class LogFrequencyBloom:
         for level in range(1, len(self._least_counts) - 1):
             asked, first, size = keys[present], offsets[shards[present]], sizes[shards[present]]
             is_member = np.ones(len(present), np.uint8)
-            for probe in range(self.hashes):
-                position = self._position(asked, level, probe, size)
-                is_member &= filters[first + (position >> 3)] >> (position & 7).astype(np.uint8)
+            for position in self._positions(asked, level, size):
+                is_member &= filters.take(first + (position >> 3)) >> (position.astype(np.uint8) & 7)
             present = present[is_member.view(bool)]
             if not len(present):
                 break
             levels[present] = level
         return (self._least_counts[levels] + self._least_counts[levels + 1] - 1) / 2
 
-    def _position(self, keys: np.ndarray, level: int, probe: int, size: np.ndarray | np.uint64) -> np.ndarray:
-        return (scramble(keys + np.uint64(level * self.hashes + probe)) % size).view(np.int64)
+    def _positions(self, keys: np.ndarray, level: int, size: np.ndarray | np.uint64) -> Iterator[np.ndarray]:
+        """The bits of the members (key, level), all from one hash (Kirsch and Mitzenmacher, 2006)."""
+        probe = scramble(keys + np.uint64(level))
+        step = probe << 32
+        for _ in range(self.hashes):
+            yield _scaled(probe, size)
+            probe += step
+
+
+def _scaled(keys: np.ndarray, count: np.ndarray | np.uint64) -> np.ndarray:
+    """Unsigned 64-bit keys mapped in order onto ``range(count)``, for a count up to 2 ** 32, without a division."""
+    scaled = keys >> 32
+    scaled *= count
+    scaled >>= 32
+    return scaled.view(np.int64)
