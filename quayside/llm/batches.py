@@ -8,6 +8,20 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from quayside.session import ship_library
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the Python workers, and keep their batches small unless the session has chosen a size.
+
+    By default a batch holds up to 64 MiB of documents, and each task keeps several copies of it outside the heap.
+    """
+    ship_library(spark)
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, None) or "8m")
 
 
 def pieces(values: pa.Array, limit: int) -> Iterator[slice]:

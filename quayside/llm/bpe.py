@@ -15,10 +15,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import pieces
+from quayside.llm.batches import pieces, prepare_workers
 from quayside.llm.expressions import or_empty
 from quayside.llm.tokenizer import TrieTokenizer
-from quayside.session import ship_library
 
 # The text whose new words share one trie.
 PIECE_BYTES = 2 << 20
@@ -29,7 +28,7 @@ def load_tokenizer(spark: SparkSession, file: str, folder: str | None = None) ->
 
     A relative ``file`` lies in ``folder``, by default the one that the environment variable TOKENIZER_DIR names.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), file)
     return spark.sparkContext.broadcast(TrieTokenizer(path.read_text(encoding="utf-8")))
 

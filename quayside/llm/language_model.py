@@ -18,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import flat, nested, ngram_keys, offsets_of, pieces
+from quayside.llm.batches import flat, nested, ngram_keys, offsets_of, pieces, prepare_workers
 from quayside.llm.bloom import LogFrequencyBloom, shard_of
 from quayside.llm.expressions import lower_words, or_empty
-from quayside.session import checkpoint, ship_library
+from quayside.session import checkpoint
 
 # Added to every token's count, so that an unknown token has a probability too.
 PSEUDO_COUNT = 0.1
@@ -68,7 +68,7 @@ def train_language_model(
     There is a shard for every ``shard_bytes`` of text and order. A null text is an empty one, and repeated rows count
     as often as they come.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts, size = _measure(documents)
     shard_count = max(1, math.ceil(size * order / shard_bytes))
 
@@ -122,7 +122,7 @@ def score_texts(
     """
     if not 0 <= context_weight < 1:
         raise ValueError("context_weight must be at least 0 and less than 1")
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     summary = model.summary
     score = partial(_score, summary, context_weight)
     schema = f"doc_id {documents.select('doc_id').dtypes[0][1]}, {_SCORES}"

@@ -16,10 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import offsets_of, pieces
+from quayside.llm.batches import offsets_of, pieces, prepare_workers
 from quayside.llm.expressions import or_empty
 from quayside.llm.page_lines import HEADINGS, Element, Line, LineParser
-from quayside.session import ship_library
 
 # What the text outside counts for on a page that marks its article or its main part.
 _UNMARKED_WEIGHT = 0.1
@@ -35,7 +34,7 @@ def extract_main_text(pages: DataFrame, *, sigma: float = 1.0) -> DataFrame:
     the width of the smoothing, in lines. Broken markup is read as far as it goes. A null or empty page, or one with
     nothing but menus and the like, has the empty text.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

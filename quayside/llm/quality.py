@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import ngram_keys, pieces
+from quayside.llm.batches import ngram_keys, pieces, prepare_workers
 from quayside.llm.expressions import find_all
-from quayside.session import checkpoint, ship_library
+from quayside.session import checkpoint
 
 # A run of letters and digits, or a run of ASCII punctuation.
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
@@ -62,7 +62,7 @@ def train_quality_model(
     Labels with a null are left out, and several for one document count as their mean. A repeated document counts
     once. Without any example, every text scores 0.5.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     sample = checkpoint(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.max_labels))
     shards = max(1, math.ceil(sample.count() / settings.labels_per_shard))
@@ -83,7 +83,7 @@ def train_quality_model(
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is good. A null text scores as the empty one."""
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -13,12 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import flat, pieces
+from quayside.llm.batches import flat, pieces, prepare_workers
 from quayside.llm.expressions import lower_words, working_names
 from quayside.llm.vantage_tree import near_pairs
 from quayside.operators.components import component_roots
 from quayside.operators.joins import join_lookup
-from quayside.session import checkpoint, ship_library
+from quayside.session import checkpoint
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -32,7 +32,7 @@ def with_simhash(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     A shingle is ``shingle_words`` words in a row, with A to Z in lower case and joined by spaces, hashed with XXH64.
     Repeats count. A shorter text is one shingle, and a null text or one without words has the fingerprint 0.
     """
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("bigint")
     def majority(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.batches import flat, nested, offsets_of
-from quayside.session import ship_library
+from quayside.llm.batches import flat, nested, offsets_of, prepare_workers
 
 # The scores that are accumulated at once. Few enough to stay in a core's cache.
 _SCORES_AT_ONCE = 1 << 17
@@ -53,7 +52,7 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_library(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     asking, offered = _sparse_rows(queries).distinct(), _sparse_rows(candidates)
     query_blocks, candidate_blocks = (max(1, math.ceil(it.count() / block_size)) for it in (asking, offered))
     # Equal rows would all land in one block, and no ranking has room for more than k of them.

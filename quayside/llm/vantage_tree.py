@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.batches import prepare_workers
 from quayside.operators.components import merge_roots
-from quayside.session import ship_library
 
 # The top of the tree is fitted on this many fingerprints per shard, and on MAX_SAMPLE at most. The sample decides only
 # how even the shards are, never which pairs are found.
@@ -46,7 +46,7 @@ def near_pairs(fingerprints: DataFrame, radius: int, *, shard_size: int = 50_000
     ``fingerprints`` has one column of distinct, non-null bigints and is read three times. With ``spanning``, a shard
     returns no more pairs than it takes to connect the same fingerprints, which keeps dense groups cheap.
     """
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     points = fingerprints.toDF("point")
     count = points.count()
     wanted = min(MAX_SAMPLE, count * SAMPLE_PER_SHARD // shard_size)
