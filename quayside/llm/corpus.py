@@ -4,27 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quayside.filesystem import FileSystem
+from quayside.filesystem import FileSystem, literal_path
+from quayside.operators.evolution import align
 from quayside.session import tasks_for
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<double>",
 }
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An exported table under its known schema.
+    """An exported table with exactly the columns and types of its known schema.
 
     A small table in one file would be scanned by one task, so its rows are dealt out to the idle cores. Any other
     table is not shuffled.
     """
     path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    rows = align(spark.read.parquet(literal_path(path)), StructType.fromDDL(SCHEMAS[name]))
     stored = FileSystem(spark, path).size(path)
     tasks = tasks_for(spark, stored.bytes)
     if stored.files == 1 and 1 < tasks <= spark.sparkContext.defaultParallelism:
