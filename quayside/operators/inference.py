@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, StringType, StructField, StructType
 
-from quayside.functions.json_text import parse_object, parse_record
+from quayside.functions.json_text import STANDARD_JSON, is_flat_object, parse_object, parse_record
 from quayside.functions.names import with_free_names
+from quayside.session import read_json_column
 
 # Holds the line of a record that is not one JSON object.
 CORRUPT_RECORD = "_corrupt_record"
@@ -20,26 +21,28 @@ CORRUPT_RECORD = "_corrupt_record"
 _STORED_AS = {"OBJECT<>": "STRING", "OBJECT<": "STRUCT<", "VOID": "STRING", "VARIANT": "STRING", "DECIMAL": "DOUBLE"}
 _NAME_OR_TYPE = re.compile(r"(?:`(?:[^`]|``)*`|\w+): |(OBJECT<>?|VOID|VARIANT|DECIMAL)(?:\(\d+,\d+\))?")
 
+# From the last match up to the brace that opens an empty object, stepping over strings.
+_UP_TO_EMPTY_OBJECT = r'\G(?:"(?:[^"\\]++|\\.)*+"|[^"{]++|\{(?!\s*\}))*+\{'
+_FILLER, _EMPTY, _REFUSED = "_quayside_filler", "_quayside_empty", "_quayside_refused"
 
-def field_census(lines: DataFrame, *keys: str, also: Sequence[str] = ()) -> DataFrame:
+
+def field_census(lines: DataFrame, *keys: str) -> DataFrame:
     """One row per group and top-level field name of the JSON text in ``line``, in one pass.
 
     Columns: ``column_name``, ``variant_type`` (the merged type of its values), ``present_count``, ``null_count``
     and ``leading_count``, the records that have it as their first field. Records without fields count under a
-    null name, so a group's ``leading_count`` adds up to its records. Each column named in ``also`` comes along as
-    the set of its values.
+    null name, so a group's ``leading_count`` adds up to its records.
     """
     line = F.col("line")
     fields = F.coalesce(parse_object(line), F.create_map(F.lit(CORRUPT_RECORD), line.cast("variant")))
     return (
-        lines.select(*keys, *also, F.posexplode_outer(fields).alias("position", "column_name", "value"))
+        lines.select(*keys, F.posexplode_outer(fields).alias("position", "column_name", "value"))
         .groupBy(*keys, "column_name")
         .agg(
             F.schema_of_variant_agg("value").alias("variant_type"),
             F.count("*").alias("present_count"),
             F.count_if(F.is_variant_null("value")).alias("null_count"),
             F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("leading_count"),
-            *(F.collect_set(name).alias(name) for name in also),
         )
     )
 
@@ -55,27 +58,33 @@ def type_label(variant_type: Column | str) -> Column:
     )
 
 
-def census_schema(census: Iterable[Row]) -> StructType:
-    """One group's :func:`field_census` as a schema.
+def infer_schemas(lines: DataFrame, *keys: str) -> dict[tuple, StructType]:
+    """The schema of each group of lines, by the values of ``keys``. A group without lines has no entry.
 
-    Every field of any record becomes a column, in alphabetical order, and corrupt records bring a column too.
+    Every field of any record becomes a column, in alphabetical order, and corrupt records bring a column too. Only
+    the schemas are collected, as a row per column.
     """
-    types = {row.column_name: row.variant_type for row in census if row.column_name is not None}
-    # Parquet cannot store rows without any column.
-    if CORRUPT_RECORD in types or not types:
-        types[CORRUPT_RECORD] = "STRING"
-    return StructType([StructField(name, _stored_type(types[name])) for name in sorted(types)])
+    groups: dict[tuple, dict[str, DataType]] = defaultdict(dict)
+    for *key, name, variant_type in field_census(lines, *keys).select(*keys, "column_name", "variant_type").collect():
+        groups[tuple(key)].update({} if name is None else {name: _stored_type(variant_type)})
+    return {key: _as_schema(types, CORRUPT_RECORD in types) for key, types in groups.items()}
 
 
-def infer_schemas(lines: DataFrame, *keys: str) -> dict[tuple, StructType]:
-    """The schema of each group of lines, by the values of ``keys``. A group without lines has no entry.
+def infer_by_reader(lines: DataFrame, options: Mapping[str, str]) -> StructType:
+    """The schema that :func:`infer_schemas` finds for one group, several times faster, by Spark's JSON reader.
 
-    Only the schemas are collected, as a row per column.
+    That reader overlooks empty names, texts and objects, so it is shown them filled. The lines must come from a
+    case-sensitive session, or it would take two spellings of a name for one. No records give no fields.
     """
-    groups: dict[tuple, list[Row]] = defaultdict(list)
-    for row in field_census(lines, *keys).select(*keys, "column_name", "variant_type").collect():
-        groups[row[: len(keys)]].append(row)
-    return {key: census_schema(census) for key, census in groups.items()}
+    spark, line = lines.sparkSession, F.col("line")
+    objects_filled = F.when(line.rlike(r"\{\s*\}"), F.regexp_replace(line, _UP_TO_EMPTY_OBJECT, f'$0"{_FILLER}":0'))
+    filled = F.regexp_replace(objects_filled.otherwise(line), r'(?<!\\)""', f'"{_EMPTY}"')
+    shown = lines.select(F.when(is_flat_object(line) & ~line.contains('""'), line).otherwise(filled))
+    reader = spark.read.options(**STANDARD_JSON | dict(options) | {"columnNameOfCorruptRecord": _REFUSED})
+    inferred = _without_filler(read_json_column(reader, shown).schema, keep_decimals=bool(options))
+    types = {field.name: field.dataType for field in inferred} if isinstance(inferred, StructType) else {}
+    has_corrupt = types.pop(_REFUSED, None) is not None or CORRUPT_RECORD in types
+    return _as_schema(types, has_corrupt) if types or has_corrupt else StructType()
 
 
 def parse_lines(lines: DataFrame, schema: StructType, *keep: Column | str) -> DataFrame:
@@ -96,5 +105,25 @@ def text_schema(*names: str) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
+def _as_schema(types: Mapping[str, DataType], has_corrupt: bool) -> StructType:
+    # Parquet cannot store rows without any column.
+    if has_corrupt or not types:
+        types = {**types, CORRUPT_RECORD: StringType()}
+    return StructType([StructField(name, types[name]) for name in sorted(types)])
+
+
+def _without_filler(inferred: DataType, keep_decimals: bool) -> DataType:
+    if isinstance(inferred, ArrayType):
+        return ArrayType(_without_filler(inferred.elementType, keep_decimals))
+    if not isinstance(inferred, StructType):
+        return DoubleType() if isinstance(inferred, DecimalType) and not keep_decimals else inferred
+    types: dict[str, DataType] = {}
+    for field in inferred:
+        # An object may name a field twice.
+        name, own = field.name.replace(_EMPTY, ""), _without_filler(field.dataType, keep_decimals)
+        types[name] = own if types.get(name, own) == own else StringType()
+    return StructType([StructField(*named) for named in types.items() if named[0] != _FILLER]) or StringType()
+
+
 def _stored_type(variant_type: str) -> DataType:
     return DataType.fromDDL(_NAME_OR_TYPE.sub(lambda match: _STORED_AS.get(match[1], match[0]), variant_type))

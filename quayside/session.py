@@ -15,7 +15,7 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -107,6 +107,19 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def read_json_column(reader: DataFrameReader, texts: DataFrame) -> DataFrame:
+    """``DataFrameReader.json`` on a column of text. PySpark's own takes only an RDD, whose rows go through Python."""
+    spark = texts.sparkSession
+    sql = spark.sparkContext._jvm.org.apache.spark.sql
+    # The last step of the inference follows the settings of whichever session is active in the thread.
+    before = sql.SparkSession.getActiveSession()
+    sql.SparkSession.setActiveSession(spark._jsparkSession)
+    try:
+        return DataFrame(reader._jreader.json(getattr(texts._jdf, "as")(sql.Encoders.STRING())), spark)
+    finally:
+        sql.SparkSession.setActiveSession(before.get() if before.isDefined() else None)
+
+
 def tasks_for(spark: SparkSession, input_bytes: int) -> int:
     """How many tasks should share an input: one per core, unless that makes them very small or very large."""
     within_cores = min(spark.sparkContext.defaultParallelism, input_bytes // MIN_TASK_BYTES)

@@ -9,21 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.filesystem import FileSystem, FolderSize
 from quayside.functions.json_text import STANDARD_JSON, is_misread
 from quayside.functions.names import column, free_name, with_free_names
-from quayside.operators.inference import CORRUPT_RECORD, census_schema, field_census, text_schema
+from quayside.operators.inference import CORRUPT_RECORD, infer_by_reader, text_schema
 from quayside.operators.joins import union_all
 from quayside.session import session_with, shared_folder
-from quayside.sources.landing import batch_schema, scan_batch
+from quayside.sources.landing import scan_batch
 from quayside.sources.lines import gather_lines, scan_lines, without_return
 
 # Files fall into this many lots by a hash of their path, so that a bounded list can say which ones need mending.
 _LOTS = 4096
+_LOT_FIELD = "_quayside_lot_"
+
+_EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
 
 
 def changes_framing(options: Mapping[str, str]) -> bool:
@@ -49,35 +52,31 @@ class JsonLines:
     def inspect(self, declared: StructType | None) -> StructType | None:
         """The batch's schema, or None if it has no records."""
         [(folder, size, _)] = self._parts
-        # Options may change types, which then only Spark's reader can infer. It needs all the files in one folder.
-        reader_infers = bool(self._options) and not declared
-        lot = F.pmod(F.xxhash64("_metadata.file_path"), 1 if reader_infers else _LOTS)
-        lines = scan_lines(self._spark, folder, size)
-        marked = lines.withColumn("lots", F.when(is_misread(F.col("line")), lot))
-        if declared or reader_infers:
-            found = marked.select("lots").distinct().select(F.array_compact(F.array("lots")).alias("lots")).collect()
+        lines = scan_lines(session_with(self._spark, _EXACT_NAMES), folder, size)
+        lot = F.pmod(F.xxhash64("_metadata.file_path"), _LOTS)
+        if declared:
+            found = lines.where(is_misread(F.col("line"))).select(lot).distinct().collect()
+            schema, lots = declared, [number for (number,) in found]
         else:
-            found = field_census(marked, also=["lots"]).select("column_name", "variant_type", "lots").collect()
-        if not found:
+            schema, lots = self._infer(lines, lot)
+        if (declared or not schema) and lines.isEmpty():
             return None
-
-        if lots := sorted({number for row in found for number in row.lots}):
+        if lots:
             self._parts = [self._mended_copy(lines.where(lot.isin(lots))), (folder, size, ~lot.isin(lots))]
-        if reader_infers:
-            return self._reader_schema()
-        return declared or census_schema(found)
+        return schema or text_schema(CORRUPT_RECORD)
 
     def parse(self, schema: StructType) -> DataFrame:
         """The records. A corrupt one has null fields, and its line in ``_corrupt_record`` if ``schema`` has that."""
         spark = self._spark
         if with_free_names(schema).names != schema.names:
-            spark = session_with(spark, {"spark.sql.caseSensitive": "true"})
+            spark = session_with(spark, _EXACT_NAMES)
         refused = free_name("_refused_line", schema.names)
         # The reader keeps what it got out of a corrupt line before the error.
         values = {name: F.when(F.isnull(refused), column(name)) for name in schema.names}
         if CORRUPT_RECORD in values:
             values[CORRUPT_RECORD] = F.coalesce(without_return(refused), CORRUPT_RECORD)
-        reader = self._reader(spark, refused).schema(StructType([*schema, *text_schema(refused)]))
+        options = STANDARD_JSON | self._options | {"lineSep": "\n", "columnNameOfCorruptRecord": refused}
+        reader = spark.read.format("json").options(**options).schema(StructType([*schema, *text_schema(refused)]))
         rows = union_all(scan_batch(spark, reader, folder, size).where(counts) for folder, size, counts in self._parts)
         return rows.select([value.alias(name) for name, value in values.items()])
 
@@ -86,23 +85,26 @@ class JsonLines:
         while self._removals:
             self._removals.pop()()
 
-    def _reader(self, spark: SparkSession, refused: str) -> DataFrameReader:
-        framing = {"lineSep": "\n", "columnNameOfCorruptRecord": refused}
-        return spark.read.format("json").options(**STANDARD_JSON | self._options | framing)
-
-    def _reader_schema(self) -> StructType:
-        folder, size, _ = self._parts[0]
-        inferred = batch_schema(self._spark, self._reader(self._spark, CORRUPT_RECORD), folder, size)
-        return inferred or text_schema(CORRUPT_RECORD)
+    def _infer(self, lines: DataFrame, lot: Column) -> tuple[StructType, list[int]]:
+        """The schema and the lots to mend, in one pass: a misread line brings a record with a field for its lot."""
+        line = F.col("line")
+        with_lot = F.array(_mended(line), F.format_string(f'{{"{_LOT_FIELD}%d":0}}', lot))
+        shown = lines.select(F.explode(F.when(is_misread(line), with_lot).otherwise(F.array(line))).alias("line"))
+        fields = infer_by_reader(shown, self._options)
+        lots = [int(it.name.removeprefix(_LOT_FIELD)) for it in fields if it.name.startswith(_LOT_FIELD)]
+        return StructType([it for it in fields if not it.name.startswith(_LOT_FIELD)]), lots
 
     def _mended_copy(self, lines: DataFrame) -> tuple[str, FolderSize, Column]:
-        """Store the lines, with each that the reader would misread as the ``_corrupt_record`` of a proper record."""
         shared = shared_folder(self._spark)
         store = FileSystem(self._spark, shared)
         folder, remove = store.scratch(shared)
         self._removals.append(remove)
-        line = F.make_valid_utf8("line")
-        mended = F.when(is_misread(line), F.to_json(F.struct(line.alias(CORRUPT_RECORD)))).otherwise(line)
         # Reading takes one CR off each line, so a line that still ends in one needs another.
-        lines.select(mended).write.mode("append").text(folder, lineSep="\r\n")
+        lines.select(_mended(F.col("line"))).write.mode("append").text(folder, lineSep="\r\n")
         return folder, store.size(folder), F.lit(True)
+
+
+def _mended(line: Column) -> Column:
+    """The line in valid UTF-8; if the reader would misread it, as the ``_corrupt_record`` of a proper record."""
+    valid = F.make_valid_utf8(line)
+    return F.when(is_misread(valid), F.to_json(F.struct(valid.alias(CORRUPT_RECORD)))).otherwise(valid)

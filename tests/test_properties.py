@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, MapType, StringTy
 
 from quayside.functions.json_text import parse_object, parse_record
 from quayside.operators.evolution import evolve, is_extension
-from quayside.operators.inference import text_schema
+from quayside.operators.inference import infer_schemas, text_schema
 from quayside.sources.readers import read_batch
 from quayside.sources.records import csv_records
 from tests.compare import bag, rows_of
@@ -101,3 +101,16 @@ def test_a_batch_keeps_every_line_that_is_not_one_object(spark, land):
     batch = read_batch(spark, land("day/feed", {"0.json": "\n".join(lines)}), "json")
     kept = rows_of(batch.rows(batch.schema), "_corrupt_record")
     assert kept == bag(*([None if is_one_object(it) else it] for it in lines))
+
+
+def test_a_folder_and_a_table_of_the_same_lines_have_the_same_schema(spark, land):
+    draw = random.Random(5)
+    scalars = [None, "", "a", '{}"', "{ }", 1, 2**70, 0.5, True]
+
+    def value(depth):
+        inner = [value(depth - 1) for _ in range(draw.randrange(3))] if depth else []
+        return draw.choice([draw.choice(scalars), inner, dict(zip(["", 'k"'], inner, strict=False))])
+
+    lines = [json.dumps({f"field {draw.randrange(400)}": value(2) for _ in range(2)}) for _ in range(300)]
+    batch = read_batch(spark, land("day/feed", {"0.json": "\n".join(lines)}), "json")
+    assert batch.schema.fields == infer_schemas(spark.createDataFrame(zip(lines), "line string"))[()].fields
