@@ -61,6 +61,7 @@ def route_late_events(
     """
     on_time = lakehouse.transactions(ON_TIME_EVENTS, "data_interval")
     diverted = lakehouse.transactions(DIVERTED_EVENTS, "reason")
+    on_time.recover()
     horizon = F.unix_seconds(utc_midnight("data_interval")) - int(allowed_delay.total_seconds())
 
     def route(batch: DataFrame, batch_name: str) -> None:

@@ -71,6 +71,7 @@ def stream_csv_files(
     ``ingested_date`` gives way to the stamp.
     """
     table = lakehouse.raw(dataset)
+    table.recover()
 
     def append(batch: DataFrame, batch_name: str) -> None:
         # The headers are needed before the rows, but each file should be opened only once.

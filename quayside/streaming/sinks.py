@@ -60,7 +60,6 @@ def for_each_batch(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply(rows, f"{query_id}-{number}")
 
-    lakehouse.restore()
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     return writer.trigger(**trigger).start(checkpointLocation=_checkpoint(lakehouse, name))
 
@@ -70,7 +69,8 @@ def append_rows(
 ) -> StreamingQuery:
     """Append a stream of a fixed schema to a table by ``ingested_date``. The table exists from the start."""
     table = lakehouse.table(layer, name, INGESTED_DATE)
-    if not table.recover() and not table.exists():
+    table.recover()
+    if not table.exists():
         table.publish(table.content_of(table.new_folder(), stream.schema))
     return for_each_batch(lakehouse, name, stream, partial(append_batch, table, rebalance=rebalance), trigger)
 

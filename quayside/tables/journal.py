@@ -1,7 +1,7 @@
 """A note of each change to a table's catalog entry, kept beside its data, from which the entry can be made again.
 
 Queries never read the journal: the catalog says what a table is. The journal is for when the catalog is gone, as
-Spark's in-memory one is with every process. A note is written before its change, so none can be missing.
+Spark's in-memory one is with every process. Once a table exists, each note is written before its change.
 """
 
 from __future__ import annotations
@@ -47,8 +47,6 @@ class Journal:
 
     def replay(self) -> Note | None:
         """All notes as one, or None if there are none. One that was cut off never took effect, and is skipped."""
-        if not self.exists():
-            return None
         notes = self._spark.read.json(literal_path(self._folder), _SCHEMA, mode="DROPMALFORMED").orderBy("noted_at")
         state = Note()
         for note in notes.toLocalIterator():

@@ -67,7 +67,7 @@ class Lakehouse:
             for namespace in self.namespaces.values()
             for journal in files.find(namespace.location, f"*/{JOURNAL}")
         ]
-        return [table for table in stored if table.recover()]
+        return [table for table in stored if table.restore()]
 
     def table(self, layer: str, name: str, *partition_by: str) -> Table:
         return Table(self.spark, self.namespaces[layer], table_name(name), partition_by)

@@ -5,7 +5,7 @@ old rows are gone for good, and on an object store the rename is a copy. ``ALTER
 no file. So a failed write leaves the table as it was, rows can be checked before anyone sees them, a job may read
 the table that it rewrites, and a replaced partition can be brought back.
 
-The catalog says what a table is; a journal beside the data lets :meth:`Table.recover` say it again. A table takes one
+The catalog says what a table is; a journal beside the data lets :meth:`Table.restore` say it again. A table takes one
 writer at a time. A table of that name which another tool made is *adopted*: it takes loads, but no other changes.
 """
 
@@ -171,8 +171,9 @@ class Table:
         """
         self.recover()
         if not self.exists():
-            self._journal.append(Note(staged.schema.toDDL(), self.partition_by, dict(staged.folders)))
+            # The first note comes last, or someone else might restore the table while it is being created.
             self._create(self.identifier, staged)
+            self._journal.append(Note(staged.schema.toDDL(), self._planned_layout, dict(staged.folders)))
         elif self.is_adopted and self.partition_by and clearing is None:
             rows = self.read_staged(staged, overwrite_session(self.spark))
             insert_partitions(self.identifier, self._definition.get("provider", ""), rows)
@@ -202,17 +203,17 @@ class Table:
         self._adopt_draft()
         self.refresh()
 
-    def recover(self) -> bool:
-        """Make the catalog entry whole again; returns whether it had to be. Writers call this, readers never do.
-
-        That finishes a redefinition that was interrupted, or registers the table from its journal if the catalog has
-        lost it. No data is read or written.
-        """
+    def recover(self) -> None:
+        """What a writer does first: finish a redefinition that was interrupted, or :meth:`restore` a lost entry."""
         entry = self._entry()
         if entry == self._draft:
             self._adopt_draft()
-            return True
-        if entry or not (state := self._journal.replay()):
+        elif not entry:
+            self.restore()
+
+    def restore(self) -> bool:
+        """Register the table from its journal if the catalog lacks it; returns whether it did. No data is touched."""
+        if not self._journal.exists() or self._entry() or not (state := self._journal.replay()):
             return False
         self._definition, self._planned_layout = None, state.partition_by
         restored = self.namespace.identifier(f"{self.short_name}__restored")

@@ -121,8 +121,9 @@ def test_a_writer_that_dies_while_it_redefines_a_table_needs_no_repair(lakehouse
         undo_last_load(table)
     reopened = lakehouse.raw("hourly_tokens")
     assert (rows_of(reopened.read()), reopened.bookmarks()) == (OLD_STATE, {"position": "7"})
-    assert not reopened.spark.catalog.tableExists(reopened.identifier), "only writers change the catalog"
-    assert reopened.recover() and rows_of(reopened.spark.table(reopened.identifier)) == OLD_STATE
+    assert not lakehouse.restore() and not reopened.spark.catalog.tableExists(reopened.identifier)
+    reopened.recover()
+    assert rows_of(reopened.spark.table(reopened.identifier)) == OLD_STATE
 
 
 def test_rows_whose_columns_cannot_read_the_other_partitions_are_refused(table, redeliver):
