@@ -72,7 +72,7 @@ def train_quality_model(
         .join(F.broadcast(sample), "doc_id")
         .select(F.pmod(turn, shards).alias("shard"), turn.alias("turn"), "label", _token_hashes().alias("tokens"))
         .dropDuplicates(["turn"])
-        .repartition(shards, "shard")
+        .repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "turn")
     )
     state = np.zeros((2, 1 << settings.hash_bits))
