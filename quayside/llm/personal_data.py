@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import matches
-from quayside.llm.expressions import find_all, let, or_empty, running, working_names
+from quayside.llm.expressions import count_below, find_all, let, or_empty, running, working_names
 from quayside.operators.joins import join_lookup
 from quayside.session import checkpoint
 
@@ -103,7 +103,10 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
     spans overlap, all that they cover gives way to the replacement of the first.
 
     A document without an entity has no spans and keeps its text, also a null or empty one. Only documents with
-    entities are stored and shuffled.
+    entities are stored and shuffled. Repeated rows count as often as they come.
+
+    Each row, repeated or not, gives one row and keeps its other columns, null or not; an added column replaces one
+    of the same name. No rows give no rows.
     """
     text = or_empty("text")
     row_id, verdicts = working_names(documents, "row_id", "verdicts")
@@ -117,7 +120,9 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
         .groupBy("row_id", "term")
         .agg((F.max("disclosure") >= policy.remove_at).alias("is_removed"))
         .groupBy(F.col("row_id").alias(row_id))
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", "is_removed"))).alias(verdicts))
+        .agg(F.sort_array(F.collect_list(F.struct("term", "is_removed"))).alias("listed"))
+        .select(row_id, "listed.term", "listed.is_removed")
+        .select(row_id, F.struct("term", "is_removed").alias(verdicts))
     )
     spans = F.concat(*(_entity_spans(text, kind) for kind in ENTITY_KINDS), _term_spans(text, F.col(verdicts)))
     found = marked.join(by_row, row_id, "left").withColumn("spans", spans).drop(row_id, verdicts)
@@ -206,9 +211,14 @@ def _entity_spans(text: Column, kind: EntityKind) -> Column:
 
 
 def _term_spans(text: Column, verdicts: Column) -> Column:
+    def is_removed(term: Column) -> Column:
+        # Spark searches a map entry by entry, which would be quadratic in a directory of thousands of names.
+        place = count_below(verdicts.term, term)
+        return let(place, lambda at: F.when(F.get(verdicts.term, at) == term, verdicts.is_removed[at]))
+
     def replacement(term: Column) -> Column:
         term_class = F.when(term.rlike("^[0-9]"), "[NUMBER]").when(term.rlike(r"^\p{Lu}"), "[NAME]").otherwise("[TERM]")
-        return let(F.try_element_at(verdicts, F.lower(term)), lambda gone: F.when(gone, "").when(~gone, term_class))
+        return let(let(F.lower(term), is_removed), lambda gone: F.when(gone, "").when(~gone, term_class))
 
     return F.when(verdicts.isNotNull(), _spans(text, TERM_KIND, TERM, replacement)).otherwise(F.array())
 

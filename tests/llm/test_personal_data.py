@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
+from itertools import product
 from math import log
 
 import regex
@@ -112,6 +113,12 @@ def test_long_runs_and_many_entities_take_no_quadratic_time(spark):
     assert [row.sanitised_text for row in sanitised(spark, texts)] == wanted
 
 
+def test_every_name_of_a_long_directory_is_masked(spark):
+    names = ["".join(letters) for letters in product("abcdefghijkl", repeat=4)]
+    directory = "".join(f"{name}: {name}@example.org\n" for name in names)
+    assert sanitised(spark, [directory, "other"])[0].sanitised_text == ": [EMAIL]\n" * len(names)
+
+
 def test_an_entity_in_every_document_is_masked_but_no_term_discloses_it(spark):
     assert [it.sanitised_text for it in sanitised(spark, ["hi a@b.c", "hi a@b.c!"])] == ["hi [EMAIL]", "hi [EMAIL]!"]
 
