@@ -1,6 +1,10 @@
 """Preparing text corpora for language-model training: extraction, scoring, deduplication, mixing and tokenising.
 
-The operators take DataFrames with the column names of :data:`quayside.llm.corpus.SCHEMAS`. Unless one says otherwise,
-a null text counts as empty, a repeated row gives a repeated result, no rows give no rows, and an added column
-replaces an input column of the same name. Nothing else in the library depends on this package.
+The operators take DataFrames with the column names of :data:`quayside.llm.corpus.SCHEMAS`. Unless one says otherwise:
+
+- A null text counts as empty, and a text of any length is processed whole.
+- Other columns may be null and may have any names. An added column replaces an input column of the same name.
+- A repeated row gives a repeated result, and no rows give no rows.
+
+Nothing else in the library depends on this package.
 """

@@ -34,7 +34,10 @@ def load_tokenizer(spark: SparkSession, file: str, folder: str | None = None) ->
 
 
 def encode_texts(documents: DataFrame, tokenizer: Broadcast[TrieTokenizer]) -> DataFrame:
-    """Add ``token_ids``, the ids of the whole ``text``. A null or empty text has none."""
+    """Add ``token_ids``, the ids of the whole ``text``. A null or empty text has none.
+
+    Of equal merges the leftmost comes first. Rows and columns fare as in :func:`round_trip`.
+    """
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -60,6 +63,9 @@ def round_trip(documents: DataFrame, tokenizer: Broadcast[TrieTokenizer]) -> Dat
 
     Adds ``n_tokens``, ``packed_ids`` and ``decoded``. The ids are packed as little-endian unsigned 32-bit integers,
     as training jobs map them into memory. A null or empty text has no ids and decodes to the empty text.
+
+    Each row, repeated or not, gives one row and keeps its other columns, null or not; an added column replaces one
+    of the same name. No rows give no rows.
     """
 
     @F.arrow_udf("packed_ids binary, decoded string")

@@ -118,7 +118,8 @@ def score_texts(
     ``score`` is the text's log10 probability from the filter's counts. Each order is interpolated with the next
     lower one and gets ``context_weight`` if its context is known. ``base_score`` is the yardstick for it: the same
     from exact counts of single tokens, of which ``n_known`` were seen in training. A null or empty text has only its
-    end mark. Under a model of no texts, every score is 0.
+    end mark. Under a model of no texts, every score is 0. A null or repeated ``doc_id`` is passed on as it is, other
+    columns are dropped, and no rows give no rows.
     """
     if not 0 <= context_weight < 1:
         raise ValueError("context_weight must be at least 0 and less than 1")

@@ -32,7 +32,10 @@ def extract_main_text(pages: DataFrame, *, sigma: float = 1.0) -> DataFrame:
 
     Character references are decoded, white space becomes one space, and so does the gap between blocks. ``sigma`` is
     the width of the smoothing, in lines. Broken markup is read as far as it goes. A null or empty page, or one with
-    nothing but menus and the like, has the empty text.
+    nothing but menus and the like, has the empty text. Of regions that tie, the first is taken.
+
+    Each row, repeated or not, gives one row and keeps its other columns, null or not; an added column replaces one
+    of the same name. No rows give no rows.
     """
     prepare_workers(pages.sparkSession)
 

@@ -57,7 +57,8 @@ def mix_sources(
 
     ``rates`` has one row per ``source`` with its ``rate``; a source without one is left out. Adds ``copy``, counted
     from 1, and ``shuffle_key``, by which the rows are sorted. A draw depends on ``seed``, ``doc_id`` and ``text``, any
-    of them null, so repeated rows get equally many copies.
+    of them null, so repeated rows get equally many copies. All columns are copied as they are, but for those
+    that have the name of an added one. No rows give no rows.
     """
     source, table, draw, count, first = working = working_names(documents, "source", "table", "draw", "count", "first")
     tables = rates.where(F.col("rate") > 0).select(

@@ -57,7 +57,11 @@ class OrderMinHash:
 
 
 def with_fingerprint(documents: DataFrame, sketch: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """Add the ``fingerprint`` of ``text``, without a shuffle. Equal texts have equal ones, and null is empty."""
+    """Add the ``fingerprint`` of ``text``, without a shuffle. Equal texts have equal ones, and null is empty.
+
+    Each row, repeated or not, gives one row and keeps its other columns, null or not; an added column replaces one
+    of the same name. No rows give no rows.
+    """
     return documents.withColumn("fingerprint", sketch.fingerprint("text"))
 
 

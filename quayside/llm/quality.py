@@ -82,7 +82,11 @@ def train_quality_model(
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``, the probability that the whole ``text`` is good. A null text scores as the empty one."""
+    """Add ``score``, the probability that the whole ``text`` is good. A null text scores as the empty one.
+
+    Each row, repeated or not, gives one row and keeps its other columns, null or not; an added column replaces one
+    of the same name. No rows give no rows.
+    """
     prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -99,6 +99,19 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, 20)
 
 
+RUNS = (
+    encode_documents,
+    score_documents,
+    count_sentence_tokens,
+    extract_pages,
+    group_near_duplicates,
+    find_personal_data,
+    classify_quality,
+    mix_documents,
+    search_embeddings,
+)
+
+
 def encoded(documents: DataFrame) -> DataFrame:
     """The documents with their round trip through the word tokenizer, and its two digests."""
     digests = {"ids_sha256": F.sha2("packed_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}

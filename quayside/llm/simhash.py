@@ -56,7 +56,7 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in ``max_distance`` bits or fewer, and ``component_id`` is the
     smallest ``doc_id`` that links lead to. Texts without words are linked like any others. A null ``doc_id`` names a
     component only if it has no other. Of different texts under the smallest id, the one with the smallest
-    ``text_hash`` represents the component.
+    ``text_hash`` represents the component. Other columns are dropped, and no rows give no rows.
     """
     fingerprinted = with_simhash(documents.select("doc_id", "text"), shingle_words)
     members = checkpoint(fingerprinted.select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint"))
@@ -80,7 +80,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each component of :func:`near_duplicate_groups`: its representative, with all columns."""
+    """Exactly one row of each component of :func:`near_duplicate_groups`: its representative, with all columns.
+
+    That is one row also if it is repeated, and one for all null and empty texts. No rows give no rows.
+    """
     groups = near_duplicate_groups(documents, shingle_words=shingle_words, max_distance=max_distance)
     [key] = working_names(documents, "key")
     kept = groups.where("is_representative").select(F.struct("doc_id", "text_hash").alias(key))

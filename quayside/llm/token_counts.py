@@ -64,6 +64,7 @@ def count_section_tokens(
     partly in it, whoever gets them. Sections may overlap or leave gaps; if they do neither, their ``n_tokens`` add up
     to ``doc_tokens``. A section is cut off at the text's ends, and one that is reversed or has a null bound is empty.
     A document without sections, such as a null or empty text, has one row with a null section of no tokens.
+    A null or repeated ``doc_id`` is passed on as it is, other columns are dropped, and no rows give no rows.
     """
     if not tokenizer.value.is_lossless:
         raise ValueError("Character spans need a tokenizer whose tokens spell out the text")

@@ -49,6 +49,7 @@ def top_k(
     ``vec_id``, and candidates that share no term with the query score 0. With ``exclude_own``, a query doesn't meet
     candidates of its own id. A row with a null id, vector or weight takes no part. Repeated candidates are ranked one
     after another, and queries of one id share one ranking. A score beyond the range of a bigint is held at its end.
+    Other columns are ignored, and without queries or without candidates there are no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -60,3 +60,7 @@ def test_odd_rows_have_fingerprints_without_python_or_a_shuffle(spark):
     by_words = {(tuple((text or "").encode().split()), fingerprint) for text, fingerprint in found}
     assert len(by_words) == len(dict(by_words)) == len(set(dict(by_words).values()))
     assert not re.search("Python|Pandas|InArrow|Exchange", plan_of(rows))
+
+
+def test_no_rows_give_no_rows(spark):
+    assert not with_fingerprint(documents(spark, [])).collect()

@@ -6,30 +6,23 @@ import pytest
 
 import corpus_pipeline
 from quayside.llm import runs
+from quayside.llm.__main__ import main
 from quayside.llm.corpus import read_table
 from tests.compare import rows_of
 from tests.llm.samples import document_rows, odd_rows, prose, with_clashing_columns, write_export
 
 
-@pytest.mark.parametrize(
-    "run",
-    [
-        runs.encode_documents,
-        runs.score_documents,
-        runs.count_sentence_tokens,
-        runs.extract_pages,
-        runs.group_near_duplicates,
-        runs.find_personal_data,
-        runs.classify_quality,
-        runs.mix_documents,
-        runs.search_embeddings,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("run", [*runs.RUNS, corpus_pipeline.run])
 def test_no_rows_give_no_rows(spark, tmp_path, run):
     assert not run(spark, write_export(tmp_path)).collect()
 
 
+def test_the_command_stores_a_runs_result(spark, tmp_path):
+    data_dir, output = write_export(tmp_path, pages=[(1, "url", "<p>Text")]), str(tmp_path / "output")
+    main(["extract_pages", "--data-dir", data_dir, "--output", output])
+    assert spark.read.parquet(output).collect() == [(1, "url", "Text", 4)]
+
+
 def test_without_labels_the_odd_rows_pass_through_all_stages(spark, tmp_path):
     data_dir = write_export(tmp_path, documents=odd_rows())
     docs = read_table(spark, data_dir, "documents")
