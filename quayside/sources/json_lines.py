@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.filesystem import FileSystem, FolderSize
-from quayside.functions.json_text import STANDARD_JSON, is_misread
+from quayside.functions.json_text import STANDARD_JSON, is_misread, parse_object
 from quayside.functions.names import column, free_name, with_free_names
 from quayside.operators.inference import CORRUPT_RECORD, infer_by_reader, text_schema
 from quayside.operators.joins import union_all
@@ -86,10 +86,11 @@ class JsonLines:
             self._removals.pop()()
 
     def _infer(self, lines: DataFrame, lot: Column) -> tuple[StructType, list[int]]:
-        """The schema and the lots to mend, in one pass: a misread line brings a record with a field for its lot."""
-        line = F.col("line")
-        with_lot = F.array(_mended(line), F.format_string(f'{{"{_LOT_FIELD}%d":0}}', lot))
-        shown = lines.select(F.explode(F.when(is_misread(line), with_lot).otherwise(F.array(line))).alias("line"))
+        """The schema and the lots to mend, in one pass: a misread line is shown mended, with a field for its lot."""
+        line, valid = F.col("line"), F.make_valid_utf8("line")
+        record = F.when(parse_object(valid).isNotNull(), valid).otherwise(f'{{"{CORRUPT_RECORD}":null}}')
+        with_lot = F.regexp_replace(record, F.lit(r"\A\s*\{"), F.format_string(f'{{"{_LOT_FIELD}%d":0,', lot))
+        shown = lines.select(F.when(is_misread(line), with_lot).otherwise(line).alias("line"))
         fields = infer_by_reader(shown, self._options)
         lots = [int(it.name.removeprefix(_LOT_FIELD)) for it in fields if it.name.startswith(_LOT_FIELD)]
         return StructType([it for it in fields if not it.name.startswith(_LOT_FIELD)]), lots
