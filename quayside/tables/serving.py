@@ -36,12 +36,15 @@ def is_served(table: Table) -> bool:
 
 def move_view(table: Table) -> None:
     """Show the table's present state in its view, creating the view if need be."""
-    numbers = _copy_numbers(table)
-    copy = table.clone(_copy_name(table, max(numbers, default=0) + 1))
+    copy = table.clone(_copy_name(table, max(_copy_numbers(table), default=0) + 1))
     statement = "ALTER" if is_served(table) else "CREATE"
     table.spark.sql(f"{statement} VIEW {_view(table)} AS SELECT * FROM {copy.identifier}")
-    kept_copies = int(table.bookmarks().get(SERVED_COPIES, KEPT_COPIES))
-    for number in sorted(numbers, reverse=True)[kept_copies - 1 :]:
+    drop_older_copies(table, int(table.bookmarks().get(SERVED_COPIES, KEPT_COPIES)))
+
+
+def drop_older_copies(table: Table, kept_copies: int = 1) -> None:
+    """Take all but the latest clones out of the catalog, so that nobody can read their files any more."""
+    for number in sorted(_copy_numbers(table), reverse=True)[kept_copies:]:
         table.spark.sql(f"DROP TABLE {table.namespace.identifier(_copy_name(table, number))}")
 
 

@@ -71,6 +71,13 @@ def test_only_the_latest_served_copies_stay_and_their_files_do_not_expire(table,
     assert len(expired_folders(table)) == 1
 
 
+def test_after_an_erasure_no_served_copy_holds_the_erased_rows(spark, table):
+    serve(table)
+    erase_rows(table, spark.createDataFrame([("1",)], "id string"))
+    assert [rows_of(copy.read()) for copy in served_copies(table)] == [rows_of(read_served(table))] == [bag((2, DAY_2))]
+    assert len(expired_folders(table)) == 1
+
+
 def test_undo_brings_back_rows_and_columns_from_the_same_files(spark, table, redeliver):
     files = set(table.read().inputFiles())
     redeliver()
