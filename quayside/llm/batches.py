@@ -25,11 +25,16 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def pieces(values: pa.Array, limit: int) -> Iterator[slice]:
-    """Cut non-null texts or lists into runs of rows with about ``limit`` bytes or elements. No row is split."""
+    """Cut non-null texts or lists into runs of rows with about ``limit`` bytes or elements. No row is split.
+
+    After the last run, Arrow's unused memory goes back to the system. Spark keeps workers for later stages, and an
+    idle one would otherwise hold on to the most that it ever needed.
+    """
     is_text = pa.types.is_string(values.type) or pa.types.is_large_string(values.type)
     sizes = (pc.binary_length(values) if is_text else pc.list_value_length(values)).to_numpy()
     firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1))
-    return (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(values)]))
+    yield from (slice(start, stop) for start, stop in pairwise([*firsts.tolist(), len(values)]))
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
