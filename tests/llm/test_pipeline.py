@@ -34,7 +34,7 @@ def test_without_labels_the_odd_rows_pass_through_all_stages(spark, tmp_path):
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     good = [prose(seed) for seed in range(10, 90)]
     junk = [prose(seed).replace(" ", "### ") for seed in range(90, 130)]
-    private = f"{prose(200)} kim@example.org {prose(201)}"
+    private = f"{prose(200)} {'the ' * 10}Ixmar kim@example.org {'or an ' * 5}{prose(201)}"
     texts = [*good, *junk, good[0], good[1].replace(" ", "\n"), private]
     rows = [(1000 + row[0], *row[1:]) for row in document_rows(texts)] + odd_rows()
     labels = [(1000 + at, int(at < len(good)), 0) for at in range(0, len(good) + len(junk), 2)]
@@ -52,7 +52,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 
     assert filtered == good + texts[-3:]
     assert unique == [*good, private]
-    assert masked == [*good, private.replace("kim@example.org", "[EMAIL]")]
+    assert masked == [*good, private.replace("Ixmar kim@example.org", " [EMAIL]")]
     assert all(row.n_chars == len(row.text) for row in kept[2])
     assert set(mixed) < set(masked) and len(set(mixed)) < len(mixed)
     digests = "doc_id", "n_tokens", "ids_sha256"
