@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,17 @@ from pyspark.sql import functions as F
 
 from quayside.llm.batches import offsets_of, pieces, prepare_workers
 from quayside.llm.expressions import or_empty
-from quayside.llm.page_lines import HEADINGS, Element, Line, LineParser
+from quayside.llm.page_lines import HEADINGS, Element, Kind, Line, LineParser
 
-# What the text outside counts for on a page that marks its article or its main part.
+# What readers' posts count for, and the text outside on a page that marks its article or its main part.
 _UNMARKED_WEIGHT = 0.1
-# The group that holds a page's title is likelier to be its article.
+# The group that holds a page's title, or the first paragraph after it, is likelier to be its article.
 _TITLE_WEIGHT = 3
+# The most characters of a line that names a post's writer and date, and of an advert without a label.
+_BYLINE_LENGTH = 80
+_ADVERT_LENGTH = 200
+_PAGE_TAGS = ("", "html", "body")
+_POST_TAGS = ("article", "div", "li")
 _PIECE_BYTES = 4 << 20
 
 
@@ -116,46 +122,108 @@ def _content_region(lines: list[Line], eligible: np.ndarray, prose: np.ndarray,
     """The lines of the group with the most dense text and of its like siblings, and the title above them.
 
     ``density`` is a dense line's own ratio, and 0 for a sparse one. The region runs from the first to the last of the
-    groups' own paragraphs and denser lines. Boxes that are nested in them before or after that are left out.
+    groups' own paragraphs and denser lines. Boxes and readers' posts that are nested in them before or after that are
+    left out, and so are the adverts in between.
     """
-    groups = list(map(_group, lines))
     titles = [at for at in np.flatnonzero(eligible) if lines[at].element.block.tag == "h1"]
-    titled = {groups[at] for at in titles}
-    votes: Counter[Element] = Counter()
-    for at in np.flatnonzero(density):
-        votes[groups[at]] += prose[at] * density[at]
-    best = max(votes, key=lambda it: votes[it] * (_TITLE_WEIGHT if it in titled else 1))
+    openings = _openings(lines, titles, density)
+    wrappers = {lines[at].element.group.kind for at in openings if _wraps_paragraph(lines[at].element.group)}
+    groups = [_group(line, wrappers) for line in lines]
+    in_posts = _in_posts(lines)
+    votes = prose * density * np.where(in_posts, _UNMARKED_WEIGHT, 1)
+    best = _elect(groups, votes, {groups[at] for at in (*titles, *openings)})
     chosen = {it for it in set(groups) if it is best or _continues(it, best)}
-    is_denser = 2 * density >= density[[it is best for it in groups]].max()
+    in_best = np.array([it is best for it in groups])
+    is_denser = 2 * density >= density[in_best].max()
 
     def is_own(at: int) -> bool:
         element = lines[at].element
-        if groups[at] in chosen:
-            return bool(is_denser[at] or element.article) or element.block is not element.group
-        return is_denser[at] and groups[at].tag == "section"
+        if groups[at] not in chosen:
+            return is_denser[at] and groups[at].tag == "section"
+        is_paragraph = element.block is not element.group or element.group.kind in wrappers
+        return bool(is_denser[at] or element.article or is_paragraph)
 
     region = _inside(list(chosen), len(lines))
-    own = list(filter(is_own, np.flatnonzero(region)))
+    own = list(filter(is_own, np.flatnonzero(region & eligible)))
+    if density[in_best & ~in_posts & [it.element.block.tag not in HEADINGS for it in lines]].any():
+        own = [at for at in own if not in_posts[at]] or own
     # Headings and paragraphs may stand between the parts, directly in their parent.
     region |= [it.element.group is best.parent and it.element.block is not best.parent for it in lines]
     region[: own[0]] = region[own[-1] + 1 :] = False
     above = [at for at in titles if at < own[0]]
     if above and not best.article and not region[titles].any():
         region[above[-1]] = lines[above[-1]].link_length == 0
-    return region
+    prose_kinds = {lines[at].element.group.kind for at in np.flatnonzero(region & is_denser)}
+    return region & [not _is_advert(line, prose_kinds) for line in lines]
 
 
-def _group(line: Line) -> Element:
-    """The element that a line votes for. A plain div of one line is a paragraph by another name."""
-    group = line.element.article or line.element.group
-    is_paragraph = group is line.element.block and (group.tag, group.classes) == ("div", "") and not group.article
-    return group.parent.group if is_paragraph and group.end_line - group.first_line == 1 else group
+def _elect(groups: list[Element], votes: np.ndarray, favoured: set[Element]) -> Element:
+    """The group whose lines have the most votes; the first of those that tie."""
+    totals: Counter[Element] = Counter()
+    for at in np.flatnonzero(votes):
+        totals[groups[at]] += votes[at] * (_TITLE_WEIGHT if groups[at] in favoured else 1)
+    return max(totals, key=totals.get)
+
+
+def _openings(lines: list[Line], titles: list[int], density: np.ndarray) -> list[int]:
+    """The first dense paragraph after each title."""
+
+    def is_paragraph(element: Element) -> bool:
+        return element.block is element.group or (element.block.tag == "p" and element.block.parent is element.group)
+
+    paragraphs = [at for at in np.flatnonzero(2 * density >= density.max()) if is_paragraph(lines[at].element)]
+    return [paragraphs[place] for place in np.searchsorted(paragraphs, titles) if place < len(paragraphs)]
+
+
+def _wraps_paragraph(group: Element) -> bool:
+    """Whether this is a div with a class and one line, and no part of the page as a whole."""
+    return group.tag == "div" and bool(group.classes) and group.line_count == 1 and group.parent.tag not in _PAGE_TAGS
+
+
+def _group(line: Line, wrappers: set[Kind]) -> Element:
+    """The element that a line votes for. A plain div of one line, or a wrapper, is a paragraph by another name."""
+    if line.element.article:
+        return line.element.article
+    group = line.element.group
+    is_plain = group is line.element.block and (group.tag, group.classes, group.line_count) == ("div", "", 1)
+    return group.parent.group if is_plain or group.kind in wrappers else group
 
 
 def _continues(group: Element, best: Element) -> bool:
     """Whether two groups are parts of one text: sibling sections, or siblings of the same class."""
-    is_twin = group.parent is best.parent and (group.tag, group.classes) == (best.tag, best.classes)
-    return is_twin and not best.article and (bool(best.classes) or best.tag == "section")
+    return group.kind == best.kind and not best.article and (bool(best.classes) or best.tag == "section")
+
+
+def _in_posts(lines: list[Line]) -> np.ndarray:
+    """Which lines lie in readers' posts that no label gives away, or are the heading right above them.
+
+    Posts are two or more like boxes in a row. Each has no heading, opens with a short line, and has a link in that
+    line or in a short last one: the writer's name, or "Reply".
+    """
+    is_heading = np.array([line.element.block.tag in HEADINGS for line in lines])
+    headings_before = offsets_of(is_heading)
+    signed: dict[Element, None] = {}
+    for at, line in enumerate(lines):
+        if not line.link_length or len(line.text) > _BYLINE_LENGTH:
+            continue
+        box = line.element.block
+        while box.parent and box.line_count <= 1:
+            box = box.parent
+        is_plain = headings_before[box.first_line] == headings_before[box.end_line]
+        opens_short = len(lines[box.first_line].text) <= _BYLINE_LENGTH
+        if box.tag in _POST_TAGS and at in (box.first_line, box.end_line - 1) and is_plain and opens_short:
+            signed[box] = None
+    in_a_row = [(a, b) for a, b in pairwise(signed) if a.kind == b.kind and a.end_line == b.first_line]
+    in_posts = _inside(list(chain.from_iterable(in_a_row)), len(lines))
+    is_title = np.array([line.element.block.tag == "h1" for line in lines])
+    return in_posts | (is_heading & ~is_title & np.append(in_posts[1:], False))
+
+
+def _is_advert(line: Line, prose_kinds: set[Kind]) -> bool:
+    """Whether a short line has a link and a div to itself, of a kind that holds none of the article's dense text."""
+    box = line.element.group
+    is_alone = box.tag == "div" and box.line_count == 1 and line.element.block.tag in ("div", "p")
+    return is_alone and line.link_length > 0 and len(line.text) <= _ADVERT_LENGTH and box.kind not in prose_kinds
 
 
 def _inside(elements: list[Element], line_count: int) -> np.ndarray:

@@ -55,6 +55,18 @@ class Element:
     block: Element | None = None
     group: Element | None = None
 
+    @property
+    def line_count(self) -> int:
+        return self.end_line - self.first_line
+
+    @property
+    def kind(self) -> Kind:
+        """What the siblings have in common that one piece of a template made."""
+        return self.parent, self.tag, self.classes
+
+
+Kind = tuple[Element | None, str, str]
+
 
 @dataclass(slots=True)
 class Line:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -14,11 +16,13 @@ from quayside.llm import runs
 from quayside.llm.main_text import extract_main_text, main_text, smooth, two_means_threshold
 from tests.compare import bag, rows_of
 from tests.llm.samples import exported, frame, prose, with_clashing_columns
+from tests.llm.sites import NAMINGS, PARAGRAPHS, Site
 
 FIRST, SECOND, OTHER = prose(1, 60), prose(2, 40), prose(3, 150)
 BODY = f"<h1>The title</h1><p>{FIRST}</p><h2>Part two</h2><p>{SECOND}</p><p>End.</p>"
 TEXT = f"The title {FIRST} Part two {SECOND} End."
 MENU = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(8)) + "</ul>"
+POST = f'<li><a href="/reader">Reader</a> wrote<p>{OTHER}</p></li>'
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>{BODY}</article>
@@ -40,6 +44,10 @@ LAYOUTS = {
         <div>{SECOND}</div><p>End.</p></div><div>All rights reserved</div>""",
     "unlabelled boxes inside": f"""<div><div class="x1">Buy it now</div>{BODY}<div class="x2"><h3>Readers say</h3>
         <p>{prose(4, 50)}</p></div><div>All rights reserved</div></div><div><p>{FIRST}</p><p>{SECOND}</p></div>""",
+    "paragraphs in boxes": f"""<div><h1>The title</h1><div class="t"><p>{FIRST}</p></div><h2>Part two</h2>
+        <div class="t"><p>{SECOND}</p></div><div class="t">End.</div></div><div class="c"><p>{OTHER}</p></div>""",
+    "unlabelled advert and posts": f"""<article><h1>The title</h1><p>{FIRST}</p><div>Buy <a href="/">now</a></div>
+        <h2>Part two</h2><p>{SECOND}</p><p>End.</p><h3>Readers say</h3><ol>{POST * 3}</ol></article>""",
     "no end tags": f"<div>{MENU.replace('</li>', '')}</div><div>{BODY.replace('</p>', '')}",
     "broken off": f'<title>Tab</title><script>"</p>"</script><![if odd]><![bogus]><div>{BODY}<a href="/unfinis',
 }
@@ -50,6 +58,22 @@ def test_the_article_is_found_in_each_layout(layout):
     assert main_text(LAYOUTS[layout]) == TEXT
 
 
+@pytest.mark.parametrize("naming", NAMINGS)
+def test_drawn_sites_give_nearly_all_of_their_articles_and_little_else(naming):
+    shares = []
+    for seed, paragraph in product(range(5000, 5020), PARAGRAPHS):
+        site = Site(seed, naming, paragraph)
+        found, wanted = (Counter(pairwise(text.split())) for text in (main_text(site.html), site.text))
+        shares.append([(found & wanted).total() / pairs.total() for pairs in (found, wanted)])
+    precision, recall = np.mean(shares, axis=0)
+    assert precision > 0.97 and recall > 0.99
+
+
+def test_the_steps_of_a_guide_are_not_taken_for_posts():
+    step = f'<div><h3>Step</h3><p>{SECOND}</p><p>See <a href="/more">more</a></p></div>'
+    assert main_text(f"<article>{BODY}{step * 2}</article>") == TEXT + f" Step {SECOND} See more" * 2
+
+
 def test_references_are_decoded_and_only_blocks_and_breaks_part_words():
     page = "<article><p>\n A&amp;B &lt;i&gt;&#x1F600;&nbsp;un<b>break</b>able<br>next\t </p><ul><li>item</ul></article>"
     assert main_text(page) == "A&B <i>😀 unbreakable next item"
