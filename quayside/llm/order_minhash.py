@@ -16,10 +16,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.expressions import WORD, count_below, find_all, hex_digits, let
+from quayside.llm.expressions import count_below, find_all, hex_digits, let
 
 CHARACTER = "(?s)."
 
+# The scripts that put no spaces between words: Thai and Lao, Burmese, Khmer, kana, and Chinese characters.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"
+# A word, or one character of those scripts. Longer runs are cut, or a text without spaces would be a single k-mer.
+WORD_OR_PIECE = rf"[^\x20\x09-\x0D{_UNSPACED}]{{1,32}}+|[{_UNSPACED}]"
+
 
 @dataclass(frozen=True)
 class OrderMinHash:
@@ -28,7 +33,7 @@ class OrderMinHash:
     components: int = 64
     tuple_size: int = 2
     kmer_tokens: int = 2
-    token_pattern: str = WORD
+    token_pattern: str = WORD_OR_PIECE
 
     def fingerprint(self, text: Column | str) -> Column:
         """The whole text's components, as 32-bit integers.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from itertools import pairwise
@@ -53,6 +54,13 @@ def test_moved_passages_and_repeats_are_noticed(spark):
     assert likenesses(spark, OrderMinHash(kmer_tokens=4, token_pattern=CHARACTER), "ab" * 50, "ab" * 500)[0] < 0.1
 
 
+@pytest.mark.parametrize("alphabet", [range(0x4E00, 0x5000), range(ord("a"), ord("z"))], ids=["chinese", "one word"])
+def test_an_edit_in_a_text_without_spaces_leaves_it_alike(spark, alphabet):
+    original, other = ("".join(map(chr, random.Random(seed).choices(alphabet, k=8000))) for seed in (1, 2))
+    edited, unrelated = likenesses(spark, OrderMinHash(), original, original[:7600] + other[:400], other)
+    assert 0.6 < edited < 1 and unrelated == 0
+
+
 def test_odd_rows_have_fingerprints_without_python_or_a_shuffle(spark):
     rows = with_fingerprint(with_clashing_columns(frame(spark, odd_rows()), "fingerprint"))
     found = rows.select("text", fingerprint_text("fingerprint")).collect()
