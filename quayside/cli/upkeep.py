@@ -29,6 +29,7 @@ def add_commands(commands: Action) -> None:
 
     expired = add_command(commands, "expired", _expired, takes_table)
     expired.add_argument("--undoable-loads", type=positive, default=0, help="keep what undoing so many loads takes")
+    expired.add_argument("--kept-versions", type=positive, default=1, help="keep so many versions of each partition")
 
 
 def _preview(args: Namespace) -> None:
@@ -75,5 +76,5 @@ def _erase(args: Namespace) -> None:
 
 def _expired(args: Namespace) -> None:
     """List the data folders that are no longer needed."""
-    for folder in maintenance.expired_folders(table_of(args), args.undoable_loads):
+    for folder in maintenance.expired_folders(table_of(args), args.undoable_loads, args.kept_versions):
         print(folder)

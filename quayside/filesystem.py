@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,14 @@ class FolderSize:
     subfolders: int = 0
 
 
+class OwnFolder(NamedTuple):
+    """A folder whose name this process chose. Nothing but such a folder is ever removed."""
+
+    path: str
+    # Deletes the folder with all that is in it, and tells whether it did.
+    remove: Callable[[], bool]
+
+
 class FileSystem:
     """The file system that holds ``anchor``."""
 
@@ -69,11 +78,16 @@ class FileSystem:
         finally:
             stream.close()
 
-    def scratch(self, parent: str) -> tuple[str, Callable[[], None]]:
-        """Create a folder under a new name; returns it and a function that removes it. Nothing else is ever removed."""
-        path = f"{parent}/scratch-{uuid.uuid4().hex}"
-        self.create_folder(path)
-        return path, lambda: self._client.delete(self._path(path), True)
+    def reserve(self, parent: str, label: str) -> OwnFolder:
+        """A folder under a new name, for a writer to create."""
+        path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        return OwnFolder(path, lambda: self._client.delete(self._path(path), True))
+
+    def scratch(self, parent: str) -> OwnFolder:
+        """Create a folder under a new name."""
+        folder = self.reserve(parent, "scratch")
+        self.create_folder(folder.path)
+        return folder
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder without ever replacing one; raises ``FileExistsError`` if ``target`` is taken."""

@@ -11,6 +11,7 @@ from functools import reduce
 from itertools import batched
 from operator import and_
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -113,17 +114,43 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, *, workers: int
     return sorted(compacted)
 
 
-def expired_folders(table: Table, undoable_loads: int = 0) -> list[str]:
-    """The data folders that are no longer needed: replaced partitions and writes that were never published.
+def needed_folders(table: Table, undoable_loads: int = 0, kept_versions: int = 1) -> set[str]:
+    """The data folders that must stay.
 
-    What it takes to undo the latest ``undoable_loads`` stays, and so does what the table's view serves. The
-    library never deletes data. Hand this list to the store's own cleanup, at a time when no load is running.
+    They hold each partition's newest ``kept_versions``, the current one included, what it takes to undo the latest
+    ``undoable_loads``, what the table's view serves, and a stream's files that are yet to be moved in.
     """
-    needed = {folder for entry in [table, *served_copies(table)] for folder in entry.folders().values()}
-    needed.update(pending_folders(table))
-    needed.update(load.replaced_folder for load in _latest_loads(table, undoable_loads))
+    if not table.exists():
+        return set()
+    current = set(table.folders().values())
+    served = {folder for entry in served_copies(table) for folder in entry.folders().values()}
+    for_undo = {load.replaced_folder for load in _latest_loads(table, undoable_loads) if load.replaced_folder}
+    return current | served | for_undo | pending_folders(table) | _replaced_last(table, current, kept_versions - 1)
+
+
+def expired_folders(table: Table, undoable_loads: int = 0, kept_versions: int = 1) -> list[str]:
+    """The data folders other than the :func:`needed_folders`: replaced partitions and writes never published.
+
+    Nothing is deleted. Hand this list to the store's own cleanup, at a time when no load is running.
+    """
+    table.restore()
+    needed = needed_folders(table, undoable_loads, kept_versions)
     return [folder for folder in table.written_folders() if folder not in needed]
 
 
+def _replaced_last(table: Table, current: set[str], count: int) -> set[str]:
+    """Per partition, the ``count`` folders that loads replaced last. One that died after logging replaced none."""
+    replaced = F.col("replaced_folder")
+    newest_first = Window.partitionBy("partition").orderBy(F.desc("replaced_at"))
+    versions = (
+        loads_in_effect(table)
+        .where(replaced.isNotNull() & ~replaced.isin(sorted(current)))
+        .groupBy("partition", replaced)
+        .agg(F.max("logged_at").alias("replaced_at"))
+        .withColumn("age", F.row_number().over(newest_first))
+    )
+    return {row.replaced_folder for row in versions.where(F.col("age") <= count).collect()}
+
+
 def _latest_loads(table: Table, count: int) -> list[LogEntry]:
     return [LogEntry(**row.asDict()) for row in loads_in_effect(table).orderBy(F.desc("logged_at")).take(count)]

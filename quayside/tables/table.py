@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from quayside.errors import NotStored, TableConflict
-from quayside.filesystem import FileSystem, literal_path
+from quayside.filesystem import FileSystem, OwnFolder, literal_path
 from quayside.functions.names import quoted
 from quayside.operators.evolution import is_extension
-from quayside.session import JobPool, unique_token
+from quayside.session import JobPool
 from quayside.tables.adopted import insert_partitions, overwrite_session
 from quayside.tables.catalog import Namespace, partition_clause, partition_values, sql_text
 from quayside.tables.journal import Journal, Note
@@ -62,6 +62,8 @@ class Table:
         self.files = FileSystem(spark, self.location)
         # Is called with each catalog statement right after it has run.
         self.on_statement: Callable[[str], None] = log.debug
+        # Is called with each data folder before anything is written to it.
+        self.on_new_folder: Callable[[OwnFolder], None] = log.debug
         self._journal = Journal(spark, self.files, self.location)
         self._draft = namespace.identifier(f"{name}__draft")
         self._planned_layout = list(partition_by)
@@ -144,7 +146,9 @@ class Table:
 
     def new_folder(self, label: str = "write") -> str:
         """A name for a data folder that no other write has."""
-        return f"{self.work_folder}/{label}-{unique_token()}"
+        folder = self.files.reserve(self.work_folder, label)
+        self.on_new_folder(folder)
+        return folder.path
 
     def content_of(self, folder: str, columns: StructType) -> Content:
         """What has been written to a new folder in the table's layout; no partitions if nothing has."""
