@@ -80,7 +80,9 @@ def mix_sources(
         # A few documents become a large part of the mix. The tasks that read them mustn't make all their copies.
         lots = lots.repartition(int(lots.sparkSession.conf.get("spark.sql.shuffle.partitions")), draw, first)
     copies = lots.withColumn("copy", F.explode(F.sequence(first, F.least(F.col(first) + _COPIES_AT_ONCE - 1, count))))
-    return copies.withColumn("shuffle_key", F.xxhash64(draw, "copy")).drop(*working).orderBy("shuffle_key")
+    keyed = copies.withColumn("shuffle_key", F.xxhash64(draw, "copy")).drop(*working)
+    # Repeated rows share their key. Sorting them by the task that they come from lets a range end among them.
+    return keyed.orderBy("shuffle_key", F.spark_partition_id())
 
 
 def poisson_table(rate: Column) -> Column:

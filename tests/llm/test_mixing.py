@@ -74,3 +74,13 @@ def test_the_exported_mix_is_about_as_large_as_the_corpus(spark, shop_dir):
     originals = {tuple(row.values()) for row in exported(shop_dir, "documents")}
     mix = runs.mix_documents(spark, shop_dir).collect()
     assert {row[:5] for row in mix} <= originals and len(mix) == pytest.approx(len(originals), rel=0.1)
+
+
+def test_a_row_that_is_a_third_of_the_corpus_is_spread_over_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    doc_id = F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id")
+    rows = spark.range(0, 24_000, 1, 12).select(doc_id, F.lit("text").alias("text"), F.lit("web").alias("source"))
+    rates = spark.range(1).select(F.lit("web").alias("source"), F.lit(1.0).alias("rate"))
+    mixes = (mix_sources(rows, rates, seed=it).select("doc_id", F.spark_partition_id()).collect() for it in range(9))
+    mix = next(it for it in mixes if sum(row.doc_id is None for row in it) == 8000)
+    assert max(Counter(task for _, task in mix).values()) < len(mix) / 5
