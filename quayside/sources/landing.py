@@ -6,10 +6,12 @@ table that holds the files' text, and on a live tree.
 
 from __future__ import annotations
 
+import io
 import re
 import uuid
+from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 import pyarrow.fs
@@ -33,6 +35,7 @@ VISIBLE_FILES = {"pathGlobFilter": "[!_]*"}
 _PLAIN_FOLDERS = VISIBLE_FILES | {"recursiveFileLookup": "true"}
 
 _LISTED_AT_ONCE = 10_000
+_FETCHED_AT_ONCE = 8 << 20
 
 
 def dataset_files(objects: DataFrame, area: str = LANDING) -> DataFrame:
@@ -144,6 +147,27 @@ def file_rows(whole_texts: DataFrame) -> DataFrame:
     )
 
 
+def fetch_lines(files: DataFrame, store_root: str, block_bytes: int = _FETCHED_AT_ONCE) -> DataFrame:
+    """The non-empty lines of the files at ``<store_root>/<object_key>``, as ``object_key`` and ``value``.
+
+    Tasks open the files by their keys, so nothing is listed and no list of names is kept anywhere. A file is read by
+    one task, in blocks of whole lines, and unpacked if its extension says so. A missing file fails the job.
+    """
+    store, base = _task_file_system(FileSystem(files.sparkSession, store_root).qualified(store_root))
+
+    def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key in batch["object_key"].to_pylist():
+                with io.BufferedReader(store.open_input_stream(f"{base}/{key}")) as stream:
+                    blocks = iter(lambda: stream.read(block_bytes) + stream.readline(), b"")
+                    for block in chain([next(blocks, b"").removeprefix(BOM_UTF8)], blocks):
+                        yield pa.record_batch({"object_key": [key], "block": [block]})
+
+    blocks = files.select("object_key").mapInArrow(read_blocks, "object_key string, block binary")
+    lines = F.explode(F.split(F.col("block").cast("string"), "\n"))
+    return blocks.select("object_key", lines.alias("value")).where(F.col("value") != "")
+
+
 def unpack_files(archive: DataFrame, store_root: str) -> int:
     """Write each row's ``body`` to ``<store_root>/<object_key>`` from the tasks; returns the number of files.
 

@@ -3,6 +3,7 @@
 Spark's file source remembers the names of the files that it has seen, until they are older than the newest one by
 ``max_lateness``; a file that lands with an older date than that is passed over. The default loses no file and forgets
 none. On a store that dates files when they land, a few days are just as safe and keep that memory bounded.
+Where the store sends a notice for each new file, :func:`stream_noticed_files` needs neither that memory nor a listing.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from quayside.functions.names import case_proof_name
 from quayside.functions.times import parse_day, utc_date, utc_hour
 from quayside.operators.inference import CORRUPT_RECORD, parse_lines, text_schema
 from quayside.session import persisted
-from quayside.sources.landing import dataset_files, file_rows, scan_batches
+from quayside.sources.landing import batch_files, dataset_files, fetch_lines, file_rows, scan_batches
 from quayside.sources.lines import non_blank_lines
 from quayside.sources.records import csv_files, csv_records, csv_value
 from quayside.streaming.sinks import (
@@ -57,6 +58,35 @@ def stream_json_files(
     return append_rows(lakehouse, "raw", dataset, rows, trigger, rebalance=True)
 
 
+def stream_noticed_files(
+    lakehouse: Lakehouse,
+    store_root: str,
+    dataset: str,
+    fields: Sequence[str],
+    notices: DataFrame,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+) -> StreamingQuery:
+    """Like :func:`stream_json_files`, for the files that a stream of ``notices`` names by ``object_key``.
+
+    Keys are relative to ``store_root`` and start with ``landing/``. A notice may come twice, and any time later: the
+    loaded keys are kept in a ledger table, of which a micro-batch reads only the intervals that it has notices for.
+    """
+    table, ledger = lakehouse.raw(dataset), lakehouse.raw(f"{dataset}_noticed_files")
+    stamp = segment(F.col("object_key"), 2).alias(INGESTED_DATE)
+
+    def append(batch: DataFrame, batch_name: str) -> None:
+        # A few keys stand for much text, so the number of tasks is not left to the size of their shuffle.
+        tasks = lakehouse.spark.sparkContext.defaultParallelism
+        with persisted(_unseen(batch, ledger, batch_name).repartition(tasks, "object_key")) as new:
+            lines = non_blank_lines(fetch_lines(new, store_root))
+            rows = parse_lines(lines, text_schema(*fields, CORRUPT_RECORD), stamp)
+            append_batch(table, rows, batch_name, rebalance=True)
+            append_batch(ledger, new.withColumn("batch_name", F.lit(batch_name)), batch_name, rebalance=True)
+
+    keys = batch_files(notices, dataset).select("object_key", stamp)
+    return for_each_batch(lakehouse, ledger.short_name, keys, append, trigger)
+
+
 def stream_csv_files(
     lakehouse: Lakehouse,
     landing_root: str,
@@ -95,6 +125,16 @@ def count_landed_files(lakehouse: Lakehouse, notices: DataFrame, trigger: Trigge
     return keep_hourly_sums(lakehouse, LANDING_ACTIVITY, amounts, "table_name", trigger)
 
 
+def _unseen(keys: DataFrame, ledger: Table, batch_name: str) -> DataFrame:
+    """Each of the keys once, unless another batch loaded it. So a batch that is repeated gets the same ones."""
+    ledger.recover()
+    if not ledger.exists():
+        return keys.distinct()
+    intervals = [interval for (interval,) in keys.select(INGESTED_DATE).distinct().collect()]
+    loaded = ledger.read().where(F.col(INGESTED_DATE).isin(intervals) & (F.col("batch_name") != batch_name))
+    return keys.distinct().join(loaded, "object_key", "left_anti")
+
+
 def _append_csv(table: Table, files: DataFrame, batch_name: str) -> None:
     headers = csv_files(files).select(F.explode_outer("header").alias("name")).distinct().collect()
     if not headers:

@@ -1,5 +1,6 @@
 """What the streaming jobs do across restarts, repeated batches and changing input."""
 
+import gzip
 import os
 import re
 from datetime import date
@@ -12,7 +13,9 @@ from quayside.filesystem import FileSystem
 from quayside.functions.names import original_name
 from quayside.jobs.maintenance import compact, expired_folders
 from quayside.jobs.rewrites import erase_rows
+from quayside.session import report_frame
 from quayside.sources.feeds import SCHEMAS
+from quayside.sources.landing import fetch_lines
 from quayside.streaming import events, landing, products
 from quayside.streaming.sinks import streaming_session
 from quayside.tables import Table
@@ -183,3 +186,30 @@ def test_an_append_that_dies_between_two_files_is_finished_by_its_repetition(spa
     for name in ("first", "first", "second"):
         append_batch(table, rows, name)
     assert rows_of(table.read()) == rows_of(rows.union(rows))
+
+
+def test_noticed_files_are_loaded_once_despite_repeated_notices_and_a_crash(
+    lakehouse, land, arrive, tmp_path, monkeypatch
+):
+    def notify(*names):
+        notices = arrive("bucket_listing", *({"object_key": f"landing/d1/feed/{name}"} for name in names))
+        landing.stream_noticed_files(lakehouse, str(tmp_path), "feed", ["id"], notices).awaitTermination()
+
+    def die_after_the_ledger(table, *args, **kwargs):
+        append_batch(table, *args, **kwargs)
+        assert table.short_name == "feed", "died after the ledger"
+
+    land("d1/feed", {"a.json": '{"id": "a"}\r\n \ncut off', "b.json": '{"id": "b"}', "unnoticed.json": '{"id": "c"}'})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="died after the ledger"):
+        patch.setattr(landing, "append_batch", die_after_the_ledger)
+        notify("a.json", "a.json", "_hidden.json", "retry/a.json")
+    notify("a.json", "b.json")
+    assert rows_of(lakehouse.raw("feed").read()) == bag(("a", None, "d1"), (None, "cut off", "d1"), ("b", None, "d1"))
+
+
+def test_files_are_fetched_in_blocks_of_whole_lines(spark, land):
+    lines = ["é" * length for length in range(1, 9)]
+    body = "\N{ZERO WIDTH NO-BREAK SPACE}" + "\n".join(lines)
+    files = {"plain": body, "packed.gz": gzip.compress(body.encode()), "empty": ""}
+    found = fetch_lines(report_frame(spark, zip(files), "object_key string"), land("d1/feed", files), block_bytes=5)
+    assert rows_of(found) == bag(*((key, line) for key in ("plain", "packed.gz") for line in lines))
