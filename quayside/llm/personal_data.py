@@ -81,17 +81,19 @@ ENTITY_KINDS = (
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
-    """A term occurs with an entity if it is one of the ``window`` terms on either side of it.
+    """A term occurs with an entity in each document that holds both, however far apart.
 
-    From a disclosure of ``generalise_at`` the term gives way to its class, and from ``remove_at`` it is removed. By
-    default one meeting is enough, so a name that stands only once in the corpus, beside an address, goes too. A higher
-    ``min_texts`` asks for meetings in that many different texts, and spares other rare words.
+    From a disclosure of ``generalise_at`` the term gives way to its class, and from ``remove_at`` it is removed. For
+    the ``window`` terms on either side of the entity one meeting is enough by default, so a name that stands only once
+    in the corpus, beside an address, goes too. A higher ``min_texts`` asks for meetings in that many different texts.
+    Terms further away also need ``min_distant_texts``; at 1, every rare word of a document with an entity goes.
     """
 
     window: int = 10
     min_texts: int = 1
     generalise_at: float = 0.9
     remove_at: float = 1.0
+    min_distant_texts: int = 2
 
 
 def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -99,7 +101,7 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
 
     A span is ``(kind, start, end, replacement)`` in code points from 0, the end excluded. Entities come first, in the
     order of :data:`ENTITY_KINDS` and then by start, and are generalised to their kind. Then come, with the kind
-    ``term``, all occurrences of the terms that stand beside one of the document's entities and disclose it. Where
+    ``term``, all occurrences of the terms that disclose one of the document's entities under the ``policy``. Where
     spans overlap, all that they cover gives way to the replacement of the first.
 
     A document without an entity has no spans and keeps its text, also a null or empty one. Only documents with
@@ -113,10 +115,8 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
     marked = checkpoint(documents.where(_has_entity(text)).withColumn(row_id, F.monotonically_increasing_id()))
     clean = documents.where(~_has_entity(text))
 
-    meetings = _meetings(marked.select(F.col(row_id).alias("row_id"), "text"), policy.window)
-    disclosures = _disclosures(documents, meetings, policy.min_texts)
     by_row = (
-        join_lookup(meetings, disclosures.where(F.col("disclosure") >= policy.generalise_at), ["entity", "term"])
+        _disclosing_terms(documents, marked.select(F.col(row_id).alias("row_id"), "text"), policy)
         .groupBy("row_id", "term")
         .agg((F.max("disclosure") >= policy.remove_at).alias("is_removed"))
         .groupBy(F.col("row_id").alias(row_id))
@@ -167,7 +167,7 @@ def _terms(text: Column) -> Column:
     return F.transform(find_all(text, TERM), lambda term: F.lower(term))
 
 
-def _meetings(marked: DataFrame, window: int) -> DataFrame:
+def _neighbours(marked: DataFrame, window: int) -> DataFrame:
     """Each ``entity`` of a row with each ``term`` beside it, once; and once with a null term."""
     text = F.col("text")
 
@@ -189,21 +189,43 @@ def _meetings(marked: DataFrame, window: int) -> DataFrame:
     return checkpoint(found.select("row_id", "text_hash", "entity", F.explode("terms").alias("term")).distinct())
 
 
-def _disclosures(documents: DataFrame, meetings: DataFrame, min_texts: int) -> DataFrame:
-    """``entity, term, disclosure`` from document counts. An entity that is in every document has nothing to lose."""
-    by_text = meetings.groupBy("entity", "term", "text_hash").count()
-    joint = by_text.groupBy("entity", "term").agg(F.sum("count").alias("with_both"), F.count("*").alias("texts"))
-    supported = joint.where(F.col("texts") >= min_texts)
-    entities = supported.where(F.isnull("term")).select("entity", F.col("with_both").alias("with_entity"))
-    terms = (
-        documents.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-    )
-    counts = join_lookup(join_lookup(supported, terms, ["term"]), entities, ["entity"])
-    left_open = F.log(F.greatest("with_term", "with_both") / F.col("with_both"))
+def _by_cohort(neighbours: DataFrame) -> DataFrame:
+    """Put a ``cohort`` and its count of documents, ``with_entity``, in place of each entity.
+
+    Entities that stand in just the same texts have the same counts with every term, and are measured as one cohort.
+    Otherwise a directory would pair each of its thousands of addresses with each of its thousands of names.
+    """
+    by_text = neighbours.where(F.isnull("term")).groupBy("entity", "text_hash").count()
+    cohorts = by_text.groupBy("entity").agg(F.bit_xor("text_hash").alias("cohort"), F.sum("count").alias("with_entity"))
+    return checkpoint(join_lookup(neighbours, cohorts, ["entity"]).drop("entity").distinct())
+
+
+def _disclosing_terms(documents: DataFrame, marked: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """``row_id, term, disclosure`` of what is to be masked. An entity that is in every document has nothing to lose."""
     information = F.log(documents.count() / F.col("with_entity"))
-    return counts.select("entity", "term", (1 - F.try_divide(left_open, information)).alias("disclosure"))
+
+    def disclosure(with_both: Column) -> Column:
+        return 1 - F.try_divide(F.log(F.col("with_term") / with_both), information)
+
+    each_term = F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")
+    term_counts = documents.select(each_term).groupBy("term").agg(F.count("*").alias("with_term"))
+    neighbours = _by_cohort(_neighbours(marked, policy.window))
+    beside = neighbours.select("row_id", "cohort", "term", F.lit(True).alias("is_beside"))
+    meetings = checkpoint(
+        join_lookup(marked.select("row_id", each_term), term_counts, ["term"])
+        .join(neighbours.where(F.isnull("term")).drop("term"), "row_id")
+        # A pair that would fall short even if it met as often as it possibly can needs no counting.
+        .where(disclosure(F.least("with_term", "with_entity")) >= policy.generalise_at)
+        .join(beside, ["row_id", "cohort", "term"], "left")
+    )
+    by_text = meetings.groupBy("cohort", "term", "text_hash").count()
+    joint = by_text.groupBy("cohort", "term").agg(F.sum("count").alias("with_both"), F.count("*").alias("texts"))
+    return (
+        join_lookup(meetings, joint.where(F.col("texts") >= policy.min_texts), ["cohort", "term"])
+        .where(F.isnotnull("is_beside") | (F.col("texts") >= policy.min_distant_texts))
+        .select("row_id", "term", disclosure(F.col("with_both")).alias("disclosure"))
+        .where(F.col("disclosure") >= policy.generalise_at)
+    )
 
 
 def _entity_spans(text: Column, kind: EntityKind) -> Column:

@@ -17,6 +17,7 @@ from tests.compare import bag, plan_of, rows_of
 from tests.llm.samples import documents, exported, frame, odd_rows, prose, with_clashing_columns
 
 TERM = regex.compile(r"\p{L}[\p{L}\p{M}]*|[0-9]+")
+FILLER = "and so on " * 10
 
 
 def digits(match: str) -> list[int]:
@@ -46,21 +47,27 @@ def entity_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def term_spans(texts: list[str], policy: DisclosurePolicy = DisclosurePolicy()) -> list[list[tuple[str, int, int]]]:
-    holders = defaultdict(set)
+    holders, neighbours = defaultdict(set), defaultdict(set)
     for row, text in enumerate(texts):
         for kind, (pattern, is_valid, identity) in KINDS.items():
             gaps = re.split(pattern, text)
             for at, match in enumerate(re.findall(pattern, text)):
-                beside = TERM.findall(gaps[at])[-policy.window :] + TERM.findall(gaps[at + 1])[: policy.window]
-                for term in ["", *beside] if is_valid(match) else []:
-                    holders[f"{kind} {identity(match)}", term.lower()].add(row)
+                if not is_valid(match):
+                    continue
+                entity = f"{kind} {identity(match)}"
+                for term in TERM.findall(gaps[at])[-policy.window :] + TERM.findall(gaps[at + 1])[: policy.window]:
+                    neighbours[entity, term.lower()].add(row)
+                for term in ["", *TERM.findall(text)]:
+                    holders[entity, term.lower()].add(row)
     with_term = Counter(term for text in texts for term in {it.lower() for it in TERM.findall(text)})
     masked = set()
     for (entity, term), rows in holders.items():
-        if term and len({texts[row] for row in rows}) >= policy.min_texts:
+        different = len({texts[row] for row in rows})
+        if term and different >= policy.min_texts:
             share = len(holders[entity, ""]) / len(texts)
-            if log(len(rows) / max(with_term[term], len(rows)) / share) >= policy.generalise_at * -log(share) > 0:
-                masked |= {(row, term) for row in rows}
+            if log(len(rows) / with_term[term] / share) >= policy.generalise_at * -log(share) > 0:
+                reached = rows if different >= policy.min_distant_texts else neighbours[entity, term]
+                masked |= {(row, term) for row in reached}
     return [
         [("term", *it.span()) for it in TERM.finditer(text) if (row, it[0].lower()) in masked]
         for row, text in enumerate(texts)
@@ -107,6 +114,26 @@ def test_a_unique_name_goes_only_where_it_stands_beside_an_entity(spark):
     assert [row.sanitised_text for row in sanitised(spark, texts)] == ["ask  at [EMAIL]", *texts[1:]]
 
 
+def test_a_name_far_from_its_address_goes_if_they_meet_in_different_texts(spark):
+    letters = [f"Zorvath {word} {FILLER}zv@example.org" for word in ("quibbles", "dawdles")]
+    copies = [f"Ixmar {FILLER}i@example.org"] * 2
+    texts = [*letters, *copies, *[FILLER] * 50]
+    assert [row.sanitised_text for row in sanitised(spark, texts)] == [
+        f" quibbles {FILLER}[EMAIL]",
+        f" dawdles {FILLER}[EMAIL]",
+        *[f"Ixmar {FILLER}[EMAIL]"] * 2,
+        *texts[4:],
+    ]
+    strict = sanitised(spark, texts, DisclosurePolicy(min_distant_texts=1))
+    assert [row.sanitised_text.strip() for row in strict[:4]] == [f"{FILLER}[EMAIL]"] * 4
+
+
+def test_distant_meetings_count_towards_the_disclosure_of_a_neighbour(spark):
+    texts = [f"{FILLER}Zorvath zv@example.org", *[f"Zorvath {FILLER}zv@example.org"] * 4, *[FILLER] * 50]
+    wanted = [f"{FILLER} [EMAIL]", *[f" {FILLER}[EMAIL]"] * 4, *texts[5:]]
+    assert [row.sanitised_text for row in sanitised(spark, texts)] == wanted
+
+
 def test_long_runs_and_many_entities_take_no_quadratic_time(spark):
     texts = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "a@" + "b." * 100_000 + "c", "é a@b.c " * 20_000]
     wanted = [*texts[:3], "[EMAIL]", " [EMAIL] " * 20_000]
@@ -119,6 +146,14 @@ def test_every_name_of_a_long_directory_is_masked(spark):
     assert sanitised(spark, [directory, "other"])[0].sanitised_text == ": [EMAIL]\n" * len(names)
 
 
+def test_two_editions_of_a_directory_lose_their_names_and_their_editor(spark):
+    names = ["".join(letters) for letters in product("abcdefghij", repeat=4)]
+    directory = "".join(f"{name}: {name}@example.org\n" for name in names)
+    texts = [*(f"Zorvath{mark} {FILLER}{directory}" for mark in ".!"), FILLER]
+    wanted = [*(f"{mark} {FILLER}" + ": [EMAIL]\n" * len(names) for mark in ".!"), FILLER]
+    assert [row.sanitised_text for row in sanitised(spark, texts)] == wanted
+
+
 def test_an_entity_in_every_document_is_masked_but_no_term_discloses_it(spark):
     assert [it.sanitised_text for it in sanitised(spark, ["hi a@b.c", "hi a@b.c!"])] == ["hi [EMAIL]", "hi [EMAIL]!"]
 
