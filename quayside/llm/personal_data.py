@@ -168,24 +168,29 @@ def _terms(text: Column) -> Column:
 
 
 def _neighbours(marked: DataFrame, window: int) -> DataFrame:
-    """Each ``entity`` of a row with each ``term`` beside it, once; and once with a null term."""
+    """Each ``entity`` of a row with each ``term`` beside it, once; and once with a null term.
+
+    The window is counted in the terms of the whole text, from the nearest one that reaches outside the entity.
+    """
     text = F.col("text")
 
-    def mentions(kind: EntityKind) -> Column:
-        def with_context(gaps: Column) -> Column:
-            def mention(match: Column, at: Column) -> Column:
-                entity = F.when(kind.is_valid(match), F.xxhash64(F.lit(kind.name), kind.identity(match)))
-                before, after = F.slice(F.reverse(gaps[at]), 1, window), F.slice(gaps[at + 1], 1, window)
-                return F.struct(entity.alias("entity"), F.concat(before, after, F.array(F.lit(None))).alias("terms"))
+    def mentions(kind: EntityKind, terms: Column) -> Column:
+        def window_up_to(count: Column) -> Column:
+            return F.slice(terms.match, F.greatest(count - window, F.lit(0)) + 1, F.least(count, F.lit(window)))
 
-            return F.filter(F.transform(find_all(text, kind.pattern), mention), lambda it: it.entity.isNotNull())
+        def mention(it: Column) -> Column:
+            entity = F.xxhash64(F.lit(kind.name), kind.identity(it.match))
+            before = let(count_below(terms.start, it.start), window_up_to)
+            after = F.slice(terms.match, count_below(terms.end, it.end + 1) + 1, window)
+            beside = F.transform(F.concat(before, after), lambda term: F.lower(term))
+            return F.struct(entity.alias("entity"), F.concat(beside, F.array(F.lit(None))).alias("terms"))
 
-        listed = let(F.transform(F.split(text, kind.pattern), _terms), with_context)
-        return F.when(text.rlike(kind.pattern), listed).otherwise(F.array())
+        return F.transform(F.filter(_located(text, kind.pattern), lambda it: kind.is_valid(it.match)), mention)
 
-    found = marked.withColumn("text_hash", F.xxhash64(text)).select(
-        "row_id", "text_hash", F.inline(F.concat(*map(mentions, ENTITY_KINDS)))
-    )
+    # Taking one field of a list of structs copies it, so that is done once and not for each entity.
+    lists = let(_located(text, TERM), lambda it: F.struct(*(it[key].alias(key) for key in ("match", "start", "end"))))
+    listed = let(lists, lambda terms: F.concat(*(mentions(kind, terms) for kind in ENTITY_KINDS)))
+    found = marked.withColumn("text_hash", F.xxhash64(text)).select("row_id", "text_hash", F.inline(listed))
     return checkpoint(found.select("row_id", "text_hash", "entity", F.explode("terms").alias("term")).distinct())
 
 
@@ -246,14 +251,23 @@ def _term_spans(text: Column, verdicts: Column) -> Column:
 
 
 def _spans(text: Column, kind: str, pattern: str, replacement: Callable[[Column], Column]) -> Column:
-    """The spans of the pattern's matches whose replacement is not null. Positions are sums of matches and gaps."""
+    """The spans of the pattern's matches whose replacement is not null."""
 
-    def span(match: Column, end: Column) -> Column:
-        fields = {"kind": F.lit(kind), "start": end - F.length(match), "end": end, "replacement": replacement(match)}
+    def span(it: Column) -> Column:
+        fields = {"kind": F.lit(kind), "start": it.start, "end": it.end, "replacement": replacement(it.match)}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    def located(found: Column) -> Column:
+    return F.filter(F.transform(_located(text, pattern), span), lambda it: it.replacement.isNotNull())
+
+
+def _located(text: Column, pattern: str) -> Column:
+    """``match, start, end`` for each of the pattern's matches. Positions are sums of matches and gaps."""
+
+    def place(match: Column, end: Column) -> Column:
+        return F.struct(match.alias("match"), (end - F.length(match)).alias("start"), end.alias("end"))
+
+    def placed(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
-        return F.zip_with(found, running(F.zip_with(gaps, found, lambda a, b: F.length(a) + F.length(b))), span)
+        return F.zip_with(found, running(F.zip_with(gaps, found, lambda a, b: F.length(a) + F.length(b))), place)
 
-    return F.filter(let(find_all(text, pattern), located), lambda it: it.replacement.isNotNull())
+    return let(find_all(text, pattern), placed)

@@ -49,16 +49,15 @@ def entity_spans(text: str) -> list[tuple[str, int, int]]:
 def term_spans(texts: list[str], policy: DisclosurePolicy = DisclosurePolicy()) -> list[list[tuple[str, int, int]]]:
     holders, neighbours = defaultdict(set), defaultdict(set)
     for row, text in enumerate(texts):
-        for kind, (pattern, is_valid, identity) in KINDS.items():
-            gaps = re.split(pattern, text)
-            for at, match in enumerate(re.findall(pattern, text)):
-                if not is_valid(match):
-                    continue
-                entity = f"{kind} {identity(match)}"
-                for term in TERM.findall(gaps[at])[-policy.window :] + TERM.findall(gaps[at + 1])[: policy.window]:
-                    neighbours[entity, term.lower()].add(row)
-                for term in ["", *TERM.findall(text)]:
-                    holders[entity, term.lower()].add(row)
+        terms = list(TERM.finditer(text))
+        for kind, start, end in entity_spans(text):
+            *_, identity = KINDS[kind]
+            entity = f"{kind} {identity(text[start:end])}"
+            before, after = [it[0] for it in terms if it.start() < start], [it[0] for it in terms if it.end() > end]
+            for term in before[-policy.window :] + after[: policy.window]:
+                neighbours[entity, term.lower()].add(row)
+            for term in ["", *TERM.findall(text)]:
+                holders[entity, term.lower()].add(row)
     with_term = Counter(term for text in texts for term in {it.lower() for it in TERM.findall(text)})
     masked = set()
     for (entity, term), rows in holders.items():
@@ -134,6 +133,12 @@ def test_distant_meetings_count_towards_the_disclosure_of_a_neighbour(spark):
     assert [row.sanitised_text for row in sanitised(spark, texts)] == wanted
 
 
+def test_other_numbers_do_not_end_the_window_of_a_card(spark):
+    # The name and the card details are made up for the test.
+    texts = ["Ixmar Zorvath, 42, card 4111 1111 1111 1111 exp 12/27 cvv 123", *["card exp cvv"] * 50]
+    assert sanitised(spark, texts)[0].sanitised_text == " , , card [CARD] exp / cvv "
+
+
 def test_long_runs_and_many_entities_take_no_quadratic_time(spark):
     texts = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + " @", "a@" + "b." * 100_000 + "c", "é a@b.c " * 20_000]
     wanted = [*texts[:3], "[EMAIL]", " [EMAIL] " * 20_000]
