@@ -3,13 +3,16 @@
 After Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010). Each line's ratio is smoothed with its
 neighbours', and a threshold between two clusters tells dense lines from sparse ones. The dense lines then select a
 region, the element that holds most of their text, so that the headings and short paragraphs at an article's edges
-stay with it. Pages are independent and nothing is shuffled.
+stay with it. The containers beside it that carry the text on belong to it too.
+
+Pages are independent and nothing is shuffled.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -29,6 +32,7 @@ _TITLE_WEIGHT = 3
 _BYLINE_LENGTH = 80
 _ADVERT_LENGTH = 200
 _PAGE_TAGS = ("", "html", "body")
+_PART_TAGS = ("div", "section")
 _POST_TAGS = ("article", "div", "li")
 _PIECE_BYTES = 4 << 20
 
@@ -119,7 +123,7 @@ def _prose_lengths(lines: list[Line], eligible: np.ndarray) -> np.ndarray:
 
 
 def _content_region(lines: list[Line], eligible: np.ndarray, prose: np.ndarray, density: np.ndarray) -> np.ndarray:
-    """The lines of the group with the most dense text and of its like siblings, and the title above them.
+    """The lines of the group with the most dense text and of the siblings that continue it, and the title above them.
 
     ``density`` is a dense line's own ratio, and 0 for a sparse one. The region runs from the first to the last of the
     groups' own paragraphs and denser lines. Boxes and readers' posts that are nested in them before or after that are
@@ -147,6 +151,10 @@ def _content_region(lines: list[Line], eligible: np.ndarray, prose: np.ndarray,
     own = list(filter(is_own, np.flatnonzero(region & eligible)))
     if density[in_best & ~in_posts & [it.element.block.tag not in HEADINGS for it in lines]].any():
         own = [at for at in own if not in_posts[at]] or own
+    if not best.article:
+        parts = _adjoining_parts(lines, best, own, eligible, in_posts, is_denser)
+        region |= _inside(list(parts), len(lines))
+        own = sorted(chain(own, *parts.values()))
     # Headings and paragraphs may stand between the parts, directly in their parent.
     region |= [it.element.group is best.parent and it.element.block is not best.parent for it in lines]
     region[: own[0]] = region[own[-1] + 1 :] = False
@@ -194,6 +202,71 @@ def _continues(group: Element, best: Element) -> bool:
     return group.kind == best.kind and not best.article and (bool(best.classes) or best.tag == "section")
 
 
+def _adjoining_parts(
+    lines: list[Line], best: Element, own: list[int], eligible: np.ndarray, in_posts: np.ndarray, is_dense: np.ndarray
+) -> dict[Element, list[int]]:
+    """The containers beside ``best`` that carry its ``own`` lines on, whatever their names, each with its own lines.
+
+    A part has dense paragraphs that are marked up like those of ``best``; a single one beside a menu is a sidebar.
+    Furniture and short lines may stand between the parts. A menu, readers' posts, other text or a title ends the row.
+    """
+    outermost = cache(_outermost)
+    parent = outermost(best).parent
+
+    def place(line: Line) -> tuple[Element, tuple[str, str]]:
+        box = outermost(line.element.block)
+        if box.line_count > 1 or box.parent in (parent, None):
+            return box, (line.element.block.tag, "")
+        return outermost(box.parent), (line.element.block.tag, box.classes if box.tag == "div" else "")
+
+    holders, markups = zip(*map(place, lines), strict=True)
+    is_text = eligible & ~in_posts
+    is_menu = eligible & [_is_menu_item(line) for line in lines]
+    is_prose = is_text & is_dense & ~is_menu & [line.element.block.tag not in HEADINGS for line in lines]
+    own_markups = {markups[at] for at in own if is_prose[at]}
+    is_like = is_prose & [markup in own_markups for markup in markups]
+
+    def own_lines(part: Element) -> list[int]:
+        def is_own(at: int) -> bool:
+            element = lines[at].element
+            is_boxed = markups[at] in own_markups and bool(markups[at][1])
+            is_paragraph = element.block is not element.group and outermost(element.group) is part
+            return is_text[at] and (is_paragraph or (holders[at] is part and (is_like[at] or is_boxed)))
+
+        return list(filter(is_own, range(part.first_line, part.end_line)))
+
+    def is_part(it: Element, paragraphs: int) -> bool:
+        if it.parent is not parent or it.tag not in _PART_TAGS or it is outermost(best):
+            return False
+        is_advert = it.line_count == 1 and _is_advert(lines[it.first_line], set())
+        return not is_advert and (paragraphs > 1 or not is_menu[it.first_line : it.end_line].any())
+
+    paragraph_counts = Counter(holders[at] for at in np.flatnonzero(is_like))
+    parts = {it: own_lines(it) for it, count in paragraph_counts.items() if is_part(it, count)}
+    is_lone_link = np.array([_is_advert(line, set()) for line in lines])
+    is_loose = np.array([line.element.group is parent and line.element.block is not parent for line in lines])
+    is_other_text = ~is_loose & [len(line.text) > _ADVERT_LENGTH for line in lines]
+    ends_row = eligible & (in_posts | (is_menu & ~is_lone_link) | is_other_text)
+    titles_before = offsets_of(eligible & [line.element.block.tag == "h1" for line in lines])
+    first, end = own[0], own[-1] + 1
+    for found in (it for it in parts.values() if it[0] > own[-1]):
+        if ends_row[end : found[0]].any() or titles_before[found[-1] + 1] > titles_before[end]:
+            break
+        end = found[-1] + 1
+    for found in (it for it in reversed(parts.values()) if it[-1] < own[0]):
+        if ends_row[found[-1] + 1 : first].any() or titles_before[end] > titles_before[found[-1] + 1]:
+            break
+        first = found[0]
+    return {it: found for it, found in parts.items() if first <= found[0] and found[-1] < end}
+
+
+def _outermost(element: Element) -> Element:
+    """The outermost div or section that wraps the element and holds no other text, or else the element itself."""
+    while element.parent and element.parent.tag in _PART_TAGS and element.parent.line_count == element.line_count:
+        element = element.parent
+    return element
+
+
 def _in_posts(lines: list[Line]) -> np.ndarray:
     """Which lines lie in readers' posts that no label gives away, or are the heading right above them.
 

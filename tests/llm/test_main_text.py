@@ -69,6 +69,29 @@ def test_drawn_sites_give_nearly_all_of_their_articles_and_little_else(naming):
     assert precision > 0.97 and recall > 0.99
 
 
+@pytest.mark.parametrize("paragraph", PARAGRAPHS[:4])
+@pytest.mark.parametrize("names", [("", "", ""), ("lead", "body", "rest")])
+@pytest.mark.parametrize("gap", ["", f'<div class="ad">{OTHER}</div>', '<div><a href="/">Buy now</a></div>'], ids=len)
+def test_an_article_split_over_unlike_containers_is_kept_whole(paragraph, names, gap):
+    for sizes in [(2, 2, 2), (1, 9, 1), (2, 1, 9)]:
+        parts = [[prose(10 * part + at, 60) for at in range(size)] for part, size in enumerate(sizes)]
+        bodies = ["".join(map(paragraph.format, part)) for part in parts]
+        bodies[0] = "<h1>The title</h1>" + bodies[0]
+        bodies[1:] = [f"<h2>More</h2>{body}" for body in bodies[1:]]
+        page = gap.join(f'<div class="{name}">{body}</div>' for name, body in zip(names, bodies))
+        assert main_text(MENU + page + MENU) == "The title " + " More ".join(map(" ".join, parts))
+
+
+@pytest.mark.parametrize(
+    "other",
+    [f"<h3>About</h3><p>{FIRST}</p>{MENU}", f"<ol>{POST * 2}</ol>", f"<h1>Next story</h1><p>{SECOND}</p>"],
+    ids=["sidebar", "posts", "next story"],
+)
+def test_what_follows_a_split_article_is_no_part_of_it(other):
+    page = f'<div>{BODY}</div><div class="ad"></div><div><p>{SECOND}</p><p>{FIRST}</p></div><div>{other}</div>'
+    assert main_text(page) == f"{TEXT} {SECOND} {FIRST}"
+
+
 def test_the_steps_of_a_guide_are_not_taken_for_posts():
     step = f'<div><h3>Step</h3><p>{SECOND}</p><p>See <a href="/more">more</a></p></div>'
     assert main_text(f"<article>{BODY}{step * 2}</article>") == TEXT + f" Step {SECOND} See more" * 2
