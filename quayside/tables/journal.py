@@ -10,7 +10,8 @@ import json
 import time
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.filesystem import FileSystem, literal_path
 
@@ -47,13 +48,19 @@ class Journal:
 
     def replay(self) -> Note | None:
         """All notes as one, or None if there are none. One that was cut off never took effect, and is skipped."""
-        notes = self._spark.read.json(literal_path(self._folder), _SCHEMA, mode="DROPMALFORMED").orderBy("noted_at")
-        state = Note()
-        for note in notes.toLocalIterator():
-            if note.partition_by is not None:
-                state = Note(partition_by=note.partition_by, bookmarks=state.bookmarks)
-            state.columns = note.columns or state.columns
-            state.folders.update(note.folders)
-            state.bookmarks.update(note.bookmarks)
-        state.folders = {partition: folder for partition, folder in state.folders.items() if folder}
-        return None if state.partition_by is None else state
+        notes = self._spark.read.json(literal_path(self._folder), _SCHEMA, mode="DROPMALFORMED")
+        defines = F.when(F.isnotnull("partition_by"), F.col("noted_at"))
+        names_columns = F.when(F.col("columns") != "", F.col("noted_at"))
+        defined_at, partition_by, columns = notes.agg(
+            F.max(defines), F.max_by("partition_by", defines), F.max_by("columns", names_columns)
+        ).first()
+        if defined_at is None:
+            return None
+        folders = _latest(notes.where(F.col("noted_at") >= defined_at), "folders")
+        return Note(columns, partition_by, folders, _latest(notes, "bookmarks"))
+
+
+def _latest(notes: DataFrame, entries: str) -> dict[str, str]:
+    """The last value of each key of the notes' ``entries``, without the keys whose last value is null."""
+    by_key = notes.select("noted_at", F.explode(entries)).groupBy("key")
+    return dict(sorted(by_key.agg(F.max_by("value", "noted_at").alias("value")).where(F.isnotnull("value")).collect()))

@@ -11,6 +11,7 @@ from quayside.jobs.maintenance import compact, expired_folders, partition_sizes,
 from quayside.jobs.rewrites import erase_rows
 from quayside.session import JobPool
 from quayside.tables import Table
+from quayside.tables.journal import Journal, Note
 from quayside.tables.load_log import column_log, read_log
 from quayside.tables.serving import read_served, serve, served_copies
 from tests.compare import bag, rows_of
@@ -226,6 +227,30 @@ def test_restored_tables_are_as_their_last_change_left_them(spark, lakehouse, ta
     assert lakehouse.restore() == []
 
 
+def test_a_replay_fetches_only_the_final_state_of_a_long_journal(spark, lakehouse, monkeypatch):
+    table = lakehouse.raw("streamed")
+    journal = Journal(spark, table.files, table.location)
+    journal.append(Note(bookmarks={"early": "kept"}))
+    assert journal.replay() is None
+    journal.append(Note("a INT", [], {"": "forgotten"}))
+    journal.append(Note("b INT", ["day"], {"day=1": "kept", "day=2": "replaced", "day=3": "dropped"}))
+    journal.append(Note("b INT, c INT", folders={"day=3": None}))
+    for batch in range(60):
+        journal.append(Note(folders={"day=2": f"v{batch}"}, bookmarks={"batch": str(batch)}))
+    fetched, frame_type = [], type(spark.range(0))
+    collect = frame_type.collect
+
+    def fetch(rows):
+        fetched.extend(found := collect(rows))
+        return found
+
+    monkeypatch.setattr(frame_type, "collect", fetch)
+    monkeypatch.setattr(frame_type, "toLocalIterator", fetch)
+    folders, bookmarks = {"day=1": "kept", "day=2": "v59"}, {"early": "kept", "batch": "59"}
+    assert journal.replay() == Note("b INT, c INT", ["day"], folders, bookmarks)
+    assert len(fetched) == 1 + len(folders) + len(bookmarks)
+
+
 def test_a_missing_table_is_named(lakehouse):
     with pytest.raises(NotStored, match="absent"):
         lakehouse.raw("absent").read()
