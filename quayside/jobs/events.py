@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import non_empty, tidy_word, word_or_unknown
 from quayside.functions.times import parse_instant, utc_date, with_instant
+from quayside.operators.repeats import fold_repeats
 from quayside.operators.sessions import sessionize
 from quayside.session import side_by_side
 from quayside.sources.feeds import ACTIONS, EVENT_FIELDS
@@ -34,28 +35,30 @@ def timed_events(events: DataFrame) -> DataFrame:
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """Each event with a valid time once, however often it was sent."""
-    return timed_events(events.select(*EVENT_FIELDS).distinct())
+    return timed_events(fold_repeats(events, EVENT_FIELDS))
 
 
 def typed_events(events: DataFrame) -> DataFrame:
     """Each usable event once, typed and tidied, with its number of copies and their first and last interval."""
-    return (
+    usable = (
         _with_reason(events)
         .where(F.col("reason").isNull())
-        .groupBy(
+        .select(
             "user_id",
             tidy_word("action").alias("action"),
             "event_time",
             non_empty("session_id").alias("session_id"),
             tidy_word("device").alias("device"),
+            "data_interval",
         )
-        .agg(
-            F.min("data_interval").alias("first_interval"),
-            F.max("data_interval").alias("last_interval"),
-            F.count("*").alias("copies"),
-        )
-        .withColumn("event_date", utc_date("event_time"))
     )
+    return fold_repeats(
+        usable,
+        ["user_id", "action", "event_time", "session_id", "device"],
+        F.min("data_interval").alias("first_interval"),
+        F.max("data_interval").alias("last_interval"),
+        F.count("*").alias("copies"),
+    ).withColumn("event_date", utc_date("event_time"))
 
 
 def unusable_events(events: DataFrame) -> DataFrame:
@@ -90,7 +93,7 @@ def refresh_clean_events(lakehouse: Lakehouse, events: DataFrame, intervals: Seq
 
 def daily_actions(clean: DataFrame) -> DataFrame:
     """Clean events and their users per day and action, with the intervals that first brought those events."""
-    return clean.groupBy("event_date", "action").agg(*_daily_measures())
+    return _daily_measures(clean, "event_date", "action")
 
 
 def build_daily_actions(lakehouse: Lakehouse) -> Table:
@@ -112,15 +115,14 @@ def refresh_daily_actions(lakehouse: Lakehouse, intervals: Sequence[date]) -> li
 
 def daily_activity(events: DataFrame) -> DataFrame:
     """Distinct events and users per day of event time, action and device, and the intervals that first brought them."""
-    return (
-        timed_events(events.groupBy(*EVENT_FIELDS).agg(F.min("data_interval").alias("first_interval")))
-        .groupBy(
-            utc_date("event_time").alias("event_date"),
-            word_or_unknown("action").alias("action"),
-            word_or_unknown("device").alias("device"),
-        )
-        .agg(*_daily_measures())
+    tidied = timed_events(fold_repeats(events, EVENT_FIELDS, F.min("data_interval").alias("first_interval"))).select(
+        utc_date("event_time").alias("event_date"),
+        word_or_unknown("action").alias("action"),
+        word_or_unknown("device").alias("device"),
+        "user_id",
+        "first_interval",
     )
+    return _daily_measures(tidied, "event_date", "action", "device")
 
 
 def daily_activity_table(lakehouse: Lakehouse) -> Table:
@@ -179,12 +181,30 @@ def _clean_tables(lakehouse: Lakehouse) -> tuple[Table, Table]:
     return lakehouse.transactions("events", "event_date"), lakehouse.transactions("events_rejected", "data_interval")
 
 
-def _daily_measures() -> list[Column]:
-    return [
-        F.count("*").alias("event_count"),
-        F.count_distinct("user_id").alias("user_count"),
-        F.sort_array(F.collect_set("first_interval")).alias("first_intervals"),
-    ]
+def _daily_measures(events: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the number of events and of distinct users, and the intervals that first brought those events.
+
+    Each event is tallied once under its user and once under its interval, and the set of intervals is gathered last.
+    Beside a distinct count, Spark would keep such a set for every user, and sort all of a task's rows to merge them.
+    """
+    by_user = F.col("by_user")
+    return (
+        events.withColumn("by_user", F.explode(F.lit([True, False])))
+        .groupBy(
+            *keys,
+            F.when(by_user, F.col("user_id")).alias("user_id"),
+            F.when(~by_user, F.col("first_interval")).alias("first_interval"),
+        )
+        .agg(F.count_if(~by_user).alias("events"))
+        .groupBy(*keys, "first_interval")
+        .agg(F.sum("events").alias("events"), F.count("user_id").alias("users"))
+        .groupBy(*keys)
+        .agg(
+            F.sum("events").alias("event_count"),
+            F.sum("users").alias("user_count"),
+            F.sort_array(F.collect_set("first_interval")).alias("first_intervals"),
+        )
+    )
 
 
 def _first_came_in(intervals: Sequence[date]) -> Column:

@@ -11,6 +11,7 @@ from quayside.functions.text import matches
 from quayside.functions.times import parse_instant, utc_date
 from quayside.operators.joins import union_all
 from quayside.operators.profiling import cells, check_rules, sum_if
+from quayside.operators.repeats import fold_repeats
 from quayside.sources.feeds import EVENT_FIELDS, PRICE_RANGE, RATINGS, delivery_days
 
 
@@ -76,10 +77,9 @@ def resent_events(events: DataFrame) -> DataFrame:
     def was_delivered(_: Column, index: Column) -> Column:
         return F.bit_get(F.col("masks")[F.shiftright(index, 6)], index % 64) == 1
 
+    placed = events.withColumn("position", F.array_position(days, F.col("data_interval")).cast("int") - 1)
     deliveries = (
-        events.withColumn("position", F.array_position(days, F.col("data_interval")).cast("int") - 1)
-        .groupBy(*EVENT_FIELDS)
-        .agg(F.array(*masks).alias("masks"))
+        fold_repeats(placed, EVENT_FIELDS, F.array(*masks).alias("masks"))
         .groupBy("masks")
         .count()
         .select("count", F.posexplode(F.filter(days, was_delivered)).alias("position", "data_interval"))
