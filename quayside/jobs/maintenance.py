@@ -7,9 +7,7 @@ import math
 from collections.abc import Collection
 from dataclasses import replace
 from datetime import UTC, datetime
-from functools import reduce
 from itertools import batched
-from operator import and_
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -18,9 +16,8 @@ from pyspark.sql.types import StructType
 from quayside.errors import TableConflict
 from quayside.filesystem import FolderSize, literal_path
 from quayside.functions.keys import scanned_key
-from quayside.functions.names import column
 from quayside.session import JobPool
-from quayside.tables import INGESTED_DATE, Content, Table, partition_values
+from quayside.tables import INGESTED_DATE, Content, Table
 from quayside.tables.appends import pending_folders
 from quayside.tables.load_log import UNDO, LogEntry, append_to_log, is_erased_since, loads_in_effect
 from quayside.tables.serving import served_copies
@@ -87,27 +84,26 @@ def partition_sizes(table: Table, partitions: Collection[str] | None = None) ->
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, *, workers: int = 8) -> list[str]:
     """Rewrite the partitions whose files average less than half the target size; returns those partitions.
 
-    Each is a job of its own without a shuffle, with one task per new file. Readers keep getting the old files
-    until all new ones are complete. Large files compress better, so a partition may come out small enough for a
-    second pass; after that, running it again finds nothing to do.
+    Each is a job of its own without a shuffle or a sort, with one task per new file. Readers keep getting the old
+    files until all new ones are complete. Large files compress better, so a partition may come out small enough for
+    a second pass; after that, running it again finds nothing to do.
     """
 
-    def rewrite(partition: str, size: FolderSize) -> Content:
-        tests = [column(name) == value for name, value in partition_values(partition).items()]
-        rows = table.read().where(reduce(and_, tests, F.lit(True))).coalesce(math.ceil(size.bytes / target_bytes))
-        return table.stage(rows, label=_COMPACTED)
+    def rewrite(partition: str, size: FolderSize, folder: str) -> str:
+        rows = table.spark.read.schema(columns).parquet(literal_path(folder))
+        return table.stage_partition(partition, rows.coalesce(math.ceil(size.bytes / target_bytes)), label=_COMPACTED)
 
     def is_fragmented(size: FolderSize) -> bool:
         return size.files > 1 and size.bytes / size.files < target_bytes / 2
 
     table.check_ownership()
     compacted: set[str] = set()
-    sizes = partition_sizes(table)
+    columns, sizes = table.schema(), partition_sizes(table)
     while fragmented := {partition: size for partition, size in sizes.items() if is_fragmented(size)}:
         with JobPool(table.spark, workers) as pool:
-            rewritten = list(pool.map(rewrite, fragmented, fragmented.values()))
-        folders = {partition: folder for content in rewritten for partition, folder in content.folders.items()}
-        table.publish(Content(rewritten[0].schema, folders))
+            rewritten = list(pool.map(rewrite, fragmented, fragmented.values(), table.folders(fragmented).values()))
+        folders = dict(zip(fragmented, rewritten, strict=True))
+        table.publish(Content(table.read().schema, folders))
         compacted.update(folders)
         sizes = partition_sizes(table, [partition for partition in folders if sizes[partition].bytes > target_bytes])
     log.info("%s: compacted %d partitions", table.name, len(compacted))

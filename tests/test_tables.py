@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quayside import Lakehouse, TableConflict, load_table
@@ -297,3 +298,18 @@ def test_compaction_keeps_the_rows_and_does_its_work_once(spark, lakehouse, targ
     compacted = table.folders()
     assert compact(table, target_bytes) == []
     assert table.folders() == compacted
+
+
+@pytest.mark.parametrize("layout", [(), ("day",), ("day", "load_no")])
+def test_compaction_copies_rows_without_the_sort_of_a_partitioned_write(spark, lakehouse, monkeypatch, layout):
+    day = F.when(F.col("id") % 2 == 0, DAY_1).otherwise("a/b: 50% [x]+*")
+    rows = spark.range(0, 60, 1, 3).select("id", day.alias("day"), (F.col("id") % 3).alias("load_no"))
+    table = lakehouse.transactions("feed", *layout)
+    table.overwrite(rows)
+    columns = table.read().schema
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("Each task would sort all its rows"))
+    assert compact(table) == sorted(table.partitions())
+    assert {size.files for size in partition_sizes(table).values()} == {1}
+    assert table.read().schema == columns and rows_of(table.read(), *rows.columns) == rows_of(rows)
+    assert not [folder for folder in expired_folders(table) if "/compacted-" in folder]
