@@ -19,8 +19,8 @@ from quayside.llm.batches import pieces, prepare_workers
 from quayside.llm.expressions import or_empty
 from quayside.llm.tokenizer import TrieTokenizer
 
-# The text whose new words share one trie.
-PIECE_BYTES = 2 << 20
+# The text whose new words share one trie. Its working arrays take about 30 times as much.
+PIECE_BYTES = 1 << 20
 
 
 def load_tokenizer(spark: SparkSession, file: str, folder: str | None = None) -> Broadcast[TrieTokenizer]:

@@ -18,14 +18,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from quayside.llm.batches import flat, nested, offsets_of, text_bytes
+from quayside.llm.batches import flat, nested, offsets_of, pieces, text_bytes
 
 # Longer prefixes are hardly ever shared. The rest of such a word is walked without a node for each symbol.
 _TRIE_DEPTH = 64
 _ENDING_WORDS = ""
 # Tells an added token from a word of the same spelling: byte-level words hold no plain space.
 _ADDED_MARK = " "
-_MEMO_BYTES = 48 << 20
+# A worker has two memos, and keeps them between its tasks.
+_MEMO_BYTES = 12 << 20
+# The text that exists as Python objects at once. As trie nodes it takes up to 200 times as much, and Python seldom
+# gives that memory back to the system.
+_RUN_BYTES = 16 << 10
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # Control characters, the space, and the first bytes of Unicode's other white space in UTF-8.
@@ -36,20 +40,24 @@ class Merges:
     """A vocabulary and its merges in order of rank. Each token must come from one merge of earlier tokens."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[list[str]], word_end: str = "") -> None:
-        self._vocabulary, self._word_end = vocabulary, word_end
         made = {left + right for left, right in merges}
+        self._symbols = {text: token for text, token in vocabulary.items() if text not in made}
+        self._word_end = word_end
         # Per token: its length in symbols, and the merges in which it is the right part.
-        self._length = {token: 1 for text, token in vocabulary.items() if text not in made}
+        length = dict.fromkeys(self._symbols.values(), 1)
         self._merges_with: dict[int, dict[int, tuple[int, int]]] = {}
         # Per token: the tokens that stand at its end while it is built, each with the rank that replaces it.
-        self._endings = {token: ((token, math.inf),) for token in self._length}
+        endings = {token: ((token, math.inf),) for token in length}
         for rank, parts in enumerate(merges):
             left, right, token = (vocabulary[text] for text in (*parts, "".join(parts)))
-            if token in self._length or left not in self._length or right not in self._length:
+            if token in length or left not in length or right not in length:
                 raise ValueError(f"The merge {parts} repeats a token or comes before one of its parts")
-            self._length[token] = self._length[left] + self._length[right]
+            length[token] = length[left] + length[right]
             self._merges_with.setdefault(right, {})[left] = rank, token
-            self._endings[token] = (*self._endings[right][:-1], (right, rank), (token, math.inf))
+            endings[token] = (*endings[right][:-1], (right, rank), (token, math.inf))
+        # Every worker holds a copy, and lists are smaller.
+        tokens = range(max(length, default=-1) + 1)
+        self._length, self._endings = list(map(length.get, tokens)), list(map(endings.get, tokens))
 
     def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
         """The ids of each of the distinct, non-empty words."""
@@ -84,7 +92,7 @@ class Merges:
         The new symbol grows leftwards. It joins the token that ends the text before it, if their merge comes before
         the one that would replace that token.
         """
-        token, start = self._vocabulary[symbol], len(last_tokens)
+        token, start = self._symbols[symbol], len(last_tokens)
         while start and (merges := self._merges_with.get(token)):
             for left, replaced_at in self._endings[last_tokens[start - 1]]:
                 if left in merges and merges[left][0] < replaced_at:
@@ -109,23 +117,38 @@ class Merges:
 
 
 class _Memo:
-    """The ids of the texts that a worker has seen. When it is full, it keeps only those of the latest batch."""
+    """The ids of the texts that a worker has seen. When it is full, it keeps those that came up in most batches."""
 
     def __init__(self) -> None:
         self._seen = pa.schema({"text": pa.large_string(), "ids": pa.list_(pa.int32())}).empty_table()
+        self._uses = np.zeros(0, np.float32)
 
-    def joined_ids(self, texts: pa.Array, groups: np.ndarray, encode: Callable[[list[str]], pa.Array]) -> pa.ListArray:
-        """The ids of each group of consecutive texts. ``encode`` gets only those that are new, each once."""
+    def joined_ids(self, texts: pa.Array, groups: np.ndarray, encode: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+        """The ids of each group of consecutive texts. ``encode`` gets only those that are new, each once and sorted."""
         coded = texts.dictionary_encode()
-        known = self._seen.filter(pc.is_in(self._seen["text"], coded.dictionary))
-        new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, known["text"].combine_chunks())))
-        added = pa.table({"text": new, "ids": encode(new.to_numpy(zero_copy_only=False).tolist())})
+        is_used = pc.is_in(self._seen["text"], coded.dictionary)
+        known = self._seen.filter(is_used)
+        new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, known["text"].combine_chunks()))).sort()
+        added = pa.table({"text": new, "ids": encode(new)})
+        self._remember(is_used.to_numpy(), added)
         found = pa.concat_tables([known, added])
-        self._seen = pa.concat_tables([self._seen, added]) if self._seen.nbytes < _MEMO_BYTES else found
         rows = pc.index_in(coded.dictionary, found["text"].combine_chunks()).take(coded.indices)
         ids, offsets = flat(found["ids"].combine_chunks().take(rows))
         return nested(ids, offsets[groups])
 
+    def _remember(self, is_used: np.ndarray, added: pa.Table) -> None:
+        seen = pa.concat_tables([self._seen, added]) if len(added) else self._seen
+        uses = np.concatenate([self._uses + is_used, np.ones(len(added), np.float32)])
+        if seen.nbytes > _MEMO_BYTES:
+            # Each row also has an offset of 8 bytes and one of 4.
+            sizes = pc.binary_length(seen["text"]).to_numpy() + 4 * pc.list_value_length(seen["ids"]).to_numpy() + 12
+            ranked = np.argsort(uses, kind="stable")[::-1]
+            is_kept = np.empty(len(seen), bool)
+            is_kept[ranked] = sizes[ranked].cumsum() <= _MEMO_BYTES * 3 // 4
+            # Earlier uses fade, so the memo follows a change of language or source.
+            seen, uses = seen.filter(is_kept).combine_chunks(), uses[is_kept] * 0.9
+        self._seen, self._uses = seen, uses
+
 
 class TrieTokenizer:
     """Encodes and decodes Arrow batches like the byte-level BPE tokenizer that a ``tokenizer.json`` describes.
@@ -169,14 +192,17 @@ class TrieTokenizer:
         joined = pc.binary_join(nested(self.spellings.take(ids[known]), offsets), b"" if self._decodes_bytes else b" ")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
-        split = [self._words(chunk) for chunk in chunks]
-        words = pa.array(list(chain.from_iterable(split)), pa.large_string())
-        return self._word_memo.joined_ids(words, offsets_of(np.fromiter(map(len, split), int)), self._encode_words)
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        words = _map_runs(chunks, lambda run: [self._words(chunk) for chunk in run], pa.large_string())
+        return self._word_memo.joined_ids(words.flatten(), words.offsets.to_numpy(), self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The words are sorted, so a run of them is a few neighbouring branches of their trie."""
+        return _map_runs(words, self._walk_branches, pa.int32())
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
+    def _walk_branches(self, words: list[str]) -> list[tuple[int, ...]]:
         encodings = self._merges.encode_words(word for word in words if word not in self._added) | self._added
-        return pa.array([encodings[word] for word in words], pa.list_(pa.int32()))
+        return [encodings[word] for word in words]
 
     def _words(self, chunk: str) -> list[str]:
         words = []
@@ -189,6 +215,13 @@ class TrieTokenizer:
         return words
 
 
+def _map_runs(texts: pa.Array, convert: Callable[[list[str]], list], item: pa.DataType) -> pa.ListArray:
+    """A list of ``item`` for each text. ``convert`` gets them in short runs, and its results go straight to Arrow."""
+    kind = pa.list_(item)
+    runs = (texts[run].to_numpy(zero_copy_only=False).tolist() for run in pieces(texts, _RUN_BYTES))
+    return pa.concat_arrays([pa.array([], kind), *(pa.array(convert(run), kind) for run in runs)])
+
+
 def _cut_before_words(texts: pa.Array, starts_word: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before the white space that stands right before a word. No token crosses there.
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import random
+import string
 import struct
+import tracemalloc
 from functools import cache
 from hashlib import sha256
 from itertools import pairwise
@@ -89,6 +92,35 @@ def test_a_full_memo_changes_no_ids(monkeypatch):
         assert own(WORD_TOKENIZER).encode(pa.array([text])).to_pylist() == [expected(WORD_TOKENIZER, text)[0]]
 
 
+def rare_words(seed: int, count: int) -> str:
+    draw = random.Random(seed)
+    return "".join(" " + "".join(draw.choices(string.ascii_lowercase, k=12)) for _ in range(count))
+
+
+@both_tokenizers
+def test_many_new_words_are_encoded_in_little_memory(file):
+    fresh, text = TrieTokenizer(description(file)), rare_words(0, 12_000)
+    texts = pa.array([text])
+    tracemalloc.start()
+    try:
+        ids = fresh.encode(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert ids.to_pylist() == [expected(file, text)[0]]
+    assert peak < 8 << 20
+
+
+def test_a_memo_stays_within_its_size_and_keeps_the_frequent_words(monkeypatch):
+    monkeypatch.setattr(tokenizer, "_MEMO_BYTES", 10_000)
+    fresh = TrieTokenizer(description(WORD_TOKENIZER))
+    for text in [f"harbour harbour{mark}" for mark in ".,!"] + [rare_words(seed, 500) for seed in range(3)]:
+        assert fresh.encode(pa.array([text])).to_pylist() == [expected(WORD_TOKENIZER, text)[0]]
+        for memo in fresh._chunk_memo, fresh._word_memo:
+            assert memo._seen.nbytes <= 10_000
+            assert "harbour" in memo._seen["text"].to_pylist()
+
+
 def test_a_tokenizer_that_would_encode_differently_is_refused():
     spec = json.loads(description(BYTE_TOKENIZER))
     with pytest.raises(ValueError, match="dropout"):
