@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import non_empty, tidy_word, word_or_unknown
 from quayside.functions.times import parse_instant, utc_date, with_instant
-from quayside.operators.repeats import fold_repeats
+from quayside.operators.repeats import fold_repeats, is_sampled
 from quayside.operators.sessions import sessionize
-from quayside.session import side_by_side
+from quayside.session import persisted, side_by_side
 from quayside.sources.feeds import ACTIONS, EVENT_FIELDS
 from quayside.tables import Lakehouse, Table
 
@@ -38,26 +38,18 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return timed_events(fold_repeats(events, EVENT_FIELDS))
 
 
-def typed_events(events: DataFrame) -> DataFrame:
-    """Each usable event once, typed and tidied, with its number of copies and their first and last interval."""
-    usable = (
-        _with_reason(events)
-        .where(F.col("reason").isNull())
-        .select(
-            "user_id",
-            tidy_word("action").alias("action"),
-            "event_time",
-            non_empty("session_id").alias("session_id"),
-            tidy_word("device").alias("device"),
-            "data_interval",
-        )
-    )
+def typed_events(events: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """Each usable event once, typed and tidied, with its number of copies and their first and last interval.
+
+    A ``sample`` of the ``events`` saves :func:`fold_repeats` from drawing one. Its unusable rows are ignored.
+    """
     return fold_repeats(
-        usable,
+        _usable_events(events),
         ["user_id", "action", "event_time", "session_id", "device"],
         F.min("data_interval").alias("first_interval"),
         F.max("data_interval").alias("last_interval"),
         F.count("*").alias("copies"),
+        sample=None if sample is None else _usable_events(sample),
     ).withColumn("event_date", utc_date("event_time"))
 
 
@@ -69,11 +61,14 @@ def unusable_events(events: DataFrame) -> DataFrame:
 def build_clean_events(lakehouse: Lakehouse, events: DataFrame) -> Table:
     """Store typed events without repeats, by the day they happened. Unusable rows go to ``events_rejected``."""
     table, rejects = _clean_tables(lakehouse)
-    side_by_side(
-        lakehouse.spark,
-        lambda: table.overwrite(typed_events(events), rebalance=True),
-        lambda: rejects.overwrite(unusable_events(events), rebalance=True),
-    )
+    with persisted(_rejects_and_sample(events)) as set_aside:
+        # Reading the sample fills the cache, before two jobs could each set out to do so.
+        typed = typed_events(events, sample=set_aside)
+        side_by_side(
+            lakehouse.spark,
+            lambda: table.overwrite(typed, rebalance=True),
+            lambda: rejects.overwrite(unusable_events(set_aside), rebalance=True),
+        )
     return table
 
 
@@ -83,12 +78,18 @@ def refresh_clean_events(lakehouse: Lakehouse, events: DataFrame, intervals: Seq
     Returns the days that were rewritten. The tables then equal a fresh build from ``events``.
     """
     table, rejects = _clean_tables(lakehouse)
-    rejected = unusable_events(events.where(F.col("data_interval").isin(*intervals)))
-    rejects.publish(rejects.stage(rejected, rebalance=True), clearing={"data_interval": intervals})
+    is_new = F.col("data_interval").isin(*intervals)
     first, last = F.col("first_interval"), F.col("last_interval")
     in_between = (F.col("copies") > 2) & (first < max(intervals, default=None)) & (last > min(intervals, default=None))
     drew_on = first.isin(*intervals) | last.isin(*intervals) | in_between
-    return _refresh_touched_days(table, events, intervals, typed_events, drew_on)
+    with persisted(_rejects_and_sample(events.where(is_new))) as set_aside:
+        rejected = unusable_events(set_aside)
+        rejects.publish(rejects.stage(rejected, rebalance=True), clearing={"data_interval": intervals})
+
+        def typed(nearby: DataFrame) -> DataFrame:
+            return typed_events(nearby, sample=set_aside.unionByName(nearby.where(~is_new).where(is_sampled())))
+
+        return _refresh_touched_days(table, events, intervals, typed, drew_on)
 
 
 def daily_actions(clean: DataFrame) -> DataFrame:
@@ -177,6 +178,26 @@ def _with_reason(events: DataFrame) -> DataFrame:
     return with_instant(events, "event_time").withColumn("reason", reason)
 
 
+def _usable_events(events: DataFrame) -> DataFrame:
+    return (
+        _with_reason(events)
+        .where(F.col("reason").isNull())
+        .select(
+            "user_id",
+            tidy_word("action").alias("action"),
+            "event_time",
+            non_empty("session_id").alias("session_id"),
+            tidy_word("device").alias("device"),
+            "data_interval",
+        )
+    )
+
+
+def _rejects_and_sample(events: DataFrame) -> DataFrame:
+    """All unusable events and a sample of the others, as they landed. One pass finds both."""
+    return _with_reason(events).where(F.col("reason").isNotNull() | is_sampled()).drop("event_time", "reason")
+
+
 def _clean_tables(lakehouse: Lakehouse) -> tuple[Table, Table]:
     return lakehouse.transactions("events", "event_date"), lakehouse.transactions("events_rejected", "data_interval")
 

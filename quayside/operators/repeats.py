@@ -21,20 +21,28 @@ _TABLES_PER_TASK = 2
 _HOT_KEY_ROWS = 50_000
 
 
-def fold_repeats(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+def is_sampled() -> Column:
+    """Draws the rows from which :func:`fold_repeats` plans its tasks."""
+    return F.rand(seed=0) < 1 / _SAMPLE_ONE_IN
+
+
+def fold_repeats(rows: DataFrame, keys: Sequence[str], *measures: Column, sample: DataFrame | None = None) -> DataFrame:
     """The rows of ``rows.groupBy(*keys).agg(*measures)``; without measures, the distinct keys.
 
     Combining before the shuffle gains nothing where few keys repeat, and makes each task hold all that it reads in
     a hash table. So the rows are shuffled first, to as many tasks as their size calls for. Only hot keys are
     combined where they are read. The size and the hot keys come from a sample, which is taken at once and decides
-    only which task a row goes to.
+    only which task a row goes to. Drawing it is one more pass over ``rows``, so a caller that reads them anyway
+    should bring the ``sample``, drawn by :func:`is_sampled`.
     """
 
     def fold(part: DataFrame) -> DataFrame:
         return part.groupBy(*keys).agg(*measures) if measures else part.select(*keys).distinct()
 
+    if sample is None:
+        sample = rows.sample(fraction=1 / _SAMPLE_ONE_IN, seed=0)
     key_hash = F.xxhash64(*keys)
-    size, hot_hashes = _estimate(rows, key_hash)
+    size, hot_hashes = _estimate(sample, key_hash)
     tasks = tasks_for(rows.sparkSession, size * _TABLES_PER_TASK)
     if not hot_hashes:
         return fold(rows.repartition(tasks, *keys))
@@ -42,13 +50,12 @@ def fold_repeats(rows: DataFrame, keys: Sequence[str], *measures: Column) -> Dat
     return fold(rows.where(~is_hot).repartition(tasks, *keys)).unionByName(fold(rows.where(is_hot)))
 
 
-def _estimate(rows: DataFrame, key_hash: Column) -> tuple[int, list[int]]:
-    """The bytes that ``rows`` would take in a hash table, and the hashes of their hot keys."""
+def _estimate(sample: DataFrame, key_hash: Column) -> tuple[int, list[int]]:
+    """The bytes that the rows behind ``sample`` would take in a hash table, and the hashes of their hot keys."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     is_hot = F.col("rows") * _SAMPLE_ONE_IN >= _HOT_KEY_ROWS
     sampled_bytes, hot_hashes = (
-        rows.sample(fraction=1 / _SAMPLE_ONE_IN, seed=0)
-        .select(key_hash.alias("hash"), row_bytes.alias("bytes"))
+        sample.select(key_hash.alias("hash"), row_bytes.alias("bytes"))
         .groupBy("hash")
         .agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
         .agg(F.sum("bytes"), F.collect_list(F.when(is_hot, F.col("hash"))))
