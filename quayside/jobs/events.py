@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import non_empty, tidy_word, word_or_unknown
 from quayside.functions.times import parse_instant, utc_date, with_instant
-from quayside.operators.repeats import fold_repeats, is_sampled
+from quayside.operators.repeats import estimate_from, fold_repeats, is_sampled
 from quayside.operators.sessions import sessionize
 from quayside.session import persisted, side_by_side
 from quayside.sources.feeds import ACTIONS, EVENT_FIELDS
@@ -43,13 +43,14 @@ def typed_events(events: DataFrame, sample: DataFrame | None = None) -> DataFram
 
     A ``sample`` of the ``events`` saves :func:`fold_repeats` from drawing one. Its unusable rows are ignored.
     """
+    keys = ["user_id", "action", "event_time", "session_id", "device"]
     return fold_repeats(
         _usable_events(events),
-        ["user_id", "action", "event_time", "session_id", "device"],
+        keys,
         F.min("data_interval").alias("first_interval"),
         F.max("data_interval").alias("last_interval"),
         F.count("*").alias("copies"),
-        sample=None if sample is None else _usable_events(sample),
+        estimate=None if sample is None else estimate_from(_usable_events(sample), keys),
     ).withColumn("event_date", utc_date("event_time"))
 
 

compact_small_files: reuse what was read and listed for compaction

Symptom: Right after compaction had read every row, the table was scanned again only to size the count of distinct events. Its small files were also listed twice in a row.
Evidence: On 4 million events the query read 20,000,294 rows in 31 stages. The sampling scan was 4,000,000 rows and 3 stages, the second listing 2 stages.
Fix: compact takes a listing that the caller already has, and lets the caller observe the rows that it rewrites. The size and hot keys for fold_repeats come from those metrics; only partitions that are left alone are still sampled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 734 -> 667 s, shuffle 4.72 -> 4.72 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 3.82 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3035 -> 2983 s, shuffle 30.02 -> 30.01 GB, spill 14.71 -> 14.99 GB, read 34.80 -> 24.07 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1107 -> 1242 MB; with hot keys, at 1 GB of input CPU 736 -> 688 s, shuffle 4.38 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 3.33 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import replace
 from datetime import UTC, datetime
 from itertools import batched
 
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,24 +81,38 @@ def partition_sizes(table: Table, partitions: Collection[str] | None = None) ->
     return sizes
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, *, workers: int = 8) -> list[str]:
+def compact(
+    table: Table,
+    target_bytes: int = TARGET_FILE_BYTES,
+    *,
+    workers: int = 8,
+    sizes: Mapping[str, FolderSize] | None = None,
+    watch: Callable[[str, DataFrame], DataFrame] | None = None,
+) -> list[str]:
     """Rewrite the partitions whose files average less than half the target size; returns those partitions.
 
     Each is a job of its own without a shuffle or a sort, with one task per new file. Readers keep getting the old
     files until all new ones are complete. Large files compress better, so a partition may come out small enough for
     a second pass; after that, running it again finds nothing to do.
+
+    Give the table's :func:`partition_sizes` as ``sizes`` if you have just listed them. ``watch`` is called once for
+    each rewritten partition, with its name and its rows without the partition columns. It must return the same rows,
+    and can attach observed metrics to them, which then take no scan of their own.
     """
 
     def rewrite(partition: str, size: FolderSize, folder: str) -> str:
         rows = table.spark.read.schema(columns).parquet(literal_path(folder))
-        return table.stage_partition(partition, rows.coalesce(math.ceil(size.bytes / target_bytes)), label=_COMPACTED)
+        rows = rows.coalesce(math.ceil(size.bytes / target_bytes))
+        if watch and partition not in compacted:
+            rows = watch(partition, rows)
+        return table.stage_partition(partition, rows, label=_COMPACTED)
 
     def is_fragmented(size: FolderSize) -> bool:
         return size.files > 1 and size.bytes / size.files < target_bytes / 2
 
     table.check_ownership()
     compacted: set[str] = set()
-    columns, sizes = table.schema(), partition_sizes(table)
+    columns, sizes = table.schema(), partition_sizes(table) if sizes is None else sizes
     while fragmented := {partition: size for partition, size in sizes.items() if is_fragmented(size)}:
         with JobPool(table.spark, workers) as pool:
             rewritten = list(pool.map(rewrite, fragmented, fragmented.values(), table.folders(fragmented).values()))

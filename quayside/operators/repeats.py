@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from quayside.functions.names import free_name
 from quayside.session import tasks_for
 
 _SAMPLE_ONE_IN = 1000
@@ -20,45 +22,84 @@ _TABLES_PER_TASK = 2
 # From this many rows on, a key would noticeably lengthen the task that gets it.
 _HOT_KEY_ROWS = 50_000
 
+# The most hot keys that one watched job reports. Any further key has less than one in so many of its rows.
+_WATCHED_HOT_KEYS = 1000
 
-def is_sampled() -> Column:
-    """Draws the rows from which :func:`fold_repeats` plans its tasks."""
-    return F.rand(seed=0) < 1 / _SAMPLE_ONE_IN
+
+@dataclass(frozen=True)
+class Estimate:
+    """The bytes that some rows would take in a hash table, and the hashes of their hot keys."""
+
+    bytes: int = 0
+    hot_hashes: frozenset[int] = frozenset()
+
+    def __add__(self, other: Estimate) -> Estimate:
+        return Estimate(self.bytes + other.bytes, self.hot_hashes | other.hot_hashes)
 
 
-def fold_repeats(rows: DataFrame, keys: Sequence[str], *measures: Column, sample: DataFrame | None = None) -> DataFrame:
+def fold_repeats(
+    rows: DataFrame, keys: Sequence[str], *measures: Column, estimate: Estimate | None = None
+) -> DataFrame:
     """The rows of ``rows.groupBy(*keys).agg(*measures)``; without measures, the distinct keys.
 
     Combining before the shuffle gains nothing where few keys repeat, and makes each task hold all that it reads in
     a hash table. So the rows are shuffled first, to as many tasks as their size calls for. Only hot keys are
     combined where they are read. The size and the hot keys come from a sample, which is taken at once and decides
     only which task a row goes to. Drawing it is one more pass over ``rows``, so a caller that reads them anyway
-    should bring the ``sample``, drawn by :func:`is_sampled`.
+    should bring the ``estimate``.
     """
 
     def fold(part: DataFrame) -> DataFrame:
         return part.groupBy(*keys).agg(*measures) if measures else part.select(*keys).distinct()
 
-    if sample is None:
-        sample = rows.sample(fraction=1 / _SAMPLE_ONE_IN, seed=0)
-    key_hash = F.xxhash64(*keys)
-    size, hot_hashes = _estimate(sample, key_hash)
-    tasks = tasks_for(rows.sparkSession, size * _TABLES_PER_TASK)
-    if not hot_hashes:
+    if estimate is None:
+        estimate = estimate_from(rows.sample(fraction=1 / _SAMPLE_ONE_IN, seed=0), keys)
+    tasks = tasks_for(rows.sparkSession, estimate.bytes * _TABLES_PER_TASK)
+    if not estimate.hot_hashes:
         return fold(rows.repartition(tasks, *keys))
-    is_hot = key_hash.isin(hot_hashes)
+    is_hot = F.xxhash64(*keys).isin(sorted(estimate.hot_hashes))
     return fold(rows.where(~is_hot).repartition(tasks, *keys)).unionByName(fold(rows.where(is_hot)))
 
 
-def _estimate(sample: DataFrame, key_hash: Column) -> tuple[int, list[int]]:
-    """The bytes that the rows behind ``sample`` would take in a hash table, and the hashes of their hot keys."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+def is_sampled() -> Column:
+    """Draws the rows from which an :class:`Estimate` is made."""
+    return F.rand(seed=0) < 1 / _SAMPLE_ONE_IN
+
+
+def estimate_from(sample: DataFrame, keys: Sequence[str]) -> Estimate:
+    """The estimate for the rows from which :func:`is_sampled` drew this ``sample``."""
     is_hot = F.col("rows") * _SAMPLE_ONE_IN >= _HOT_KEY_ROWS
     sampled_bytes, hot_hashes = (
-        sample.select(key_hash.alias("hash"), row_bytes.alias("bytes"))
+        sample.select(*_hash_and_bytes(keys))
         .groupBy("hash")
         .agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
         .agg(F.sum("bytes"), F.collect_list(F.when(is_hot, F.col("hash"))))
         .first()
     )
-    return (sampled_bytes or 0) * _SAMPLE_ONE_IN, hot_hashes
+    return Estimate((sampled_bytes or 0) * _SAMPLE_ONE_IN, frozenset(hot_hashes))
+
+
+def estimate_in_passing(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Callable[[], Estimate]]:
+    """The same rows, and a function that gives their estimate once they have been written. It waits until then.
+
+    The estimate is made from observed metrics of that write, which don't grow with the rows.
+    """
+    observation, drawn = Observation(), free_name("drawn", rows.columns)
+    watched = rows.withColumn(drawn, F.when(is_sampled(), F.struct(*_hash_and_bytes(keys)))).observe(
+        observation,
+        (F.count("*") * F.coalesce(F.avg(f"{drawn}.bytes"), F.lit(_ROW_OVERHEAD_BYTES))).cast("long").alias("bytes"),
+        F.expr(f"approx_top_k({drawn}.hash, {_WATCHED_HOT_KEYS})").alias("frequent"),
+    )
+
+    def estimate() -> Estimate:
+        metrics = observation.get
+        hot = {key_hash for key_hash, count in metrics["frequent"] if count * _SAMPLE_ONE_IN >= _HOT_KEY_ROWS}
+        # The rows that were not drawn are counted under null.
+        return Estimate(metrics["bytes"], frozenset(hot - {None}))
+
+    return watched.drop(drawn), estimate
+
+
+def _hash_and_bytes(keys: Sequence[str]) -> tuple[Column, Column]:
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    return F.xxhash64(*keys).alias("hash"), row_bytes.alias("bytes")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside import session
 from quayside.jobs import events, quality
-from quayside.operators.repeats import fold_repeats
+from quayside.operators.repeats import estimate_from, estimate_in_passing, fold_repeats, is_sampled
 from quayside.sources.feeds import SCHEMAS
 from tests.compare import bag, plan_of, rows_of
 
@@ -55,6 +55,20 @@ def test_only_a_hot_key_is_combined_before_the_shuffle(spark, measured):
     assert re.search(rf"ENSURE_REQUIREMENTS.*\n.*HashAggregate.*\n.*Project.*\n.*Filter .* = {hot_hash}\)", plan)
 
 
+@pytest.mark.parametrize("count", [0, 400_000])
+def test_a_write_gives_the_estimate_of_a_separate_sample_and_keeps_its_rows(spark, tmp_path, count):
+    number = F.col("id")
+    rows = spark.range(0, count, 1, 4).select(F.when(number % 4 > 0, number).alias("a"), F.lit("").alias("drawn"))
+    watched, result = estimate_in_passing(rows, rows.columns)
+    watched.write.parquet(str(tmp_path / "rows"))
+
+    estimate, expected = result(), estimate_from(rows.where(is_sampled()), rows.columns)
+    assert estimate.hot_hashes == expected.hot_hashes and len(estimate.hot_hashes) == min(count, 1)
+    assert estimate.bytes == pytest.approx(expected.bytes, rel=0.15)
+    written = spark.read.parquet(str(tmp_path / "rows"))
+    assert written.columns == rows.columns and written.count() == count and written.exceptAll(rows).isEmpty()
+
+
 def test_daily_users_are_counted_without_a_set_for_each_user(spark):
     first, second, third = (date(2026, 1, it) for it in (1, 2, 3))
     sent = [("a", "view", "1", first), ("a", "view", "1", third), ("a", " View", "1", second)]
